@@ -35,13 +35,10 @@ def compact_warehouse(warehouse: FolderTable) -> DataFrame:
     files are complete and are found to hold every key.
     """
     with logged("compact"):
+        version, old = warehouse.version(), warehouse.read()
+        rows = compacted(old).repartitionByRange(F.year("date"), "symbol")
         table = FolderTable(warehouse.spark, warehouse.path, COMPACTED_WAREHOUSE)
-        table.update(
-            lambda stored: compacted(stored.drop("copies")).repartitionByRange(
-                F.year("date"), "symbol"
-            ),
-            verify=_require_all_keys,
-        )
+        table.replace(rows, based_on=version, verify=lambda new: _require_all_keys(old, new))
         return table.read()
 
 

@@ -36,10 +36,8 @@ def symbol_traits(warehouse: DataFrame, year: int) -> DataFrame:
 def cluster_symbols(warehouse: DataFrame, year: int, clusters: int = 8, seed: int = 0) -> DataFrame:
     """`symbol_traits` with a k-means `cluster`. Each trait is scaled first, so that all weigh alike."""
     traits = checkpoint(symbol_traits(warehouse, year))
-    count, *scales = traits.agg(
-        F.count("*"), *[F.when(varies(name), F.stddev_pop(name)) for name in TRAITS]
-    ).first()
-    if count == 0:
+    scales = traits.agg(*[F.when(varies(name), F.stddev_pop(name)) for name in TRAITS]).first()
+    if not any(scales):
         return traits.withColumn("cluster", F.lit(0))
     scaled = [F.col(name) / (scale or 1.0) for name, scale in zip(TRAITS, scales, strict=True)]
     points = traits.select("*", feature_vector(scaled))

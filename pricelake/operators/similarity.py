@@ -17,8 +17,6 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +32,7 @@ from pricelake.session import checkpoint
 # A misprint or an unadjusted split would otherwise decide a correlation alone.
 RETURN_LIMIT = 0.2
 MAX_CELLS = 2048
+REFINEMENTS = 2
 TILE_MEMBERS = 2048
 TILE_VISITORS = 4096
 # How many symbols are searched exhaustively to learn how many cells a search must visit.
@@ -84,6 +83,18 @@ def _matrix(rows: pd.DataFrame) -> np.ndarray:
     return np.stack(rows["vector"].to_numpy())
 
 
+def _sum_over_batches(rows: DataFrame, part: Callable[[pd.DataFrame], np.ndarray]) -> np.ndarray:
+    """Add up `part(batch)` over all of `rows`, flattened. Its size must not depend on the rows."""
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = sum(part(batch).ravel() for batch in batches)
+        if np.ndim(total):
+            yield pd.DataFrame({"entry": np.arange(total.size), "value": total})
+
+    sums = rows.mapInPandas(add_up, "entry long, value double").groupBy("entry").sum("value")
+    return np.array([value for _, value in sorted(sums.collect())])
+
+
 def first_factor(series: DataFrame) -> DataFrame:
     """Each symbol's `loading` on the first principal component, and the share that it `explained`.
 
@@ -92,21 +103,15 @@ def first_factor(series: DataFrame) -> DataFrame:
     """
     series = checkpoint(series)
 
-    def moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = None
-        for batch in batches:
-            centred = _matrix(batch) * batch["length"].to_numpy()[:, None]
-            # The extra last row holds each day's plain sum, which decides the sign.
-            part = np.vstack([centred.T @ centred, centred.sum(axis=0)])
-            total = part if total is None else total + part
-        if total is not None:
-            yield pd.DataFrame({"entry": np.arange(total.size), "value": total.ravel()})
-
-    parts = series.mapInPandas(moments, "entry long, value double")
-    entries = [value for _, value in sorted(parts.groupBy("entry").sum("value").collect())]
+    def moments(batch: pd.DataFrame) -> np.ndarray:
+        centred = _matrix(batch) * batch["length"].to_numpy()[:, None]
+        # The extra last row holds each day's plain sum, which decides the sign.
+        return np.vstack([centred.T @ centred, centred.sum(axis=0)])
+
+    entries = _sum_over_batches(series, moments)
     factor = []
-    if entries:
-        sums = np.reshape(entries, (-1, math.isqrt(len(entries))))
+    if entries.size:
+        sums = entries.reshape(-1, math.isqrt(entries.size))
         leading = np.linalg.eigh(sums[:-1]).eigenvectors[:, -1]
         factor = (leading if leading @ sums[-1] >= 0 else -leading).tolist()
     alignment = _dot(F.col("vector"), F.lit(factor).cast("array<double>"))
@@ -117,6 +122,27 @@ def first_factor(series: DataFrame) -> DataFrame:
     )
 
 
+def _sample(vectors: DataFrame, size: int, seed: int) -> pd.DataFrame:
+    drawn = vectors.orderBy(F.xxhash64(F.lit(seed), "symbol"), "symbol").limit(size)
+    return pd.DataFrame(drawn.collect(), columns=drawn.columns)
+
+
+def _refined(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """One step of k-means on the unit sphere. A centre that attracts nothing is dropped.
+
+    MLlib's k-means is not used because it fails when all its starting points are copies.
+    """
+
+    def cell_sums(batch: pd.DataFrame) -> np.ndarray:
+        points, sums = _matrix(batch), np.zeros_like(centres)
+        np.add.at(sums, (points @ centres.T).argmax(axis=1), points)
+        return sums
+
+    sums = _sum_over_batches(vectors, cell_sums).reshape(centres.shape)
+    lengths = np.linalg.norm(sums, axis=1)
+    return sums[lengths > 0] / lengths[lengths > 0, None] if lengths.any() else centres
+
+
 @dataclass(frozen=True)
 class CellIndex:
     """Unit vectors as `members` of the `cell` of the nearest of at most `MAX_CELLS` unit centres."""
@@ -125,19 +151,16 @@ class CellIndex:
     centres: np.ndarray
 
     @classmethod
-    def build(cls, series: DataFrame, seed: int = 0) -> "CellIndex":
+    def build(cls, series: DataFrame) -> "CellIndex":
         vectors = checkpoint(series.select("symbol", "vector"))
         count = vectors.count()
         if count == 0:
             return cls(vectors.withColumn("cell", F.lit(0)), np.empty((0, 0)))
         # Larger cells mean more arithmetic, smaller ones more shuffling.
-        cells = min(max(2, math.ceil(math.sqrt(count) / 4)), MAX_CELLS)
-        model = KMeans(k=cells, initMode="random", maxIter=4, seed=seed).fit(
-            vectors.select(array_to_vector("vector").alias("features"))
-        )
-        means = np.array(model.clusterCenters())
-        lengths = np.linalg.norm(means, axis=1, keepdims=True)
-        centres = means / np.where(lengths > 0, lengths, 1)
+        cells = min(math.ceil(math.sqrt(count) / 4), MAX_CELLS)
+        centres = _matrix(_sample(vectors, cells, seed=0))
+        for _ in range(REFINEMENTS):
+            centres = _refined(vectors, centres)
 
         def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
@@ -230,8 +253,7 @@ def _cells_to_visit(index: CellIndex, count: int, recall: float) -> int:
     A fixed number of symbols is compared with all others in one scan. The cells of their true
     neighbours tell how far down its list of cells a search has to go.
     """
-    hashed = index.members.orderBy(F.xxhash64("symbol"), "symbol")
-    sample = pd.DataFrame(hashed.limit(CALIBRATION_SYMBOLS).collect(), columns=hashed.columns)
+    sample = _sample(index.members, CALIBRATION_SYMBOLS, seed=1)
     if len(sample) < 2:
         return 1
     depth = (-_matrix(sample) @ index.centres.T).argsort(axis=1).argsort(axis=1)
@@ -293,10 +315,10 @@ def correlated_groups(series: DataFrame, threshold: float = 0.8) -> DataFrame:
     half_reach = math.sqrt(2 - 2 * threshold) / 2
 
     def choose(closeness: np.ndarray, home: np.ndarray) -> np.ndarray:
-        squares = (centres**2).sum(axis=1)
-        between = squares[home, None] + squares - 2 * centres[home] @ centres.T
+        # The distance to a boundary is the own centre's lead over the distance between the centres.
         lead = closeness.max(axis=1, keepdims=True) - closeness
-        return lead <= half_reach * np.sqrt(between.clip(min=0)) + ROUNDING_MARGIN
+        between = np.sqrt((2 - 2 * centres[home] @ centres.T).clip(min=0))
+        return lead <= half_reach * between + ROUNDING_MARGIN
 
     kernel = partial(_spanning_links, threshold=threshold)
     links = compare_in_tiles(index.members, index.visitors(choose), kernel, "a string, b string")

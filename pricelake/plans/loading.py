@@ -1,5 +1,6 @@
 """Queries that write or repair the warehouse and the raw table."""
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pricelake.jobs import load, maintenance, publish
 from pricelake.operators.warehouse import current_bars, document_bars
 from pricelake.plans.parameters import BACKFILL_DAYS, INSERTED_AT, KEEP_PAYLOADS_FROM
 from pricelake.schemas import PRICE_WAREHOUSE, RAW_PAYLOADS
+from pricelake.session import checkpoint
 from pricelake.sources import layouts
 from pricelake.sources.datasets import Dataset, Sandbox
 from pricelake.sources.jdbc import Database, JdbcTable, embedded_database
@@ -46,15 +48,21 @@ def sql_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate from a SQL table of payloads into a SQL table of bars in another schema.
 
     Both tables are new. They are made in the databases that `PRICELAKE_LAKE_URL` and
-    `PRICELAKE_DWH_URL` name, or else in one inside this process, which only local mode can reach.
+    `PRICELAKE_DWH_URL` name, or else in one inside this process, which needs local mode.
     """
-    embedded = embedded_database(spark)
-    lake = Database.from_environment("pricelake_lake", embedded)
-    dwh = Database.from_environment("pricelake_dwh", embedded)
-    run = uuid.uuid4().hex[:12]
+    payloads = Dataset(spark, data_dir).payloads
+    if "PRICELAKE_LAKE_URL" in os.environ:
+        databases = map(Database.from_environment, ("pricelake_lake", "pricelake_dwh"))
+        return _load_between(payloads, *databases)
+    with embedded_database(spark) as database:
+        return checkpoint(_load_between(payloads, database, database))
+
+
+def _load_between(payloads: DataFrame, lake: Database, dwh: Database) -> DataFrame:
+    spark, run = payloads.sparkSession, uuid.uuid4().hex[:12]
     raw = JdbcTable(spark, lake, f"lake.raw_payloads_{run}", RAW_PAYLOADS)
     warehouse = JdbcTable(spark, dwh, f"dwh.prices_{run}", PRICE_WAREHOUSE)
-    raw.append(Dataset(spark, data_dir).payloads)
+    raw.append(payloads)
     load.curate_and_append(raw, warehouse, INSERTED_AT)
     return warehouse.read()
 

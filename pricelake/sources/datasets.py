@@ -26,18 +26,23 @@ TABLE_SCHEMAS: dict[str, StructType] = {
 
 
 class Dataset:
-    """The read-only tables `<folder>/<name>.parquet`, each a file or a folder of files."""
+    """The input tables in a folder, which are only read.
+
+    A table is either `<name>`, as this package's jobs write it, or `<name>.parquet`, a plain
+    Parquet file or folder.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
-    def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+    def paths(self, name: str) -> list[str]:
+        table = FolderTable(self.spark, f"{self.folder}/{name}", Layout(TABLE_SCHEMAS[name]))
+        return table.folders() or [f"{self.folder}/{name}.parquet"]
 
     def read(self, name: str) -> DataFrame:
         schema = TABLE_SCHEMAS[name]
-        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
+        return self.spark.read.schema(schema).parquet(*self.paths(name)).select(*schema.names)
 
     @property
     def watchlist(self) -> DataFrame:
@@ -89,11 +94,11 @@ class Sandbox(Dataset):
     def replay(self, name: str, batches: int = 3) -> Feed:
         """A feed that delivers a table in about `batches` micro-batches.
 
-        A table of enough files is followed in place. A smaller one is first cut into that many.
+        One folder of enough files is followed in place; any other table is copied into such files.
         """
-        path, rows = self.path(name), self.read(name)
+        (path, *more_paths), rows = self.paths(name), self.read(name)
         files = len(rows.inputFiles())
-        if files < batches:
+        if more_paths or files < batches:
             path = f"{self.scratch}/{name}_files"
             rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
             files = len(self.spark.read.schema(rows.schema).parquet(path).inputFiles())
@@ -102,5 +107,5 @@ class Sandbox(Dataset):
 
     def _adopting(self, name: str, layout: Layout) -> FolderTable:
         table = self.new_table(name, layout)
-        table.adopt(self.path(name))
+        table.adopt(*self.paths(name))
         return table

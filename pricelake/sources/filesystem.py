@@ -1,5 +1,7 @@
 """Small-file access through Hadoop, so that a path means the same here as in `spark.read`."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -20,14 +22,11 @@ class Folder:
         """The path with its file system, independent of the working directory."""
         return self._fs.makeQualified(self._location).toString()
 
-    def create(self) -> None:
-        self._fs.mkdirs(self._location)
-
     def create_temporary(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
         if self._fs.exists(self._location):
             raise FileExistsError(self.path)
-        self.create()
+        self._fs.mkdirs(self._location)
         self._fs.deleteOnExit(self._location)
 
     def names(self) -> list[str]:
@@ -44,17 +43,13 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str, draft: str) -> None:
-        """Write `text` under the name `draft`, then rename it, so that it appears complete.
-
-        Raises FileExistsError if `name` is taken.
-        """
-        source = self._hadoop_path(self._location, draft)
+    def publish_text(self, name: str, text: str) -> bool:
+        """Make a new file that appears complete or not at all; False if `name` is taken."""
+        draft = self._hadoop_path(self._location, f"_{uuid.uuid4().hex}")
         target = self._hadoop_path(self._location, name)
-        stream = self._fs.create(source, False)
+        stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(source, target):
-            raise FileExistsError(f"{self.path}/{name}")
+        return not self._fs.exists(target) and self._fs.rename(draft, target)

@@ -2,19 +2,35 @@
 
 import json
 import math
-from datetime import date, datetime
+from datetime import date, datetime, time
+from unittest import mock
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from pricelake.schemas import PRICE_WAREHOUSE, RAW_PAYLOADS
+from pricelake.schemas import PRICE_WAREHOUSE, PROVIDER_BARS, PROVIDER_ERRORS, RAW_PAYLOADS
 from pricelake.sources.datasets import TABLE_SCHEMAS
+from pricelake.sources.providers import TableProvider
 
 LOADED = datetime(2025, 12, 1)
 
 
+class Stopped(Exception):
+    """Stands for a crash."""
+
+
+def stop(*arguments, **options):
+    raise Stopped
+
+
+def stopping(table):
+    """Within this context, a write to `table` crashes when its files are complete but unpublished."""
+    return mock.patch.object(table, "_commit", stop)
+
+
 def arrow_table(rows, schema):
     """Rows are tuples in the schema's order, or dicts that may leave fields out."""
     records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
@@ -56,6 +72,13 @@ def warehouse_frame(spark, rows):
     return frame(spark, rows, PRICE_WAREHOUSE)
 
 
+def table_provider(spark, *tickers, day=date(2025, 12, 31), failing=()):
+    """A provider with one bar of each ticker."""
+    bars = [(ticker, datetime.combine(day, time()), *[10.0] * 5, 100) for ticker in tickers]
+    errors = [(ticker, "made-up outage") for ticker in failing]
+    return TableProvider(frame(spark, bars, PROVIDER_BARS), frame(spark, errors, PROVIDER_ERRORS))
+
+
 def rows_of(result, *columns):
     """A DataFrame's or Arrow table's rows as sorted tuples."""
     table = result if isinstance(result, pa.Table) else result.toArrow()
@@ -91,3 +114,23 @@ def run_sql(folder, sql):
         for name in TABLE_SCHEMAS:
             connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
         return pa.table(connection.sql(sql).arrow())
+
+
+def least_connected(edges):
+    """Each node's least connected node, by spreading labels until nothing changes."""
+    least = {node: node for edge in edges for node in edge}
+    while unsettled := [(a, b) for a, b in edges if least[a] != least[b]]:
+        for a, b in unsettled:
+            least[a] = least[b] = min(least[a], least[b])
+    return least
+
+
+def priced_histories(folder):
+    """The current bars with a usable adjusted close, in order, as pandas with their `log_return`."""
+    current = """
+        SELECT DISTINCT ON (symbol, date) symbol, date, adj_close, volume
+        FROM price_warehouse ORDER BY load_timestamp DESC, inserted_at DESC
+    """
+    usable = f"FROM ({current}) WHERE isfinite(adj_close) AND adj_close > 0 ORDER BY symbol, date"
+    bars = run_sql(folder, usable).to_pandas()
+    return bars.assign(log_return=np.log(bars.adj_close / bars.groupby("symbol").adj_close.shift()))
