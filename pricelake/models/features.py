@@ -1,12 +1,13 @@
 """Helpers that the models share."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions.prices import clip
+from pricelake.operators.series import by_date
 
 # A misprint or an unadjusted split would otherwise outweigh years of ordinary days.
 MOVE_LIMIT = 0.2
@@ -20,6 +21,22 @@ def log_volume() -> Column:
     return F.log1p(F.greatest("volume", F.lit(0)))
 
 
+def with_trailing_means(rows: DataFrame, means: Mapping[str, tuple[str, int]]) -> DataFrame:
+    """Add `history`, the row's number in its symbol, and each name's mean of (column, last rows).
+
+    The means are differences of running totals, which cost the same for any length. That is
+    precise enough only for values of a limited size, such as clipped returns and logarithms.
+    """
+    totals = {f"_total_{column}": F.sum(column).over(by_date()) for column, _ in means.values()}
+    running = rows.withColumns({**totals, "history": F.row_number().over(by_date())})
+
+    def mean(column: str, length: int) -> Column:
+        total = F.col(f"_total_{column}")
+        return (total - F.lag(total, length, 0.0).over(by_date())) / F.least("history", F.lit(length))
+
+    return running.withColumns({name: mean(*spec) for name, spec in means.items()}).drop(*totals)
+
+
 def feature_vector(columns: Sequence[Column | str]) -> Column:
     return array_to_vector(F.array(*columns)).alias("features")
 

@@ -14,13 +14,15 @@ from pricelake.models.features import (
     feature_vector,
     log_volume,
     weighted_sum,
+    with_trailing_means,
 )
-from pricelake.operators.series import by_date, last_bars, returns
+from pricelake.operators.series import by_date, returns
 from pricelake.schemas import BAR_KEY
 from pricelake.session import checkpoint
 
 MIN_HISTORY = 20
 FORECAST_BARS = 5
+VOLATILITY_SPANS = {"week": 5, "month": 20, "quarter": 60, "year": 250}
 # Added before taking the logarithm of a mean move, which can be zero.
 MOVE_FLOOR = 0.001
 # With fewer examples than this, a fitted model would be worse than the plain rule.
@@ -31,26 +33,21 @@ def forecast_volatility(warehouse: DataFrame, test_from: date) -> DataFrame:
     """For each bar from `test_from` on: the `actual` and `predicted` mean move of the next five.
 
     The logarithm of the coming mean move is regressed on those of the last week, month, quarter and
-    the whole past. In logarithms, calm and wild symbols weigh alike, and the forecast lands near the
+    year. In logarithms, calm and wild symbols weigh alike, and the forecast lands near the
     median outcome, which keeps the absolute error low. Only weeks that end before `test_from` train
     the model. If there are too few of them, the last month's mean move is the forecast.
     """
-    spans = {
-        "week": last_bars(FORECAST_BARS),
-        "month": last_bars(MIN_HISTORY),
-        "quarter": last_bars(3 * MIN_HISTORY),
-        "ever": by_date(),
-    }
-    move, cutoff = F.abs(clipped_return()), date_literal(test_from)
+    spans = {name: ("move", bars) for name, bars in VOLATILITY_SPANS.items()}
+    moves = returns(warehouse).withColumn("move", F.abs(clipped_return()))
+    cutoff = date_literal(test_from)
     examples = checkpoint(
-        returns(warehouse)
-        .withColumn("move", move)
+        with_trailing_means(moves, spans)
         .select(
             *BAR_KEY,
-            *[F.log(F.avg("move").over(span) + MOVE_FLOOR).alias(name) for name, span in spans.items()],
+            "history",
+            *[F.log(F.col(name) + MOVE_FLOOR).alias(name) for name in spans],
             F.avg("move").over(by_date().rowsBetween(1, FORECAST_BARS)).alias("actual"),
             F.lead("date", FORECAST_BARS).over(by_date()).alias("known_on"),
-            F.row_number().over(by_date()).alias("history"),
         )
         .where((F.col("history") >= MIN_HISTORY) & F.col("known_on").isNotNull())
     )
@@ -75,28 +72,35 @@ def forecast_direction(warehouse: DataFrame, test_from: date) -> DataFrame:
     prices that follow a random walk it will not. A symbol's last bar has no outcome yet, so its row
     is the live forecast.
     """
-    month = last_bars(MIN_HISTORY)
-    spread = F.avg(F.abs("move")).over(month) + MOVE_FLOOR
-    surge = F.col("activity") - F.avg("activity").over(month)
+    moves = returns(warehouse, "volume").withColumns(
+        {"move": clipped_return(), "size": F.abs(clipped_return()), "activity": log_volume()}
+    )
+    means = {
+        "week_move": ("move", FORECAST_BARS),
+        "month_move": ("move", MIN_HISTORY),
+        "usual_size": ("size", MIN_HISTORY),
+        "usual_activity": ("activity", MIN_HISTORY),
+    }
+    spread = F.col("usual_size") + MOVE_FLOOR
+    surge = F.tanh(F.col("activity") - F.col("usual_activity"))
     features = {
         "today": F.col("move") / spread,
         "yesterday": F.lag("move").over(by_date()) / spread,
-        "week": F.avg("move").over(last_bars(FORECAST_BARS)) / spread,
-        "month": F.avg("move").over(month) / spread,
+        "week": F.col("week_move") / spread,
+        "month": F.col("month_move") / spread,
         "volatility": F.log(spread),
-        "volume_surge": F.tanh(surge),
-        "signed_surge": F.signum("move") * F.tanh(surge),
+        "volume_surge": surge,
+        "signed_surge": F.signum("move") * surge,
     }
     cutoff = date_literal(test_from)
     examples = checkpoint(
-        returns(warehouse, "volume")
-        .withColumns({"move": clipped_return(), "activity": log_volume()})
+        with_trailing_means(moves, means)
         .select(
             *BAR_KEY,
+            "history",
             *[feature.alias(name) for name, feature in features.items()],
             (F.lead("ratio").over(by_date()) > 1).alias("went_up"),
             F.lead("date").over(by_date()).alias("known_on"),
-            F.row_number().over(by_date()).alias("history"),
         )
         .where(F.col("history") >= MIN_HISTORY)
     )

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.functions.prices import is_price, median_of
+from pricelake.functions.prices import is_price
 from pricelake.models.features import log_volume, weighted_sum
 from pricelake.operators.corporate_actions import with_split_factor
 from pricelake.operators.series import by_date
@@ -24,19 +24,30 @@ from pricelake.operators.warehouse_audit import value_rules
 from pricelake.schemas import BAR_KEY, BAR_VALUES
 from pricelake.session import checkpoint
 
-NEIGHBOURS = 2
-# Added to a symbol's usual departure, so that one with flat or rounded prices is not over-sensitive.
+# The least and the most that counts as a symbol's usual departure in each feature. The floor calms
+# symbols with flat or rounded prices, and the cap keeps a misprint from raising its own yardstick.
 # Volume gets more room, because its spikes are mostly real.
-SCALE_FLOORS = {"close": 0.005, "open": 0.005, "range": 0.005, "adjustment": 0.01, "volume": 0.5}
+USUAL_LIMITS = {
+    "close": (0.005, 0.1),
+    "open": (0.005, 0.1),
+    "range": (0.005, 0.1),
+    "adjustment": (0.01, 0.1),
+    "volume": (0.5, 2.0),
+}
 # Bars beyond this many usual departures are not learned from.
 NORMAL_LIMIT = 8.0
 # Added to each variance, which keeps the covariance invertible and a rare feature from dominating.
 SHRINKAGE = 0.5
 
 
-def _departure(value: Column) -> Column:
-    around = by_date().rowsBetween(-NEIGHBOURS, NEIGHBOURS)
-    return value - median_of(F.sort_array(F.collect_list(value).over(around)))
+def _departure(name: str) -> Column:
+    """A value less the median of it and two bars to each side, mirrored at a history's ends."""
+    value = F.col(name)
+    around = [
+        F.coalesce(F.lag(value, step).over(by_date()), F.lag(value, -step).over(by_date()), value)
+        for step in (-2, -1, 1, 2)
+    ]
+    return F.coalesce(value - F.sort_array(F.array(value, *around))[2], F.lit(0.0))
 
 
 def _smaller(first: Column, second: Column) -> Column:
@@ -51,33 +62,33 @@ def bar_departures(warehouse: DataFrame, actions: DataFrame) -> DataFrame:
     """
     plausible = current_bars(warehouse, *BAR_VALUES).where(~reduce(or_, value_rules().values()))
     split = F.log("factor")
-    adjustment = F.when(is_price("adj_close"), F.log("adj_close") - F.log("close"))
-    views = {
-        "close": (F.log("close"), -split),
-        "open": (F.log("open"), -split),
-        "adjustment": (adjustment, split),
+    as_traded = {
+        "close": F.log("close"),
+        "open": F.log("open"),
+        "range": F.log("high") - F.log("low"),
+        "adjustment": F.when(is_price("adj_close"), F.log("adj_close") - F.log("close")),
+        "volume": log_volume(),
     }
-    departures = {
-        name: _smaller(_departure(value), _departure(value + restating))
-        for name, (value, restating) in views.items()
-    }
-    departures["range"] = _departure(F.log("high") - F.log("low"))
-    departures["volume"] = _departure(log_volume())
-    described = with_split_factor(plausible, actions).select(
+    restating = {"close": -split, "open": -split, "adjustment": split}
+    views = with_split_factor(plausible, actions).select(
         *BAR_KEY,
-        *[F.coalesce(departures[name], F.lit(0.0)).alias(name) for name in SCALE_FLOORS],
+        *[value.alias(name) for name, value in as_traded.items()],
+        *[(as_traded[name] + shift).alias(f"restated_{name}") for name, shift in restating.items()],
     )
-    # The bar is its own neighbours' median on many days, so the median departure would be zero.
+    departures = {name: _departure(name) for name in as_traded}
+    for name in restating:
+        departures[name] = _smaller(departures[name], _departure(f"restated_{name}"))
+    described = views.select(*BAR_KEY, *[value.alias(name) for name, value in departures.items()])
     usual = {
-        name: F.percentile(F.abs(name), 0.75).over(Window.partitionBy("symbol")) + floor
-        for name, floor in SCALE_FLOORS.items()
+        name: floor + F.avg(F.least(F.abs(name), F.lit(cap))).over(Window.partitionBy("symbol"))
+        for name, (floor, cap) in USUAL_LIMITS.items()
     }
     return described.select(*BAR_KEY, *[(F.col(name) / usual[name]).alias(name) for name in usual])
 
 
 def _whitening(departures: DataFrame) -> np.ndarray:
     """The matrix that makes the normal bars' departures uncorrelated and of equal spread."""
-    names = list(SCALE_FLOORS)
+    names = list(USUAL_LIMITS)
     normal = departures.where(reduce(and_, [F.abs(name) <= NORMAL_LIMIT for name in names]))
     cells = list(combinations_with_replacement(range(len(names)), 2))
     moments = normal.agg(*[F.avg(F.col(names[i]) * F.col(names[j])) for i, j in cells]).first()
@@ -94,7 +105,7 @@ def rank_misprints(warehouse: DataFrame, actions: DataFrame) -> DataFrame:
     departs most.
     """
     departures = checkpoint(bar_departures(warehouse, actions))
-    names = list(SCALE_FLOORS)
+    names = list(USUAL_LIMITS)
     squares = [weighted_sum(names, row) ** 2 for row in _whitening(departures)]
     largest = F.greatest(*[F.struct(F.abs(name).alias("size"), F.lit(name).alias("name")) for name in names])
     scored = departures.select(

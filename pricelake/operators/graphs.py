@@ -1,41 +1,46 @@
-"""Following chains and finding connected groups, in a logarithmic number of joins.
+"""Following chains and finding connected groups, in a logarithmic number of checkpointed passes."""
 
-Every pass is checkpointed. A node that very many others point at is split by Spark's adaptive skew
-join, which applies here because each join's result goes straight to a checkpoint.
-"""
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelake.operators import skew
 from pricelake.session import checkpoint
 
 
+def _join_for(rows: int) -> Callable[..., DataFrame]:
+    """A hub that most rows point at would fill one task, so all but small joins are salted."""
+    if rows > skew.ROWS_PER_SALT:
+        return skew.salted_join
+    return lambda left, right, keys, how: left.join(right, keys, how)
+
+
 def follow_chains(links: DataFrame) -> DataFrame:
     """For each `node` with its one `target`: the `end` of its chain and the `hops` to get there.
 
     Both are null if the chain runs into a loop. Each pass lets a node jump to its target's target,
     which doubles its reach. Once a pass brings no node to an end, the rest never will get there.
     """
+    done = F.col("done")
     reach = checkpoint(
         links.select("node", "target", F.lit(1).cast("long").alias("hops"), F.lit(False).alias("done"))
     )
     unfinished = reach.count()
     while unfinished:
         onward = reach.toDF("target", "next_target", "next_hops", "next_done")
-        advanced = reach.where(~F.col("done")).join(onward, "target", "left").select(
+        advanced = _join_for(unfinished)(reach.where(~done), onward, ["target"], "left").select(
             "node",
             F.coalesce("next_target", "target").alias("target"),
             (F.col("hops") + F.coalesce("next_hops", F.lit(0))).alias("hops"),
             F.coalesce("next_done", F.lit(True)).alias("done"),
         )
-        reach = checkpoint(advanced).unionByName(reach.where("done"))
-        before, unfinished = unfinished, reach.where(~F.col("done")).count()
+        reach = checkpoint(advanced.unionByName(reach.where(done)))
+        before, unfinished = unfinished, reach.where(~done).count()
         if unfinished == before:
             break
     return reach.select(
-        "node",
-        F.when(F.col("done"), F.col("target")).alias("end"),
-        F.when(F.col("done"), F.col("hops")).alias("hops"),
+        "node", F.when(done, F.col("target")).alias("end"), F.when(done, F.col("hops")).alias("hops")
     )
 
 
@@ -45,13 +50,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Roots themselves are left out. Each pass hangs every node on its least smaller neighbour and
     merges the resulting trees into their roots, so the nodes are at least halved every two passes.
     """
-    roots = edges.select(F.col("a").alias("node"), F.col("b").alias("root")).limit(0)
     edges = _downward(edges)
-    while not edges.isEmpty():
+    roots = edges.toDF("node", "root").limit(0)
+    remaining = edges.count()
+    join = _join_for(remaining)
+
+    def relabel(rows: DataFrame, name: str, merged: DataFrame) -> DataFrame:
+        labelled = join(rows, merged.toDF(name, "_label"), [name], "left")
+        return labelled.withColumn(name, F.coalesce("_label", name)).select(*rows.columns)
+
+    while remaining:
         hooks = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("target"))
         merged = follow_chains(hooks).select("node", F.col("end").alias("root"))
-        roots = checkpoint(_relabel(roots, "root", merged).unionByName(merged))
-        edges = _downward(_relabel(checkpoint(_relabel(edges, "a", merged)), "b", merged))
+        roots = checkpoint(relabel(roots, "root", merged).unionByName(merged))
+        edges = _downward(relabel(relabel(edges, "a", merged), "b", merged))
+        remaining = edges.count()
     return roots
 
 
@@ -61,8 +74,3 @@ def _downward(edges: DataFrame) -> DataFrame:
     return checkpoint(
         different.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     )
-
-
-def _relabel(rows: DataFrame, name: str, merged: DataFrame) -> DataFrame:
-    labelled = rows.join(merged.toDF(name, "_label"), name, "left")
-    return labelled.withColumn(name, F.coalesce("_label", name)).select(*rows.columns)

@@ -122,16 +122,33 @@ def rolling_volatility(warehouse: DataFrame) -> DataFrame:
 
 
 def fifty_two_week_range(warehouse: DataFrame) -> DataFrame:
-    """The high and low of the 52 weeks that end with each bar, and whether the bar set them."""
-    earlier = Window.partitionBy("symbol").orderBy(F.unix_date("date")).rangeBetween(1 - 52 * 7, -1)
-    price, high, low = F.col("adj_close"), F.col("_high"), F.col("_low")
-    extremes = priced_bars(warehouse).withColumns(
+    """The high and low of the 52 weeks that end with each bar, and whether the bar set them.
+
+    A sliding frame would rescan a year for every row. Instead, time is cut into blocks as long as
+    the look back, and each bar also goes into the next block as a guest. A bar's earlier year is then
+    its block's own bars before it plus the guests from its place on, and both are running values.
+    """
+    look_back, day = 52 * 7 - 1, F.unix_date("date")
+    price, guest = F.col("adj_close"), F.col("_guest")
+    placed = (
+        priced_bars(warehouse)
+        .repartition("symbol")
+        .withColumn("_guest", F.explode(F.lit([False, True])))
+        .withColumn("_block", F.floor(day / look_back) + guest.cast("int"))
+        .withColumn("_place", F.pmod(day, look_back))
+    )
+    block = Window.partitionBy("symbol", "_block")
+    before = block.orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
+    onward = block.orderBy(F.desc("_place"))
+    own, guests = F.when(~guest, price), F.when(guest, price)
+    extremes = placed.withColumns(
         {
-            "_high": F.max(price).over(earlier),
-            "_low": F.min(price).over(earlier),
-            "_bars": F.count("*").over(earlier),
+            "_high": F.greatest(F.max(own).over(before), F.max(guests).over(onward)),
+            "_low": F.least(F.min(own).over(before), F.min(guests).over(onward)),
+            "_bars": F.count(own).over(before) + F.count(guests).over(onward),
         }
-    )
+    ).where(~guest)
+    high, low = F.col("_high"), F.col("_low")
     return extremes.select(
         *BAR_KEY,
         F.greatest(price, high).alias("high_52w"),

@@ -10,8 +10,8 @@ from pricelake.functions.prices import is_price
 from pricelake.functions.times import DateRange, day_of, floor_time
 from pricelake.operators.skew import join_lookup
 from pricelake.operators.trading_calendar import in_session
-from pricelake.operators.warehouse import current_bars
-from pricelake.schemas import BAR_KEY, LOADED_BARS
+from pricelake.operators.warehouse import current_bars, unseen_bars
+from pricelake.schemas import BAR_KEY, BAR_VALUES, LOADED_BARS, PRICES
 
 TRADE_COLUMNS = ("trade_id", "ticker", "ts", "price", "size")
 ACCEPTED_STATUSES = ("on_time", "late")
@@ -49,84 +49,86 @@ def usable_trades(ticks: DataFrame, *more_columns: str) -> DataFrame:
     return usable_ticks(ticks).select(*TRADE_COLUMNS, *more_columns).distinct()
 
 
-def session_trades(ticks: DataFrame, calendar: DataFrame, *more_columns: str) -> DataFrame:
-    """Each usable trade inside a session once, with the session's `date`."""
-    return usable_trades(in_session(ticks, calendar), "date", *more_columns)
-
-
-def traded_days(ticks: DataFrame) -> DateRange | None:
-    """The span of days with usable trades, by which other tables can be narrowed."""
+def _during(warehouse: DataFrame, ticks: DataFrame) -> DataFrame:
+    """The stored rows within the span of days that the feed covers, as a filter for the scan."""
     first, last = usable_ticks(ticks).agg(F.min(day_of("ts")), F.max(day_of("ts"))).first()
-    return DateRange(first, last) if first else None
+    return warehouse.where(DateRange(first, last).covers("date") if first else F.lit(False))
 
 
 def trade_point() -> Column:
-    """A trade's place in time with its price. Trades at the same instant are ordered by id."""
+    """A trade's place in time with its price. Trades of one instant are ordered by id."""
     return F.struct("ts", "trade_id", "price")
 
 
-def bar_parts(trades: DataFrame, keys: Sequence[Column | str], *more: Column) -> DataFrame:
-    """Per key, the parts of a bar, in a form that `merge_bar_parts` can combine further."""
-    return trades.groupBy(F.col("ticker").alias("symbol"), *keys).agg(
-        F.min(trade_point()).alias("first"),
-        F.max(trade_point()).alias("last"),
-        F.max("price").alias("high"),
-        F.min("price").alias("low"),
-        F.sum("size").alias("volume"),
-        F.count("*").alias("trades"),
-        *more,
+def as_bar_parts(trades: DataFrame) -> DataFrame:
+    """Each trade as a bar of its own, for `merge_bar_parts` to combine."""
+    return trades.withColumns(
+        {
+            "symbol": F.col("ticker"),
+            "high": F.col("price"),
+            "low": F.col("price"),
+            "volume": F.col("size"),
+            "trades": F.lit(1).cast("long"),
+            "first_trade": trade_point(),
+            "last_trade": trade_point(),
+        }
     )
 
 
-def merge_bar_parts(parts: DataFrame) -> DataFrame:
-    """Combine the daily `bar_parts` of disjoint sets of trades."""
-    return parts.groupBy(*BAR_KEY).agg(
-        F.min("first").alias("first"),
-        F.max("last").alias("last"),
+def merge_bar_parts(
+    parts: DataFrame, keys: Sequence[Column | str] = BAR_KEY, *more: Column
+) -> DataFrame:
+    """Combine bars of disjoint sets of trades. The result can be combined further."""
+    merged = parts.groupBy(*keys).agg(
         F.max("high").alias("high"),
         F.min("low").alias("low"),
         F.sum("volume").alias("volume"),
         F.sum("trades").alias("trades"),
+        F.min("first_trade").alias("first_trade"),
+        F.max("last_trade").alias("last_trade"),
+        *more,
     )
+    return merged.withColumns({"open": F.col("first_trade.price"), "close": F.col("last_trade.price")})
 
 
-def with_open_and_close(parts: DataFrame) -> DataFrame:
-    return parts.withColumns({"open": F.col("first.price"), "close": F.col("last.price")})
-
-
-def _as_daily_bars(parts: DataFrame) -> DataFrame:
+def _unadjusted(bars: DataFrame) -> DataFrame:
     # Trades say nothing about later splits and dividends.
-    return with_open_and_close(parts).withColumn("adj_close", F.lit(None).cast("double"))
+    return bars.withColumn("adj_close", F.lit(None).cast("double"))
 
 
 def daily_bars(ticks: DataFrame) -> DataFrame:
     """One bar per symbol and day, from trades inside and outside the session."""
-    parts = bar_parts(usable_trades(ticks), [day_of("ts").alias("date")])
-    return _as_daily_bars(parts).select(
-        *BAR_KEY, "open", "high", "low", "close", "adj_close", "volume", "trades"
-    )
+    parts = as_bar_parts(usable_trades(ticks).withColumn("date", day_of("ts")))
+    return _unadjusted(merge_bar_parts(parts)).select(*BAR_KEY, *BAR_VALUES, "trades")
 
 
-def session_bars(ticks: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Daily bars of session trades, shaped like loaded bars; the last arrival is the load time."""
-    trades = session_trades(ticks, calendar, "received_at")
-    parts = bar_parts(trades, ["date"], F.max("received_at").alias("load_timestamp"))
-    return _as_daily_bars(parts).withColumn("ticker", F.col("symbol")).select(*LOADED_BARS.names)
+def missing_session_bars(
+    ticks: DataFrame, calendar: DataFrame, symbols: DataFrame, stored: DataFrame
+) -> DataFrame:
+    """Bars from session trades for the days of `symbols` that `stored` lacks, shaped as if loaded.
 
-
-def traded_value() -> Column:
-    """Aggregate: the sum of price times size."""
-    return F.sum(F.col("price") * F.col("size")).alias("value")
+    The wanted days are found first, from two columns, so that only their trades are shuffled.
+    A bar's load time is the arrival of its last trade.
+    """
+    in_hours = in_session(usable_ticks(ticks), calendar).withColumn("symbol", F.col("ticker"))
+    traded = in_hours.select(*BAR_KEY).distinct()
+    watched = traded.join(symbols.toDF("symbol"), "symbol", "left_semi")
+    wanted = unseen_bars(watched, _during(stored, ticks))
+    trades = usable_trades(join_lookup(in_hours, wanted, BAR_KEY, "left_semi"), "date", "received_at")
+    bars = merge_bar_parts(as_bar_parts(trades), BAR_KEY, F.max("received_at").alias("load_timestamp"))
+    return _unadjusted(bars).withColumn("ticker", F.col("symbol")).select(*LOADED_BARS.names)
 
 
 def intraday_bars(ticks: DataFrame, minutes: int = 5) -> DataFrame:
     """Bars of `minutes` with their volume-weighted average price, and that of the day so far."""
-    parts = bar_parts(
-        usable_trades(ticks), [floor_time("ts", minutes).alias("bar_start")], traded_value()
+    bars = merge_bar_parts(
+        as_bar_parts(usable_trades(ticks)),
+        ["symbol", floor_time("ts", minutes).alias("bar_start")],
+        F.sum(F.col("price") * F.col("size")).alias("value"),
     )
     so_far = Window.partitionBy("symbol", day_of("bar_start")).orderBy("bar_start")
-    return with_open_and_close(parts).select(
-        *("symbol", "bar_start", "open", "high", "low", "close", "volume", "trades"),
+    return bars.select(
+        *("symbol", "bar_start", *PRICES, "volume", "trades"),
         (F.col("value") / F.col("volume")).alias("vwap"),
         (F.sum("value").over(so_far) / F.sum("volume").over(so_far)).alias("day_vwap"),
     )
@@ -134,12 +136,10 @@ def intraday_bars(ticks: DataFrame, minutes: int = 5) -> DataFrame:
 
 def reconcile_closes(ticks: DataFrame, calendar: DataFrame, warehouse: DataFrame) -> DataFrame:
     """Compare each stored bar with its session's trades: the last price, and the day's range."""
-    days = traded_days(ticks)
-    stored = warehouse.where(days.covers("date") if days else F.lit(False))
-    bars = current_bars(stored, "low", "high", "close").where(
+    bars = current_bars(_during(warehouse, ticks), "low", "high", "close").where(
         is_price("low") & is_price("high") & is_price("close")
     )
-    trades = session_trades(ticks, calendar).withColumnRenamed("ticker", "symbol")
+    trades = usable_trades(in_session(ticks, calendar), "date").withColumnRenamed("ticker", "symbol")
     outside = (F.col("price") < F.col("low")) | (F.col("price") > F.col("high"))
     compared = (
         join_lookup(trades, bars, BAR_KEY, "inner")

@@ -48,7 +48,7 @@ def stream_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = data.new_table("counted", trades.COUNTED_TRADES)
     bars = data.new_table("bars", trades.SESSION_BARS)
     trades.track_session_bars(data.replay("trade_ticks"), data.calendar, counted, bars)
-    return bars.read().drop("first", "last")
+    return bars.read().drop("first_trade", "last_trade")
 
 
 def stream_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,16 +53,16 @@ def merge_into(
     combine: Callable[[DataFrame], DataFrame],
     receipt: Receipt,
 ) -> set[str]:
-    """Rewrite the partitions that `rows` touch as `combine` of the old and new rows; return them."""
-    rows = rows.persist()
-    try:
-        touched = table.partitions_of(rows)
-        if touched:
-            table.update(
-                lambda stored: combine(rows.unionByName(stored.select(*rows.columns))),
-                touched,
-                receipt,
-            )
-        return touched
-    finally:
-        rows.unpersist()
+    """Rewrite the partitions that `rows` touch as `combine` of the old and new rows; return them.
+
+    `rows` is read twice, so it should come from files or a checkpoint.
+    """
+    columns = [name for name in table.layout.schema.names if name in rows.columns]
+
+    def merge(stored: DataFrame) -> DataFrame:
+        return combine(stored.select(*columns).unionByName(rows.select(*columns)))
+
+    touched = table.partitions_of(rows)
+    if touched:
+        table.update(merge, touched, receipt)
+    return touched

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pricelake.functions.prices import is_finite
 from pricelake.functions.times import floor_time
 from pricelake.operators.curation import (
+    LOAD_ORDER,
     classify_payloads,
     one_bar_per_day,
     spread_payloads,
@@ -21,6 +22,7 @@ from pricelake.schemas import (
     TIMESTAMP,
     struct_of,
 )
+from pricelake.session import checkpoint
 from pricelake.sources.layouts import BY_YEAR
 from pricelake.sources.tables import FolderTable, Layout, Partition, Receipt
 from pricelake.streaming.feeds import Feed, merge_into
@@ -50,7 +52,7 @@ def curate_incremental(feed: Feed, curated: FolderTable) -> None:
     """Keep `curated` (layout `CLEAN_BARS`) at the newest valid bar of every symbol and date."""
 
     def handle(batch: DataFrame, receipt: Receipt) -> None:
-        bars = one_bar_per_day(valid_bars(spread_payloads(batch)))
+        bars = checkpoint(valid_bars(spread_payloads(batch)).select(*BAR_KEY, *LOAD_ORDER))
         merge_into(curated, bars, one_bar_per_day, receipt)
 
     feed.follow(RAW_PAYLOADS, handle)
@@ -106,7 +108,7 @@ def track_restatements(feed: Feed, sightings: FolderTable, restated: FolderTable
             .select(*BAR_KEY, "load_timestamp", "load_timestamp", "adj_close", "adj_close")
             .toDF(*SIGHTINGS.schema.names)
         )
-        years = merge_into(sightings, _first_and_last(seen), _first_and_last, receipt)
+        years = merge_into(sightings, checkpoint(seen), _first_and_last, receipt)
         changed = F.col("first_adj_close") != F.col("last_adj_close")
         restated.replace(sightings.read(years).where(changed), years)
 

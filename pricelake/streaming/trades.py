@@ -13,13 +13,11 @@ from pricelake.functions.times import day_of
 from pricelake.operators.ticks import (
     ACCEPTED_STATUSES,
     arrived_after,
-    bar_parts,
+    as_bar_parts,
     merge_bar_parts,
     trade_point,
     trade_status,
-    traded_value,
     usable_ticks,
-    with_open_and_close,
 )
 from pricelake.operators.trading_calendar import in_session
 from pricelake.schemas import (
@@ -42,10 +40,16 @@ _BY_ARRIVAL_DAY = Partition("day", "date(received_at)")
 LANDED_TRADES = Layout(extended(TRADE_TICKS, status=STRING), _BY_ARRIVAL_DAY)
 COUNTED_TRADES = Layout(TRADE_TICKS, _BY_ARRIVAL_DAY)
 
-# `first`, `last`, `value` and `previous` are what a later batch needs to correct a row.
+# The last columns of these three are what a later batch needs to correct a row.
 SESSION_BARS = Layout(
     struct_of(
-        symbol=STRING, date=DATE, **PRICE_TYPES, volume=LONG, trades=LONG, first=_POINT, last=_POINT
+        symbol=STRING,
+        date=DATE,
+        **PRICE_TYPES,
+        volume=LONG,
+        trades=LONG,
+        first_trade=_POINT,
+        last_trade=_POINT,
     ),
     Partition("day", "date"),
 )
@@ -71,8 +75,10 @@ QUOTE_BOARD = Layout(
 def _append_unseen(table: FolderTable, trades: DataFrame, receipt: Receipt) -> DataFrame:
     """Append each of `trades` that `table` lacks, once, and return these; a replay gets the same."""
     known = table.read(table.partitions_of(trades)).select("trade_id")
-    unseen = trades.dropDuplicates(["trade_id"]).join(known, "trade_id", "left_anti")
-    return table.append(unseen, receipt)
+    # With string columns, dropDuplicates would run as a much slower sort aggregate.
+    copy = F.row_number().over(Window.partitionBy("trade_id").orderBy("trade_id"))
+    once = trades.withColumn("_copy", copy).where(F.col("_copy") == 1)
+    return table.append(once.join(known, "trade_id", "left_anti"), receipt)
 
 
 def land_trades(
@@ -97,12 +103,10 @@ def track_session_bars(
 ) -> None:
     """Keep `bars` at one bar per symbol and session; `counted` holds the trades that are in them."""
 
-    def combine(parts: DataFrame) -> DataFrame:
-        return with_open_and_close(merge_bar_parts(parts))
-
     def handle(batch: DataFrame, receipt: Receipt) -> None:
         trades = _append_unseen(counted, in_session(usable_ticks(batch), calendar), receipt)
-        merge_into(bars, bar_parts(trades, [day_of("ts").alias("date")]), combine, receipt)
+        parts = as_bar_parts(trades.withColumn("date", day_of("ts")))
+        merge_into(bars, parts, merge_bar_parts, receipt)
 
     feed.follow(TRADE_TICKS, handle)
 
@@ -127,10 +131,12 @@ def track_sliding_vwap(
 
     def handle(batch: DataFrame, receipt: Receipt) -> None:
         timely = usable_ticks(batch).where(~arrived_after(max_delay))
-        parts = (
-            _append_unseen(counted, timely, receipt)
-            .groupBy("ticker", F.window("ts", length, step)["start"].alias("period_start"))
-            .agg(F.count("*").alias("trades"), F.sum("size").alias("volume"), traded_value())
+        parts = _append_unseen(counted, timely, receipt).select(
+            "ticker",
+            F.window("ts", length, step)["start"].alias("period_start"),
+            F.lit(1).alias("trades"),
+            F.col("size").alias("volume"),
+            (F.col("price") * F.col("size")).alias("value"),
         )
         merge_into(periods, parts, combine, receipt)
 

@@ -1,10 +1,19 @@
 import random
 
+import pytest
+
+from pricelake.operators import skew
 from pricelake.operators.graphs import connected_components, follow_chains
 from tests.helpers import least_connected, rows_of
 
 
-def test_chains_end_where_a_walk_ends(spark):
+@pytest.fixture(params=["plain", "salted"])
+def either_join(request, monkeypatch):
+    if request.param == "salted":
+        monkeypatch.setattr(skew, "ROWS_PER_SALT", 40)
+
+
+def test_chains_end_where_a_walk_ends(spark, either_join):
     links = {number: number + 1 for number in range(70)}
     links |= {100: 101, 101: 102, 102: 103, 103: 100, 104: 100, 105: 105}
     links |= dict.fromkeys(range(200, 400), 3)
@@ -21,7 +30,7 @@ def test_chains_end_where_a_walk_ends(spark):
     assert set(rows_of(chains)) == {(node, *walk(node)) for node in links}
 
 
-def test_components_of_paths_stars_and_loops(spark):
+def test_components_of_paths_stars_and_loops(spark, either_join):
     path = random.Random(2).sample(range(60), 60)
     edges = [*zip(path, path[1:]), *[(199, leaf) for leaf in range(100, 199)], (7, 7), (300, 300)]
     edges += [(401, 400), (400, 401), (401, 400)]
@@ -29,9 +38,7 @@ def test_components_of_paths_stars_and_loops(spark):
     roots = connected_components(spark.createDataFrame(edges, "a long, b long"))
 
     expected = least_connected(edges)
-    assert rows_of(roots) == sorted(
-        ((node, root) for node, root in expected.items() if node != root), key=lambda row: repr(row[0])
-    )
+    assert sorted(rows_of(roots)) == sorted(item for item in expected.items() if item[0] != item[1])
 
 
 def test_no_edges_give_no_rows(spark):
