@@ -66,6 +66,7 @@ OPTIONS = {
     "--quarantine": {"help": "the folder of the table for rejected rows"},
     "--watchlist": {"help": "Parquet with a ticker column"},
     "--ticks": {"help": "Parquet of single trades"},
+    "--actions": {"help": "Parquet of corporate actions"},
     "--calendar": {"help": "Parquet of trading days", "default": None},
     "--provider": {
         "help": "a folder with provider_bars and provider_errors, or call:MODULE:FUNCTION"
@@ -78,7 +79,7 @@ OPTIONS = {
     "--mode": {"help": "how to load", "choices": daily_run.LOAD_MODES, "default": "append-new"},
     "--first": {"help": "the first day of the range", "type": date.fromisoformat},
     "--last": {"help": "the last day of the range", "type": date.fromisoformat},
-    "--keep-from": {"help": "keep all payloads loaded from this day on", "type": date.fromisoformat},
+    "--keep-from": {"help": "keep all payloads loaded since this day", "type": date.fromisoformat},
     "--kind": {"help": "what the table holds", "choices": TABLE_KINDS},
     "--files": {"help": "a folder or pattern of Parquet files"},
     "--job": {"help": "the stream to run", "choices": STREAMS},
@@ -119,7 +120,9 @@ def _parquet(spark: SparkSession, path: str | None, schema: StructType) -> DataF
     return spark.read.schema(schema).parquet(path)
 
 
-def _fetch_inputs(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, Provider, Table]:
+def _fetch_inputs(
+    spark: SparkSession, args: argparse.Namespace
+) -> tuple[DataFrame, Provider, Table]:
     if args.provider.startswith(CLIENT_PREFIX):
         provider = ClientProvider(pkgutil.resolve_name(args.provider.removeprefix(CLIENT_PREFIX)))
     else:
@@ -128,10 +131,12 @@ def _fetch_inputs(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFr
     return watchlist, provider, _table(spark, args.raw, layouts.RAW)
 
 
-_FETCH = ("--watchlist", "--provider", "--raw", "--run-date", "--period")
+_FETCH = ("--watchlist", "--provider", "--raw", "--run-date")
 
 
-@command("daily-run", *_FETCH, "--warehouse", "--canary", "--mode", "--patience", "--notify")
+@command(
+    "daily-run", *_FETCH, "--period", "--warehouse", "--canary", "--mode", "--patience", "--notify"
+)
 def _daily_run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Check the provider, fetch, land, curate and load; a retry resumes where it failed."""
     settings = daily_run.RunSettings(
@@ -145,19 +150,27 @@ def _daily_run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return daily_run.run_elt(args.run_date, *_fetch_inputs(spark, args), warehouse, settings)
 
 
-@command("land", *_FETCH)
+@command("land", *_FETCH, "--period")
 def _land(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Fetch every watched symbol and land its history or its error."""
-    landed = ingest.fetch_and_land(*_fetch_inputs(spark, args), args.run_date, utc_now(), args.period)
-    return landed.drop("data")
+    inputs = _fetch_inputs(spark, args)
+    return ingest.fetch_and_land(*inputs, args.run_date, utc_now(), args.period).drop("data")
 
 
-@command("refetch", *_FETCH)
+@command("refetch", *_FETCH, "--period")
 def _refetch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Fetch again the symbols whose newest load was unusable."""
     return ingest.refetch_failed(*_fetch_inputs(spark, args), args.run_date, utc_now(), args.period)
 
 
+@command("top-up", *_FETCH, "--warehouse", "--actions")
+def _top_up(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Fetch and land only as much history as each watched symbol lacks."""
+    warehouse = _table(spark, args.warehouse, layouts.WAREHOUSE)
+    actions = _parquet(spark, args.actions, schemas.CORPORATE_ACTIONS)
+    return ingest.top_up(*_fetch_inputs(spark, args), warehouse, actions, args.run_date, utc_now())
+
+
 @command("curate", "--raw", "--warehouse", "--mode")
 def _curate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn the landed payloads into bars and load the warehouse."""
@@ -202,8 +215,8 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 @command("prune", "--raw", "--target", "--keep-from")
 def _prune(spark: SparkSession, args: argparse.Namespace) -> None:
     """Move superseded payloads to the archive table at --target."""
-    raw, archive = _folder_table(spark, args.raw, layouts.RAW), _table(spark, args.target, layouts.RAW)
-    maintenance.prune_raw(raw, archive, args.keep_from)
+    raw = _folder_table(spark, args.raw, layouts.RAW)
+    maintenance.prune_raw(raw, _table(spark, args.target, layouts.RAW), args.keep_from)
 
 
 @command("purge", "--watchlist", "--raw", "--warehouse")

@@ -93,7 +93,7 @@ def error_payload(message: Column) -> Column:
 def mark_strings(text: Column) -> Column:
     """Put a mark at the start of every JSON string in `text`, keys included.
 
-    Reading a value as text loses its quotes. With the mark, `json_type` can still tell "12" from 12.
+    Reading a value as text loses its quotes. With the mark, `json_type` can tell "12" from 12.
     """
     return F.regexp_replace(text, _JSON_STRING, f'"{_STRING_MARK}$1"')
 

@@ -148,7 +148,9 @@ def run_report(
         )
         .unionByName(
             warehouse.select(
-                "symbol", appended.cast("int").alias("bars_appended"), F.lit(1).alias("warehouse_rows")
+                "symbol",
+                appended.cast("int").alias("bars_appended"),
+                F.lit(1).alias("warehouse_rows"),
             ),
             allowMissingColumns=True,
         )

@@ -80,5 +80,8 @@ def _purge(table: FolderTable, column: str, symbols: DataFrame, name: str) -> Da
     return (
         before.unionByName(after)
         .groupBy("symbol")
-        .agg((F.count_if(~F.col("after")) - left).alias(f"{name}_removed"), left.alias(f"{name}_left"))
+        .agg(
+            (F.count_if(~F.col("after")) - left).alias(f"{name}_removed"),
+            left.alias(f"{name}_left"),
+        )
     )

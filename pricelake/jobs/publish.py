@@ -19,8 +19,8 @@ def export_documents(warehouse: Table, documents: FolderTable) -> None:
 def store_variants(raw: Table, variants: FolderTable) -> None:
     """Write the raw table with its payloads as variants, which can be queried by any path."""
     # JSON allows a key to repeat. Without this setting, such a payload would count as unparsed.
-    repeats_allowed = session_setting(variants.spark, "spark.sql.variant.allowDuplicateKeys", "true")
-    with logged("store variants"), repeats_allowed:
+    repeated_keys = session_setting(variants.spark, "spark.sql.variant.allowDuplicateKeys", "true")
+    with logged("store variants"), repeated_keys:
         variants.replace(as_variants(scan_raw(raw)))
 
 

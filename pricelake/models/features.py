@@ -32,7 +32,8 @@ def with_trailing_means(rows: DataFrame, means: Mapping[str, tuple[str, int]]) -
 
     def mean(column: str, length: int) -> Column:
         total = F.col(f"_total_{column}")
-        return (total - F.lag(total, length, 0.0).over(by_date())) / F.least("history", F.lit(length))
+        earlier = F.lag(total, length, 0.0).over(by_date())
+        return (total - earlier) / F.least("history", F.lit(length))
 
     return running.withColumns({name: mean(*spec) for name, spec in means.items()}).drop(*totals)
 

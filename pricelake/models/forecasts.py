@@ -112,18 +112,20 @@ def forecast_direction(warehouse: DataFrame, test_from: date) -> DataFrame:
     probability = base_rate
     if count >= MIN_EXAMPLES and 0 < rises < count:
         model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-5).fit(training)
-        probability = 1 / (1 + F.exp(-weighted_sum(list(features), model.coefficients, model.intercept)))
+        log_odds = weighted_sum(list(features), model.coefficients, model.intercept)
+        probability = 1 / (1 + F.exp(-log_odds))
     return examples.where(F.col("date") >= cutoff).select(
         *BAR_KEY, probability.alias("probability_up"), base_rate.alias("base_rate"), "went_up"
     )
 
 
 def score_direction(forecasts: DataFrame) -> DataFrame:
-    """One row with the accuracy of `forecast_direction`, and its Brier score beside the base rate's."""
+    """The accuracy of `forecast_direction`, and its Brier score beside that of the base rate."""
     outcome = F.col("went_up").cast("double")
+    right = (F.col("probability_up") > 0.5) == F.col("went_up")
     return forecasts.where(F.col("went_up").isNotNull()).agg(
         F.count("*").alias("forecasts"),
-        F.avg(((F.col("probability_up") > 0.5) == F.col("went_up")).cast("double")).alias("accuracy"),
+        F.avg(right.cast("double")).alias("accuracy"),
         F.avg((F.col("probability_up") - outcome) ** 2).alias("brier"),
         F.avg((F.col("base_rate") - outcome) ** 2).alias("base_rate_brier"),
     )

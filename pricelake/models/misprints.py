@@ -107,7 +107,9 @@ def rank_misprints(warehouse: DataFrame, actions: DataFrame) -> DataFrame:
     departures = checkpoint(bar_departures(warehouse, actions))
     names = list(USUAL_LIMITS)
     squares = [weighted_sum(names, row) ** 2 for row in _whitening(departures)]
-    largest = F.greatest(*[F.struct(F.abs(name).alias("size"), F.lit(name).alias("name")) for name in names])
+    largest = F.greatest(
+        *[F.struct(F.abs(name).alias("size"), F.lit(name).alias("name")) for name in names]
+    )
     scored = departures.select(
         *BAR_KEY, F.sqrt(reduce(add, squares)).alias("score"), largest["name"].alias("suspect")
     )

@@ -16,7 +16,7 @@ MIN_RETURNS = 20
 
 
 def symbol_traits(warehouse: DataFrame, year: int) -> DataFrame:
-    """The mean move and the logarithms of mean volume and price, for symbols with enough returns."""
+    """The mean move and the logarithms of mean volume and price, where there are enough returns."""
     days = DateRange.year(year)
     return (
         returns(until(warehouse, days.last), "volume")
@@ -34,7 +34,7 @@ def symbol_traits(warehouse: DataFrame, year: int) -> DataFrame:
 
 
 def cluster_symbols(warehouse: DataFrame, year: int, clusters: int = 8, seed: int = 0) -> DataFrame:
-    """`symbol_traits` with a k-means `cluster`. Each trait is scaled first, so that all weigh alike."""
+    """`symbol_traits` with a k-means `cluster`. The traits are scaled so that all weigh alike."""
     traits = checkpoint(symbol_traits(warehouse, year))
     scales = traits.agg(*[F.when(varies(name), F.stddev_pop(name)) for name in TRAITS]).first()
     if not any(scales):

@@ -4,15 +4,19 @@ Notices are merged into each symbol's bars as extra rows of one window, which av
 bar to every notice. Both are unique per day by then, so the calendar bounds the window.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.functions.prices import is_price
+from pricelake.functions.times import date_literal
 from pricelake.operators.curation import dedup_latest
 from pricelake.operators.graphs import follow_chains
 from pricelake.operators.series import by_date
+from pricelake.operators.skew import join_lookup
 from pricelake.operators.warehouse import current_bars, priced_bars
-from pricelake.schemas import BAR_KEY, PRICES
+from pricelake.schemas import BAR_KEY, BAR_VALUES, PRICES
 
 # Rounded prices move the adjustment factor a little every day; less than this is no adjustment.
 STEADY_STEP = (0.999, 1.001)
@@ -24,6 +28,11 @@ def _notices(actions: DataFrame, *action_types: str) -> DataFrame:
     return renamed.where(F.col("action_type").isin(*action_types)).dropna(subset=list(BAR_KEY))
 
 
+def price_notices(actions: DataFrame) -> DataFrame:
+    """Each announced split and dividend once, whatever its amount, by `symbol` and `date`."""
+    return _notices(actions, "dividend", "split").select(*BAR_KEY, "action_type").distinct()
+
+
 def latest_amounts(actions: DataFrame, action_type: str) -> DataFrame:
     """The `amount` per symbol and date; of several usable notices, the last one counts."""
     usable = _notices(actions, action_type).where(is_price("amount"))
@@ -61,9 +70,8 @@ def adjustment_findings(warehouse: DataFrame, actions: DataFrame) -> DataFrame:
         .where(is_price("close"))
         .select(*BAR_KEY, (F.col("adj_close") / F.col("close")).alias("factor"))
     )
-    notices = _notices(actions, "dividend", "split").select(*BAR_KEY, "action_type").distinct()
     stepped = (
-        bars.unionByName(notices, allowMissingColumns=True)
+        bars.unionByName(price_notices(actions), allowMissingColumns=True)
         .withColumn("notices_so_far", F.count("action_type").over(by_date()))
         .where(F.col("action_type").isNull())
         .select(
@@ -78,17 +86,68 @@ def adjustment_findings(warehouse: DataFrame, actions: DataFrame) -> DataFrame:
     return stepped.withColumn("finding", finding).where(F.col("finding").isNotNull())
 
 
-def resolve_renames(actions: DataFrame, warehouse: DataFrame) -> DataFrame:
-    """Each renamed ticker's present name, unless its chain runs into a loop, and its stored days."""
+def rebuild_adjusted_closes(warehouse: DataFrame, actions: DataFrame, as_of: date) -> DataFrame:
+    """Each usable close adjusted for the splits and dividends up to `as_of`, beside the stored one.
+
+    A split divides all earlier closes by its ratio. A dividend scales them by the share of the last
+    close before its ex-date that was not paid out; one that would take all of it is ignored. The
+    result can stand in for a missing adjusted close, and `deviation` shows where one is stale.
+    """
+    until = F.col("date") <= date_literal(as_of)
+    bars = current_bars(warehouse.where(until), "close", "adj_close").where(is_price("close"))
+    timeline = bars
+    for kind in ("split", "dividend"):
+        amounts = latest_amounts(actions, kind).where(until).withColumnRenamed("amount", kind)
+        timeline = timeline.unionByName(amounts, allowMissingColumns=True)
+    # A notice takes effect before the bar of its ex-date.
+    is_bar = F.col("close").isNotNull()
+    forwards = Window.partitionBy("symbol").orderBy("date", is_bar)
+    backwards = Window.partitionBy("symbol").orderBy(F.desc("date"), is_bar.desc())
+    kept_share = 1 - F.col("dividend") / F.last("close", ignorenulls=True).over(forwards)
+    step = F.coalesce(1 / F.col("split"), F.when(kept_share > 0, kept_share), F.lit(1.0))
+    rebuilt = F.col("rebuilt_adj_close")
+    deviation = F.when(is_price("adj_close"), F.try_divide("adj_close", rebuilt) - 1)
+    return (
+        timeline.withColumn("step", step)
+        .withColumn("rebuilt_adj_close", F.col("close") * F.product("step").over(backwards))
+        .where(is_bar)
+        .select(*BAR_KEY, "close", "adj_close", rebuilt, deviation.alias("deviation"))
+    )
+
+
+def rename_chains(actions: DataFrame) -> DataFrame:
+    """`follow_chains` over renames, where each ticker's latest rename is the one that counts."""
     renames = _notices(actions, "rename").where(F.col("new_ticker") != F.col("symbol"))
     successors = dedup_latest(
         renames.select(*BAR_KEY, "action_id", "new_ticker"), ["symbol"], ["date", "action_id"]
     )
-    chains = follow_chains(successors.select("symbol", "new_ticker").toDF("node", "target"))
+    return follow_chains(successors.select("symbol", "new_ticker").toDF("node", "target"))
+
+
+def stitch_histories(warehouse: DataFrame, actions: DataFrame) -> DataFrame:
+    """The current bars under their symbols' present names, with the name they were `stored_as`.
+
+    Where several names have a bar for one date, the one that is the fewest renames from the present
+    wins, then the greater name. Names that are caught in a loop of renames stay as they are.
+    """
+    present = rename_chains(actions).dropna().toDF("stored_as", "symbol", "hops")
+    bars = current_bars(warehouse, *BAR_VALUES).withColumnRenamed("symbol", "stored_as")
+    named = join_lookup(bars, present, ["stored_as"], "left").select(
+        F.coalesce("symbol", "stored_as").alias("symbol"),
+        "date",
+        *BAR_VALUES,
+        "stored_as",
+        (-F.coalesce("hops", F.lit(0))).alias("nearness"),
+    )
+    return dedup_latest(named, BAR_KEY, ["nearness", "stored_as"]).drop("nearness")
+
+
+def resolve_renames(actions: DataFrame, warehouse: DataFrame) -> DataFrame:
+    """Each renamed ticker's present name, unless it runs into a loop, and its stored days."""
     stored = warehouse.groupBy(F.col("symbol").alias("node")).agg(
         F.count_distinct("date").alias("stored_dates")
     )
-    return chains.join(stored, "node", "left").select(
+    return rename_chains(actions).join(stored, "node", "left").select(
         F.col("node").alias("ticker"),
         F.col("end").alias("current_ticker"),
         F.col("hops").cast("int").alias("hops"),

@@ -66,7 +66,7 @@ def read_payloads(raw: DataFrame, bar: StructType = PAYLOAD_BAR) -> DataFrame:
     """Add each payload's `status`, `error`, `bar_count` and `bars`.
 
     The status is source_error, malformed, empty or ok, and only an ok payload has a bar count.
-    An error object reads as one bar without values. A narrower `bar` schema makes the parse cheaper.
+    An error object reads as one bar without values. A narrower `bar` schema parses faster.
     """
     element = extended(bar, error=STRING)
     elements = F.col("elements")
@@ -77,12 +77,13 @@ def read_payloads(raw: DataFrame, bar: StructType = PAYLOAD_BAR) -> DataFrame:
         .when(F.size(elements) == 0, "empty")
         .otherwise("ok")
     )
+    one_blank_bar = F.array(F.lit(None).cast(element))
     return with_elements(raw, element, F.col("data")).select(
         *raw.columns,
         status.alias("status"),
         error.alias("error"),
         F.when(status == "ok", F.size(elements)).otherwise(0).cast("long").alias("bar_count"),
-        F.when(error.isNull(), elements).otherwise(F.array(F.lit(None).cast(element))).alias("bars"),
+        F.when(error.isNull(), elements).otherwise(one_blank_bar).alias("bars"),
     )
 
 
@@ -92,7 +93,7 @@ def classify_payloads(raw: DataFrame) -> DataFrame:
 
 
 def explode_bars(payloads: DataFrame, keep_barless: bool = False) -> DataFrame:
-    """One row per `bar` with its `position`, and if asked one all-null row for a payload of none."""
+    """One row per `bar` with its `position`; `keep_barless` adds a null one where there is none."""
     explode = F.posexplode_outer if keep_barless else F.posexplode
     return payloads.select("*", explode("bars").alias("position", "bar")).drop("bars")
 
@@ -104,7 +105,7 @@ def flatten_bars(exploded: DataFrame) -> DataFrame:
 
 
 def decode_bars(raw: DataFrame, keep_barless: bool = False) -> DataFrame:
-    """Every bar of every payload, uncleaned, beside its raw row's columns; `symbol` is the ticker."""
+    """Every bar, uncleaned, beside its raw row's columns; `symbol` is the ticker."""
     payloads = read_payloads(raw).drop("data").withColumn("symbol", F.col("ticker"))
     return flatten_bars(explode_bars(payloads, keep_barless))
 

@@ -23,9 +23,8 @@ def follow_chains(links: DataFrame) -> DataFrame:
     which doubles its reach. Once a pass brings no node to an end, the rest never will get there.
     """
     done = F.col("done")
-    reach = checkpoint(
-        links.select("node", "target", F.lit(1).cast("long").alias("hops"), F.lit(False).alias("done"))
-    )
+    start = {"hops": F.lit(1).cast("long"), "done": F.lit(False)}
+    reach = checkpoint(links.select("node", "target").withColumns(start))
     unfinished = reach.count()
     while unfinished:
         onward = reach.toDF("target", "next_target", "next_hops", "next_done")
@@ -40,7 +39,9 @@ def follow_chains(links: DataFrame) -> DataFrame:
         if unfinished == before:
             break
     return reach.select(
-        "node", F.when(done, F.col("target")).alias("end"), F.when(done, F.col("hops")).alias("hops")
+        "node",
+        F.when(done, F.col("target")).alias("end"),
+        F.when(done, F.col("hops")).alias("hops"),
     )
 
 

@@ -23,6 +23,7 @@ from pricelake.operators.curation import (
     with_elements,
 )
 from pricelake.operators.skew import join_lookup, with_next_time
+from pricelake.operators.totals import roll_up
 from pricelake.schemas import BAR_KEY, PAYLOAD_KEYS, REQUIRED_FIELDS, STRING
 from pricelake.session import checkpoint
 
@@ -38,21 +39,8 @@ def fetch_counts(raw: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("payloads"), F.sum("bar_count").alias("bars"))
         .withColumn("symbol", F.col("ticker"))
     )
-    level = (
-        F.when(F.grouping("load_date") == 1, "all")
-        .when(F.grouping("ticker") == 1, "day")
-        .otherwise("symbol")
-    )
-    return (
-        per_symbol.rollup("load_date", "ticker")
-        .agg(
-            level.alias("level"),
-            F.sum("payloads").alias("payloads"),
-            F.count_distinct("symbol").alias("symbols"),
-            F.sum("bars").alias("bars"),
-        )
-        .select("level", "load_date", "ticker", "payloads", "symbols", "bars")
-    )
+    totals = roll_up(per_symbol, {"load_date": "day", "ticker": "symbol"}, ["payloads", "bars"])
+    return totals.select("level", "load_date", "ticker", "payloads", "symbols", "bars")
 
 
 def _rejects(raw: DataFrame) -> DataFrame:
@@ -65,7 +53,8 @@ def reject_report(raw: DataFrame) -> DataFrame:
     reason = F.when(F.col("status") != "ok", F.col("status"))
     for field in REQUIRED_FIELDS:
         reason = reason.when(lacks(field), "bad_date" if field == "date" else f"missing_{field}")
-    return _rejects(raw).groupBy("ticker", reason.alias("reason")).agg(F.count("*").alias("rejected"))
+    by_reason = _rejects(raw).groupBy("ticker", reason.alias("reason"))
+    return by_reason.agg(F.count("*").alias("rejected"))
 
 
 def rejected_rows(raw: DataFrame, clean: DataFrame) -> DataFrame:
@@ -124,7 +113,9 @@ def load_accounting(raw: DataFrame) -> DataFrame:
         )
     )
     superseded = (F.col("bars") - F.col("invalid") - F.col("kept")).alias("superseded")
-    return totals.select("load_date", "payloads", "bars", "invalid", superseded, "kept", "first_seen")
+    return totals.select(
+        "load_date", "payloads", "bars", "invalid", superseded, "kept", "first_seen"
+    )
 
 
 def failure_streaks(raw: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pricelake.functions.prices import correlation, is_price, varies
 from pricelake.functions.times import DateRange, date_literal
 from pricelake.operators.series import returns
 from pricelake.operators.skew import rank_in_large_groups
+from pricelake.operators.totals import roll_up
 from pricelake.operators.trading_calendar import on_trading_days
 from pricelake.operators.warehouse import current_bars, priced_bars
 
@@ -137,18 +138,9 @@ def traded_value_rollup(warehouse: DataFrame) -> DataFrame:
             F.sum(F.col("close") * F.col("volume")).alias("traded_value"),
         )
     )
-    level = (
-        F.when(F.grouping("year") == 1, "all")
-        .when(F.grouping("month") == 1, "year")
-        .otherwise("month")
-    )
-    return per_symbol.rollup("year", "month").agg(
-        level.alias("level"),
-        F.sum("bars").alias("bars"),
-        F.count_distinct("symbol").alias("symbols"),
-        F.sum("volume").alias("volume"),
-        F.sum("traded_value").alias("traded_value"),
-    )
+    levels = {"year": "year", "month": "month"}
+    totals = roll_up(per_symbol, levels, ["bars", "volume", "traded_value"])
+    return totals.select("level", "year", "month", "bars", "symbols", "volume", "traded_value")
 
 
 def momentum_backtest(warehouse: DataFrame, lookback_months: int = 6) -> DataFrame:
@@ -166,7 +158,7 @@ def momentum_backtest(warehouse: DataFrame, lookback_months: int = 6) -> DataFra
         .repartition("symbol")
         .groupBy("symbol", F.trunc("date", "month").alias("month"))
         .agg(F.max_by("adj_close", "date").alias("price"))
-        .select("symbol", "month", (price / earlier).alias("past"), (following / price).alias("next"))
+        .withColumns({"past": price / earlier, "next": following / price})
         .where(F.col("past").isNotNull())
     )
     quintile = F.expr("1 + (5 * rank) DIV group_size").cast("int")
@@ -184,7 +176,7 @@ def momentum_backtest(warehouse: DataFrame, lookback_months: int = 6) -> DataFra
 def return_quantiles(
     warehouse: DataFrame, percents: Sequence[int] = (1, 5, 25, 50, 75, 95, 99)
 ) -> DataFrame:
-    """Per year, estimated percentiles of all log returns, off by a ten-thousandth in rank at most."""
+    """Per year, estimated percentiles of all log returns, off in rank by 0.01% at most."""
     shares = [percent / 100 for percent in percents]
     yearly = (
         returns(warehouse)
@@ -195,6 +187,5 @@ def return_quantiles(
         )
         .withColumn("percent", F.lit(list(percents)))
     )
-    return yearly.select("year", "return_count", F.inline(F.arrays_zip("percent", "estimate"))).select(
-        "year", "percent", "return_count", "estimate"
-    )
+    listed = yearly.select("year", "return_count", F.inline(F.arrays_zip("percent", "estimate")))
+    return listed.select("year", "percent", "return_count", "estimate")

@@ -30,13 +30,13 @@ def _changes_only(bars: DataFrame, *groups: Column | str) -> DataFrame:
 def bar_versions(raw: DataFrame) -> DataFrame:
     """Each version of each bar, with the span of load times during which it was the latest.
 
-    A symbol that is polled all day repeats its bars endlessly. Repeats are therefore dropped hour
-    by hour first, which leaves a bar with its real changes plus one row per hour at most.
+    A symbol that is polled all day repeats its bars endlessly. Repeats are therefore first dropped
+    within each minute, which leaves a bar with its real changes plus one row per minute at most.
     """
     per_load = dedup_latest(_comparable_bars(raw), (*BAR_KEY, "load_timestamp"), BAR_VALUES)
-    hourly = _changes_only(per_load, *BAR_KEY, floor_time("load_timestamp", SLICE_MINUTES))
+    thinned = _changes_only(per_load, *BAR_KEY, floor_time("load_timestamp", SLICE_MINUTES))
     in_order = Window.partitionBy(*BAR_KEY).orderBy("load_timestamp")
-    return _changes_only(hourly, *BAR_KEY).select(
+    return _changes_only(thinned, *BAR_KEY).select(
         *BAR_KEY,
         F.row_number().over(in_order).alias("version"),
         *BAR_VALUES,
@@ -111,7 +111,11 @@ def closes_known_at_open(raw: DataFrame, calendar: DataFrame, days: DateRange) -
         "symbol", "known_from", until.alias("until"), F.max("bar").over(in_order).alias("bar")
     ).withColumn("day", F.explode(F.sequence("known_from", "until")))
     return join_calendar(daily, calendar, F.col("day")).select(
-        "trade_date", "symbol", F.col("bar.date").alias("bar_date"), "bar.load_timestamp", "bar.close"
+        "trade_date",
+        "symbol",
+        F.col("bar.date").alias("bar_date"),
+        "bar.load_timestamp",
+        "bar.close",
     )
 
 

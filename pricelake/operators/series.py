@@ -125,8 +125,8 @@ def fifty_two_week_range(warehouse: DataFrame) -> DataFrame:
     """The high and low of the 52 weeks that end with each bar, and whether the bar set them.
 
     A sliding frame would rescan a year for every row. Instead, time is cut into blocks as long as
-    the look back, and each bar also goes into the next block as a guest. A bar's earlier year is then
-    its block's own bars before it plus the guests from its place on, and both are running values.
+    the look back, and each bar also goes into the next block as a guest. A bar's earlier year is
+    then its block's own bars before it plus the guests from its place on: two running aggregates.
     """
     look_back, day = 52 * 7 - 1, F.unix_date("date")
     price, guest = F.col("adj_close"), F.col("_guest")
@@ -237,7 +237,8 @@ def smoothed_indicators(
         change = price.groupby(symbols).diff()
         gain = averaged(change.clip(lower=0), 1 / rsi_span)
         loss = averaged((-change).clip(lower=0), 1 / rsi_span)
-        values = [*(averaged(price, 2 / (span + 1)) for span in ema_spans), 100 * gain / (gain + loss)]
+        averages = [averaged(price, 2 / (span + 1)) for span in ema_spans]
+        values = [*averages, 100 * gain / (gain + loss)]
         return bars[list(BAR_KEY)].assign(**dict(zip(indicators, values, strict=True)))
 
     in_order = priced_bars(warehouse).repartition("symbol").sortWithinPartitions(*BAR_KEY)

@@ -54,7 +54,8 @@ def return_series(
     fewer than `min_returns` returns, or that never move, are left out.
     """
     dates = [day.isoformat() for day in list_days(calendar, days)]
-    moves = on_trading_days(returns(until(warehouse, days.last)), calendar).where(days.covers("date"))
+    in_range = returns(until(warehouse, days.last)).where(days.covers("date"))
+    moves = on_trading_days(in_range, calendar)
     entry = F.struct("date", clip(F.col("log_return"), RETURN_LIMIT))
     grid = F.lit(dates).cast("array<date>")
     series = F.transform(grid, lambda day: F.coalesce(F.try_element_at("by_day", day), F.lit(0.0)))
@@ -67,7 +68,8 @@ def return_series(
         .withColumn("mean", _total(F.col("series")) / F.size("series"))
         .withColumn("centred", F.transform("series", lambda x: x - F.col("mean")))
         .withColumn("length", F.sqrt(_dot(F.col("centred"), F.col("centred"))))
-        .select("symbol", F.transform("centred", lambda x: x / F.col("length")).alias("vector"), "length")
+        .withColumn("vector", F.transform("centred", lambda x: x / F.col("length")))
+        .select("symbol", "vector", "length")
     )
 
 
@@ -145,7 +147,7 @@ def _refined(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class CellIndex:
-    """Unit vectors as `members` of the `cell` of the nearest of at most `MAX_CELLS` unit centres."""
+    """Unit vectors as `members` of the `cell` of the nearest of at most `MAX_CELLS` centres."""
 
     members: DataFrame
     centres: np.ndarray
@@ -191,7 +193,9 @@ class CellIndex:
         return routes.withColumn("cell", F.explode("cell"))
 
 
-def compare_in_tiles(members: DataFrame, visitors: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
+def compare_in_tiles(
+    members: DataFrame, visitors: DataFrame, kernel: Kernel, schema: str
+) -> DataFrame:
     """Call `kernel(members, visitors)` so that each visitor meets each member of its cell once.
 
     Both sides of a cell are cut into blocks by hash, and every block is paired with every block of
@@ -201,9 +205,9 @@ def compare_in_tiles(members: DataFrame, visitors: DataFrame, kernel: Kernel, sc
     def blocks(rows: DataFrame, size: int, name: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
 
-    shape = F.broadcast(
-        blocks(members, TILE_MEMBERS, "rows").join(blocks(visitors, TILE_VISITORS, "columns"), "cell")
-    )
+    heights = blocks(members, TILE_MEMBERS, "rows")
+    widths = blocks(visitors, TILE_VISITORS, "columns")
+    shape = F.broadcast(heights.join(widths, "cell"))
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         return rows.join(shape, "cell").select(
@@ -288,7 +292,9 @@ def nearest_neighbors(series: DataFrame, count: int = 5, recall: float = 0.97) -
     return _top(compare_in_tiles(index.members, index.visitors(choose), kernel, _MATCHES), count)
 
 
-def _spanning_links(members: pd.DataFrame, visitors: pd.DataFrame, threshold: float) -> pd.DataFrame:
+def _spanning_links(
+    members: pd.DataFrame, visitors: pd.DataFrame, threshold: float
+) -> pd.DataFrame:
     """One link per connected symbol of a tile, to the least symbol that it is connected with."""
     codes, names = pd.concat([members["symbol"], visitors["symbol"]]).factorize(sort=True)
     rows, columns = np.nonzero(_matrix(members) @ _matrix(visitors).T >= threshold)
@@ -306,9 +312,9 @@ def _spanning_links(members: pd.DataFrame, visitors: pd.DataFrame, threshold: fl
 def correlated_groups(series: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Group the symbols that are connected by chains of correlations of at least `threshold`.
 
-    No link is missed. Linked vectors are at most some distance apart, so if they belong to different
-    cells, one of them is within half that distance of the boundary between the two. Each vector
-    therefore visits every cell whose boundary with its own is that near.
+    No link is missed. Linked vectors are at most some distance apart, so if they belong to
+    different cells, one of them is within half that distance of the boundary between the two. Each
+    vector therefore visits every cell whose boundary with its own is that near.
     """
     index = CellIndex.build(series)
     centres = index.centres

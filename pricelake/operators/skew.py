@@ -16,7 +16,7 @@ ROWS_PER_SALT = 50_000
 MAX_SALTS = 4096
 # Any key outside the largest thousand holds at most a thousandth of the rows.
 MAX_HOT_KEYS = 1000
-SLICE_MINUTES = 60
+SLICE_MINUTES = 1
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -67,7 +67,7 @@ def with_next_time(events: DataFrame, key: str, time: str, name: str, wanted: Co
     """Add `name`: the key's first later `time` at which `wanted` holds, else null.
 
     Times must be unique per key. A plain window would sort all of a busy key's events in one task,
-    so each hour is scanned by itself, and only one row per key and hour is compared across hours.
+    so each minute is scanned by itself, and only one row per key and minute is compared further.
     """
     candidate = F.when(wanted, F.col(time))
     sliced = events.withColumn("_slice", floor_time(time, SLICE_MINUTES))
@@ -89,8 +89,8 @@ def rank_in_large_groups(
     """Add `rank` (from 0) and `group_size` for a few groups that are too large for one task.
 
     The rows are range-partitioned, so a rank is the row's place in its partition plus the group's
-    rows in earlier partitions. `order` must be total. The broadcast offsets have at most one row per
-    partition plus one per group, so `groups` must be bounded, as months are by the calendar.
+    rows in earlier partitions. `order` must be total. The broadcast offsets have at most one row
+    per partition plus one per group, so `groups` must be bounded, as months are by the calendar.
     """
     placed = checkpoint(
         rows.repartitionByRange(*groups, *order)

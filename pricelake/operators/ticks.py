@@ -15,6 +15,7 @@ from pricelake.schemas import BAR_KEY, BAR_VALUES, LOADED_BARS, PRICES
 
 TRADE_COLUMNS = ("trade_id", "ticker", "ts", "price", "size")
 ACCEPTED_STATUSES = ("on_time", "late")
+LATE_AFTER = timedelta(seconds=60)
 
 
 def arrived_after(delay: timedelta) -> Column:
@@ -88,7 +89,8 @@ def merge_bar_parts(
         F.max("last_trade").alias("last_trade"),
         *more,
     )
-    return merged.withColumns({"open": F.col("first_trade.price"), "close": F.col("last_trade.price")})
+    ends = {"open": F.col("first_trade.price"), "close": F.col("last_trade.price")}
+    return merged.withColumns(ends)
 
 
 def _unadjusted(bars: DataFrame) -> DataFrame:
@@ -114,8 +116,9 @@ def missing_session_bars(
     traded = in_hours.select(*BAR_KEY).distinct()
     watched = traded.join(symbols.toDF("symbol"), "symbol", "left_semi")
     wanted = unseen_bars(watched, _during(stored, ticks))
-    trades = usable_trades(join_lookup(in_hours, wanted, BAR_KEY, "left_semi"), "date", "received_at")
-    bars = merge_bar_parts(as_bar_parts(trades), BAR_KEY, F.max("received_at").alias("load_timestamp"))
+    needed = join_lookup(in_hours, wanted, BAR_KEY, "left_semi")
+    parts = as_bar_parts(usable_trades(needed, "date", "received_at"))
+    bars = merge_bar_parts(parts, BAR_KEY, F.max("received_at").alias("load_timestamp"))
     return _unadjusted(bars).withColumn("ticker", F.col("symbol")).select(*LOADED_BARS.names)
 
 
@@ -139,7 +142,8 @@ def reconcile_closes(ticks: DataFrame, calendar: DataFrame, warehouse: DataFrame
     bars = current_bars(_during(warehouse, ticks), "low", "high", "close").where(
         is_price("low") & is_price("high") & is_price("close")
     )
-    trades = usable_trades(in_session(ticks, calendar), "date").withColumnRenamed("ticker", "symbol")
+    in_hours = in_session(ticks, calendar)
+    trades = usable_trades(in_hours, "date").withColumnRenamed("ticker", "symbol")
     outside = (F.col("price") < F.col("low")) | (F.col("price") > F.col("high"))
     compared = (
         join_lookup(trades, bars, BAR_KEY, "inner")
@@ -188,6 +192,27 @@ def with_prior_close(ticks: DataFrame, warehouse: DataFrame) -> DataFrame:
     )
 
 
+def feed_quality(ticks: DataFrame, late_after: timedelta = LATE_AFTER) -> DataFrame:
+    """Per day of arrival and venue: trades by outcome, redeliveries, and usable trades' delay."""
+    delay = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("received_at")) / 1e6
+    status = trade_status(late_after)
+    trades = ticks.groupBy(
+        "trade_id",
+        day_of("received_at").alias("day"),
+        "venue",
+        status.alias("status"),
+        F.when(status.isin(*ACCEPTED_STATUSES), delay).alias("delay"),
+    ).count()
+    return trades.groupBy("day", "venue").agg(
+        F.count("*").alias("trades"),
+        F.sum(F.col("count") - 1).alias("redeliveries"),
+        F.count_if(~F.col("status").isin(*ACCEPTED_STATUSES)).alias("unusable"),
+        F.count_if(F.col("status") == "late").alias("late"),
+        F.avg("delay").alias("mean_delay_seconds"),
+        F.max("delay").alias("max_delay_seconds"),
+    )
+
+
 def busiest_tickers(ticks: DataFrame, share: float = 0.0015) -> DataFrame:
     """Per day of arrival, the tickers with about `share` of the feed's messages or more.
 

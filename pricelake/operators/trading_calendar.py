@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from pricelake.functions.times import DateRange, date_literal, day_of
 
 
-def join_calendar(rows: DataFrame, calendar: DataFrame, day: Column, how: str = "inner") -> DataFrame:
+def join_calendar(
+    rows: DataFrame, calendar: DataFrame, day: Column, how: str = "inner"
+) -> DataFrame:
     """Join each row to the calendar row whose `trade_date` is `day`."""
     return rows.join(F.broadcast(calendar), day == F.col("trade_date"), how)
 
@@ -23,7 +25,7 @@ def on_trading_days(bars: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def in_session(trades: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The trades from a session's opening until just before its close, with the session's `date`."""
+    """The trades from a session's opening until just before its close, with its `date`."""
     ts = F.col("ts")
     return (
         join_calendar(trades, calendar, day_of("ts"))

@@ -1,4 +1,4 @@
-"""Checks of the stored bars: copies, impossible prices, gaps, staleness and agreement with loads."""
+"""Checks of the stored bars: copies, impossible prices, gaps, staleness, agreement with loads."""
 
 from datetime import date
 from functools import reduce
@@ -40,7 +40,7 @@ def duplicate_audit(warehouse: DataFrame) -> DataFrame:
 
 
 def reconcile(raw: DataFrame, warehouse: DataFrame) -> DataFrame:
-    """Per symbol, count the dates on which the newest raw bar and the stored bar agree or differ."""
+    """Per symbol, count the dates on which the newest raw and the stored bar agree or differ."""
 
     def side(bars: DataFrame, name: str) -> DataFrame:
         traded = F.struct(*PRICES, "volume").alias(name)

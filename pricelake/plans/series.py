@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelake.operators import corporate_actions, series
-from pricelake.plans.parameters import PERFORMANCE_AS_OF
+from pricelake.plans.parameters import FRESH_AS_OF, PERFORMANCE_AS_OF
 from pricelake.sources.datasets import Dataset
 
 
@@ -68,3 +68,15 @@ def resolve_ticker_renames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each former ticker's present name, through any number of renames."""
     data = Dataset(spark, data_dir)
     return corporate_actions.resolve_renames(data.actions, data.warehouse)
+
+
+def stitched_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One history per company: the bars of former tickers joined up under the present name."""
+    data = Dataset(spark, data_dir)
+    return corporate_actions.stitch_histories(data.warehouse, data.actions)
+
+
+def rebuilt_adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adjusted closes worked out from splits and dividends, beside those that the provider sent."""
+    data = Dataset(spark, data_dir)
+    return corporate_actions.rebuild_adjusted_closes(data.warehouse, data.actions, FRESH_AS_OF)

@@ -31,3 +31,8 @@ def trades_vs_prior_close(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_busiest_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickers that dominate each day's feed, with estimated message counts."""
     return ticks.busiest_tickers(Dataset(spark, data_dir).ticks)
+
+
+def trade_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Redelivered, unusable and late trades and the feed's delay, per day and venue."""
+    return ticks.feed_quality(Dataset(spark, data_dir).ticks)

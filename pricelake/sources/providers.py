@@ -29,7 +29,7 @@ class Provider(Protocol):
 
 
 def project_bar_fields(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Keep and type the provider bar columns. `columns` gives the source's name where it differs."""
+    """Keep and type the provider bar columns. `columns` has the source's names that differ."""
     return rows.select(
         *[
             F.col(f"`{columns.get(bar.name, bar.name)}`").cast(bar.dataType).alias(bar.name)

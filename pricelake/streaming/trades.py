@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pricelake.functions.times import day_of
 from pricelake.operators.ticks import (
     ACCEPTED_STATUSES,
+    LATE_AFTER,
     arrived_after,
     as_bar_parts,
     merge_bar_parts,
@@ -73,7 +74,7 @@ QUOTE_BOARD = Layout(
 
 
 def _append_unseen(table: FolderTable, trades: DataFrame, receipt: Receipt) -> DataFrame:
-    """Append each of `trades` that `table` lacks, once, and return these; a replay gets the same."""
+    """Append once each of `trades` that `table` lacks, and return these; a replay gets the same."""
     known = table.read(table.partitions_of(trades)).select("trade_id")
     # With string columns, dropDuplicates would run as a much slower sort aggregate.
     copy = F.row_number().over(Window.partitionBy("trade_id").orderBy("trade_id"))
@@ -85,7 +86,7 @@ def land_trades(
     feed: Feed,
     accepted: FolderTable,
     quarantine: FolderTable,
-    late_after: timedelta = timedelta(seconds=60),
+    late_after: timedelta = LATE_AFTER,
 ) -> None:
     """Land each trade once with its `status`, in one of two tables of layout `LANDED_TRADES`."""
 
@@ -101,7 +102,7 @@ def land_trades(
 def track_session_bars(
     feed: Feed, calendar: DataFrame, counted: FolderTable, bars: FolderTable
 ) -> None:
-    """Keep `bars` at one bar per symbol and session; `counted` holds the trades that are in them."""
+    """Keep `bars` at one bar per symbol and session; `counted` holds the trades already in them."""
 
     def handle(batch: DataFrame, receipt: Receipt) -> None:
         trades = _append_unseen(counted, in_session(usable_ticks(batch), calendar), receipt)
@@ -150,9 +151,8 @@ def _quote_board(points: DataFrame) -> DataFrame:
     )
     newest_first = Window.partitionBy("ticker").orderBy(F.desc("day"))
     return (
-        day_ends.withColumns(
-            {"previous": F.lead("last").over(newest_first), "_place": F.row_number().over(newest_first)}
-        )
+        day_ends.withColumn("previous", F.lead("last").over(newest_first))
+        .withColumn("_place", F.row_number().over(newest_first))
         .where(F.col("_place") == 1)
         .select(
             "ticker",

@@ -17,7 +17,8 @@ SYMBOLS = [BENCHMARK, "AB", "ab", "AB ", "Å/B", "^I=X", "𝒜.Q", "ｚ", "FLAT"
 BAD_PRICES = [0.0, -0.0, -3.5, math.nan, math.inf, -math.inf]
 BAD_DATES = ["2025-02-30", "2025-1-5", "2025-03-04 00:00:00", " 2025-03-04", "0000-01-01", 5, None]
 BROKEN_PAYLOADS = [
-    *[None, "", "  ", "null", "7", "NaN", '"text"', "<html>", "[]", " [ ] ", "{}", "[null]", "[[]]"],
+    *[None, "", "  ", "null", "7", "NaN", '"text"', "<html>"],
+    *["[]", " [ ] ", "{}", "[null]", "[[]]"],
     *['[{"Date": "2025-03-04", "Open": 1', '[1, {"Date": "2025-03-04"}]', "[{}] x", "[{}][{}]"],
     *['{"error": ""}', '{"error": "a \\"b\\"\\n\\u00fc"}', '{"error": null}', '[{"error": "x"}]'],
     "[{'Date': '2025-03-04'}]",
@@ -44,7 +45,8 @@ def write_awkward_market(folder, seed=0):
 
 def _trading_days():
     span = (date(2024, 3, 1) + timedelta(number) for number in range(673))
-    return [day for day in span if day.weekday() < 5 and (day.month, day.day) not in [(1, 1), (11, 27)]]
+    holidays = [(1, 1), (11, 27)]
+    return [day for day in span if day.weekday() < 5 and (day.month, day.day) not in holidays]
 
 
 def _session(day):
@@ -69,7 +71,8 @@ def _provider_bars(chance):
     for ticker in [symbol for symbol in SYMBOLS if symbol not in ("D", "E")]:
         for _ in range(8):
             values = [*(_price(chance, 0.1) for _ in range(5)), chance.choice([0, 2**40])]
-            rows.append((ticker, chance.choice(moments), *[_sometimes_null(chance, v) for v in values]))
+            values = [_sometimes_null(chance, value) for value in values]
+            rows.append((ticker, chance.choice(moments), *values))
     return rows + rows[::9]
 
 
@@ -112,11 +115,12 @@ def _warehouse(chance, days):
         last = len(days) - (15 if long or number % 3 else chance.randrange(len(days) - first))
         history = [day for day in days[first:last] if chance.random() > 0.06]
         level = 4
-        for day in [*history, date(2025, 11, 27), date(2025, 6, 1), date(2024, 2, 1)][: 900 - number]:
+        for day in [*history, date(2025, 11, 27), date(2025, 6, 1), date(2024, 2, 1)]:
             level = 4 if symbol == "FLAT" else max(1, level + chance.choice([-1, 0, 0, 1]))
             for run in chance.sample(runs, 3 if symbol == BENCHMARK else chance.randint(1, 2)):
                 close = 20.0 + level
-                values = [close, close + 1, close - 1, close, close * (0.5 if day.year < 2025 else 1)]
+                adjusted = close * (0.5 if day.year < 2025 else 1)
+                values = [close, close + 1, close - 1, close, adjusted]
                 if symbol == "FLAT":
                     values[4] = close
                 elif chance.random() < 0.1:
@@ -137,7 +141,8 @@ def _ticks(chance):
         ts = datetime.combine(chance.choice(days), chance.choice([*times, time(23, 59, 59)]))
         price = chance.choice(BAD_PRICES if chance.random() < 0.06 else [22.0, 23.5, 25.0, 240.0])
         ticker = chance.choice([BENCHMARK] * 9 + SYMBOLS + ["NEW"])
-        fields = [ticker, ts, price, chance.choice([1, 5, 100, 100, 2**33, 0, -1]), chance.choice("XY")]
+        size = chance.choice([1, 5, 100, 100, 2**33, 0, -1])
+        fields = [ticker, ts, price, size, chance.choice("XY")]
         received = ts + timedelta(seconds=chance.choice(delays))
         rows.append((trade_id, *[_sometimes_null(chance, field) for field in fields], received))
     return rows + rows[::5] + rows[:1] * 50
@@ -155,5 +160,6 @@ def _actions(chance, days):
     loops = [("C", "D"), ("D", "E"), ("E", "C"), ("F", "C"), ("G", "H"), ("H", "G"), ("I", "I")]
     ties = [("AB", "OLD3"), ("AB", "ab"), ("ab", None), (None, "AB"), ("OLD21", "Å/B")]
     events += [[old, days[9], "rename", None, new] for old, new in chain + loops + ties]
-    events += [["OLD5", days[1], "rename", None, "EARLIER"], ["OLD6", None, "rename", None, "NEVER"]]
+    events.append(["OLD5", days[1], "rename", None, "EARLIER"])
+    events.append(["OLD6", None, "rename", None, "NEVER"])
     return [(number, *event) for number, event in enumerate(events)]

@@ -27,7 +27,7 @@ def stop(*arguments, **options):
 
 
 def stopping(table):
-    """Within this context, a write to `table` crashes when its files are complete but unpublished."""
+    """In this context, a write to `table` crashes when its files are complete but unpublished."""
     return mock.patch.object(table, "_commit", stop)
 
 
@@ -126,7 +126,7 @@ def least_connected(edges):
 
 
 def priced_histories(folder):
-    """The current bars with a usable adjusted close, in order, as pandas with their `log_return`."""
+    """The current bars with a usable adjusted close and their `log_return`, in order, as pandas."""
     current = """
         SELECT DISTINCT ON (symbol, date) symbol, date, adj_close, volume
         FROM price_warehouse ORDER BY load_timestamp DESC, inserted_at DESC

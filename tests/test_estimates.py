@@ -56,7 +56,8 @@ def test_quantiles_are_within_a_thousandth_in_rank(spark, folder):
 
 def assert_busiest(rows, messages):
     counts, totals = Counter(messages), Counter(day for day, _ in messages)
-    assert {row[:2] for row in rows} >= {key for key in counts if counts[key] >= totals[key[0]] / 500}
+    busy = {key for key, count in counts.items() if count >= totals[key[0]] / 500}
+    assert busy <= {row[:2] for row in rows}
     for day, ticker, estimate, total in rows:
         assert total == totals[day]
         assert counts[day, ticker] >= total / 1000

@@ -165,7 +165,7 @@ def test_compaction_files_by_year_and_is_stable(spark, warehouse):
 
 def test_a_compaction_that_loses_a_key_is_not_published(warehouse, monkeypatch):
     compacted = maintenance.compacted
-    monkeypatch.setattr(maintenance, "compacted", lambda rows: compacted(rows).where("symbol <> 'B'"))
+    monkeypatch.setattr(maintenance, "compacted", lambda old: compacted(old).where("symbol <> 'B'"))
 
     with pytest.raises(maintenance.LostRows):
         maintenance.compact_warehouse(warehouse)
@@ -173,7 +173,7 @@ def test_a_compaction_that_loses_a_key_is_not_published(warehouse, monkeypatch):
     assert rows_of(warehouse.read()) == STORED
 
 
-def test_pruning_keeps_the_newest_bars_and_archives_the_rest_once(spark, awkward_market, monkeypatch):
+def test_pruning_keeps_the_newest_bars_and_archives_once(spark, awkward_market, monkeypatch):
     data = Sandbox(spark, awkward_market)
     raw, archive = data.raw_table(), data.new_table("archive", layouts.RAW)
     with monkeypatch.context() as patch, pytest.raises(Stopped):

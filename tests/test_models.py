@@ -68,7 +68,8 @@ def test_the_volatility_forecast_beats_the_mean_on_later_dates(request, spark, m
 
 
 @pytest.mark.parametrize(
-    ("forecast", "column"), [(forecast_volatility, "predicted"), (forecast_direction, "probability_up")]
+    ("forecast", "column"),
+    [(forecast_volatility, "predicted"), (forecast_direction, "probability_up")],
 )
 def test_later_bars_never_change_a_forecast(spark, forecast, column):
     prices = made_up_prices(0.3, symbols=5)

@@ -128,7 +128,7 @@ def test_schema_drift_reports_types_as_written(spark, padding):
     )
     drift = schema_drift(raw_frame(spark, [payload("A", text)]))
 
-    counts = {"integer": 2, "float": 3, "string": 2, "null": 1, "boolean": 1, "array": 1, "object": 1}
+    counts = dict(integer=2, float=3, string=2, null=1, boolean=1, array=1, object=1)
     expected = [("a", json_type, count, False) for json_type, count in counts.items()]
     expected += [('~"', "string", 1, False), ("Open", "integer", 1, True)]
     assert_same_rows(rows_of(drift, "field", "json_type", "occurrences", "expected"), expected)

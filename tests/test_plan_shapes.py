@@ -37,7 +37,9 @@ def test_curation_parses_once_and_reduces_before_its_only_shuffle(spark, sample_
 
 @pytest.mark.parametrize("audit", [load_accounting, reject_report])
 def test_audits_parse_once(spark, sample_market, plan_of, audit):
-    assert plan_of(audit(Dataset(spark, sample_market).read("raw_payloads"))).count("from_json") == 1
+    plan = plan_of(audit(Dataset(spark, sample_market).read("raw_payloads")))
+
+    assert plan.count("from_json") == 1
 
 
 @pytest.mark.parametrize(
@@ -64,4 +66,6 @@ def test_filters_reach_the_scan(spark, sample_market, plan_of):
 
 
 def test_top_movers_are_limited_before_the_shuffle(spark, sample_market, plan_of):
-    assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of(market.top_movers(spark, sample_market)))
+    plan = plan_of(market.top_movers(spark, sample_market))
+
+    assert re.search(r"WindowGroupLimit .* 10, Partial", plan)

@@ -20,9 +20,11 @@ COMPUTED = {
     "market_breadth_index",
     "momentum_backtest",
     "moving_averages",
+    "rebuilt_adjusted_closes",
     "rolling_volatility",
     "split_adjusted_bars",
     "stream_sliding_vwap",
+    "trade_feed_quality",
     "traded_value_rollup",
 }
 

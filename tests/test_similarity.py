@@ -12,7 +12,9 @@ from tests.helpers import assert_same_rows, least_connected, priced_histories, r
 
 
 def centred_series(folder):
-    days = "SELECT trade_date FROM trading_days WHERE trade_date BETWEEN '2025-09-01' AND '2025-11-28'"
+    days = """
+        SELECT trade_date FROM trading_days WHERE trade_date BETWEEN '2025-09-01' AND '2025-11-28'
+    """
     moves = priced_histories(folder).pivot(index="symbol", columns="date", values="log_return")
     moves = moves.reindex(columns=[day for (day,) in rows_of(run_sql(folder, days))])
     series = moves[moves.count(axis=1) >= 40].fillna(0).clip(-0.2, 0.2)
@@ -51,7 +53,7 @@ def folder(request):
 
 @pytest.fixture
 def crowded(monkeypatch):
-    """A third are copies of one series, a long chain is linked only step by step, the rest is noise."""
+    """A third are copies of one series, a quarter form a chain of links, the rest is noise."""
     monkeypatch.setattr(similarity, "TILE_MEMBERS", 64)
     monkeypatch.setattr(similarity, "TILE_VISITORS", 128)
     noise = np.random.default_rng(3).normal(size=(600, 30))

@@ -4,10 +4,12 @@ from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from pricelake.operators import skew
+from pricelake.schemas import STRING, TIMESTAMP, struct_of
 from pricelake.session import session_setting
-from tests.helpers import rows_of
+from tests.helpers import frame, rows_of
 
 
 @pytest.fixture
@@ -53,20 +55,19 @@ def test_a_salted_join_spreads_hot_and_null_keys(facts, lookup, too_large_to_bro
 def test_next_time_looks_across_slices(spark):
     chance = random.Random(1)
     events = [
-        (key, datetime(2025, 1, 1) + timedelta(minutes=minute), chance.random() < share)
+        (key, datetime(2025, 1, 1) + timedelta(seconds=second), chance.random() < share)
         for key, share in [("often", 0.5), ("rarely", 0.02), ("never", 0)]
-        for minute in chance.sample(range(3000), 300)
+        for second in chance.sample(range(3000), 300)
     ]
-    rows = spark.createDataFrame(
-        [(key, str(time), wanted) for key, time, wanted in events], "key string, at string, ok boolean"
-    ).withColumn("at", F.col("at").cast("timestamp_ntz"))
+    rows = frame(spark, events, struct_of(key=STRING, at=TIMESTAMP, ok=BooleanType()))
 
     found = skew.with_next_time(rows, "key", "at", "next", F.col("ok"))
 
     def next_time(key, time):
         return min((t for k, t, wanted in events if k == key and wanted and t > time), default=None)
 
-    assert set(rows_of(found, "key", "at", "next")) == {(k, t, next_time(k, t)) for k, t, _ in events}
+    expected = {(key, time, next_time(key, time)) for key, time, _ in events}
+    assert set(rows_of(found, "key", "at", "next")) == expected
 
 
 def test_ranks_are_exact_across_tasks_despite_ties(spark, too_large_to_broadcast):

@@ -32,7 +32,12 @@ STREAMS = {
         [payloads.TICKER_HOURS, payloads.LOAD_HEALTH],
         1,
     ),
-    "stream_restatements": ("raw_payloads", payloads.track_restatements, [payloads.SIGHTINGS] * 2, 1),
+    "stream_restatements": (
+        "raw_payloads",
+        payloads.track_restatements,
+        [payloads.SIGHTINGS] * 2,
+        1,
+    ),
     "stream_tick_landing": ("trade_ticks", trades.land_trades, [trades.LANDED_TRADES] * 2, 2),
     "stream_daily_bars": (
         "trade_ticks",
@@ -60,7 +65,7 @@ class CrashingFeed(Feed):
 @pytest.mark.parametrize("name", STREAMS)
 def test_stops_and_replays_lose_and_double_nothing(spark, awkward_market, tmp_path, name):
     source, job, layouts, results = STREAMS[name]
-    tables = [FolderTable(spark, str(tmp_path / f"t{n}"), layout) for n, layout in enumerate(layouts)]
+    tables = [FolderTable(spark, f"{tmp_path}/{n}", layout) for n, layout in enumerate(layouts)]
     calendar = [Dataset(spark, awkward_market).calendar] if job is trades.track_session_bars else []
     rows = pq.read_table(f"{awkward_market}/{source}.parquet")
     order = random.Random(name).sample(range(rows.num_rows), rows.num_rows)
@@ -106,6 +111,7 @@ def test_a_new_checkpoint_is_a_new_writer(spark, tmp_path):
 
     for ticker in "AB":
         raw.append(raw_frame(spark, [payload(ticker, [bar("2025-01-02")])]))
-        payloads.curate_incremental(Feed(spark, raw.appended_files, str(tmp_path / ticker)), curated)
+        feed = Feed(spark, raw.appended_files, str(tmp_path / ticker))
+        payloads.curate_incremental(feed, curated)
 
     assert rows_of(curated.read(), "symbol") == [("A",), ("B",)]
