@@ -21,7 +21,7 @@ from pricelake.operators.series import by_date
 from pricelake.operators.skew import rank_in_large_groups
 from pricelake.operators.warehouse import current_bars
 from pricelake.operators.warehouse_audit import value_rules
-from pricelake.schemas import BAR_KEY, BAR_VALUES
+from pricelake.schemas import BAR_KEY, BAR_VALUES, PRICES
 from pricelake.session import checkpoint
 
 # The least and the most that counts as a symbol's usual departure in each feature. The floor calms
@@ -55,35 +55,38 @@ def _smaller(first: Column, second: Column) -> Column:
 
 
 def bar_departures(warehouse: DataFrame, actions: DataFrame) -> DataFrame:
-    """The current bars that pass the fixed rules, with each departure in the symbol's usual units.
+    """The current bars with four usable prices, with each departure in the symbol's usual units.
 
     Prices are viewed both as traded and restated for splits, and the milder view counts. So a split
     on the newest bar raises no alarm, and neither does a notice with the wrong date.
     """
-    plausible = current_bars(warehouse, *BAR_VALUES).where(~reduce(or_, value_rules().values()))
+    bars = current_bars(warehouse, *BAR_VALUES).where(reduce(and_, map(is_price, PRICES)))
+    # A flat bar without volume is a day without trades, not a misprinted volume.
+    traded = (F.col("volume") != 0) | (F.col("high") != F.col("low"))
     split = F.log("factor")
     as_traded = {
         "close": F.log("close"),
         "open": F.log("open"),
         "range": F.log("high") - F.log("low"),
         "adjustment": F.when(is_price("adj_close"), F.log("adj_close") - F.log("close")),
-        "volume": log_volume(),
+        "volume": F.when(traded, log_volume()),
     }
     restating = {"close": -split, "open": -split, "adjustment": split}
-    views = with_split_factor(plausible, actions).select(
+    views = with_split_factor(bars, actions).select(
         *BAR_KEY,
+        reduce(or_, value_rules().values()).alias("breaks_rule"),
         *[value.alias(name) for name, value in as_traded.items()],
         *[(as_traded[name] + shift).alias(f"restated_{name}") for name, shift in restating.items()],
     )
     departures = {name: _departure(name) for name in as_traded}
     for name in restating:
         departures[name] = _smaller(departures[name], _departure(f"restated_{name}"))
-    described = views.select(*BAR_KEY, *[value.alias(name) for name, value in departures.items()])
+    described = views.withColumns(departures).select(*BAR_KEY, "breaks_rule", *departures)
     usual = {
         name: floor + F.avg(F.least(F.abs(name), F.lit(cap))).over(Window.partitionBy("symbol"))
         for name, (floor, cap) in USUAL_LIMITS.items()
     }
-    return described.select(*BAR_KEY, *[(F.col(name) / usual[name]).alias(name) for name in usual])
+    return described.withColumns({name: F.col(name) / scale for name, scale in usual.items()})
 
 
 def _whitening(departures: DataFrame) -> np.ndarray:
@@ -99,10 +102,11 @@ def _whitening(departures: DataFrame) -> np.ndarray:
 
 
 def rank_misprints(warehouse: DataFrame, actions: DataFrame) -> DataFrame:
-    """Every bar that passes the fixed rules, with its `score`, its `rank` from 1 and a `suspect`.
+    """Every bar with four usable prices, with its `score`, its `rank` from 1 and a `suspect`.
 
-    The score is the Mahalanobis distance from the normal bars; the suspect is the feature that
-    departs most.
+    The score is the Mahalanobis distance from the normal bars, and the suspect is the feature that
+    departs most. The model does not know the fixed rules: a high rank without `breaks_rule` is a
+    find that only it can make, and one with it confirms that the model works.
     """
     departures = checkpoint(bar_departures(warehouse, actions))
     names = list(USUAL_LIMITS)
@@ -111,7 +115,10 @@ def rank_misprints(warehouse: DataFrame, actions: DataFrame) -> DataFrame:
         *[F.struct(F.abs(name).alias("size"), F.lit(name).alias("name")) for name in names]
     )
     scored = departures.select(
-        *BAR_KEY, F.sqrt(reduce(add, squares)).alias("score"), largest["name"].alias("suspect")
+        *BAR_KEY,
+        F.sqrt(reduce(add, squares)).alias("score"),
+        largest["name"].alias("suspect"),
+        "breaks_rule",
     )
     ranked = rank_in_large_groups(scored, [], [F.desc("score"), *BAR_KEY])
-    return ranked.select(*BAR_KEY, "score", (F.col("rank") + 1).alias("rank"), "suspect")
+    return ranked.withColumn("rank", F.col("rank") + 1).drop("group_size")

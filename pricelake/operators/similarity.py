@@ -6,8 +6,8 @@ two such vectors is their correlation.
 Pairs of symbols are never formed as rows. K-means divides the vectors into cells, and each vector
 visits only the cells in which a partner may lie. A cell is compared with its visitors in tiles of a
 fixed greatest size, by one matrix product each, and a tile emits a few rows per symbol. A crowded
-cell simply has more tiles. How many cells must be visited depends on the data: few where symbols
-form sectors, most of them where returns are pure noise.
+cell simply has more tiles, and exact copies of a series are set aside beforehand. How many cells
+must be visited depends on the data: few where symbols form sectors, most where returns are noise.
 """
 
 import math
@@ -170,10 +170,6 @@ class CellIndex:
 
         return cls(checkpoint(vectors.mapInPandas(assign, f"{_VECTORS}, cell int")), centres)
 
-    def cell_sizes(self) -> np.ndarray:
-        sizes = dict(self.members.groupBy("cell").count().collect())
-        return np.array([sizes.get(cell, 0) for cell in range(len(self.centres))])
-
     def visitors(self, choose: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
         """One row per vector and `cell` that it visits, its own included.
 
@@ -279,7 +275,13 @@ def nearest_neighbors(series: DataFrame, count: int = 5, recall: float = 0.97) -
     The correlations are exact. A miss is a good neighbour in the place of a slightly better one.
     """
     index = CellIndex.build(series)
-    depth, sizes = _cells_to_visit(index, count, recall), index.cell_sizes()
+    depth = _cells_to_visit(index, count, recall)
+    # Of many copies of a series, one list's worth is enough for everyone to choose from.
+    copy = F.row_number().over(Window.partitionBy("vector").orderBy("symbol"))
+    numbered = index.members.withColumn("copy", copy)
+    candidates = checkpoint(numbered.where(F.col("copy") <= count + 1))
+    per_cell = dict(candidates.groupBy("cell").count().collect())
+    sizes = np.array([per_cell.get(cell, 0) for cell in range(len(index.centres))])
 
     def choose(closeness: np.ndarray, home: np.ndarray) -> np.ndarray:
         nearest_first = (-closeness).argsort(axis=1)
@@ -289,7 +291,7 @@ def nearest_neighbors(series: DataFrame, count: int = 5, recall: float = 0.97) -
         return np.take_along_axis(wanted, nearest_first.argsort(axis=1), axis=1)
 
     kernel = partial(_best_matches, count=count)
-    return _top(compare_in_tiles(index.members, index.visitors(choose), kernel, _MATCHES), count)
+    return _top(compare_in_tiles(candidates, index.visitors(choose), kernel, _MATCHES), count)
 
 
 def _spanning_links(
@@ -309,12 +311,12 @@ def _spanning_links(
     return pd.DataFrame({"a": names[linked], "b": names[root[linked]]})
 
 
-def correlated_groups(series: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """Group the symbols that are connected by chains of correlations of at least `threshold`.
+def _links(series: DataFrame, threshold: float) -> DataFrame:
+    """Links `a`-`b` that connect the same symbols as all correlations of `threshold` or more do.
 
-    No link is missed. Linked vectors are at most some distance apart, so if they belong to
-    different cells, one of them is within half that distance of the boundary between the two. Each
-    vector therefore visits every cell whose boundary with its own is that near.
+    None is missed. Linked vectors are at most some distance apart, so if they belong to different
+    cells, one of them is within half that distance of the boundary between the two. Each vector
+    therefore visits every cell whose boundary with its own is that near.
     """
     index = CellIndex.build(series)
     centres = index.centres
@@ -327,12 +329,26 @@ def correlated_groups(series: DataFrame, threshold: float = 0.8) -> DataFrame:
         return lead <= half_reach * between + ROUNDING_MARGIN
 
     kernel = partial(_spanning_links, threshold=threshold)
-    links = compare_in_tiles(index.members, index.visitors(choose), kernel, "a string, b string")
-    roots = connected_components(links).toDF("symbol", "root")
-    grouped = index.members.join(roots, "symbol", "left").select(
-        "symbol", F.coalesce("root", "symbol").alias("group_symbol")
+    return compare_in_tiles(index.members, index.visitors(choose), kernel, "a string, b string")
+
+
+def correlated_groups(series: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Group the symbols that are connected by chains of correlations of at least `threshold`.
+
+    Each gets its group's least symbol and size. The least of a series' copies stands for them all.
+    """
+    series = checkpoint(series.withColumn("digest", F.sha2(F.col("vector").cast("string"), 256)))
+    originals = series.groupBy("digest").agg(
+        F.min("symbol").alias("symbol"),
+        F.any_value("vector").alias("vector"),
+        F.count("*").alias("copies"),
+    )
+    roots = connected_components(_links(originals, threshold)).toDF("symbol", "root")
+    groups = originals.join(roots, "symbol", "left").select(
+        "digest", "copies", F.coalesce("root", "symbol").alias("group_symbol")
     )
-    followers = roots.groupBy(F.col("root").alias("group_symbol")).count()
-    return join_lookup(grouped, followers, ["group_symbol"], "left").select(
-        "symbol", "group_symbol", (F.coalesce("count", F.lit(0)) + 1).alias("group_size")
+    sizes = groups.groupBy("group_symbol").agg(F.sum("copies").alias("group_size"))
+    sized = join_lookup(groups, sizes, ["group_symbol"], "inner")
+    return join_lookup(series, sized, ["digest"], "inner").select(
+        "symbol", "group_symbol", "group_size"
     )

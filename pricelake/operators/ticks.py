@@ -1,5 +1,6 @@
 """From the feed of single trades to bars, and from trades back to the stored daily bars."""
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -219,7 +220,7 @@ def busiest_tickers(ticks: DataFrame, share: float = 0.0015) -> DataFrame:
     Each task sends one frequent-items sketch per day instead of a count per ticker. A sketch
     overstates a count by less than a quarter of `share`, so the cut-off is only that sharp.
     """
-    listed, tracked = round(2 / share), round(16 / share)
+    listed, tracked = math.ceil(2 / share), math.ceil(16 / share)
     daily = (
         ticks.where(F.col("ticker").isNotNull())
         .groupBy(day_of("received_at").alias("day"))

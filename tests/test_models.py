@@ -17,6 +17,7 @@ from tests.helpers import (
     frame,
     priced_histories,
     rows_of,
+    run_sql,
     stored,
     warehouse_frame,
 )
@@ -144,6 +145,21 @@ def test_misprints_outrank_splits_and_lasting_moves(spark):
     assert {row[1:] for row in rows[:5]} == {(f"S{symbol}", DAYS[day]) for symbol, day in misprints}
 
 
+def test_tenfold_closes_rank_first_although_the_model_knows_no_rule(spark, large_market):
+    tenfold = """
+        SELECT symbol, date
+        FROM (SELECT DISTINCT ON (symbol, date) * FROM price_warehouse
+              ORDER BY load_timestamp DESC, inserted_at DESC)
+        WHERE close > 5 * high AND low > 0 AND open > 0
+    """
+    known = set(rows_of(run_sql(large_market, tenfold)))
+
+    ranked = learning.bad_bar_detector(spark, large_market)
+
+    top = ranked.where(f"rank <= {len(known) + 10} AND breaks_rule")
+    assert known and known <= set(rows_of(top, "symbol", "date"))
+
+
 @pytest.mark.parametrize("bars", [0, 1, 30])
 def test_models_cope_with_too_little_to_learn_from(spark, awkward_market, bars):
     rows = [stored("A", TEST_FROM + timedelta(number)) for number in range(bars)]

@@ -53,12 +53,13 @@ def folder(request):
 
 @pytest.fixture
 def crowded(monkeypatch):
-    """A third are copies of one series, a quarter form a chain of links, the rest is noise."""
+    """A chain of links, noise, near copies of one series, and a third exact copies of another."""
     monkeypatch.setattr(similarity, "TILE_MEMBERS", 64)
     monkeypatch.setattr(similarity, "TILE_VISITORS", 128)
     noise = np.random.default_rng(3).normal(size=(600, 30))
     for row in range(1, 150):
         noise[row] = 0.88 * noise[row - 1] + np.sqrt(1 - 0.88**2) * noise[row]
+    noise[300:400] = noise[300] + noise[300:400] / 100
     noise[400:] = noise[400]
     names = np.random.default_rng(4).permutation([f"S{number}" for number in range(600)])
     return pd.DataFrame(noise - noise.mean(axis=1, keepdims=True), names.tolist())
