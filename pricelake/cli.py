@@ -62,7 +62,7 @@ STREAMS = {
 OPTIONS = {
     "--raw": {"help": "the table of landed payloads"},
     "--warehouse": {"help": "the table of daily bars"},
-    "--target": {"help": "the folder of the table to write"},
+    "--target": {"help": "the folder of the table to write or inspect"},
     "--quarantine": {"help": "the folder of the table for rejected rows"},
     "--watchlist": {"help": "Parquet with a ticker column"},
     "--ticks": {"help": "Parquet of single trades"},
@@ -263,10 +263,11 @@ def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
     _folder_table(spark, args.target, TABLE_KINDS[args.kind]).adopt(args.files)
 
 
-@command("unused", "--kind", "--target")
+@command("unused", "--target")
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the folders that a table no longer needs."""
-    print(*_folder_table(spark, args.target, TABLE_KINDS[args.kind]).unused_folders(), sep="\n")
+    for folder in _folder_table(spark, args.target, Layout(StructType())).unused_folders():
+        print(folder)
 
 
 @command("stream", "--job", "--files", "--target", "--calendar", "--every", "--files-per-batch")
@@ -292,7 +293,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pricelake", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
     commands.add_parser("list", help="Show the named queries.")
     for name, (function, options) in COMMANDS.items():
         sub = commands.add_parser(name, help=function.__doc__, description=function.__doc__)

@@ -14,7 +14,8 @@ from pricelake.jobs.ingest import fetch_and_land
 from pricelake.jobs.load import append_new_bars, curate_and_append, upsert_latest_bars
 from pricelake.jobs.reporting import log
 from pricelake.operators.curation import classify_payloads
-from pricelake.operators.landing import DEFAULT_PERIOD, require_symbols, source_available
+from pricelake.operators.landing import DEFAULT_PERIOD, source_available
+from pricelake.operators.universe import require_symbols
 from pricelake.schemas import LONG, STRING, struct_of
 from pricelake.sources.providers import Provider
 from pricelake.sources.tables import Receipt, Table

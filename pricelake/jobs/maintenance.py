@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.jobs.reporting import log, logged
-from pricelake.operators.landing import filter_universe, require_symbols
 from pricelake.operators.revisions import grade_payloads
+from pricelake.operators.universe import filter_universe, require_symbols
 from pricelake.operators.warehouse import compacted
 from pricelake.schemas import BAR_KEY
 from pricelake.sources.layouts import COMPACTED_WAREHOUSE

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricelake.jobs import publish
 from pricelake.operators import corporate_actions, curation, load_audit, revisions, warehouse_audit
-from pricelake.operators.landing import watched_symbols
+from pricelake.operators.universe import watched_symbols
 from pricelake.plans.parameters import FRESH_AS_OF, REPLAYED_OPENS
 from pricelake.schemas import BAR_VALUES
 from pricelake.sources import layouts

@@ -36,6 +36,9 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._location))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def contains(self, name: str) -> bool:
+        return self._fs.exists(self._hadoop_path(self._location, name))
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._hadoop_path(self._location, name))
         try:
@@ -52,4 +55,4 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self._fs.exists(target) and self._fs.rename(draft, target)
+        return not self.contains(name) and self._fs.rename(draft, target)

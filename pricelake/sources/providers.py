@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from pricelake.functions.times import DateRange
-from pricelake.operators.skew import join_lookup
+from pricelake.operators.universe import filter_universe
 from pricelake.schemas import BAR_VALUES, PAYLOAD_KEYS, PROVIDER_ANSWERS, PROVIDER_BARS
 from pricelake.session import checkpoint
 
@@ -55,7 +55,7 @@ class TableProvider:
         bars = filter_lookback(project_bar_fields(self.bars, self.columns), days)
         served = symbols.join(self.errors, "ticker", "left_anti")
         failed = self.errors.join(symbols, "ticker", "left_semi")
-        return join_lookup(bars, served, ["ticker"], "left_semi").unionByName(
+        return filter_universe(bars, served).unionByName(
             failed.select("ticker", F.col("message").alias("error")), allowMissingColumns=True
         )
 

@@ -74,6 +74,7 @@ def track_load_health(feed: Feed, ticker_hours: FolderTable, health: FolderTable
                 F.sum("bar_count").alias("bars"),
             )
         )
+        ticker_hours.merge_small_appends()
         days = ticker_hours.partitions_of(ticker_hours.append(counts, receipt))
         totals = [F.sum(name).alias(name) for name in _COUNTS]
         symbols = F.count_distinct("ticker").alias("symbols")

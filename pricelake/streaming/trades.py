@@ -75,6 +75,7 @@ QUOTE_BOARD = Layout(
 
 def _append_unseen(table: FolderTable, trades: DataFrame, receipt: Receipt) -> DataFrame:
     """Append once each of `trades` that `table` lacks, and return these; a replay gets the same."""
+    table.merge_small_appends()
     known = table.read(table.partitions_of(trades)).select("trade_id")
     # With string columns, dropDuplicates would run as a much slower sort aggregate.
     copy = F.row_number().over(Window.partitionBy("trade_id").orderBy("trade_id"))

@@ -10,7 +10,7 @@ import pytest
 from pricelake.functions.times import DateRange
 from pricelake.jobs import load, maintenance, publish
 from pricelake.operators.curation import curate, decode_bars, valid_bars
-from pricelake.operators.landing import EmptyInput
+from pricelake.operators.universe import EmptyInput
 from pricelake.plans import loading
 from pricelake.schemas import LOADED_BARS, WATCHLIST
 from pricelake.sources import layouts

@@ -6,7 +6,7 @@ import pytest
 
 from pricelake.operators.curation import curate
 from pricelake.operators.load_audit import load_accounting, reject_report
-from pricelake.plans import market, series, trades
+from pricelake.plans import ingestion, market, series, trades
 from pricelake.session import session_setting
 from pricelake.sources.datasets import Dataset
 from tests.helpers import LOADED
@@ -62,6 +62,7 @@ def test_series_shuffle_twice_and_read_five_columns(spark, sample_market, plan_o
 def test_filters_reach_the_scan(spark, sample_market, plan_of):
     assert "EqualTo(symbol,ZUMBRA)" in plan_of(market.market_beta(spark, sample_market))
     assert "LessThanOrEqual(date," in plan_of(series.trailing_performance(spark, sample_market))
+    assert "In(ticker," in plan_of(ingestion.source_availability(spark, sample_market))
     assert "GreaterThan(size,0)" in plan_of(trades.ticks_to_daily_bars(spark, sample_market))
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from pricelake.operators import skew
+from pricelake.operators import skew, universe
 from pricelake.schemas import STRING, TIMESTAMP, struct_of
 from pricelake.session import session_setting
 from tests.helpers import frame, rows_of
@@ -52,6 +52,16 @@ def test_a_salted_join_spreads_hot_and_null_keys(facts, lookup, too_large_to_bro
     assert max(per_task.values()) < 6000 / 8
 
 
+@pytest.mark.parametrize("symbols", [0, 3, 2000])
+def test_short_and_long_watchlists_filter_alike(spark, symbols):
+    rows = spark.range(6000).select("id", (F.col("id") % 3000).cast("string").alias("symbol"))
+    watched = spark.range(symbols).select(F.col("id").cast("string").alias("ticker"))
+
+    kept = universe.filter_universe(rows, watched, "symbol")
+
+    assert rows_of(kept) == rows_of(rows.where(F.col("id") % 3000 < symbols))
+
+
 def test_next_time_looks_across_slices(spark):
     chance = random.Random(1)
     events = [
