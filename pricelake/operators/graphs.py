@@ -1,4 +1,4 @@
-"""Following chains and finding connected groups, in a logarithmic number of checkpointed passes."""
+"""Following chains and finding connected groups, in a logarithmic number of passes."""
 
 from collections.abc import Callable
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.operators import skew
-from pricelake.session import checkpoint
+from pricelake.session import scratch_table
 
 
 def _join_for(rows: int) -> Callable[..., DataFrame]:
@@ -24,7 +24,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
     """
     done = F.col("done")
     start = {"hops": F.lit(1).cast("long"), "done": F.lit(False)}
-    reach = checkpoint(links.select("node", "target").withColumns(start))
+    reach = scratch_table(links.select("node", "target").withColumns(start))
     unfinished = reach.count()
     while unfinished:
         onward = reach.toDF("target", "next_target", "next_hops", "next_done")
@@ -34,7 +34,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
             (F.col("hops") + F.coalesce("next_hops", F.lit(0))).alias("hops"),
             F.coalesce("next_done", F.lit(True)).alias("done"),
         )
-        reach = checkpoint(advanced.unionByName(reach.where(done)))
+        reach = scratch_table(advanced.unionByName(reach.where(done)))
         before, unfinished = unfinished, reach.where(~done).count()
         if unfinished == before:
             break
@@ -63,7 +63,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while remaining:
         hooks = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("target"))
         merged = follow_chains(hooks).select("node", F.col("end").alias("root"))
-        roots = checkpoint(relabel(roots, "root", merged).unionByName(merged))
+        roots = scratch_table(relabel(roots, "root", merged).unionByName(merged))
         edges = _downward(relabel(relabel(edges, "a", merged), "b", merged))
         remaining = edges.count()
     return roots
@@ -72,6 +72,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _downward(edges: DataFrame) -> DataFrame:
     """The distinct edges between different nodes, each from its greater node to its lesser."""
     different = edges.where(F.col("a") != F.col("b"))
-    return checkpoint(
+    return scratch_table(
         different.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     )

@@ -41,6 +41,14 @@ def test_components_of_paths_stars_and_loops(spark, either_join):
     assert sorted(rows_of(roots)) == sorted(item for item in expected.items() if item[0] != item[1])
 
 
+def test_a_long_shuffled_path_takes_many_passes_without_stalling(spark):
+    path = spark.range(3000).selectExpr("xxhash64(id) AS a", "xxhash64(id + 1) AS b")
+
+    roots = rows_of(connected_components(path), "root")
+
+    assert roots == [(min(min(edge) for edge in rows_of(path)),)] * 3000
+
+
 def test_no_edges_give_no_rows(spark):
     nothing = spark.range(0).selectExpr("id AS a", "id AS b")
 
