@@ -76,7 +76,11 @@ OPTIONS = {
     "--period": {"help": "how much history to fetch", "default": DEFAULT_PERIOD},
     "--patience": {"help": "seconds to wait for the provider", "type": int, "default": 300},
     "--notify": {"help": "MODULE:FUNCTION to call with the run's outcome", "default": None},
-    "--mode": {"help": "how to load", "choices": daily_run.LOAD_MODES, "default": "append-new"},
+    "--mode": {
+        "help": "by default upsert, or append-new for a SQL table",
+        "choices": load.LOAD_MODES,
+        "default": None,
+    },
     "--first": {"help": "the first day of the range", "type": date.fromisoformat},
     "--last": {"help": "the last day of the range", "type": date.fromisoformat},
     "--keep-from": {"help": "keep all payloads loaded since this day", "type": date.fromisoformat},
@@ -175,7 +179,7 @@ def _top_up(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _curate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn the landed payloads into bars and load the warehouse."""
     warehouse = _table(spark, args.warehouse, layouts.WAREHOUSE)
-    daily_run.LOAD_MODES[args.mode](_table(spark, args.raw, layouts.RAW), warehouse, utc_now())
+    load.loader(warehouse, args.mode)(_table(spark, args.raw, layouts.RAW), warehouse, utc_now())
 
 
 @command("backfill", "--raw", "--warehouse", "--first", "--last")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pricelake.functions.times import timestamp_literal, utc_now
 from pricelake.jobs.ingest import fetch_and_land
-from pricelake.jobs.load import append_new_bars, curate_and_append, upsert_latest_bars
+from pricelake.jobs.load import LOAD_MODES, loader
 from pricelake.jobs.reporting import log
 from pricelake.operators.curation import classify_payloads
 from pricelake.operators.landing import DEFAULT_PERIOD, source_available
@@ -20,12 +20,6 @@ from pricelake.schemas import LONG, STRING, struct_of
 from pricelake.sources.providers import Provider
 from pricelake.sources.tables import Receipt, Table
 
-LOAD_MODES = {
-    "append": curate_and_append,
-    "append-new": append_new_bars,
-    "upsert": upsert_latest_bars,
-}
-
 RUN_REPORT = struct_of(
     symbol=STRING, payloads=LONG, bars_fetched=LONG, bars_appended=LONG, warehouse_rows=LONG
 )
@@ -53,19 +47,19 @@ class Outcome:
 class RunSettings:
     """`canary` is a symbol that trades every day; its bar shows that the provider is up to date.
 
-    The run waits up to `patience` for it, asking again every `poll`. `mode` is a key of
-    `LOAD_MODES`. `notify` is told the outcome, for instance to send a mail.
+    The run waits up to `patience` for it, asking again every `poll`. `mode` says how to
+    load, as for `loader`. `notify` is told the outcome, for instance to send a mail.
     """
 
     canary: str
-    mode: str = "append-new"
+    mode: str | None = None
     period: str = DEFAULT_PERIOD
     patience: timedelta = timedelta(minutes=5)
     poll: timedelta = timedelta(seconds=30)
     notify: Callable[[Outcome], None] | None = None
 
     def __post_init__(self) -> None:
-        if self.mode not in LOAD_MODES:
+        if self.mode not in (None, *LOAD_MODES):
             raise ValueError(f"unknown mode {self.mode!r}; choose from {', '.join(LOAD_MODES)}")
 
 
@@ -116,7 +110,7 @@ def run_elt(
         with stage("curate and load"):
             now = utc_now()
             loaded_at = now.isoformat()
-            LOAD_MODES[settings.mode](raw, warehouse, now, Receipt(writer, loaded_at))
+            loader(warehouse, settings.mode)(raw, warehouse, now, Receipt(writer, loaded_at))
     tell(Outcome(run_date))
     times = datetime.fromisoformat(landed_at), datetime.fromisoformat(loaded_at)
     return run_report(raw.read(), warehouse.read(), *times)

@@ -6,16 +6,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.functions.prices import clip
 from pricelake.operators.series import by_date
 
-# A misprint or an unadjusted split would otherwise outweigh years of ordinary days.
-MOVE_LIMIT = 0.2
-
-
-def clipped_return() -> Column:
-    return clip(F.col("log_return"), MOVE_LIMIT)
-
 
 def log_volume() -> Column:
     return F.log1p(F.greatest("volume", F.lit(0)))

@@ -8,15 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions.times import date_literal
-from pricelake.models.features import (
-    MOVE_LIMIT,
-    clipped_return,
-    feature_vector,
-    log_volume,
-    weighted_sum,
-    with_trailing_means,
-)
-from pricelake.operators.series import by_date, returns
+from pricelake.models.features import feature_vector, log_volume, weighted_sum, with_trailing_means
+from pricelake.operators.series import MOVE_LIMIT, by_date, clipped_return, returns
 from pricelake.schemas import BAR_KEY
 from pricelake.session import checkpoint
 

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 
 from pricelake.functions.prices import varies
 from pricelake.functions.times import DateRange
-from pricelake.models.features import clipped_return, feature_vector
-from pricelake.operators.market import until
-from pricelake.operators.series import returns
+from pricelake.models.features import feature_vector
+from pricelake.operators.series import clipped_return, returns_during
 from pricelake.session import checkpoint
 
 TRAITS = ("move", "log_volume", "log_price")
@@ -17,10 +16,8 @@ MIN_RETURNS = 20
 
 def symbol_traits(warehouse: DataFrame, year: int) -> DataFrame:
     """The mean move and the logarithms of mean volume and price, where there are enough returns."""
-    days = DateRange.year(year)
     return (
-        returns(until(warehouse, days.last), "volume")
-        .where(days.covers("date"))
+        returns_during(warehouse, DateRange.year(year), "volume")
         .groupBy("symbol")
         .agg(
             F.count("*").alias("returns"),

@@ -1,0 +1,145 @@
+"""Comparing unit vectors with each other without forming their pairs as rows.
+
+K-means divides the vectors into cells, and each vector visits only the cells in which a partner may
+lie. A cell is compared with its visitors in tiles of a fixed greatest size, by one matrix product
+each. A crowded cell simply has more tiles. Rows have a `symbol` and a `vector`.
+"""
+
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pricelake.session import checkpoint
+
+MAX_CELLS = 2048
+REFINEMENTS = 2
+TILE_MEMBERS = 2048
+TILE_VISITORS = 4096
+
+_VECTORS = "symbol string, vector array<double>"
+
+Kernel = Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]
+
+
+def matrix_of(rows: pd.DataFrame) -> np.ndarray:
+    return np.stack(rows["vector"].to_numpy())
+
+
+def sum_over_batches(rows: DataFrame, part: Callable[[pd.DataFrame], np.ndarray]) -> np.ndarray:
+    """Add up `part(batch)` over all of `rows`, flattened. Its size must not depend on the rows."""
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = sum(part(batch).ravel() for batch in batches)
+        if np.ndim(total):
+            yield pd.DataFrame({"entry": np.arange(total.size), "value": total})
+
+    sums = rows.mapInPandas(add_up, "entry long, value double").groupBy("entry").sum("value")
+    return np.array([value for _, value in sorted(sums.collect())])
+
+
+def sample_of(vectors: DataFrame, size: int, seed: int) -> pd.DataFrame:
+    """At most `size` rows, drawn repeatably."""
+    drawn = vectors.orderBy(F.xxhash64(F.lit(seed), "symbol"), "symbol").limit(size)
+    return pd.DataFrame(drawn.collect(), columns=drawn.columns)
+
+
+def _refined(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """One step of k-means on the unit sphere. A centre that attracts nothing is dropped.
+
+    MLlib's k-means is not used because it fails when all its starting points are copies.
+    """
+
+    def cell_sums(batch: pd.DataFrame) -> np.ndarray:
+        points, sums = matrix_of(batch), np.zeros_like(centres)
+        np.add.at(sums, (points @ centres.T).argmax(axis=1), points)
+        return sums
+
+    sums = sum_over_batches(vectors, cell_sums).reshape(centres.shape)
+    lengths = np.linalg.norm(sums, axis=1)
+    return sums[lengths > 0] / lengths[lengths > 0, None] if lengths.any() else centres
+
+
+@dataclass(frozen=True)
+class CellIndex:
+    """Unit vectors as `members` of the `cell` of the nearest of at most `MAX_CELLS` centres."""
+
+    members: DataFrame
+    centres: np.ndarray
+
+    @classmethod
+    def build(cls, series: DataFrame) -> "CellIndex":
+        vectors = checkpoint(series.select("symbol", "vector"))
+        count = vectors.count()
+        if count == 0:
+            return cls(vectors.withColumn("cell", F.lit(0)), np.empty((0, 0)))
+        # Larger cells mean more arithmetic, smaller ones more shuffling.
+        cells = min(math.ceil(math.sqrt(count) / 4), MAX_CELLS)
+        centres = matrix_of(sample_of(vectors, cells, seed=0))
+        for _ in range(REFINEMENTS):
+            centres = _refined(vectors, centres)
+
+        def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                yield batch.assign(cell=(matrix_of(batch) @ centres.T).argmax(axis=1))
+
+        return cls(checkpoint(vectors.mapInPandas(assign, f"{_VECTORS}, cell int")), centres)
+
+    def visitors(self, choose: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+        """One row per vector and `cell` that it visits, its own included.
+
+        `choose` gets the vectors' similarities to all centres and their own cells, and returns
+        a mask of the cells to visit.
+        """
+        centres = self.centres
+
+        def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                home = batch["cell"].to_numpy()
+                chosen = choose(matrix_of(batch) @ centres.T, home)
+                chosen[np.arange(len(batch)), home] = True
+                yield batch.assign(cell=[np.flatnonzero(row) for row in chosen])
+
+        routes = checkpoint(self.members.mapInPandas(route, f"{_VECTORS}, cell array<int>"))
+        return routes.withColumn("cell", F.explode("cell"))
+
+
+def compare_in_tiles(
+    members: DataFrame, visitors: DataFrame, kernel: Kernel, schema: str
+) -> DataFrame:
+    """Call `kernel(members, visitors)` so that each visitor meets each member of its cell once.
+
+    Both sides of a cell are cut into blocks by hash, and every block is paired with every block of
+    the other side. The table of block counts has one row per cell, so it is broadcast.
+    """
+
+    def blocks(rows: DataFrame, size: int, name: str) -> DataFrame:
+        return rows.groupBy("cell").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
+
+    heights = blocks(members, TILE_MEMBERS, "rows")
+    widths = blocks(visitors, TILE_VISITORS, "columns")
+    shape = F.broadcast(heights.join(widths, "cell"))
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return rows.join(shape, "cell").select(
+            "symbol",
+            "vector",
+            "cell",
+            F.pmod(F.xxhash64("symbol"), F.col(own)).cast("int").alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other),
+        )
+
+    def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame() if left.empty or right.empty else kernel(left, right)
+
+    tile = ("cell", "rows", "columns")
+    return (
+        tiled(members, "rows", "columns")
+        .groupBy(*tile)
+        .cogroup(tiled(visitors, "columns", "rows").groupBy(*tile))
+        .applyInPandas(compare, schema)
+    )

@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.functions.prices import is_price
-from pricelake.functions.times import date_literal
 from pricelake.operators.curation import dedup_latest
 from pricelake.operators.graphs import follow_chains
 from pricelake.operators.series import by_date
 from pricelake.operators.skew import join_lookup
-from pricelake.operators.warehouse import current_bars, priced_bars
+from pricelake.operators.warehouse import current_bars, dated_until, priced_bars
 from pricelake.schemas import BAR_KEY, BAR_VALUES, PRICES
 
 # Rounded prices move the adjustment factor a little every day; less than this is no adjustment.
@@ -93,12 +92,11 @@ def rebuild_adjusted_closes(warehouse: DataFrame, actions: DataFrame, as_of: dat
     close before its ex-date that was not paid out; one that would take all of it is ignored. The
     result can stand in for a missing adjusted close, and `deviation` shows where one is stale.
     """
-    until = F.col("date") <= date_literal(as_of)
-    bars = current_bars(warehouse.where(until), "close", "adj_close").where(is_price("close"))
-    timeline = bars
+    bars = current_bars(dated_until(warehouse, as_of), "close", "adj_close")
+    timeline = bars.where(is_price("close"))
     for kind in ("split", "dividend"):
-        amounts = latest_amounts(actions, kind).where(until).withColumnRenamed("amount", kind)
-        timeline = timeline.unionByName(amounts, allowMissingColumns=True)
+        amounts = latest_amounts(actions, kind).withColumnRenamed("amount", kind)
+        timeline = timeline.unionByName(dated_until(amounts, as_of), allowMissingColumns=True)
     # A notice takes effect before the bar of its ex-date.
     is_bar = F.col("close").isNotNull()
     forwards = Window.partitionBy("symbol").orderBy("date", is_bar)

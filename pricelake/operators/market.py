@@ -1,14 +1,13 @@
 """Views across all symbols: movers, breadth, beta, correlations, totals and a momentum test."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.functions.prices import correlation, is_price, varies
-from pricelake.functions.times import DateRange, date_literal
-from pricelake.operators.series import returns
+from pricelake.functions.times import DateRange
+from pricelake.operators.series import returns, returns_during
 from pricelake.operators.skew import rank_in_large_groups
 from pricelake.operators.totals import roll_up
 from pricelake.operators.trading_calendar import on_trading_days
@@ -20,11 +19,6 @@ MAX_MATRIX_SYMBOLS = 1000
 QUANTILE_ACCURACY = 10_000
 
 
-def until(warehouse: DataFrame, last: date) -> DataFrame:
-    """The rows up to `last`. Earlier years stay, since a return may reach back across any gap."""
-    return warehouse.where(F.col("date") <= date_literal(last))
-
-
 def top_movers(warehouse: DataFrame, count: int = 10) -> DataFrame:
     """Each day's `count` biggest gainers and losers.
 
@@ -112,7 +106,7 @@ def liquid_correlations(warehouse: DataFrame, year: int, symbols: int = 100) ->
         .limit(symbols)
     )
     chosen = F.col("symbol").isin([row.symbol for row in most_traded.collect()])
-    moves = returns(until(warehouse, days.last).where(chosen)).where(days.covers("date"))
+    moves = returns_during(warehouse.where(chosen), days)
     left, right = (
         moves.select("date", "symbol", "log_return").toDF("date", f"symbol_{side}", side)
         for side in "ab"

@@ -14,12 +14,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pricelake.functions.prices import is_price, median_of
-from pricelake.functions.times import date_literal, period_base
+from pricelake.functions.prices import clip, is_price, median_of
+from pricelake.functions.times import DateRange, date_literal, period_base
 from pricelake.operators.trading_calendar import join_calendar, numbered_days
-from pricelake.operators.warehouse import current_bars, priced_bars
+from pricelake.operators.warehouse import current_bars, dated_until, priced_bars
 from pricelake.schemas import BAR_KEY, BAR_VALUES, DATE, DOUBLE, PRICES, STRING, struct_of
 
+# Where returns are compared or learned from, a misprint or an unadjusted split would otherwise
+# outweigh years of ordinary days.
+MOVE_LIMIT = 0.2
 MONTH_BARS = 21
 YEAR_BARS = 252
 # The calendar unit of each coarser interval; weeks start on Monday.
@@ -51,6 +54,15 @@ def returns(warehouse: DataFrame, *columns: str) -> DataFrame:
     return with_returns(priced_bars(warehouse, *columns)).where(F.col("previous_date").isNotNull())
 
 
+def returns_during(warehouse: DataFrame, days: DateRange, *columns: str) -> DataFrame:
+    """The `returns` within `days`. Earlier bars are read too, as a return can span any gap."""
+    return returns(dated_until(warehouse, days.last), *columns).where(days.covers("date"))
+
+
+def clipped_return() -> Column:
+    return clip(F.col("log_return"), MOVE_LIMIT)
+
+
 def daily_returns(warehouse: DataFrame) -> DataFrame:
     """Simple and logarithmic returns, and the growth of one unit held since the first bar."""
     return with_returns(priced_bars(warehouse)).select(
@@ -171,7 +183,7 @@ def trailing_performance(
         (price_at(as_of) / price_at(period_base(period, as_of)) - 1).alias(f"return_{period}")
         for period in periods
     ]
-    priced = priced_bars(warehouse.where(F.col("date") <= date_literal(as_of)))
+    priced = priced_bars(dated_until(warehouse, as_of))
     return priced.groupBy("symbol").agg(F.max("date").alias("last_date"), *gains)
 
 

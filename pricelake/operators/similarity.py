@@ -1,18 +1,13 @@
 """Which symbols move together: nearest neighbours, correlated groups and the common factor.
 
 A symbol's returns over a range of days become a centred vector. At unit length, the dot product of
-two such vectors is their correlation.
-
-Pairs of symbols are never formed as rows. K-means divides the vectors into cells, and each vector
-visits only the cells in which a partner may lie. A cell is compared with its visitors in tiles of a
-fixed greatest size, by one matrix product each, and a tile emits a few rows per symbol. A crowded
-cell simply has more tiles, and exact copies of a series are set aside beforehand. How many cells
-must be visited depends on the data: few where symbols form sectors, most where returns are noise.
+two such vectors is their correlation. The searches run on the tiles of `cells`, each of which emits
+a few rows per symbol, and exact copies of a series are set aside beforehand. How many cells must be
+visited depends on the data: few where symbols form sectors, most where returns are noise.
 """
 
 import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -20,30 +15,26 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.functions.prices import clip
 from pricelake.functions.times import DateRange
+from pricelake.operators.cells import (
+    CellIndex,
+    compare_in_tiles,
+    matrix_of,
+    sample_of,
+    sum_over_batches,
+)
 from pricelake.operators.graphs import connected_components
-from pricelake.operators.market import until
-from pricelake.operators.series import returns
+from pricelake.operators.series import clipped_return, returns_during
 from pricelake.operators.skew import join_lookup
 from pricelake.operators.trading_calendar import list_days, on_trading_days
 from pricelake.session import checkpoint
 
-# A misprint or an unadjusted split would otherwise decide a correlation alone.
-RETURN_LIMIT = 0.2
-MAX_CELLS = 2048
-REFINEMENTS = 2
-TILE_MEMBERS = 2048
-TILE_VISITORS = 4096
 # How many symbols are searched exhaustively to learn how many cells a search must visit.
 CALIBRATION_SYMBOLS = 256
 ROUNDING_MARGIN = 1e-6
 
-_VECTORS = "symbol string, vector array<double>"
 _MATCHES = "symbol string, neighbor string, correlation double"
 
-Kernel = Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]
-
 
 def return_series(
     warehouse: DataFrame, calendar: DataFrame, days: DateRange, min_returns: int = 40
@@ -54,9 +45,8 @@ def return_series(
     fewer than `min_returns` returns, or that never move, are left out.
     """
     dates = [day.isoformat() for day in list_days(calendar, days)]
-    in_range = returns(until(warehouse, days.last)).where(days.covers("date"))
-    moves = on_trading_days(in_range, calendar)
-    entry = F.struct("date", clip(F.col("log_return"), RETURN_LIMIT))
+    moves = on_trading_days(returns_during(warehouse, days), calendar)
+    entry = F.struct("date", clipped_return())
     grid = F.lit(dates).cast("array<date>")
     series = F.transform(grid, lambda day: F.coalesce(F.try_element_at("by_day", day), F.lit(0.0)))
     return (
@@ -81,22 +71,6 @@ def _dot(left: Column, right: Column) -> Column:
     return _total(F.zip_with(left, right, lambda x, y: x * y))
 
 
-def _matrix(rows: pd.DataFrame) -> np.ndarray:
-    return np.stack(rows["vector"].to_numpy())
-
-
-def _sum_over_batches(rows: DataFrame, part: Callable[[pd.DataFrame], np.ndarray]) -> np.ndarray:
-    """Add up `part(batch)` over all of `rows`, flattened. Its size must not depend on the rows."""
-
-    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = sum(part(batch).ravel() for batch in batches)
-        if np.ndim(total):
-            yield pd.DataFrame({"entry": np.arange(total.size), "value": total})
-
-    sums = rows.mapInPandas(add_up, "entry long, value double").groupBy("entry").sum("value")
-    return np.array([value for _, value in sorted(sums.collect())])
-
-
 def first_factor(series: DataFrame) -> DataFrame:
     """Each symbol's `loading` on the first principal component, and the share that it `explained`.
 
@@ -106,11 +80,11 @@ def first_factor(series: DataFrame) -> DataFrame:
     series = checkpoint(series)
 
     def moments(batch: pd.DataFrame) -> np.ndarray:
-        centred = _matrix(batch) * batch["length"].to_numpy()[:, None]
+        centred = matrix_of(batch) * batch["length"].to_numpy()[:, None]
         # The extra last row holds each day's plain sum, which decides the sign.
         return np.vstack([centred.T @ centred, centred.sum(axis=0)])
 
-    entries = _sum_over_batches(series, moments)
+    entries = sum_over_batches(series, moments)
     factor = []
     if entries.size:
         sums = entries.reshape(-1, math.isqrt(entries.size))
@@ -124,111 +98,9 @@ def first_factor(series: DataFrame) -> DataFrame:
     )
 
 
-def _sample(vectors: DataFrame, size: int, seed: int) -> pd.DataFrame:
-    drawn = vectors.orderBy(F.xxhash64(F.lit(seed), "symbol"), "symbol").limit(size)
-    return pd.DataFrame(drawn.collect(), columns=drawn.columns)
-
-
-def _refined(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """One step of k-means on the unit sphere. A centre that attracts nothing is dropped.
-
-    MLlib's k-means is not used because it fails when all its starting points are copies.
-    """
-
-    def cell_sums(batch: pd.DataFrame) -> np.ndarray:
-        points, sums = _matrix(batch), np.zeros_like(centres)
-        np.add.at(sums, (points @ centres.T).argmax(axis=1), points)
-        return sums
-
-    sums = _sum_over_batches(vectors, cell_sums).reshape(centres.shape)
-    lengths = np.linalg.norm(sums, axis=1)
-    return sums[lengths > 0] / lengths[lengths > 0, None] if lengths.any() else centres
-
-
-@dataclass(frozen=True)
-class CellIndex:
-    """Unit vectors as `members` of the `cell` of the nearest of at most `MAX_CELLS` centres."""
-
-    members: DataFrame
-    centres: np.ndarray
-
-    @classmethod
-    def build(cls, series: DataFrame) -> "CellIndex":
-        vectors = checkpoint(series.select("symbol", "vector"))
-        count = vectors.count()
-        if count == 0:
-            return cls(vectors.withColumn("cell", F.lit(0)), np.empty((0, 0)))
-        # Larger cells mean more arithmetic, smaller ones more shuffling.
-        cells = min(math.ceil(math.sqrt(count) / 4), MAX_CELLS)
-        centres = _matrix(_sample(vectors, cells, seed=0))
-        for _ in range(REFINEMENTS):
-            centres = _refined(vectors, centres)
-
-        def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                yield batch.assign(cell=(_matrix(batch) @ centres.T).argmax(axis=1))
-
-        return cls(checkpoint(vectors.mapInPandas(assign, f"{_VECTORS}, cell int")), centres)
-
-    def visitors(self, choose: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-        """One row per vector and `cell` that it visits, its own included.
-
-        `choose` gets the vectors' similarities to all centres and their own cells, and returns
-        a mask of the cells to visit.
-        """
-        centres = self.centres
-
-        def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                home = batch["cell"].to_numpy()
-                chosen = choose(_matrix(batch) @ centres.T, home)
-                chosen[np.arange(len(batch)), home] = True
-                yield batch.assign(cell=[np.flatnonzero(row) for row in chosen])
-
-        routes = checkpoint(self.members.mapInPandas(route, f"{_VECTORS}, cell array<int>"))
-        return routes.withColumn("cell", F.explode("cell"))
-
-
-def compare_in_tiles(
-    members: DataFrame, visitors: DataFrame, kernel: Kernel, schema: str
-) -> DataFrame:
-    """Call `kernel(members, visitors)` so that each visitor meets each member of its cell once.
-
-    Both sides of a cell are cut into blocks by hash, and every block is paired with every block of
-    the other side. The table of block counts has one row per cell, so it is broadcast.
-    """
-
-    def blocks(rows: DataFrame, size: int, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
-
-    heights = blocks(members, TILE_MEMBERS, "rows")
-    widths = blocks(visitors, TILE_VISITORS, "columns")
-    shape = F.broadcast(heights.join(widths, "cell"))
-
-    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return rows.join(shape, "cell").select(
-            "symbol",
-            "vector",
-            "cell",
-            F.pmod(F.xxhash64("symbol"), F.col(own)).cast("int").alias(own),
-            F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other),
-        )
-
-    def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame() if left.empty or right.empty else kernel(left, right)
-
-    tile = ("cell", "rows", "columns")
-    return (
-        tiled(members, "rows", "columns")
-        .groupBy(*tile)
-        .cogroup(tiled(visitors, "columns", "rows").groupBy(*tile))
-        .applyInPandas(compare, schema)
-    )
-
-
 def _best_matches(members: pd.DataFrame, visitors: pd.DataFrame, count: int) -> pd.DataFrame:
     """Each visitor's `count` most correlated members other than itself."""
-    scores = _matrix(visitors) @ _matrix(members).T
+    scores = matrix_of(visitors) @ matrix_of(members).T
     kept = min(count + 1, len(members))
     best = np.argpartition(scores, -kept, axis=1)[:, -kept:]
     matches = pd.DataFrame(
@@ -253,10 +125,10 @@ def _cells_to_visit(index: CellIndex, count: int, recall: float) -> int:
     A fixed number of symbols is compared with all others in one scan. The cells of their true
     neighbours tell how far down its list of cells a search has to go.
     """
-    sample = _sample(index.members, CALIBRATION_SYMBOLS, seed=1)
+    sample = sample_of(index.members, CALIBRATION_SYMBOLS, seed=1)
     if len(sample) < 2:
         return 1
-    depth = (-_matrix(sample) @ index.centres.T).argsort(axis=1).argsort(axis=1)
+    depth = (-matrix_of(sample) @ index.centres.T).argsort(axis=1).argsort(axis=1)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -299,7 +171,7 @@ def _spanning_links(
 ) -> pd.DataFrame:
     """One link per connected symbol of a tile, to the least symbol that it is connected with."""
     codes, names = pd.concat([members["symbol"], visitors["symbol"]]).factorize(sort=True)
-    rows, columns = np.nonzero(_matrix(members) @ _matrix(visitors).T >= threshold)
+    rows, columns = np.nonzero(matrix_of(members) @ matrix_of(visitors).T >= threshold)
     left, right = codes[rows], codes[len(members) + columns]
     root = np.arange(len(names))
     while (apart := root[left] != root[right]).any():

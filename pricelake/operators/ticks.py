@@ -110,7 +110,7 @@ def missing_session_bars(
 ) -> DataFrame:
     """Bars from session trades for the days of `symbols` that `stored` lacks, shaped as if loaded.
 
-    The wanted days are found first, from two columns, so that only their trades are shuffled.
+    The wanted days are found first, so that only their trades are shuffled.
     A bar's load time is the arrival of its last trade.
     """
     in_hours = in_session(usable_ticks(ticks), calendar).withColumn("symbol", F.col("ticker"))

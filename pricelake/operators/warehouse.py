@@ -1,11 +1,13 @@
 """Reading the append-only warehouse as one bar per symbol and date, and merging bars into it."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions.payloads import collect_bars
 from pricelake.functions.prices import is_price
-from pricelake.functions.times import DateRange
+from pricelake.functions.times import DateRange, date_literal
 from pricelake.operators.curation import dedup_latest, explode_bars, flatten_bars
 from pricelake.operators.skew import join_lookup
 from pricelake.schemas import BAR_KEY, BAR_VALUES
@@ -14,6 +16,19 @@ from pricelake.schemas import BAR_KEY, BAR_VALUES
 STORED_ORDER = ("load_timestamp", "inserted_at")
 
 
+def dated_until(rows: DataFrame, last: date) -> DataFrame:
+    return rows.where(F.col("date") <= date_literal(last))
+
+
+def last_stored(warehouse: DataFrame, as_of: date) -> DataFrame:
+    """Per `ticker`, the `last_date` and `last_load` among its bars dated up to `as_of`."""
+    return (
+        dated_until(warehouse, as_of)
+        .groupBy(F.col("symbol").alias("ticker"))
+        .agg(F.max("date").alias("last_date"), F.max("load_timestamp").alias("last_load"))
+    )
+
+
 def current_bars(warehouse: DataFrame, *columns: str) -> DataFrame:
     """The current copy of each bar: its key and `columns`, or all columns if none are named.
 

@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.functions.prices import is_finite, nan_as_null, varies
-from pricelake.functions.times import date_literal
 from pricelake.operators.curation import one_bar_per_day, valid_bars
 from pricelake.operators.trading_calendar import join_calendar, numbered_days, with_days_behind
-from pricelake.operators.warehouse import current_bars
+from pricelake.operators.warehouse import current_bars, last_stored
 from pricelake.schemas import BAR_KEY, BAR_VALUES, PRICES
 
 
@@ -111,14 +110,9 @@ def freshness(
     symbols: DataFrame, warehouse: DataFrame, calendar: DataFrame, as_of: date
 ) -> DataFrame:
     """How many trading days each symbol's history is behind `as_of`: fresh, stale or absent."""
-    stored = (
-        warehouse.where(F.col("date") <= date_literal(as_of))
-        .groupBy(F.col("symbol").alias("ticker"))
-        .agg(F.max("date").alias("last_date"), F.max("load_timestamp").alias("last_load"))
-    )
     behind = F.col("days_behind")
     status = F.when(behind.isNull(), "absent").when(behind == 0, "fresh").otherwise("stale")
-    watched = symbols.join(stored, "ticker", "left")
+    watched = symbols.join(last_stored(warehouse, as_of), "ticker", "left")
     return with_days_behind(watched, calendar, "last_date", as_of).withColumn("status", status)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pricelake.functions.times import date_literal, day_of, period_base
 from pricelake.operators.corporate_actions import price_notices, rename_chains
 from pricelake.operators.landing import DEFAULT_PERIOD
+from pricelake.operators.warehouse import dated_until, last_stored
 
 # The periods that a top-up may ask for, shortest first.
 TOP_UP_PERIODS = ("5d", "1mo", "3mo", "1y")
@@ -27,15 +28,8 @@ def fetch_plan(
     full history is needed for a `new` symbol, for one that is `far_behind`, and for one that was
     `restated`: a split or dividend since its last load has changed all its adjusted closes.
     """
-    until = F.col("date") <= date_literal(as_of)
-    stored = (
-        warehouse.where(until)
-        .groupBy(F.col("symbol").alias("ticker"))
-        .agg(F.max("date").alias("last_date"), F.max("load_timestamp").alias("last_load"))
-    )
     notices = (
-        price_notices(actions)
-        .where(until)
+        dated_until(price_notices(actions), as_of)
         .groupBy(F.col("symbol").alias("ticker"))
         .agg(F.max("date").alias("last_notice"))
     )
@@ -52,7 +46,7 @@ def fetch_plan(
     )
     period = F.when(reason == "top_up", shortest).otherwise(DEFAULT_PERIOD)
     return (
-        symbols.join(stored, "ticker", "left")
+        symbols.join(last_stored(warehouse, as_of), "ticker", "left")
         .join(notices, "ticker", "left")
         .select("ticker", "last_date", reason.alias("reason"), period.alias("period"))
     )

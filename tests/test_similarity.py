@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from pricelake.operators import similarity
+from pricelake.operators import cells, similarity
 from pricelake.plans import market
 from tests.helpers import assert_same_rows, least_connected, priced_histories, rows_of, run_sql
 
@@ -54,8 +54,8 @@ def folder(request):
 @pytest.fixture
 def crowded(monkeypatch):
     """A chain of links, noise, near copies of one series, and a third exact copies of another."""
-    monkeypatch.setattr(similarity, "TILE_MEMBERS", 64)
-    monkeypatch.setattr(similarity, "TILE_VISITORS", 128)
+    monkeypatch.setattr(cells, "TILE_MEMBERS", 64)
+    monkeypatch.setattr(cells, "TILE_VISITORS", 128)
     noise = np.random.default_rng(3).normal(size=(600, 30))
     for row in range(1, 150):
         noise[row] = 0.88 * noise[row - 1] + np.sqrt(1 - 0.88**2) * noise[row]

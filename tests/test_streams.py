@@ -105,6 +105,20 @@ def test_a_stream_follows_appends_to_the_raw_table_but_not_its_rewrites(spark, t
     assert batches == [[("A",)], [("B",)]]
 
 
+def test_a_feed_with_an_interval_keeps_running(spark, tmp_path):
+    raw = FolderTable(spark, str(tmp_path / "raw"), RAW)
+    raw.append(raw_frame(spark, [payload("A", "[]")]))
+    feed = Feed(spark, raw.appended_files, str(tmp_path / "checkpoint"), every="1 second")
+
+    def land_more_then_stop(batch, receipt):
+        if rows_of(batch, "ticker") == [("B",)]:
+            stop()
+        raw.append(raw_frame(spark, [payload("B", "[]")]))
+
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        feed.follow(RAW.schema, land_more_then_stop)
+
+
 def test_a_new_checkpoint_is_a_new_writer(spark, tmp_path):
     raw = FolderTable(spark, str(tmp_path / "raw"), RAW)
     curated = FolderTable(spark, str(tmp_path / "curated"), CLEAN_BARS)
