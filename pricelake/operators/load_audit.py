@@ -120,7 +120,7 @@ def load_accounting(raw: DataFrame) -> DataFrame:
 
 def failure_streaks(raw: DataFrame) -> DataFrame:
     """Each unbroken series of a ticker's loads without a valid bar, and the load that ended it."""
-    loads = checkpoint(
+    loads = (
         decode_bars(raw, keep_barless=True)
         .groupBy("ticker", "load_timestamp")
         .agg(F.bool_or(is_valid_bar()).alias("succeeded"))

@@ -2,14 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.functions.prices import nan_as_null
-from pricelake.functions.times import DateRange, date_literal, day_of, floor_time
+from pricelake.functions.times import DateRange, date_literal, day_of
 from pricelake.operators.curation import LOAD_ORDER, dedup_latest, valid_bars
 from pricelake.operators.landing import DEFAULT_PERIOD
-from pricelake.operators.skew import SLICE_MINUTES, join_lookup, with_next_time
+from pricelake.operators.skew import hot_keys, in_slices, join_lookup, with_next_time
 from pricelake.operators.trading_calendar import join_calendar
 from pricelake.schemas import BAR_KEY, BAR_VALUES, RAW_PAYLOADS
 from pricelake.session import checkpoint
@@ -21,28 +21,75 @@ def _comparable_bars(raw: DataFrame) -> DataFrame:
     return bars.select(*BAR_KEY, *LOAD_ORDER)
 
 
-def _changes_only(bars: DataFrame, *groups: Column | str) -> DataFrame:
+def _one_bar_per_load(raw: DataFrame) -> DataFrame:
+    return dedup_latest(_comparable_bars(raw), (*BAR_KEY, "load_timestamp"), BAR_VALUES)
+
+
+def _versions(per_load: DataFrame, *within: str) -> DataFrame:
+    """The versions of each bar, numbered separately for each value of `within`."""
+    in_order = Window.partitionBy(*BAR_KEY, *within).orderBy("load_timestamp")
     values = F.struct(*BAR_VALUES)
-    before = F.lag(values).over(Window.partitionBy(*groups).orderBy("load_timestamp"))
-    return bars.withColumn("_same", values.eqNullSafe(before)).where(~F.col("_same")).drop("_same")
+    return (
+        per_load.withColumn("repeats", values.eqNullSafe(F.lag(values).over(in_order)))
+        .where(~F.col("repeats"))
+        .select(
+            *BAR_KEY,
+            F.row_number().over(in_order).alias("version"),
+            *BAR_VALUES,
+            F.col("load_timestamp").alias("valid_from"),
+            F.lead("load_timestamp").over(in_order).alias("valid_to"),
+            *within,
+        )
+    )
+
+
+def _joined_up(versions: DataFrame) -> DataFrame:
+    """Number sliced versions through, passing only one row per slice from slice to slice."""
+    slices = versions.groupBy(*BAR_KEY, "slice").agg(
+        F.count("*").alias("count"),
+        F.min_by(F.struct(*BAR_VALUES), "version").alias("first"),
+        F.max_by(F.struct(*BAR_VALUES), "version").alias("last"),
+        F.min("valid_from").alias("first_from"),
+        F.min("valid_to").alias("second_from"),
+    )
+    bar = Window.partitionBy(*BAR_KEY)
+    forwards = bar.orderBy("slice")
+    later = bar.orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
+    # A slice that opens with the values on which the one before closed only continues that version.
+    continues = F.col("continues")
+    first_change = F.when(continues, F.col("second_from")).otherwise(F.col("first_from"))
+    so_far = F.sum(F.col("count") - continues.cast("int")).over(forwards)
+    carried = slices.withColumn(
+        "continues", F.col("first").eqNullSafe(F.lag("last").over(forwards))
+    ).select(
+        *BAR_KEY,
+        "slice",
+        continues,
+        (so_far - F.col("count")).cast("int").alias("offset"),
+        F.min(first_change).over(later).alias("next_change"),
+    )
+    return (
+        versions.join(carried, [*BAR_KEY, "slice"])
+        .where(~continues | (F.col("version") > 1))
+        .withColumn("version", F.col("version") + F.col("offset"))
+        .withColumn("valid_to", F.coalesce("valid_to", "next_change"))
+        .select(*versions.columns)
+    )
 
 
 def bar_versions(raw: DataFrame) -> DataFrame:
     """Each version of each bar, with the span of load times during which it was the latest.
 
-    A symbol that is polled all day repeats its bars endlessly. Repeats are therefore first dropped
-    within each minute, which leaves a bar with its real changes plus one row per minute at most.
+    A symbol that is polled all day can have more versions of one bar than one task should sort.
+    The loads of such symbols are handled in slices, which are joined up afterwards.
     """
-    per_load = dedup_latest(_comparable_bars(raw), (*BAR_KEY, "load_timestamp"), BAR_VALUES)
-    thinned = _changes_only(per_load, *BAR_KEY, floor_time("load_timestamp", SLICE_MINUTES))
-    in_order = Window.partitionBy(*BAR_KEY).orderBy("load_timestamp")
-    return _changes_only(thinned, *BAR_KEY).select(
-        *BAR_KEY,
-        F.row_number().over(in_order).alias("version"),
-        *BAR_VALUES,
-        F.col("load_timestamp").alias("valid_from"),
-        F.lead("load_timestamp").over(in_order).alias("valid_to"),
-    )
+    polled = [row.ticker for row in hot_keys(raw, "ticker").collect()]
+    is_polled = F.col("ticker").isin(polled)
+    versions = _versions(_one_bar_per_load(raw.where(~is_polled)))
+    if not polled:
+        return versions
+    sliced = in_slices(_one_bar_per_load(raw.where(is_polled)), *BAR_KEY, "load_timestamp")
+    return versions.unionByName(_joined_up(_versions(sliced, "slice")).drop("slice"))
 
 
 def load_changes(raw: DataFrame, period: str = DEFAULT_PERIOD) -> DataFrame:

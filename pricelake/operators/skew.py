@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from pricelake.functions.times import floor_time
 from pricelake.session import checkpoint
 
 BROADCAST_BYTES = 32 * 2**20
@@ -16,7 +15,6 @@ ROWS_PER_SALT = 50_000
 MAX_SALTS = 4096
 # Any key outside the largest thousand holds at most a thousandth of the rows.
 MAX_HOT_KEYS = 1000
-SLICE_MINUTES = 1
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -31,6 +29,12 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return salted_join(facts, lookup, keys, how)
 
 
+def hot_keys(rows: DataFrame, *keys: str) -> DataFrame:
+    """The keys with too many rows for one task, with their `count`: at most `MAX_HOT_KEYS`."""
+    counts = rows.groupBy(*keys).count().where(F.col("count") > ROWS_PER_SALT)
+    return counts.orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS)
+
+
 def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A shuffle join that spreads each hot key's facts and repeats its lookup row to match.
 
@@ -38,13 +42,8 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     depend on row order, so a recomputed task sends every row where it went before.
     """
     keys = list(keys)
-    counts = facts.groupBy(*keys).count().where(F.col("count") > ROWS_PER_SALT)
-    hot = F.broadcast(
-        counts.orderBy(F.desc("count"), *keys)
-        .limit(MAX_HOT_KEYS)
-        .select(*keys, F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS)))
-        .toDF(*keys, "_salts")
-    )
+    wanted = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS))
+    hot = F.broadcast(hot_keys(facts, *keys).select(*keys, wanted.alias("_salts")))
     salts = F.coalesce("_salts", F.lit(1)).cast("int")
     source = F.spark_partition_id()
     matches_nothing = reduce(or_, [F.col(key).isNull() for key in keys])
@@ -63,24 +62,32 @@ def _size_in_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(row_bytes)).first()[0] or 0
 
 
+def in_slices(rows: DataFrame, *order: str) -> DataFrame:
+    """Add `slice`, which numbers runs of about equal size along `order`, whatever its distribution.
+
+    A window by key and slice stays small, and a key has at most one slice per shuffle partition.
+    """
+    return checkpoint(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
+
+
 def with_next_time(events: DataFrame, key: str, time: str, name: str, wanted: Column) -> DataFrame:
     """Add `name`: the key's first later `time` at which `wanted` holds, else null.
 
     Times must be unique per key. A plain window would sort all of a busy key's events in one task,
-    so each minute is scanned by itself, and only one row per key and minute is compared further.
+    so each slice is scanned by itself, and only one row per key and slice is compared further.
     """
     candidate = F.when(wanted, F.col(time))
-    sliced = events.withColumn("_slice", floor_time(time, SLICE_MINUTES))
-    later_rows = Window.partitionBy(key, "_slice").orderBy(F.desc(time))
-    later_slices = Window.partitionBy(key).orderBy(F.desc("_slice"))
+    sliced = in_slices(events, key, time)
     before = (Window.unboundedPreceding, -1)
+    later_rows = Window.partitionBy(key, "slice").orderBy(F.desc(time)).rowsBetween(*before)
+    later_slices = Window.partitionBy(key).orderBy(F.desc("slice")).rowsBetween(*before)
     carried = (
-        sliced.groupBy(key, "_slice")
+        sliced.groupBy(key, "slice")
         .agg(F.min(candidate).alias("_first"))
-        .select(key, "_slice", F.min("_first").over(later_slices.rowsBetween(*before)).alias(name))
+        .select(key, "slice", F.min("_first").over(later_slices).alias(name))
     )
-    nearest = F.coalesce(F.min(candidate).over(later_rows.rowsBetween(*before)), name)
-    return sliced.join(carried, [key, "_slice"]).withColumn(name, nearest).drop("_slice")
+    nearest = F.coalesce(F.min(candidate).over(later_rows), name)
+    return sliced.join(carried, [key, "slice"]).withColumn(name, nearest).drop("slice")
 
 
 def rank_in_large_groups(

@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from pricelake.operators import skew, universe
+from pricelake.operators import revisions, skew, universe
 from pricelake.schemas import STRING, TIMESTAMP, struct_of
 from pricelake.session import session_setting
-from tests.helpers import frame, rows_of
+from tests.helpers import LOADED, bar, frame, payload, raw_frame, rows_of
 
 
 @pytest.fixture
@@ -26,9 +26,7 @@ def lookup(spark):
 
 
 @pytest.fixture
-def too_large_to_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(skew, "BROADCAST_BYTES", 100)
-    monkeypatch.setattr(skew, "ROWS_PER_SALT", 100)
+def many_partitions(spark):
     with (
         session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
         session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
@@ -37,6 +35,12 @@ def too_large_to_broadcast(spark, monkeypatch):
         yield
 
 
+@pytest.fixture
+def too_large_to_broadcast(many_partitions, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 100)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 100)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(facts, lookup, too_large_to_broadcast, how):
     joined = skew.join_lookup(facts, lookup, ["key"], how)
@@ -62,7 +66,7 @@ def test_short_and_long_watchlists_filter_alike(spark, symbols):
     assert rows_of(kept) == rows_of(rows.where(F.col("id") % 3000 < symbols))
 
 
-def test_next_time_looks_across_slices(spark):
+def test_next_time_looks_across_slices(spark, many_partitions):
     chance = random.Random(1)
     events = [
         (key, datetime(2025, 1, 1) + timedelta(seconds=second), chance.random() < share)
@@ -80,7 +84,25 @@ def test_next_time_looks_across_slices(spark):
     assert set(rows_of(found, "key", "at", "next")) == expected
 
 
-def test_ranks_are_exact_across_tasks_despite_ties(spark, too_large_to_broadcast):
+def test_a_polled_symbol_gets_the_same_versions_in_slices(spark, monkeypatch, many_partitions):
+    chance = random.Random(6)
+    closes = [[1.0, 2.0], [1.0] * 12 + [2.0]]
+    polls = [
+        payload(
+            ticker,
+            [bar(f"2025-12-0{day + 1}", chance.choice(closes[day])) for day in range(2)],
+            LOADED + timedelta(seconds=chance.randrange(3600)),
+        )
+        for ticker in ["POLLED"] * 300 + ["CALM"] * 20
+    ]
+    whole = rows_of(revisions.bar_versions(raw_frame(spark, polls)))
+
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 100)
+
+    assert rows_of(revisions.bar_versions(raw_frame(spark, polls))) == whole
+
+
+def test_ranks_are_exact_across_tasks_despite_ties(spark, many_partitions):
     rows = spark.range(3000).select("id", (F.col("id") % 5 == 0).alias("group"), F.col("id") % 3)
     rows = rows.toDF("id", "group", "score")
 
