@@ -72,6 +72,7 @@ OPTIONS = {
         "help": "a folder with provider_bars and provider_errors, or call:MODULE:FUNCTION"
     },
     "--canary": {"help": "a symbol whose bar shows that the provider is up to date"},
+    "--canary-period": {"help": "how old that bar may be, such as 5d", "default": "1d"},
     "--run-date": {"help": "the last day to fetch", "type": date.fromisoformat},
     "--period": {"help": "how much history to fetch", "default": DEFAULT_PERIOD},
     "--patience": {"help": "seconds to wait for the provider", "type": int, "default": 300},
@@ -136,15 +137,15 @@ def _fetch_inputs(
 
 
 _FETCH = ("--watchlist", "--provider", "--raw", "--run-date")
+_WAIT = ("--canary", "--canary-period", "--patience")
 
 
-@command(
-    "daily-run", *_FETCH, "--period", "--warehouse", "--canary", "--mode", "--patience", "--notify"
-)
+@command("daily-run", *_FETCH, *_WAIT, "--period", "--warehouse", "--mode", "--notify")
 def _daily_run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Check the provider, fetch, land, curate and load; a retry resumes where it failed."""
     settings = daily_run.RunSettings(
         canary=args.canary,
+        canary_period=args.canary_period,
         mode=args.mode,
         period=args.period,
         patience=timedelta(seconds=args.patience),

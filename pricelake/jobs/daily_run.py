@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.functions.times import timestamp_literal, utc_now
@@ -45,13 +45,16 @@ class Outcome:
 
 @dataclass(frozen=True)
 class RunSettings:
-    """`canary` is a symbol that trades every day; its bar shows that the provider is up to date.
+    """How a run waits, loads and reports.
 
-    The run waits up to `patience` for it, asking again every `poll`. `mode` says how to
-    load, as for `loader`. `notify` is told the outcome, for instance to send a mail.
+    `canary` is a symbol that trades every day. A bar of it within `canary_period` shows that the
+    provider is up to date; a run on a closed day needs a period longer than one day. The run waits
+    up to `patience` for that bar, asking again every `poll`. `mode` says how to load, as for
+    `loader`. `notify` is told the outcome, for instance to send a mail.
     """
 
     canary: str
+    canary_period: str = "1d"
     mode: str | None = None
     period: str = DEFAULT_PERIOD
     patience: timedelta = timedelta(minutes=5)
@@ -99,8 +102,7 @@ def run_elt(
         with stage("check watchlist"):
             require_symbols(watchlist)
         with stage("check provider"):
-            canary = watchlist.sparkSession.range(1).select(F.lit(settings.canary).alias("ticker"))
-            wait_for_provider(canary, provider, run_date, settings.patience, settings.poll)
+            wait_for_provider(watchlist.sparkSession, provider, run_date, settings)
         with stage("fetch and land"):
             now = utc_now()
             landed_at = now.isoformat()
@@ -117,15 +119,17 @@ def run_elt(
 
 
 def wait_for_provider(
-    canaries: DataFrame, provider: Provider, day: date, patience: timedelta, poll: timedelta
+    spark: SparkSession, provider: Provider, day: date, settings: RunSettings
 ) -> None:
-    """Return once one of `canaries` has a bar for `day`, or raise after `patience`."""
-    deadline = time.monotonic() + patience.total_seconds()
-    while source_available(canaries, provider, day, horizon="1d").where("available").isEmpty():
-        if time.monotonic() + poll.total_seconds() > deadline:
-            raise ProviderUnavailable(f"the provider has no canary bar for {day}")
-        log.info("the provider has no canary bar for %s yet", day)
-        time.sleep(poll.total_seconds())
+    """Return once the provider has a recent bar of the canary, or raise when patience runs out."""
+    canary = spark.range(1).select(F.lit(settings.canary).alias("ticker"))
+    period, pause = settings.canary_period, settings.poll.total_seconds()
+    deadline = time.monotonic() + settings.patience.total_seconds()
+    while source_available(canary, provider, day, period, period).where("available").isEmpty():
+        if time.monotonic() + pause > deadline:
+            raise ProviderUnavailable(f"the provider has no bar of {settings.canary} for {day}")
+        log.info("the provider has no bar of %s for %s yet", settings.canary, day)
+        time.sleep(pause)
 
 
 def run_report(

@@ -6,11 +6,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from pricelake.operators.curation import preview, spread_payloads
+from pricelake.operators.curation import classify_payloads, preview, spread_payloads
 from pricelake.sources.tables import Table
 
 log = logging.getLogger("pricelake.jobs")
 
+LOGGED_SYMBOLS = 50
+
 
 @contextmanager
 def logged(job: str) -> Iterator[None]:
@@ -24,6 +26,15 @@ def logged(job: str) -> Iterator[None]:
     log.info("%s: done", job)
 
 
+def log_fetched(landed: DataFrame) -> None:
+    """Log the bars or the error of each landed symbol, as far as a log has room for them."""
+    if not log.isEnabledFor(logging.INFO):
+        return
+    results = classify_payloads(landed.limit(LOGGED_SYMBOLS)).select("ticker", "bar_count", "error")
+    for ticker, bars, error in results.collect():
+        log.info("%s: %s", ticker, f"{bars} bars" if error is None else f"failed with {error!r}")
+
+
 def scan_raw(raw: Table, show: int = 0) -> DataFrame:
     """The whole raw table, ready to be parsed. Logs its size and the first `show` rows."""
     payloads = raw.read()

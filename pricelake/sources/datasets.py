@@ -38,7 +38,7 @@ class Dataset:
 
     def paths(self, name: str) -> list[str]:
         table = FolderTable(self.spark, f"{self.folder}/{name}", Layout(TABLE_SCHEMAS[name]))
-        return table.folders() or [f"{self.folder}/{name}.parquet"]
+        return table.folders() if table.version() else [f"{self.folder}/{name}.parquet"]
 
     def read(self, name: str) -> DataFrame:
         schema = TABLE_SCHEMAS[name]
@@ -96,9 +96,11 @@ class Sandbox(Dataset):
 
         One folder of enough files is followed in place; any other table is copied into such files.
         """
-        (path, *more_paths), rows = self.paths(name), self.read(name)
+        paths, rows = self.paths(name), self.read(name)
         files = len(rows.inputFiles())
-        if more_paths or files < batches:
+        if len(paths) == 1 and files >= batches:
+            path = paths[0]
+        else:
             path = f"{self.scratch}/{name}_files"
             rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
             files = len(self.spark.read.schema(rows.schema).parquet(path).inputFiles())

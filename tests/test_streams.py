@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pricelake.plans.statements import sql_statements
-from pricelake.sources.datasets import Dataset
+from pricelake.sources.datasets import Dataset, Sandbox
 from pricelake.sources.layouts import CLEAN_BARS, RAW
 from pricelake.sources.tables import FolderTable
 from pricelake.streaming import payloads, trades
@@ -21,6 +21,7 @@ from tests.helpers import (
     run_sql,
     stop,
     stopping,
+    write_rows,
 )
 
 # Each stream's input, job and tables, and how many of its last tables make up the result.
@@ -119,6 +120,21 @@ def test_a_feed_with_an_interval_keeps_running(spark, tmp_path):
         feed.follow(RAW.schema, land_more_then_stop)
 
 
+@pytest.mark.parametrize("files", [1, 7])
+def test_a_replay_delivers_every_row_once_in_three_batches(spark, tmp_path, files):
+    rows = [payload(str(number), "[]") for number in range(14)]
+    for number in range(files):
+        file = tmp_path / "raw_payloads.parquet" / f"{number}.parquet"
+        write_rows(file, rows[number::files], RAW.schema)
+    batches = []
+
+    feed = Sandbox(spark, tmp_path).replay("raw_payloads")
+    feed.follow(RAW.schema, lambda batch, _: batches.append(rows_of(batch)))
+
+    assert len(batches) == 3
+    assert_same_rows([row for batch in batches for row in batch], rows)
+
+
 def test_a_new_checkpoint_is_a_new_writer(spark, tmp_path):
     raw = FolderTable(spark, str(tmp_path / "raw"), RAW)
     curated = FolderTable(spark, str(tmp_path / "curated"), CLEAN_BARS)
