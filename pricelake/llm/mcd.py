@@ -7,7 +7,7 @@ import numpy as np
 
 DIMENSIONS = 4
 
-_STARTS = 12
+_STARTS = 30
 _MAX_STEPS = 50
 _REWEIGHTING_LEVEL = 0.975
 
@@ -30,20 +30,25 @@ def minimum_covariance_determinant(
 ) -> Ellipsoid:
     """The centre and scatter of the tightest share `support` of the weight, then reweighted.
 
-    Concentration steps run from the median and from a few spread-out points: keep the nearest
-    weight, estimate anew, and repeat while the determinant falls. The identity is added to every
-    scatter, so coordinates should be scaled to make 1 the least spread that matters. That keeps the
-    estimate regular where most points share a value, and for any number of points.
+    Concentration steps run from the median and from small random subsets, some of which are likely
+    to be free of outliers: keep the nearest weight, estimate anew, and repeat while the determinant
+    falls. The identity is added to every scatter, so coordinates should be scaled to make 1 the
+    least spread that matters. That keeps the estimate regular where most points share a value, and
+    for any number of points.
     """
     total = weights.sum()
     kept = min(total, max(math.ceil(support * total), (total + DIMENSIONS + 1) // 2))
     median = np.array([_weighted_quantile(axis, weights, 0.5) for axis in points.T])
-    spread = np.searchsorted(np.cumsum(weights), np.linspace(0, total, _STARTS + 2)[1:-1])
-    starts = [median, *points[np.unique(spread)]]
+    draws = np.random.default_rng(0).uniform(0, total, (_STARTS, DIMENSIONS + 1))
+    subsets = points[np.searchsorted(np.cumsum(weights), draws)]
+    starts = [Ellipsoid(median, np.eye(DIMENSIONS))]
+    starts += [_estimate(subset, np.ones(len(subset)), 1) for subset in subsets]
     fits = [_concentrate(points, weights, kept, start) for start in starts]
     raw = min(fits, key=lambda fit: np.linalg.det(fit.scatter))
     inside = raw.squared_distances(points) <= chi_square_quantile(_REWEIGHTING_LEVEL)
-    return _estimate(points, weights * inside, _REWEIGHTING_LEVEL) if inside.any() else raw
+    if not inside.any():
+        return raw
+    return _estimate(points, weights * inside, _widening(_REWEIGHTING_LEVEL))
 
 
 def chi_square_probability(x: float, degrees: int = DIMENSIONS) -> float:
@@ -61,27 +66,31 @@ def chi_square_quantile(level: float) -> float:
 
 
 def _concentrate(
-    points: np.ndarray, weights: np.ndarray, kept: float, start: np.ndarray
+    points: np.ndarray, weights: np.ndarray, kept: float, start: Ellipsoid
 ) -> Ellipsoid:
-    fit, determinant = Ellipsoid(start, np.eye(DIMENSIONS)), math.inf
+    fit, determinant = start, math.inf
+    widening = _widening(kept / weights.sum())
     for _ in range(_MAX_STEPS):
         order = np.argsort(fit.squared_distances(points), kind="stable")
         nearest = np.diff(np.minimum(np.cumsum(weights[order]), kept), prepend=0)
-        better = _estimate(points[order], nearest, kept / weights.sum())
+        better = _estimate(points[order], nearest, widening)
         if np.linalg.det(better.scatter) >= determinant:
             break
         fit, determinant = better, np.linalg.det(better.scatter)
     return fit
 
 
-def _estimate(points: np.ndarray, weights: np.ndarray, share: float) -> Ellipsoid:
-    """The moments, widened to be right for normal data of which only the inner `share` is seen."""
+def _estimate(points: np.ndarray, weights: np.ndarray, widening: float) -> Ellipsoid:
     centre = np.average(points, axis=0, weights=weights)
     scatter = np.cov(points.T, aweights=weights, bias=True)
-    widening = share / chi_square_probability(chi_square_quantile(share), DIMENSIONS + 2)
     return Ellipsoid(centre, scatter * widening + np.eye(DIMENSIONS))
 
 
+def _widening(share: float) -> float:
+    """What makes the scatter right for normal data of which only the inner `share` is seen."""
+    return share / chi_square_probability(chi_square_quantile(share), DIMENSIONS + 2)
+
+
 def _weighted_quantile(values: np.ndarray, weights: np.ndarray, level: float) -> float:
     order = np.argsort(values)
     return values[order][np.searchsorted(np.cumsum(weights[order]), level * weights.sum())]
