@@ -91,7 +91,7 @@ def pack_documents(
 def assemble_sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:
     """A row per sequence: its `ids`, padded to its `context`, and the `lengths` of its pieces."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("pieces")
-    joined = F.aggregate("pieces.ids", F.lit(b""), F.concat)
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda head, more: F.concat(head, more))
     padding = F.lit(np.array(pad_id, ID).tobytes())
     ids = F.rpad(joined, (F.col("context") * ID.itemsize).cast("int"), padding)
     keys = ["step_id", "sequence_id", "context"]
