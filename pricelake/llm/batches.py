@@ -1,7 +1,7 @@
 """Running NumPy code over a column in pieces of a bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import filterfalse, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -51,20 +51,30 @@ def map_slices(
 
 
 class Memo:
-    """The recent results of a function from a list of keys to a list of values."""
+    """A function from binary values to binary values that is asked only for values new to it.
 
-    def __init__(self, compute: Callable[[list], Iterable], capacity: int = 600_000) -> None:
+    It remembers the first `capacity` bytes, which hold nearly all frequent values.
+    """
+
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int = 2**26) -> None:
         self._compute = compute
         self._capacity = capacity
-        self._known: dict = {}
-
-    def values(self, keys: list) -> list:
-        """The value of each of the distinct `keys`. A full memo starts anew."""
-        if len(self._known) > self._capacity:
-            self._known.clear()
-        new = list(filterfalse(self._known.__contains__, keys))
-        self._known.update(zip(new, self._compute(new), strict=True))
-        return list(map(self._known.__getitem__, keys))
+        self._keys = self._results = pa.array([], pa.large_binary())
+
+    def __call__(self, values: pa.Array) -> pa.Array:
+        coded = values.cast(pa.large_binary()).dictionary_encode()
+        matches = pc.index_in(self._keys, coded.dictionary).fill_null(-1).to_numpy()
+        known = np.flatnonzero(matches >= 0)
+        is_new = np.ones(len(coded.dictionary), bool)
+        is_new[matches[known]] = False
+        new = coded.dictionary.filter(is_new)
+        computed = self._compute(new).cast(pa.large_binary())
+        results = pa.concat_arrays([self._results.take(known), computed])
+        place = np.argsort(np.concatenate([matches[known], np.flatnonzero(is_new)]))
+        if self._keys.nbytes + self._results.nbytes < self._capacity:
+            self._keys = pa.concat_arrays([self._keys, new])
+            self._results = pa.concat_arrays([self._results, computed])
+        return results.take(place[coded.indices.to_numpy()])
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

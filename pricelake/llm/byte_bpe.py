@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pricelake.llm.batches import (
     Memo,
     bounds_of,
+    byte_strings,
     concatenate_runs,
     decoded,
     flat_bytes,
@@ -50,15 +51,14 @@ def encode_texts(
     vocabulary = Vocabulary.load(ranks_path)
 
     def prepare():
-        splitter, memo = regex.compile(pattern), Memo(vocabulary.encode_pieces)
+        splitter, piece_ids = regex.compile(pattern), Memo(vocabulary.encode_pieces)
         if splitter.groups:
             raise ValueError("the split pattern must not have capturing groups")
 
         def encode(texts: pa.Array) -> list[pa.Array]:
             pieces = [splitter.findall(text) for text in decoded(texts)]
-            distinct = list(set(chain.from_iterable(pieces)))
-            ids_of = dict(zip(distinct, memo.values(distinct))).__getitem__
-            return [pa.array([b"".join(map(ids_of, text)) for text in pieces], pa.binary())]
+            ids = piece_ids(pa.array(list(chain.from_iterable(pieces)), pa.large_string()))
+            return [concatenate_runs(ids, bounds_of([len(own) for own in pieces]))]
 
         return encode
 
@@ -120,10 +120,10 @@ class Vocabulary:
     def load(cls, path: str | Path) -> "Vocabulary":
         return cls(cls.read_ranks(path))
 
-    def encode_pieces(self, pieces: Sequence[str]) -> list[bytes]:
+    def encode_pieces(self, pieces: pa.Array) -> pa.Array:
         """The packed ids of each piece. A piece that is a token is that token, without merging."""
         encoded, by_leaves = {}, {}
-        raw = [piece.encode() for piece in pieces]
+        raw = byte_strings(pieces)
         for piece in raw:
             leaves = 1 << (len(piece) + 1).bit_length()
             if piece in self._ranks:
@@ -136,7 +136,7 @@ class Vocabulary:
             for first in range(0, len(short), _LEAVES_AT_ONCE // leaves):
                 part = short[first : first + _LEAVES_AT_ONCE // leaves]
                 encoded.update(zip(part, self.merge_many(part, leaves)))
-        return [encoded[piece] for piece in raw]
+        return pa.array([encoded[piece] for piece in raw], pa.large_binary())
 
     def merge_one(self, piece: bytes) -> list[int]:
         """Merge one piece of any length."""

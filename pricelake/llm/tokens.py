@@ -1,20 +1,21 @@
 """Token ids from a `tokenizers` file. Ids travel as little-endian unsigned 32-bit integers."""
 
 import os
-from collections.abc import Iterator
-from itertools import pairwise, product
+from itertools import chain, product
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from pricelake.llm.batches import Memo, bounds_of, byte_strings, decoded, flat_bytes
+from pricelake.llm.batches import Memo, binary_rows, bounds_of, decoded, flat_bytes
 from pricelake.llm.words import Words
 
 ID = np.dtype("<u4")
 
 _WORDS_PER_CALL = 256
+_MARKS = '.,;:!?)"'
 _PROBE_WORDS = ("word", "Word.", "'s", "42", "?!", "é")
 _PROBE_GAPS = (" ", "  ", "\t", "\n", "\v", "\f", "\r\n")
 
@@ -28,8 +29,9 @@ class DocumentEncoder:
     """Encodes whole texts and ends each with `end_id`. A null text gives that id alone.
 
     The spelling of a special token inside a text is ordinary text. A tokenizer that drops white
-    space gives a word the same ids wherever it stands, so it is asked only for words that are new
-    to this encoder, which is several times faster. Any other tokenizer gets the whole texts.
+    space and sets off punctuation gives a word the same ids wherever it stands. It is asked only
+    for words that are new to this encoder, which is several times faster. Any other tokenizer gets
+    the whole texts.
     """
 
     def __init__(self, definition: str, end_id: int) -> None:
@@ -38,19 +40,17 @@ class DocumentEncoder:
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = True
         self._end_id = end_id
-        self._words = Memo(self._encode_words) if self._drops_white_space() else None
+        self._word_ids = Memo(self._encode_words) if self._goes_word_by_word() else None
         self.id_limit = max(end_id, *self._tokenizer.get_vocab().values()) + 1
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text starts and the last one ends."""
-        if self._words is None:
+        if self._word_ids is None:
             parts = [np.array(self._ids(text), ID).tobytes() for text in decoded(texts)]
             data, bounds = flat_bytes(pa.array(parts, pa.large_binary()))
         else:
-            words = Words.of(texts)
-            coded = words.array().dictionary_encode()
-            parts = pa.array(self._words.values(byte_strings(coded.dictionary)), pa.large_binary())
-            data, bounds = flat_bytes(parts.take(coded.indices))
+            words = Words.of(_set_off_marks(texts))
+            data, bounds = flat_bytes(self._word_ids(words.array()))
             bounds = bounds[words.bounds]
         bounds = bounds // ID.itemsize
         return np.insert(data.view(ID), bounds[1:], self._end_id), bounds + np.arange(len(bounds))
@@ -58,17 +58,29 @@ class DocumentEncoder:
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _drops_white_space(self) -> bool:
+    def _goes_word_by_word(self) -> bool:
+        spaced = product(_PROBE_WORDS, _PROBE_GAPS, _PROBE_WORDS)
+        marked = product(("word", "X"), [""], [mark + end for mark in _MARKS for end in ("", "a")])
         return all(
             self._ids(gap + first + gap + second + gap) == self._ids(first) + self._ids(second)
-            for first, gap, second in product(_PROBE_WORDS, _PROBE_GAPS, _PROBE_WORDS)
+            for first, gap, second in chain(spaced, marked)
         )
 
-    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
+    def _encode_words(self, spaced_words: pa.Array) -> pa.Array:
+        words = flat_bytes(spaced_words)[0].tobytes().decode(errors="replace").split(" ")[:-1]
+        ids, owners = [], [np.zeros(0, np.int64)]
         for first in range(0, len(words), _WORDS_PER_CALL):
-            part = b"".join(words[first : first + _WORDS_PER_CALL]).decode(errors="replace")
-            part = part[:-1].split(" ")
+            part = words[first : first + _WORDS_PER_CALL]
             found = self._tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            counts = np.bincount(np.array(found.word_ids, np.int64), minlength=len(part))
-            data = np.array(found.ids, ID).tobytes()
-            yield from [data[a:b] for a, b in pairwise((bounds_of(counts) * ID.itemsize).tolist())]
+            ids += found.ids
+            owners.append(np.array(found.word_ids, np.int64) + first)
+        counts = np.bincount(np.concatenate(owners), minlength=len(words))
+        return binary_rows(np.array(ids, ID), bounds_of(counts) * ID.itemsize)
+
+
+def _set_off_marks(texts: pa.Array) -> pa.Array:
+    """Put a space between an ASCII letter and a punctuation mark right after it."""
+    data, bounds = flat_bytes(texts)
+    marks = np.flatnonzero(np.isin(data[1:], list(_MARKS.encode()))) + 1
+    cuts = marks[np.isin(data[marks - 1], list(ascii_letters.encode()))]
+    return binary_rows(np.insert(data, cuts, ord(" ")), bounds + np.searchsorted(cuts, bounds))

@@ -1,6 +1,7 @@
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -37,7 +38,7 @@ def test_the_lowest_rank_goes_first_and_the_leftmost_wins_a_tie():
 
 
 def test_a_piece_that_is_a_token_needs_no_path_of_merges():
-    (ids,) = Vocabulary(BYTES | {b"xyz": 256}).encode_pieces(["xyz"])
+    (ids,) = Vocabulary(BYTES | {b"xyz": 256}).encode_pieces(pa.array(["xyz"])).to_pylist()
 
     assert np.frombuffer(ids, "<u4").tolist() == [256]
 

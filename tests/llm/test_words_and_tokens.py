@@ -10,7 +10,7 @@ from pricelake.llm.tokens import DocumentEncoder, tokenizer_file
 from pricelake.llm.words import Words
 from tests.llm.corpus import odd_rows, words_of
 
-TEXTS = st.lists(st.none() | st.text(" \t\n\v\f\r\x1c\xa0ab'sÉ́.1日") | st.text(), max_size=6)
+TEXTS = st.lists(st.none() | st.text(" \t\n\v\f\r\x1c\xa0ab'sÉ́.,)1日") | st.text(), max_size=6)
 
 
 @given(TEXTS)
@@ -32,12 +32,18 @@ def test_slices_are_bounded_and_cut_no_value(monkeypatch):
     assert slices == [["abcd", None, "efgh"], ["i" * 50], ["j", ""]]
 
 
-def test_a_full_memo_starts_anew_and_stays_right():
+def test_a_memo_asks_once_for_what_it_has_room_for():
     asked = []
-    memo = batches.Memo(lambda keys: asked.append(keys) or [2 * key for key in keys], capacity=2)
 
-    assert [memo.values(keys) for keys in ([1, 2], [2, 3], [3, 1])] == [[2, 4], [4, 6], [6, 2]]
-    assert asked == [[1, 2], [3], [3, 1]]
+    def doubled(values):
+        asked.append(b"".join(values.to_pylist()))
+        return pa.array([value * 2 for value in values.to_pylist()], pa.binary())
+
+    memo = batches.Memo(doubled, capacity=30)
+
+    found = [b"".join(memo(pa.array(list(text))).to_pylist()) for text in ("aba", "cba", "bc")]
+    assert found == [b"aabbaa", b"ccbbaa", b"bbcc"]
+    assert asked == [b"ab", b"c", b"c"]
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
