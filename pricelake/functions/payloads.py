@@ -4,6 +4,8 @@ A payload is an array of bars, a lone bar, or `{"error": text}` for a failed req
 infinities count as JSON, bare or quoted.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, VariantType
@@ -16,25 +18,46 @@ WRITE_OPTIONS = {"ignoreNullFields": "false"}
 _ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "~"
+# Drawn anew in each process, so that no payload can hold it.
+_END_MARK = uuid.uuid4().hex
+
+# Spark also reads these spellings as infinities. Payloads do not.
+_OTHER_INFINITY = r"(?:[+-]INF|\+Infinity)"
+_BARE_OTHER_INFINITY = rf'("(?:[^"\\]++|\\.)*+")|(?={_OTHER_INFINITY})(.)'
+_VALUE_KEYS = "|".join(PAYLOAD_KEYS[name] for name in BAR_VALUES)
+_QUOTED_OTHER_INFINITY = rf'("(?:{_VALUE_KEYS})"\s*:\s*)"{_OTHER_INFINITY}"'
 
 
 def is_lone_object(text: Column) -> Column:
     return text.rlike(r"\A[ \t\r\n]*\{")
 
 
+def _without_other_infinities(text: Column, typed: bool) -> Column:
+    """Make a bare `+INF` a syntax error, by doubling its sign; if `typed`, a quoted one null.
+
+    The patterns are costly, so they see only the rare texts that a plain search suspects.
+    """
+    strict = F.regexp_replace(text, _BARE_OTHER_INFINITY, "$1$2$2")
+    if typed:
+        strict = F.regexp_replace(strict, _QUOTED_OTHER_INFINITY, "$1null")
+    return F.when(text.contains("INF") | text.contains("+Infinity"), strict).otherwise(text)
+
+
 def parse_framed(text: Column, data_type: DataType) -> Column:
-    """Parse `text` as the first element of `[text, null]`; `unframe` takes the value out again.
+    """Parse `text` as the first element of `[text, end]`; `unframe` takes the value out again.
 
     `from_json` stops after the first value and ignores what follows. Inside the frame, anything
-    that follows is a syntax error or changes the frame's shape.
+    that follows is a syntax error or displaces the end mark. The mark is spelt as an array of one
+    error object, so `data_type` must be able to hold that.
     """
-    framed = F.concat(F.lit("["), text, F.lit(",null]"))
+    framed = F.concat(F.lit("["), text, F.lit(f',[{{"error":"{_END_MARK}"}}]]'))
     return F.from_json(framed, ArrayType(data_type), _READ_OPTIONS)
 
 
 def unframe(parsed: Column) -> Column:
     """The value that `parse_framed` read, or null unless the text was exactly one such value."""
-    return F.when(F.size(parsed) == 2, F.get(parsed, 0))
+    ended = (F.size(parsed) == 2) & F.to_json(F.get(parsed, 1)).contains(_END_MARK)
+    return F.when(ended, F.get(parsed, 0))
 
 
 def decode_payload(text: Column, element: DataType) -> Column:
@@ -42,13 +65,14 @@ def decode_payload(text: Column, element: DataType) -> Column:
 
     A mistyped field is null by itself; an element that is neither object nor null spoils the array.
     """
-    as_array = F.when(is_lone_object(text), F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
-    return parse_framed(as_array, ArrayType(element))
+    opening, closing = (F.when(is_lone_object(text), bracket).otherwise("") for bracket in "[]")
+    strict = _without_other_infinities(text, typed=True)
+    return parse_framed(F.concat(opening, strict, closing), ArrayType(element))
 
 
 def payload_variant(text: Column) -> Column:
     """A payload as a framed variant. Unlike `parse_json`, this keeps bare NaN and infinities."""
-    return parse_framed(text, VariantType())
+    return parse_framed(_without_other_infinities(text, typed=False), VariantType())
 
 
 def variant_text(value: Column, path: str) -> Column:

@@ -13,7 +13,7 @@ from pricelake.functions.payloads import collect_bars, encode_payload
 from pricelake.jobs.publish import store_variants
 from pricelake.operators.curation import classify_payloads, decode_bars, is_valid_bar
 from pricelake.operators.landing import stamp_load
-from pricelake.operators.load_audit import schema_drift, variant_summary
+from pricelake.operators.load_audit import as_variants, schema_drift, variant_summary
 from pricelake.schemas import BAR_VALUES, PROVIDER_BARS
 from pricelake.sources.layouts import RAW, VARIANT_PAYLOADS
 from pricelake.sources.tables import FolderTable
@@ -33,6 +33,7 @@ PAYLOADS = [
     ("[]", "empty", 0, 0),
     ('{"error": ""}', "source_error", 1, 0),
     ('{"error": 503}', "source_error", 1, 0),
+    ('{"error": "got \\" +INF"}', "source_error", 1, 0),
     (json.dumps(bar("2024-01-02", error="beside a bar")), "source_error", 1, 0),
     *[
         (text, "malformed", 0, 0)
@@ -41,6 +42,8 @@ PAYLOADS = [
             *[f"[[{GOOD}]]", f'[{GOOD},{{"Date":', f"[{GOOD},]", f"[{GOOD}] trailing"],
             *[f"[{GOOD}][{GOOD}]", f"[{GOOD}],[{GOOD}]", f"{GOOD},{GOOD}", f"[{GOOD}]]"],
             GOOD.replace('"', "'"),
+            *[f"[{GOOD}],null] junk", f'[{GOOD}],[{{"error":"x"}}]] junk', f"{GOOD}],null] junk"],
+            *[f"[{GOOD.replace('10.0', bare)}]" for bare in ("+INF", "-INF", "+Infinity")],
         ]
     ],
 ]
@@ -55,6 +58,9 @@ FIELDS = [
     ("close", "Close", '"NaN"', math.nan, False),
     ("high", "High", "Infinity", math.inf, True),
     ("low", "Low", '"-Infinity"', -math.inf, True),
+    ("open", "Open", '"+INF"', None, False),
+    ("low", "Low", ' "-INF"', None, False),
+    ("adj_close", "Adj Close", '"+Infinity"', None, True),
     ("low", "Low", "-1.0", -1.0, True),
     ("adj_close", "Adj Close", "null", None, True),
     ("adj_close", "Adj Close", "NaN", math.nan, True),
@@ -158,3 +164,15 @@ def test_variants_keep_nan_repeated_keys_and_unparsed_text(spark, tmp_path):
         rows_of(variants.read().where("ticker IN ('nan', 'cut')").select("unparsed", close)),
         [(None, math.nan), (texts["cut"], None)],
     )
+
+
+def test_a_variant_takes_only_whole_json_and_keeps_its_strings(spark):
+    texts = [f"[{GOOD}],null] junk", '1,[{"error":"x"}]] junk', '{"Open":+INF}', '{"Open":"+INF"}']
+    raw = raw_frame(spark, [payload(str(number), text) for number, text in enumerate(texts)])
+
+    stored = as_variants(raw).select("ticker", F.to_json("payload"), "unparsed")
+
+    assert [row[1:] for row in rows_of(stored)] == [
+        *[(None, text) for text in texts[:3]],
+        (texts[3], None),
+    ]
