@@ -1,5 +1,6 @@
 """Forecasts learned from all symbols at once, and tested on dates after those they learned from."""
 
+import logging
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -13,13 +14,13 @@ from pricelake.operators.series import MOVE_LIMIT, by_date, clipped_return, retu
 from pricelake.schemas import BAR_KEY
 from pricelake.session import checkpoint
 
+log = logging.getLogger(__name__)
+
 MIN_HISTORY = 20
 FORECAST_BARS = 5
 VOLATILITY_SPANS = {"week": 5, "month": 20, "quarter": 60, "year": 250}
 # Added before taking the logarithm of a mean move, which can be zero.
 MOVE_FLOOR = 0.001
-# With fewer examples than this, a fitted model would be worse than the plain rule.
-MIN_EXAMPLES = 100
 
 
 def forecast_volatility(warehouse: DataFrame, test_from: date) -> DataFrame:
@@ -28,7 +29,7 @@ def forecast_volatility(warehouse: DataFrame, test_from: date) -> DataFrame:
     The logarithm of the coming mean move is regressed on those of the last week, month, quarter and
     year. In logarithms, calm and wild symbols weigh alike, and the forecast lands near the
     median outcome, which keeps the absolute error low. Only weeks that end before `test_from` train
-    the model. If there are too few of them, the last month's mean move is the forecast.
+    the model. If there is no such week, the last month's mean move is the forecast.
     """
     spans = {name: ("move", bars) for name, bars in VOLATILITY_SPANS.items()}
     moves = returns(warehouse).withColumn("move", F.abs(clipped_return()))
@@ -47,8 +48,10 @@ def forecast_volatility(warehouse: DataFrame, test_from: date) -> DataFrame:
     training = examples.where(F.col("known_on") < cutoff).select(
         feature_vector(list(spans)), F.log(F.col("actual") + MOVE_FLOOR).alias("label")
     )
-    estimate = F.col("month")
-    if training.count() >= MIN_EXAMPLES:
+    if training.isEmpty():
+        log.warning("no week ends before %s; forecasting last month's mean move", test_from)
+        estimate = F.col("month")
+    else:
         model = LinearRegression(solver="normal", regParam=1e-3).fit(training)
         estimate = weighted_sum(list(spans), model.coefficients, model.intercept)
     predicted = F.least(F.greatest(F.exp(estimate) - MOVE_FLOOR, F.lit(0.0)), F.lit(MOVE_LIMIT))
@@ -102,8 +105,10 @@ def forecast_direction(warehouse: DataFrame, test_from: date) -> DataFrame:
     )
     count, rises = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     base_rate = F.lit((rises + 1) / (count + 2))
-    probability = base_rate
-    if count >= MIN_EXAMPLES and 0 < rises < count:
+    if rises in (0, count):
+        log.warning("there are not both rises and falls before %s; using the base rate", test_from)
+        probability = base_rate
+    else:
         model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-5).fit(training)
         log_odds = weighted_sum(list(features), model.coefficients, model.intercept)
         probability = 1 / (1 + F.exp(-log_odds))

@@ -74,7 +74,7 @@ def bar_departures(warehouse: DataFrame, actions: DataFrame) -> DataFrame:
     restating = {"close": -split, "open": -split, "adjustment": split}
     views = with_split_factor(bars, actions).select(
         *BAR_KEY,
-        reduce(or_, value_rules().values()).alias("breaks_rule"),
+        F.coalesce(reduce(or_, value_rules().values()), F.lit(False)).alias("breaks_rule"),
         *[value.alias(name) for name, value in as_traded.items()],
         *[(as_traded[name] + shift).alias(f"restated_{name}") for name, shift in restating.items()],
     )
@@ -105,8 +105,8 @@ def rank_misprints(warehouse: DataFrame, actions: DataFrame) -> DataFrame:
     """Every bar with four usable prices, with its `score`, its `rank` from 1 and a `suspect`.
 
     The score is the Mahalanobis distance from the normal bars, and the suspect is the feature that
-    departs most. The model does not know the fixed rules: a high rank without `breaks_rule` is a
-    find that only it can make, and one with it confirms that the model works.
+    departs most. A bar that `breaks_rule` is scored but has no rank, since the fixed rules already
+    report it. The ranks are for misprints that only the model can find.
     """
     departures = checkpoint(bar_departures(warehouse, actions))
     names = list(USUAL_LIMITS)
@@ -120,5 +120,6 @@ def rank_misprints(warehouse: DataFrame, actions: DataFrame) -> DataFrame:
         largest["name"].alias("suspect"),
         "breaks_rule",
     )
-    ranked = rank_in_large_groups(scored, [], [F.desc("score"), *BAR_KEY])
-    return ranked.withColumn("rank", F.col("rank") + 1).drop("group_size")
+    ranked = rank_in_large_groups(scored, ["breaks_rule"], [F.desc("score"), *BAR_KEY])
+    rank = F.when(~F.col("breaks_rule"), F.col("rank") + 1)
+    return ranked.withColumn("rank", rank).drop("group_size")

@@ -23,6 +23,6 @@ def symbol_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bad_bar_detector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored bars ranked by how much they look like misprints, and whether a rule catches them."""
+    """Stored bars that pass the fixed rules, ranked by how much they look like misprints."""
     data = Dataset(spark, data_dir)
     return misprints.rank_misprints(data.warehouse, data.actions)

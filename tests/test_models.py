@@ -97,6 +97,20 @@ def test_the_direction_model_finds_a_real_pattern(spark):
     assert rows_of(forecasts.where("went_up IS NULL"), "date") == [(DAYS[-1],)] * 20
 
 
+def test_a_few_dozen_examples_are_learnt_from(spark, caplog):
+    zigzag = 50 * np.exp(np.cumsum(np.resize([0.02, -0.02, 0.01, -0.01], (1, 80)), axis=1))
+    warehouse = as_warehouse(spark, zigzag)
+
+    directions = forecast_direction(warehouse, DAYS[60])
+    moves = np.array(rows_of(forecast_volatility(warehouse, DAYS[60]), "actual", "predicted"))
+
+    assert score_direction(directions).first().accuracy == 1
+    assert np.abs(moves[:, 0] - moves[:, 1]).mean() < np.abs(moves[:, 0] - 0.015).mean() + 1e-5
+    assert moves[:, 1].std() > 0 and not caplog.messages
+    forecast_direction(warehouse, DAYS[0])
+    assert "using the base rate" in caplog.text
+
+
 def test_the_direction_model_invents_no_pattern(spark, sample_market):
     score = score_direction(learning.next_day_direction(spark, sample_market)).first()
 
@@ -145,7 +159,7 @@ def test_misprints_outrank_splits_and_lasting_moves(spark):
     assert {row[1:] for row in rows[:5]} == {(f"S{symbol}", DAYS[day]) for symbol, day in misprints}
 
 
-def test_tenfold_closes_rank_first_although_the_model_knows_no_rule(spark, large_market):
+def test_tenfold_closes_score_highest_but_leave_the_ranks_to_subtler_misprints(spark, large_market):
     tenfold = """
         SELECT symbol, date
         FROM (SELECT DISTINCT ON (symbol, date) * FROM price_warehouse
@@ -156,8 +170,26 @@ def test_tenfold_closes_rank_first_although_the_model_knows_no_rule(spark, large
 
     ranked = learning.bad_bar_detector(spark, large_market)
 
-    top = ranked.where(f"rank <= {len(known) + 10} AND breaks_rule")
+    top = ranked.orderBy(ranked.score.desc()).limit(len(known) + 10).where("breaks_rule")
     assert known and known <= set(rows_of(top, "symbol", "date"))
+    assert ranked.where("breaks_rule = (rank IS NOT NULL)").isEmpty()
+
+
+def test_the_highest_ranks_are_first_prints_that_were_later_corrected(spark, large_market):
+    corrected = f"""
+        SELECT symbol, date FROM '{large_market}/first_prints.parquet' AS first
+        JOIN provider_bars AS today ON ticker = symbol AND bar_ts = date
+        WHERE (first.open, first.high, first.low, first.close)
+           <> (today.open, today.high, today.low, today.close)
+    """
+    stamps = [f"timestamp_ntz'2026-01-01' AS {name}" for name in ("load_timestamp", "inserted_at")]
+    prints = spark.read.parquet(f"{large_market}/first_prints.parquet")
+    warehouse = prints.selectExpr("*", "double(NULL) AS adj_close", *stamps)
+
+    ranked = rank_misprints(warehouse, Dataset(spark, large_market).actions)
+
+    top = rows_of(ranked.where("rank <= 200"), "symbol", "date")
+    assert len(set(top) & set(rows_of(run_sql(large_market, corrected)))) >= 0.9 * 200
 
 
 @pytest.mark.parametrize("bars", [0, 1, 30])
