@@ -1,9 +1,8 @@
 """Which symbols move together: nearest neighbours, correlated groups and the common factor.
 
 A symbol's returns over a range of days become a centred vector. At unit length, the dot product of
-two such vectors is their correlation. The searches run on the tiles of `cells`, each of which emits
-a few rows per symbol, and exact copies of a series are set aside beforehand. How many cells must be
-visited depends on the data: few where symbols form sectors, most where returns are noise.
+two such vectors is their correlation. The searches run in `tiles`, each of which emits a few rows
+per symbol, and exact copies of a series are set aside beforehand.
 """
 
 import math
@@ -15,24 +14,25 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricelake.functions.prices import clip
 from pricelake.functions.times import DateRange
-from pricelake.operators.cells import (
-    CellIndex,
+from pricelake.operators.graphs import connected_components
+from pricelake.operators.series import clipped_return, returns_during
+from pricelake.operators.skew import join_lookup
+from pricelake.operators.tiles import (
     compare_in_tiles,
+    compare_within_reach,
     matrix_of,
-    sample_of,
     sum_over_batches,
 )
-from pricelake.operators.graphs import connected_components
-from pricelake.operators.series import clipped_return, returns_during
-from pricelake.operators.skew import join_lookup
 from pricelake.operators.trading_calendar import list_days, on_trading_days
 from pricelake.session import checkpoint
 
-# How many symbols are searched exhaustively to learn how many cells a search must visit.
-CALIBRATION_SYMBOLS = 256
+BUCKET_SYMBOLS = 1024
+FIRST_BANDS = 4
 ROUNDING_MARGIN = 1e-6
 
+_ROWS_AT_ONCE = 1024
 _MATCHES = "symbol string, neighbor string, correlation double"
 
 
@@ -74,10 +74,20 @@ def _dot(left: Column, right: Column) -> Column:
 def first_factor(series: DataFrame) -> DataFrame:
     """Each symbol's `loading` on the first principal component, and the share that it `explained`.
 
+    The factor is signed so that the loadings add up to more than zero.
+    """
+    return _aligned(checkpoint(series)).select(
+        "symbol",
+        (F.col("alignment") * F.col("length")).alias("loading"),
+        (F.col("alignment") ** 2).alias("explained"),
+    )
+
+
+def _aligned(series: DataFrame) -> DataFrame:
+    """Add `alignment`, each vector's correlation with the first principal component.
+
     The tasks add up a matrix of days by days, whose size is independent of the number of symbols.
-    Its leading eigenvector is the factor, signed so that the loadings add up to more than zero.
     """
-    series = checkpoint(series)
 
     def moments(batch: pd.DataFrame) -> np.ndarray:
         centred = matrix_of(batch) * batch["length"].to_numpy()[:, None]
@@ -91,11 +101,7 @@ def first_factor(series: DataFrame) -> DataFrame:
         leading = np.linalg.eigh(sums[:-1]).eigenvectors[:, -1]
         factor = (leading if leading @ sums[-1] >= 0 else -leading).tolist()
     alignment = _dot(F.col("vector"), F.lit(factor).cast("array<double>"))
-    return series.withColumn("alignment", alignment).select(
-        "symbol",
-        (F.col("alignment") * F.col("length")).alias("loading"),
-        (F.col("alignment") ** 2).alias("explained"),
-    )
+    return series.withColumn("alignment", alignment)
 
 
 def _best_matches(members: pd.DataFrame, visitors: pd.DataFrame, count: int) -> pd.DataFrame:
@@ -114,71 +120,89 @@ def _best_matches(members: pd.DataFrame, visitors: pd.DataFrame, count: int) ->
 
 
 def _top(matches: DataFrame, count: int) -> DataFrame:
+    distinct = matches.groupBy("symbol", "neighbor").agg(F.max("correlation").alias("correlation"))
     best_first = Window.partitionBy("symbol").orderBy(F.desc("correlation"), "neighbor")
-    numbered = matches.withColumn("_place", F.row_number().over(best_first))
+    numbered = distinct.withColumn("_place", F.row_number().over(best_first))
     return numbered.where(F.col("_place") <= count).drop("_place")
 
 
-def _cells_to_visit(index: CellIndex, count: int, recall: float) -> int:
-    """How many of the nearest cells a search must visit to find a share of `recall`.
+def _in_buckets(vectors: DataFrame, planes: int, first_band: int) -> DataFrame:
+    """A row with the bucket as `cell` for each band from `first_band` up to the vector's `bands`.
 
-    A fixed number of symbols is compared with all others in one scan. The cells of their true
-    neighbours tell how far down its list of cells a search has to go.
+    A bucket says on which side of each of the band's random hyperplanes a vector lies.
     """
-    sample = sample_of(index.members, CALIBRATION_SYMBOLS, seed=1)
-    if len(sample) < 2:
-        return 1
-    depth = (-matrix_of(sample) @ index.centres.T).argsort(axis=1).argsort(axis=1)
 
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            matches = _best_matches(batch, sample, count)
-            askers = pd.Index(sample["symbol"]).get_indexer(matches["symbol"])
-            cells = batch.set_index("symbol")["cell"].loc[matches["neighbor"]].to_numpy()
-            yield matches.assign(depth=depth[askers, cells])
+            for band in range(first_band, batch["bands"].max()):
+                rows = batch[batch["bands"] > band]
+                matrix = matrix_of(rows)
+                normals = np.random.default_rng(band).normal(size=(matrix.shape[1], planes))
+                cell = (band << planes) + (matrix @ normals > 0) @ (1 << np.arange(planes))
+                yield rows[["symbol", "vector"]].assign(cell=cell)
 
-    found = _top(index.members.mapInPandas(search, f"{_MATCHES}, depth int"), count)
-    return int(np.quantile([row.depth for row in found.collect()], recall, method="higher")) + 1
+    return vectors.mapInPandas(locate, "symbol string, vector array<double>, cell long")
 
 
 def nearest_neighbors(series: DataFrame, count: int = 5, recall: float = 0.97) -> DataFrame:
-    """Each symbol's `count` most correlated others, of which about a share of `recall` is right.
+    """Each symbol's `count` most correlated others; a true one is found with chance `recall`.
+
+    Symbols meet in the buckets of random hyperplanes. Two at an angle a share a bucket of n planes
+    with the chance (1 - a / pi)^n. A few bands show how wide the angle to a symbol's last neighbour
+    can be at most, and thus how many more bands that symbol needs. One that would need more bands
+    than a band has buckets is compared with everyone, which is then cheaper.
 
     The correlations are exact. A miss is a good neighbour in the place of a slightly better one.
     """
-    index = CellIndex.build(series)
-    depth = _cells_to_visit(index, count, recall)
+    vectors = checkpoint(series.select("symbol", "vector"))
     # Of many copies of a series, one list's worth is enough for everyone to choose from.
     copy = F.row_number().over(Window.partitionBy("vector").orderBy("symbol"))
-    numbered = index.members.withColumn("copy", copy)
-    candidates = checkpoint(numbered.where(F.col("copy") <= count + 1))
-    per_cell = dict(candidates.groupBy("cell").count().collect())
-    sizes = np.array([per_cell.get(cell, 0) for cell in range(len(index.centres))])
-
-    def choose(closeness: np.ndarray, home: np.ndarray) -> np.ndarray:
-        nearest_first = (-closeness).argsort(axis=1)
-        met_before = sizes[nearest_first].cumsum(axis=1) - sizes[nearest_first]
-        # Going on until enough others were met gives a symbol in a sparse region a full list too.
-        wanted = (np.arange(len(sizes)) < depth) | (met_before <= count)
-        return np.take_along_axis(wanted, nearest_first.argsort(axis=1), axis=1)
-
+    candidates = vectors.withColumn("copy", copy).where(F.col("copy") <= count + 1).drop("copy")
+    candidates = checkpoint(candidates)
+    planes = math.ceil(math.log2(max(candidates.count() / BUCKET_SYMBOLS, 1)))
     kernel = partial(_best_matches, count=count)
-    return _top(compare_in_tiles(candidates, index.visitors(choose), kernel, _MATCHES), count)
+
+    def search_bands(askers: DataFrame, first: int, end: int) -> DataFrame:
+        members = _in_buckets(candidates.withColumn("bands", F.lit(end)), planes, first)
+        return compare_in_tiles(members, _in_buckets(askers, planes, first), kernel, _MATCHES)
+
+    def search_all(askers: DataFrame) -> DataFrame:
+        sides = (rows.withColumn("cell", F.lit(0)) for rows in (candidates, askers))
+        return compare_in_tiles(*sides, kernel, _MATCHES)
+
+    if 2**planes <= FIRST_BANDS:
+        return _top(search_all(vectors), count)
+    starters = vectors.withColumn("bands", F.lit(FIRST_BANDS))
+    found = checkpoint(_top(search_bands(starters, 0, FIRST_BANDS), count))
+    last = F.when(F.count("*") == count, F.min("correlation")).alias("last")
+    meeting = F.least((1 - F.acos("last") / math.pi) ** planes, F.lit(recall))
+    bands = F.when(F.col("last") > 0, F.ceil(math.log(1 - recall) / F.log1p(-meeting)))
+    known = vectors.join(found.groupBy("symbol").agg(last), "symbol", "left")
+    askers = checkpoint(known.withColumn("bands", F.when(bands < 2**planes, bands)))
+    banded = askers.where(F.col("bands") > FIRST_BANDS)
+    deeper = search_bands(banded, FIRST_BANDS, banded.agg(F.max("bands")).first()[0] or 0)
+    rest = search_all(askers.where(F.col("bands").isNull()))
+    return _top(found.unionByName(deeper).unionByName(rest), count)
 
 
 def _spanning_links(
-    members: pd.DataFrame, visitors: pd.DataFrame, threshold: float
+    symbols: np.ndarray,
+    matrix: np.ndarray,
+    others: np.ndarray,
+    theirs: np.ndarray,
+    threshold: float,
 ) -> pd.DataFrame:
     """One link per connected symbol of a tile, to the least symbol that it is connected with."""
-    codes, names = pd.concat([members["symbol"], visitors["symbol"]]).factorize(sort=True)
-    rows, columns = np.nonzero(matrix_of(members) @ matrix_of(visitors).T >= threshold)
-    left, right = codes[rows], codes[len(members) + columns]
+    codes, names = pd.factorize(np.concatenate([symbols, others]), sort=True)
     root = np.arange(len(names))
-    while (apart := root[left] != root[right]).any():
-        left, right = root[left[apart]], root[right[apart]]
-        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-        while (root[root] != root).any():
-            root = root[root]
+    for first in range(0, len(matrix), _ROWS_AT_ONCE):
+        rows, columns = np.nonzero(matrix[first : first + _ROWS_AT_ONCE] @ theirs.T >= threshold)
+        left, right = codes[first + rows], codes[len(symbols) + columns]
+        while (apart := root[left] != root[right]).any():
+            left, right = root[left[apart]], root[right[apart]]
+            np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+            while (root[root] != root).any():
+                root = root[root]
     linked = root != np.arange(len(names))
     return pd.DataFrame({"a": names[linked], "b": names[root[linked]]})
 
@@ -186,22 +210,15 @@ def _spanning_links(
 def _links(series: DataFrame, threshold: float) -> DataFrame:
     """Links `a`-`b` that connect the same symbols as all correlations of `threshold` or more do.
 
-    None is missed. Linked vectors are at most some distance apart, so if they belong to different
-    cells, one of them is within half that distance of the boundary between the two. Each vector
-    therefore visits every cell whose boundary with its own is that near.
+    None is missed: by the triangle inequality, the angles that two linked vectors make with the
+    market factor differ by no more than the angle between them. That spares little where returns
+    are noise, and there the arithmetic grows with the square of the number of symbols.
     """
-    index = CellIndex.build(series)
-    centres = index.centres
-    half_reach = math.sqrt(2 - 2 * threshold) / 2
-
-    def choose(closeness: np.ndarray, home: np.ndarray) -> np.ndarray:
-        # The distance to a boundary is the own centre's lead over the distance between the centres.
-        lead = closeness.max(axis=1, keepdims=True) - closeness
-        between = np.sqrt((2 - 2 * centres[home] @ centres.T).clip(min=0))
-        return lead <= half_reach * between + ROUNDING_MARGIN
-
+    angle = F.acos(clip(F.col("alignment"), 1.0)).alias("position")
+    placed = _aligned(series).select("symbol", "vector", angle)
     kernel = partial(_spanning_links, threshold=threshold)
-    return compare_in_tiles(index.members, index.visitors(choose), kernel, "a string, b string")
+    reach = math.acos(threshold) + ROUNDING_MARGIN
+    return compare_within_reach(placed, reach, kernel, "a string, b string")
 
 
 def correlated_groups(series: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -215,6 +232,7 @@ def correlated_groups(series: DataFrame, threshold: float = 0.8) -> DataFrame:
         F.any_value("vector").alias("vector"),
         F.count("*").alias("copies"),
     )
+    originals = checkpoint(originals.withColumn("length", F.lit(1.0)))
     roots = connected_components(_links(originals, threshold)).toDF("symbol", "root")
     groups = originals.join(roots, "symbol", "left").select(
         "digest", "copies", F.coalesce("root", "symbol").alias("group_symbol")

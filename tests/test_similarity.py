@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from pricelake.operators import cells, similarity
+from pricelake.operators import similarity, tiles
 from pricelake.plans import market
 from tests.helpers import assert_same_rows, least_connected, priced_histories, rows_of, run_sql
 
@@ -54,8 +54,10 @@ def folder(request):
 @pytest.fixture
 def crowded(monkeypatch):
     """A chain of links, noise, near copies of one series, and a third exact copies of another."""
-    monkeypatch.setattr(cells, "TILE_MEMBERS", 64)
-    monkeypatch.setattr(cells, "TILE_VISITORS", 128)
+    monkeypatch.setattr(tiles, "TILE_MEMBERS", 64)
+    monkeypatch.setattr(tiles, "TILE_VISITORS", 128)
+    monkeypatch.setattr(tiles, "BLOCK_SYMBOLS", 50)
+    monkeypatch.setattr(similarity, "BUCKET_SYMBOLS", 8)
     noise = np.random.default_rng(3).normal(size=(600, 30))
     for row in range(1, 150):
         noise[row] = 0.88 * noise[row - 1] + np.sqrt(1 - 0.88**2) * noise[row]
@@ -81,6 +83,19 @@ def test_neighbors_are_found_across_many_tiles(spark, crowded):
     assert_good_neighbors(similarity.nearest_neighbors(as_series(spark, crowded)), crowded)
 
 
+def test_only_blocks_within_reach_meet(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "BLOCK_SYMBOLS", 2)
+    rows = [(name, [1.0], float(position)) for name, position in zip("abcdef", [0, 1, 2, 3, 7, 8])]
+    vectors = spark.createDataFrame(rows, "symbol string, vector array<double>, position double")
+
+    def name_both(symbols, matrix, others, theirs):
+        return pd.DataFrame({"met": ["".join(sorted({*symbols, *others}))]})
+
+    met = tiles.compare_within_reach(vectors, 1.5, name_both, "met string")
+
+    assert rows_of(met) == [("ab",), ("abcd",), ("cd",), ("ef",)]
+
+
 def test_the_factor_is_the_first_principal_component(spark, folder):
     centred = centred_series(folder)
     loadings = centred @ np.linalg.svd(centred, full_matrices=False).Vh[0]
