@@ -16,6 +16,7 @@ from pricelake.operators.series import by_date
 from pricelake.operators.skew import join_lookup
 from pricelake.operators.warehouse import current_bars, dated_until, priced_bars
 from pricelake.schemas import BAR_KEY, BAR_VALUES, PRICES
+from pricelake.session import checkpoint
 
 # Rounded prices move the adjustment factor a little every day; less than this is no adjustment.
 STEADY_STEP = (0.999, 1.001)
@@ -89,8 +90,10 @@ def rebuild_adjusted_closes(warehouse: DataFrame, actions: DataFrame, as_of: dat
     """Each usable close adjusted for the splits and dividends up to `as_of`, beside the stored one.
 
     A split divides all earlier closes by its ratio. A dividend scales them by the share of the last
-    close before its ex-date that was not paid out; one that would take all of it is ignored. The
-    result can stand in for a missing adjusted close, and `deviation` shows where one is stale.
+    close before its ex-date that was not paid out; one that would take all of it is ignored. A
+    dividend is per share of its ex-date, so that close is first restated for the splits since, one
+    on the ex-date itself included. The result can stand in for a missing adjusted close, and
+    `deviation` shows where one is stale.
     """
     bars = current_bars(dated_until(warehouse, as_of), "close", "adj_close")
     timeline = bars.where(is_price("close"))
@@ -101,41 +104,75 @@ def rebuild_adjusted_closes(warehouse: DataFrame, actions: DataFrame, as_of: dat
     is_bar = F.col("close").isNotNull()
     forwards = Window.partitionBy("symbol").orderBy("date", is_bar)
     backwards = Window.partitionBy("symbol").orderBy(F.desc("date"), is_bar.desc())
-    kept_share = 1 - F.col("dividend") / F.last("close", ignorenulls=True).over(forwards)
+    shares = F.coalesce(F.product("split").over(forwards), F.lit(1.0))
+    holding = F.last(F.col("close") * F.col("shares"), ignorenulls=True).over(forwards)
+    kept_share = 1 - F.col("dividend") * F.col("shares") / holding
     step = F.coalesce(1 / F.col("split"), F.when(kept_share > 0, kept_share), F.lit(1.0))
     rebuilt = F.col("rebuilt_adj_close")
     deviation = F.when(is_price("adj_close"), F.try_divide("adj_close", rebuilt) - 1)
     return (
-        timeline.withColumn("step", step)
+        timeline.withColumn("shares", shares)
+        .withColumn("step", step)
         .withColumn("rebuilt_adj_close", F.col("close") * F.product("step").over(backwards))
         .where(is_bar)
         .select(*BAR_KEY, "close", "adj_close", rebuilt, deviation.alias("deviation"))
     )
 
 
+def _renames(actions: DataFrame) -> DataFrame:
+    renames = _notices(actions, "rename").where(F.col("new_ticker") != F.col("symbol"))
+    return renames.select(*BAR_KEY, "action_id", "new_ticker")
+
+
 def rename_chains(actions: DataFrame) -> DataFrame:
     """`follow_chains` over renames, where each ticker's latest rename is the one that counts."""
-    renames = _notices(actions, "rename").where(F.col("new_ticker") != F.col("symbol"))
-    successors = dedup_latest(
-        renames.select(*BAR_KEY, "action_id", "new_ticker"), ["symbol"], ["date", "action_id"]
-    )
+    successors = dedup_latest(_renames(actions), ["symbol"], ["date", "action_id"])
     return follow_chains(successors.select("symbol", "new_ticker").toDF("node", "target"))
 
 
+def _with_next_rename(rows: DataFrame, renames: DataFrame) -> DataFrame:
+    """Add `rename` from the symbol's first row of `renames` with a later date, else null."""
+    is_rename = F.col("rename").isNotNull()
+    backwards = Window.partitionBy("symbol").orderBy(F.desc("date"), is_rename)
+    following = F.last("rename", ignorenulls=True).over(backwards)
+    timeline = rows.unionByName(renames.select(*BAR_KEY, "rename"), allowMissingColumns=True)
+    marked = timeline.withColumn("_next", following).where(~is_rename)
+    return marked.select(*rows.columns, F.col("_next").alias("rename"))
+
+
+def _rename_destinations(actions: DataFrame) -> DataFrame:
+    """For each rename: the `present` name that it leads to, and how many `hops` follow it.
+
+    A company goes on with the first later rename of its new ticker. Dates only rise along such a
+    chain, so it has no loops, even where a company takes its old ticker back.
+    """
+    renames = checkpoint(dedup_latest(_renames(actions), BAR_KEY, ["action_id"]))
+    arrivals = renames.select(F.col("new_ticker").alias("symbol"), "date").distinct()
+    onward = _with_next_rename(arrivals, renames.withColumn("rename", F.col("action_id")))
+    onward = onward.withColumnRenamed("symbol", "new_ticker").dropna(subset="rename")
+    links = join_lookup(renames, onward, ["new_ticker", "date"], "inner")
+    ends = follow_chains(links.select("action_id", "rename").toDF("node", "target"))
+    chains = renames.join(ends.withColumnRenamed("node", "action_id"), "action_id", "left").select(
+        *BAR_KEY, F.coalesce("end", "action_id").alias("last"), "hops"
+    )
+    names = renames.select("action_id", "new_ticker").toDF("last", "present")
+    return join_lookup(chains, names, ["last"], "inner").fillna({"hops": 0})
+
+
 def stitch_histories(warehouse: DataFrame, actions: DataFrame) -> DataFrame:
-    """The current bars under their symbols' present names, with the name they were `stored_as`.
+    """The current bars under their companies' present names, with the name they were `stored_as`.
 
-    Where several names have a bar for one date, the one that is the fewest renames from the present
-    wins, then the greater name. Names that are caught in a loop of renames stay as they are.
+    A rename takes along only the bars before its ex-date. Later ones stay, since the ticker may by
+    then be another company's. Where several names have a bar for one company and date, the one that
+    is the fewest renames from the present wins, then the greater name.
     """
-    present = rename_chains(actions).dropna().toDF("stored_as", "symbol", "hops")
-    bars = current_bars(warehouse, *BAR_VALUES).withColumnRenamed("symbol", "stored_as")
-    named = join_lookup(bars, present, ["stored_as"], "left").select(
-        F.coalesce("symbol", "stored_as").alias("symbol"),
+    renames = _rename_destinations(actions).withColumn("rename", F.struct("present", "hops"))
+    named = _with_next_rename(current_bars(warehouse, *BAR_VALUES), renames).select(
+        F.coalesce("rename.present", "symbol").alias("symbol"),
         "date",
         *BAR_VALUES,
-        "stored_as",
-        (-F.coalesce("hops", F.lit(0))).alias("nearness"),
+        F.col("symbol").alias("stored_as"),
+        F.coalesce(-1 - F.col("rename.hops"), F.lit(0)).alias("nearness"),
     )
     return dedup_latest(named, BAR_KEY, ["nearness", "stored_as"]).drop("nearness")
 

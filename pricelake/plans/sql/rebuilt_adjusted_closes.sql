@@ -12,7 +12,11 @@ notices AS (
 ),
 steps AS (
     SELECT ticker, ex_date,
-           CASE action_type WHEN 'split' THEN 1 / amount ELSE 1 - amount / close END AS step
+           CASE action_type WHEN 'split' THEN 1 / amount ELSE 1 - amount / close * coalesce((
+               SELECT product(splits.amount) FROM notices AS splits
+               WHERE splits.action_type = 'split' AND splits.ticker = symbol
+                 AND splits.ex_date > date AND splits.ex_date <= notices.ex_date
+           ), 1) END AS step
     FROM notices
     ASOF JOIN bars ON ticker = symbol AND ex_date > date
 )
