@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelake.sources.datasets import Sandbox
-from pricelake.sources.layouts import CLEAN_BARS
+from pricelake.sources.layouts import LIVE_BARS
 from pricelake.streaming import payloads, trades
 
 
 def stream_curate_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry payloads into the curated table as they land, without rereading earlier loads."""
     data = Sandbox(spark, data_dir)
-    curated = data.new_table("curated", CLEAN_BARS)
+    curated = data.new_table("curated", LIVE_BARS)
     payloads.curate_incremental(data.replay("raw_payloads"), curated)
     return curated.read()
 

@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A payload can be several hundred KB, so the default of 4,096 rows a batch could need a GB.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # A table is a list of folders. Listing a few hundred takes less time than starting a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

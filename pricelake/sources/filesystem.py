@@ -39,6 +39,19 @@ class Folder:
     def contains(self, name: str) -> bool:
         return self._fs.exists(self._hadoop_path(self._location, name))
 
+    def modified(self, name: str) -> float:
+        """When an entry was last changed, in seconds since the epoch."""
+        status = self._fs.getFileStatus(self._hadoop_path(self._location, name))
+        return status.getModificationTime() / 1000
+
+    def delete(self) -> tuple[int, int]:
+        """Remove a folder that the caller made, and return how many files and bytes it held."""
+        if not self._fs.exists(self._location):
+            return 0, 0
+        content = self._fs.getContentSummary(self._location)
+        self._fs.delete(self._location, True)
+        return content.getFileCount(), content.getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._hadoop_path(self._location, name))
         try:

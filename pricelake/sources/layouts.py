@@ -27,10 +27,28 @@ from pricelake.sources.tables import Layout, Partition
 BY_YEAR = Partition("year", "year(date)")
 BY_LOAD_DAY = Partition("load_date", "date(load_timestamp)")
 
+
+def by_period_and_symbol(period: str, buckets: int = 8) -> Partition:
+    """For tables that streams rewrite: a batch of a few symbols or one period leaves the rest.
+
+    A large table wants enough `buckets` to keep a folder near the size of a few files.
+    """
+    bucket = f"pmod(xxhash64(symbol), {buckets})"
+    return Partition("part", f"concat({period}, '-', {bucket})", gathered=True)
+
+
 RAW = Layout(RAW_PAYLOADS, BY_LOAD_DAY)
 WAREHOUSE = Layout(PRICE_WAREHOUSE, BY_YEAR, BAR_KEY)
 COMPACTED_WAREHOUSE = Layout(extended(PRICE_WAREHOUSE, copies=LONG), BY_YEAR, BAR_KEY)
 CLEAN_BARS = Layout(LOADED_BARS, BY_YEAR, BAR_KEY)
+LIVE_BARS = Layout(LOADED_BARS, by_period_and_symbol("year(date)"), BAR_KEY)
+
+FETCH_FAILURES = Layout(
+    struct_of(
+        **dict.fromkeys(["ticker", "outcome", "level", "message", "error_type", "trace"], STRING),
+        logged_at=TIMESTAMP,
+    )
+)
 
 QUARANTINE = Layout(
     struct_of(
@@ -84,3 +102,24 @@ TRADED_VALUE = Layout(
         traded_value=DOUBLE,
     )
 )
+
+# The tables of the reporting mart, by name.
+MART = {
+    "symbols": Layout(
+        struct_of(
+            symbol=STRING, symbol_key=LONG, watched=BooleanType(), first_date=DATE, last_date=DATE
+        )
+    ),
+    "dates": Layout(
+        struct_of(
+            date=DATE,
+            **dict.fromkeys(["date_key", "year", "quarter"], IntegerType()),
+            trading_day=BooleanType(),
+        )
+    ),
+    "facts": Layout(
+        struct_of(symbol_key=LONG, date_key=IntegerType(), **BAR_VALUE_TYPES),
+        Partition("year", "date_key div 10000"),
+        ("symbol_key", "date_key"),
+    ),
+}

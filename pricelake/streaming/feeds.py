@@ -1,13 +1,14 @@
-"""Following a folder of Parquet files, and folding each micro-batch into a stored table."""
+"""Following Parquet files or a folder table, and folding each micro-batch into a stored table."""
 
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from pricelake.sources.tables import FolderTable, Receipt
+from pricelake.sources.tables import FolderTable, Layout, Receipt
 
 log = logging.getLogger(__name__)
 
@@ -30,9 +31,12 @@ class Feed:
 
     def follow(self, schema: StructType, handle: Callable[[DataFrame, Receipt], None]) -> None:
         """Call `handle` for each micro-batch, with a receipt that is the same if it is replayed."""
-        reader = self.spark.readStream.schema(schema).options(
-            recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE
-        )
+        self._run(self.spark.readStream.format("parquet").schema(schema), self.path, handle)
+
+    def _run(
+        self, reader: DataStreamReader, path: str, handle: Callable[[DataFrame, Receipt], None]
+    ) -> None:
+        reader = reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
 
@@ -43,10 +47,27 @@ class Feed:
             log.info("finished batch %d of %s", number, self.path)
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = reader.parquet(self.path).writeStream.foreachBatch(on_batch).trigger(**trigger)
+        writer = reader.load(path).writeStream.foreachBatch(on_batch).trigger(**trigger)
         writer.option("checkpointLocation", self.checkpoint).start().awaitTermination()
 
 
+class TableFeed(Feed):
+    """The rows that are added to the folder table at `path`, without its rewrites.
+
+    The stream follows the table's version files, not its data. So it never sees a write that was
+    stopped or refused, and sees a slow one whenever that is published.
+    """
+
+    def follow(self, schema: StructType, handle: Callable[[DataFrame, Receipt], None]) -> None:
+        table = FolderTable(self.spark, self.path, Layout(schema))
+
+        def read_changes(versions: DataFrame, receipt: Receipt) -> None:
+            handle(table.read_added([number for (number,) in versions.collect()]), receipt)
+
+        reader = self.spark.readStream.format("json").schema("number long")
+        self._run(reader, table.versions_path, read_changes)
+
+
 def merge_into(
     table: FolderTable,
     rows: DataFrame,

@@ -23,7 +23,7 @@ from pricelake.schemas import (
     struct_of,
 )
 from pricelake.session import checkpoint
-from pricelake.sources.layouts import BY_YEAR
+from pricelake.sources.layouts import by_period_and_symbol
 from pricelake.sources.tables import FolderTable, Layout, Partition, Receipt
 from pricelake.streaming.feeds import Feed, merge_into
 
@@ -43,13 +43,13 @@ SIGHTINGS = Layout(
         first_adj_close=DOUBLE,
         last_adj_close=DOUBLE,
     ),
-    BY_YEAR,
+    by_period_and_symbol("year(date)"),
     BAR_KEY,
 )
 
 
 def curate_incremental(feed: Feed, curated: FolderTable) -> None:
-    """Keep `curated` (layout `CLEAN_BARS`) at the newest valid bar of every symbol and date."""
+    """Keep `curated` (layout `LIVE_BARS`) at the newest valid bar of every symbol and date."""
 
     def handle(batch: DataFrame, receipt: Receipt) -> None:
         bars = checkpoint(valid_bars(spread_payloads(batch)).select(*BAR_KEY, *LOAD_ORDER))
@@ -109,8 +109,8 @@ def track_restatements(feed: Feed, sightings: FolderTable, restated: FolderTable
             .select(*BAR_KEY, "load_timestamp", "load_timestamp", "adj_close", "adj_close")
             .toDF(*SIGHTINGS.schema.names)
         )
-        years = merge_into(sightings, checkpoint(seen), _first_and_last, receipt)
+        touched = merge_into(sightings, checkpoint(seen), _first_and_last, receipt)
         changed = F.col("first_adj_close") != F.col("last_adj_close")
-        restated.replace(sightings.read(years).where(changed), years)
+        restated.replace(sightings.read(touched).where(changed), touched)
 
     feed.follow(RAW_PAYLOADS, handle)

@@ -1,15 +1,19 @@
 """Streams over the trade feed: exactly-once landing, daily bars, a quote board and sliding VWAP.
 
-A redelivered trade is an exact copy, so it falls into the same day's partition as the original.
-Looking for it there alone finds a copy however late it comes, without rereading the whole past.
+A redelivered trade is an exact copy, so it has the arrival time of the original. Stored trades are
+filed and sorted by that time, and only the stretches of it that a batch holds are searched. That
+finds a copy however late it comes, without rereading the day.
 """
 
 from datetime import timedelta
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.functions.times import day_of
+from pricelake.functions.times import day_of, floor_time, timestamp_literal
 from pricelake.operators.ticks import (
     ACCEPTED_STATUSES,
     LATE_AFTER,
@@ -32,14 +36,16 @@ from pricelake.schemas import (
     extended,
     struct_of,
 )
+from pricelake.sources.layouts import by_period_and_symbol
 from pricelake.sources.tables import FolderTable, Layout, Partition, Receipt
 from pricelake.streaming.feeds import Feed, merge_into
 
+_TIME_FILTERS = 32
 _POINT = struct_of(ts=TIMESTAMP, trade_id=LONG, price=DOUBLE)
 _BY_ARRIVAL_DAY = Partition("day", "date(received_at)")
 
-LANDED_TRADES = Layout(extended(TRADE_TICKS, status=STRING), _BY_ARRIVAL_DAY)
-COUNTED_TRADES = Layout(TRADE_TICKS, _BY_ARRIVAL_DAY)
+LANDED_TRADES = Layout(extended(TRADE_TICKS, status=STRING), _BY_ARRIVAL_DAY, ("received_at",))
+COUNTED_TRADES = Layout(TRADE_TICKS, _BY_ARRIVAL_DAY, ("received_at",))
 
 # The last columns of these three are what a later batch needs to correct a row.
 SESSION_BARS = Layout(
@@ -52,13 +58,13 @@ SESSION_BARS = Layout(
         first_trade=_POINT,
         last_trade=_POINT,
     ),
-    Partition("day", "date"),
+    by_period_and_symbol("date"),
 )
 VWAP_PERIODS = Layout(
     struct_of(
         ticker=STRING, period_start=TIMESTAMP, trades=LONG, volume=LONG, vwap=DOUBLE, value=DOUBLE
     ),
-    Partition("day", "date(period_start)"),
+    Partition("hour", "concat(date(period_start), '-', hour(period_start))", gathered=True),
 )
 QUOTE_BOARD = Layout(
     struct_of(
@@ -73,10 +79,28 @@ QUOTE_BOARD = Layout(
 )
 
 
+def stored_alongside(table: FolderTable, trades: DataFrame) -> DataFrame:
+    """The stored trades that arrived when any of `trades` did, and perhaps some more.
+
+    The batch's times are summed up per ten minutes, then joined across all but the widest gaps.
+    These few ranges reach the scan, which skips the files and pages outside them.
+    """
+    slots = trades.groupBy(floor_time("received_at", 10).alias("slot"))
+    extremes = slots.agg(F.min("received_at"), F.max("received_at")).drop("slot")
+    spans = sorted(extremes.collect())
+    if not spans:
+        return table.read().limit(0)
+    widest = sorted(range(1, len(spans)), key=lambda at: spans[at - 1][1] - spans[at][0])
+    cuts = [0, *sorted(widest[: _TIME_FILTERS - 1]), len(spans)]
+    ranges = [map(timestamp_literal, (spans[a][0], spans[b - 1][1])) for a, b in pairwise(cuts)]
+    days = {str(first.date()) for first, _ in spans}
+    return table.read(days).where(reduce(or_, [F.col("received_at").between(*r) for r in ranges]))
+
+
 def _append_unseen(table: FolderTable, trades: DataFrame, receipt: Receipt) -> DataFrame:
     """Append once each of `trades` that `table` lacks, and return these; a replay gets the same."""
     table.merge_small_appends()
-    known = table.read(table.partitions_of(trades)).select("trade_id")
+    known = stored_alongside(table, trades).select("trade_id")
     # With string columns, dropDuplicates would run as a much slower sort aggregate.
     copy = F.row_number().over(Window.partitionBy("trade_id").orderBy("trade_id"))
     once = trades.withColumn("_copy", copy).where(F.col("_copy") == 1)

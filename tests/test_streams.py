@@ -1,20 +1,25 @@
 """A stream must end at the same tables however its files arrive and wherever it is stopped."""
 
 import random
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from pricelake.plans.statements import sql_statements
+from pricelake.session import session_setting
 from pricelake.sources.datasets import Dataset, Sandbox
-from pricelake.sources.layouts import CLEAN_BARS, RAW
+from pricelake.sources.layouts import LIVE_BARS, RAW
 from pricelake.sources.tables import FolderTable
 from pricelake.streaming import payloads, trades
-from pricelake.streaming.feeds import Feed
+from pricelake.streaming.feeds import Feed, TableFeed
 from tests.helpers import (
+    LOADED,
+    Stopped,
     assert_same_rows,
     bar,
+    frame,
     payload,
     raw_frame,
     rows_of,
@@ -26,7 +31,7 @@ from tests.helpers import (
 
 # Each stream's input, job and tables, and how many of its last tables make up the result.
 STREAMS = {
-    "stream_curate_upsert": ("raw_payloads", payloads.curate_incremental, [CLEAN_BARS], 1),
+    "stream_curate_upsert": ("raw_payloads", payloads.curate_incremental, [LIVE_BARS], 1),
     "stream_load_health": (
         "raw_payloads",
         payloads.track_load_health,
@@ -95,7 +100,7 @@ def test_stops_and_replays_lose_and_double_nothing(spark, awkward_market, tmp_pa
 
 def test_a_stream_follows_appends_to_the_raw_table_but_not_its_rewrites(spark, tmp_path):
     raw = FolderTable(spark, str(tmp_path / "raw"), RAW)
-    feed = Feed(spark, raw.appended_files, str(tmp_path / "checkpoint"))
+    feed = TableFeed(spark, raw.path, str(tmp_path / "checkpoint"))
     batches = []
 
     for ticker in "AB":
@@ -109,7 +114,7 @@ def test_a_stream_follows_appends_to_the_raw_table_but_not_its_rewrites(spark, t
 def test_a_feed_with_an_interval_keeps_running(spark, tmp_path):
     raw = FolderTable(spark, str(tmp_path / "raw"), RAW)
     raw.append(raw_frame(spark, [payload("A", "[]")]))
-    feed = Feed(spark, raw.appended_files, str(tmp_path / "checkpoint"), every="1 second")
+    feed = TableFeed(spark, raw.path, str(tmp_path / "checkpoint"), every="1 second")
 
     def land_more_then_stop(batch, receipt):
         if rows_of(batch, "ticker") == [("B",)]:
@@ -137,11 +142,61 @@ def test_a_replay_delivers_every_row_once_in_three_batches(spark, tmp_path, file
 
 def test_a_new_checkpoint_is_a_new_writer(spark, tmp_path):
     raw = FolderTable(spark, str(tmp_path / "raw"), RAW)
-    curated = FolderTable(spark, str(tmp_path / "curated"), CLEAN_BARS)
+    curated = FolderTable(spark, str(tmp_path / "curated"), LIVE_BARS)
 
     for ticker in "AB":
         raw.append(raw_frame(spark, [payload(ticker, [bar("2025-01-02")])]))
-        feed = Feed(spark, raw.appended_files, str(tmp_path / ticker))
+        feed = TableFeed(spark, raw.path, str(tmp_path / ticker))
         payloads.curate_incremental(feed, curated)
 
     assert rows_of(curated.read(), "symbol") == [("A",), ("B",)]
+
+
+def test_stopped_and_refused_appends_are_never_streamed(spark, tmp_path):
+    raw = FolderTable(spark, str(tmp_path / "raw"), RAW)
+    layouts = (payloads.TICKER_HOURS, payloads.LOAD_HEALTH)
+    tables = [FolderTable(spark, f"{tmp_path}/{n}", layout) for n, layout in enumerate(layouts)]
+    feed = TableFeed(spark, raw.path, str(tmp_path / "checkpoint"))
+    load = raw_frame(spark, [payload("A", [bar("2025-01-02")])])
+
+    with stopping(raw), pytest.raises(Stopped):
+        raw.append(load)
+    raw.append(load)
+    with pytest.raises(Stopped):
+        raw.append(load, verify=stop)
+    # The stream runs while this write's files are complete but not yet published.
+    raw.append(load, verify=lambda _: payloads.track_load_health(feed, *tables))
+    assert rows_of(tables[1].read(), "ok", "bars") == [(1, 1)]
+    payloads.track_load_health(feed, *tables)
+
+    assert rows_of(tables[1].read(), "ok", "bars") == [(2, 2)] and raw.read().count() == 2
+
+
+@pytest.mark.parametrize("name", ["stream_curate_upsert", "stream_restatements"])
+def test_a_batch_of_one_symbol_leaves_most_files_alone(spark, tmp_path, name):
+    _, job, layouts, _ = STREAMS[name]
+    raw = FolderTable(spark, str(tmp_path / "raw"), RAW)
+    tables = [FolderTable(spark, f"{tmp_path}/{n}", layout) for n, layout in enumerate(layouts)]
+    history, files = [bar("2024-01-02"), bar("2025-01-02")], []
+
+    for tickers in (range(60), [0]):
+        raw.append(raw_frame(spark, [payload(str(ticker), history) for ticker in tickers]))
+        job(TableFeed(spark, raw.path, str(tmp_path / "checkpoint")), *tables)
+        files.append(set(tables[0].read().inputFiles()))
+
+    assert (len(files[0]), len(files[0] - files[1])) == (16, 2)
+
+
+def test_the_search_for_copies_reads_only_the_times_of_the_batch(spark, tmp_path, capsys):
+    ledger = FolderTable(spark, str(tmp_path / "ledger"), trades.COUNTED_TRADES)
+    arrivals = [{"trade_id": n, "received_at": LOADED + timedelta(hours=n)} for n in range(40)]
+    ledger.append(frame(spark, arrivals, ledger.layout.schema))
+
+    known = trades.stored_alongside(ledger, frame(spark, arrivals[1:20:9], ledger.layout.schema))
+
+    with session_setting(spark, "spark.sql.maxMetadataStringLength", "2000"):
+        known.explain()
+    assert "GreaterThanOrEqual(received_at,2025-12-01T10:00)" in capsys.readouterr().out
+    assert set(rows_of(known, "trade_id")) == {(1,), (10,), (19,)}
+    assert not any("2025-12-02" in file for file in known.inputFiles())
+    assert trades.stored_alongside(ledger, ledger.read()).count() == 40
