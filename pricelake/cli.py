@@ -17,8 +17,10 @@ from pyspark.sql.types import StructType
 from pricelake import schemas
 from pricelake.functions.times import DateRange, utc_now
 from pricelake.jobs import daily_run, ingest, load, maintenance, publish
+from pricelake.operators.curation import numbered_preview
 from pricelake.operators.landing import DEFAULT_PERIOD
 from pricelake.plans import named_queries
+from pricelake.plans.parameters import PREVIEW_ORDER
 from pricelake.session import build_session
 from pricelake.sources import layouts
 from pricelake.sources.datasets import Dataset
@@ -26,15 +28,16 @@ from pricelake.sources.jdbc import Database, JdbcTable
 from pricelake.sources.providers import ClientProvider, Provider
 from pricelake.sources.tables import FolderTable, Layout, Table
 from pricelake.streaming import payloads, trades
-from pricelake.streaming.feeds import Feed
+from pricelake.streaming.feeds import Feed, TableFeed
 
 SQL_PREFIX = "sql:"
 CLIENT_PREFIX = "call:"
+TABLE_PREFIX = "table:"
 TABLE_KINDS = {"raw": layouts.RAW, "warehouse": layouts.WAREHOUSE}
 
 # Each stream's job with the tables that it keeps, in the order of its arguments.
 STREAMS = {
-    "curated-bars": (payloads.curate_incremental, {"curated": layouts.CLEAN_BARS}),
+    "curated-bars": (payloads.curate_incremental, {"curated": layouts.LIVE_BARS}),
     "load-health": (
         payloads.track_load_health,
         {"ticker_hours": payloads.TICKER_HOURS, "health": payloads.LOAD_HEALTH},
@@ -86,10 +89,12 @@ OPTIONS = {
     "--last": {"help": "the last day of the range", "type": date.fromisoformat},
     "--keep-from": {"help": "keep all payloads loaded since this day", "type": date.fromisoformat},
     "--kind": {"help": "what the table holds", "choices": TABLE_KINDS},
-    "--files": {"help": "a folder or pattern of Parquet files"},
+    "--files": {"help": "a folder or pattern of Parquet files; for a stream, also table:FOLDER"},
     "--job": {"help": "the stream to run", "choices": STREAMS},
     "--every": {"help": "keep running, with a batch every '1 minute' or so", "default": None},
     "--files-per-batch": {"help": "the most files in one batch", "type": int, "default": None},
+    "--rows": {"help": "how many rows to show", "type": int, "default": 5},
+    "--order-by": {"help": "the columns to sort by", "nargs": "+", "default": PREVIEW_ORDER},
     "--name": {"help": "a query that the list command shows"},
     "--data": {"help": "the folder of input tables"},
 }
@@ -125,15 +130,18 @@ def _parquet(spark: SparkSession, path: str | None, schema: StructType) -> DataF
     return spark.read.schema(schema).parquet(path)
 
 
-def _fetch_inputs(
-    spark: SparkSession, args: argparse.Namespace
-) -> tuple[DataFrame, Provider, Table]:
+def _requests(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, Provider]:
     if args.provider.startswith(CLIENT_PREFIX):
         provider = ClientProvider(pkgutil.resolve_name(args.provider.removeprefix(CLIENT_PREFIX)))
     else:
         provider = Dataset(spark, args.provider).provider
-    watchlist = _parquet(spark, args.watchlist, schemas.WATCHLIST)
-    return watchlist, provider, _table(spark, args.raw, layouts.RAW)
+    return _parquet(spark, args.watchlist, schemas.WATCHLIST), provider
+
+
+def _fetch_inputs(
+    spark: SparkSession, args: argparse.Namespace
+) -> tuple[DataFrame, Provider, Table]:
+    return *_requests(spark, args), _table(spark, args.raw, layouts.RAW)
 
 
 _FETCH = ("--watchlist", "--provider", "--raw", "--run-date")
@@ -168,6 +176,21 @@ def _refetch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return ingest.refetch_failed(*_fetch_inputs(spark, args), args.run_date, utc_now(), args.period)
 
 
+@command("log-failures", "--watchlist", "--provider", "--run-date", "--period", "--target")
+def _log_failures(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Request every watched symbol, and append those that fail or are empty to a log table."""
+    inputs = _requests(spark, args)
+    failures = _folder_table(spark, args.target, layouts.FETCH_FAILURES)
+    return ingest.log_failures(*inputs, failures, args.run_date, utc_now(), args.period)
+
+
+@command("preview", "--raw", "--rows", "--order-by")
+def _preview(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the first raw rows in full, with the size of the table."""
+    raw = _table(spark, args.raw, layouts.RAW).read()
+    numbered_preview(raw, args.rows, args.order_by).show(args.rows, truncate=False, vertical=True)
+
+
 @command("top-up", *_FETCH, "--warehouse", "--actions")
 def _top_up(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Fetch and land only as much history as each watched symbol lacks."""
@@ -224,6 +247,14 @@ def _prune(spark: SparkSession, args: argparse.Namespace) -> None:
     maintenance.prune_raw(raw, _table(spark, args.target, layouts.RAW), args.keep_from)
 
 
+@command("undo", "--warehouse", "--target", "--first", "--last")
+def _undo(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Move the rows of the runs of a range of days to the archive table at --target."""
+    warehouse = _folder_table(spark, args.warehouse, layouts.WAREHOUSE)
+    archive = _table(spark, args.target, layouts.WAREHOUSE)
+    return maintenance.undo_runs(warehouse, archive, DateRange(args.first, args.last))
+
+
 @command("purge", "--watchlist", "--raw", "--warehouse")
 def _purge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Remove unwatched symbols from both tables."""
@@ -241,6 +272,18 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     publish.export_documents(_table(spark, args.warehouse, layouts.WAREHOUSE), documents)
 
 
+@command("mart", "--warehouse", "--watchlist", "--calendar", "--target")
+def _mart(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the symbol, date and fact tables for dashboards under --target."""
+    kept = layouts.MART
+    publish.publish_mart(
+        _table(spark, args.warehouse, layouts.WAREHOUSE),
+        _parquet(spark, args.watchlist, schemas.WATCHLIST),
+        _parquet(spark, args.calendar, schemas.TRADING_DAYS),
+        **{name: FolderTable(spark, f"{args.target}/{name}", kept[name]) for name in kept},
+    )
+
+
 @command("traded-value", "--warehouse", "--target")
 def _traded_value(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the monthly and yearly totals."""
@@ -280,7 +323,9 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Follow arriving files, keeping the job's tables and checkpoint under --target."""
     job, kept = STREAMS[args.job]
     tables = {name: FolderTable(spark, f"{args.target}/{name}", kept[name]) for name in kept}
-    feed = Feed(spark, args.files, f"{args.target}/checkpoint", args.files_per_batch, args.every)
+    kind = TableFeed if args.files.startswith(TABLE_PREFIX) else Feed
+    source = args.files.removeprefix(TABLE_PREFIX)
+    feed = kind(spark, source, f"{args.target}/checkpoint", args.files_per_batch, args.every)
     if job is trades.track_session_bars:
         job(feed, _parquet(spark, args.calendar, schemas.TRADING_DAYS), **tables)
     else:

@@ -1,19 +1,21 @@
 """Keep the stored tables small: compact the warehouse, prune the raw table, purge symbols.
 
-Each job publishes a new version. The space of the old one is freed when the table's owner expires
-its `unused_folders`.
+Each job publishes a new version. The space of the old one is freed by `expire_versions` if this run
+wrote it, and otherwise when the table's owner removes its `unused_folders`.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelake.functions.times import DateRange
 from pricelake.jobs.reporting import log, logged
-from pricelake.operators.revisions import grade_payloads
+from pricelake.operators.revisions import grade_payloads, graded_payloads
 from pricelake.operators.universe import filter_universe, require_symbols
-from pricelake.operators.warehouse import compacted
+from pricelake.operators.warehouse import compacted, removal_effects
 from pricelake.schemas import BAR_KEY
+from pricelake.session import checkpoint
 from pricelake.sources.layouts import COMPACTED_WAREHOUSE
 from pricelake.sources.tables import FolderTable, Receipt, Table
 
@@ -45,15 +47,45 @@ def compact_warehouse(warehouse: FolderTable) -> DataFrame:
 def prune_raw(raw: FolderTable, archive: Table, keep_from: date) -> DataFrame:
     """Move payloads that later loads have fully superseded to `archive`; return all verdicts.
 
-    The archive is written first, so a stop loses nothing, and the rerun does not write it again.
+    Only load days that lose a row are read again and rewritten. The archive is written first, so a
+    stop loses nothing, and the rerun does not write it again.
     """
     with logged("prune"):
         version = raw.version()
-        graded = grade_payloads(raw.read(), keep_from)
-        archive.append(graded.where(~F.col("retained")), Receipt(f"prune {raw.path}", str(version)))
-        raw.replace(graded.where("retained"), based_on=version)
-        log.info("%s is down to %d payloads", raw, raw.read().count())
-        return graded
+        grades = checkpoint(grade_payloads(raw.read(), keep_from))
+        changed = grades.where(~F.col("retained") | (F.col("copies") > 1))
+        if days := raw.partitions_of(changed):
+            superseded = graded_payloads(raw.read(days), changed, retained=False)
+            archive.append(superseded, Receipt(f"prune {raw.path}", str(version)))
+            raw.update(lambda rows: graded_payloads(rows, changed, True), days, based_on=version)
+        log.info("rewrote %d load days of %s", len(days), raw)
+        return grades
+
+
+def undo_runs(warehouse: FolderTable, archive: Table, days: DateRange) -> DataFrame:
+    """Move the rows of the runs inserted on `days` to `archive`; return what that does to each bar.
+
+    The archive is written first, so a stop loses nothing, and the rerun does not write it again.
+    """
+    with logged(f"undo the runs of {days.first} to {days.last}"):
+        version, before, undone = warehouse.version(), warehouse.read(), days.covers("inserted_at")
+        if years := warehouse.partitions_of(before.where(undone)):
+            receipt = Receipt(f"undo {warehouse.path} {days.first} {days.last}", str(version))
+            archive.append(before.where(undone), receipt)
+            warehouse.update(lambda rows: rows.where(~undone), years, based_on=version)
+        return removal_effects(before, undone)
+
+
+def expire_versions(table: FolderTable, retention: timedelta) -> tuple[int, int]:
+    """Free what this run wrote to `table` and has not used for `retention`; return files and bytes.
+
+    What other runs left behind is only counted. `unused_folders` names it for the table's owner.
+    """
+    with logged("expire"):
+        files, size = table.expire(retention)
+        log.info("freed %d files with %d bytes of %s", files, size, table)
+        log.info("%d unused folders are left", len(table.unused_folders()))
+        return files, size
 
 
 def purge_unwatched(watchlist: DataFrame, raw: FolderTable, warehouse: FolderTable) -> DataFrame:

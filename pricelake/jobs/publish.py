@@ -1,6 +1,9 @@
 """Derived tables for other readers. Each run replaces the table's previous content."""
 
+from pyspark.sql import DataFrame
+
 from pricelake.jobs.reporting import log, logged, scan_raw
+from pricelake.operators import mart
 from pricelake.operators.load_audit import as_variants
 from pricelake.operators.market import traded_value_rollup
 from pricelake.operators.revisions import bar_versions
@@ -9,6 +12,10 @@ from pricelake.session import session_setting
 from pricelake.sources.tables import FolderTable, Table
 
 
+class BrokenMart(RuntimeError):
+    """A fact has no symbol or date row, or several, so the facts were not published."""
+
+
 def export_documents(warehouse: Table, documents: FolderTable) -> None:
     """Write each symbol's current history as one line of JSON, in the payload's format."""
     with logged("export"):
@@ -34,3 +41,29 @@ def publish_traded_value(warehouse: Table, report: FolderTable) -> None:
     """Write bars, symbols, volume and traded value per month, per year and overall."""
     with logged("traded value"):
         report.replace(traded_value_rollup(warehouse.read()))
+
+
+def publish_mart(
+    warehouse: Table,
+    watchlist: DataFrame,
+    calendar: DataFrame,
+    symbols: FolderTable,
+    dates: FolderTable,
+    facts: FolderTable,
+) -> None:
+    """Write the star schema for dashboards. A symbol keeps the key that it was once given.
+
+    The facts come last, so that every key in them is already published.
+    """
+
+    def require_one_match(staged: DataFrame) -> None:
+        for key, table in (("symbol_key", symbols), ("date_key", dates)):
+            unique = table.read().groupBy(key).count().where("count = 1")
+            if not staged.select(key).distinct().join(unique, key, "left_anti").isEmpty():
+                raise BrokenMart(f"a fact's {key} does not name exactly one row of {table}")
+
+    with logged("publish mart"):
+        bars = warehouse.read()
+        symbols.update(lambda earlier: mart.symbol_dimension(bars, watchlist, earlier))
+        dates.replace(mart.date_dimension(bars, calendar))
+        facts.replace(mart.bar_facts(bars, symbols.read()), verify=require_one_match)

@@ -5,14 +5,13 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pricelake.operators.curation import classify_payloads, preview, spread_payloads
 from pricelake.sources.tables import Table
 
 log = logging.getLogger("pricelake.jobs")
 
-LOGGED_SYMBOLS = 50
-
 
 @contextmanager
 def logged(job: str) -> Iterator[None]:
@@ -27,18 +26,22 @@ def logged(job: str) -> Iterator[None]:
 
 
 def log_fetched(landed: DataFrame) -> None:
-    """Log the bars or the error of each landed symbol, as far as a log has room for them."""
+    """Log how many of all landed symbols have each status, and their bars."""
     if not log.isEnabledFor(logging.INFO):
         return
-    results = classify_payloads(landed.limit(LOGGED_SYMBOLS)).select("ticker", "bar_count", "error")
-    for ticker, bars, error in results.collect():
-        log.info("%s: %s", ticker, f"{bars} bars" if error is None else f"failed with {error!r}")
+    totals = classify_payloads(landed).groupBy("status").agg(F.count("*"), F.sum("bar_count"))
+    for status, symbols, bars in sorted(totals.collect()):
+        log.info("%s: %d symbols with %d bars", status, symbols, bars)
 
 
 def scan_raw(raw: Table, show: int = 0) -> DataFrame:
-    """The whole raw table, ready to be parsed. Logs its size and the first `show` rows."""
+    """The whole raw table, ready to be parsed.
+
+    Its size and `show` rows are logged. That takes extra reads, which a silent log is spared.
+    """
     payloads = raw.read()
-    log.info("%s holds %d payloads", raw, payloads.count())
-    for row in preview(payloads, show).collect() if show else ():
-        log.info("for example %s", row.asDict())
+    if log.isEnabledFor(logging.INFO):
+        log.info("%s holds %d payloads", raw, payloads.count())
+        for row in preview(payloads, show).collect() if show else ():
+            log.info("for example %s", row.asDict())
     return spread_payloads(payloads)

@@ -6,7 +6,7 @@ from functools import reduce
 from operator import or_
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
@@ -166,6 +166,13 @@ def curate(raw: DataFrame, at: datetime, keep: Survivor = "latest") -> DataFrame
     return stamp_inserted(one_bar_per_day(valid_bars(raw), keep), at)
 
 
-def preview(raw: DataFrame, rows: int = 5, width: int = 120) -> DataFrame:
-    """A few raw rows for a log, each payload shortened to `width` characters."""
-    return raw.limit(rows).withColumn("data", F.left("data", F.lit(width)))
+def preview(raw: DataFrame, rows: int = 5, order_by: Sequence[Column | str] = ()) -> DataFrame:
+    """The first `rows` rows in full: any, or with `order_by` the first in that order."""
+    return (raw.orderBy(*order_by) if order_by else raw).limit(rows)
+
+
+def numbered_preview(raw: DataFrame, rows: int, order_by: Sequence[Column | str]) -> DataFrame:
+    """The `preview` with each row's `position` from 1, and the whole table's `raw_rows`."""
+    position = F.row_number().over(Window.orderBy(*order_by)).alias("position")
+    size = F.lit(raw.count()).cast("long").alias("raw_rows")
+    return preview(raw, rows, order_by).select(position, "*", size)

@@ -14,6 +14,8 @@ from pricelake.operators.trading_calendar import join_calendar
 from pricelake.schemas import BAR_KEY, BAR_VALUES, RAW_PAYLOADS
 from pricelake.session import checkpoint
 
+_PAYLOAD_KEY = ["ticker", "load_timestamp", "digest"]
+
 
 def _comparable_bars(raw: DataFrame) -> DataFrame:
     """Valid bars in which a missing adjusted close is always null, never NaN."""
@@ -167,29 +169,44 @@ def closes_known_at_open(raw: DataFrame, calendar: DataFrame, days: DateRange) -
 
 
 def grade_payloads(raw: DataFrame, keep_from: date) -> DataFrame:
-    """The distinct raw rows with their `copies`, `live_dates` and whether they are `retained`.
+    """Each distinct raw row's `copies`, `live_dates` and whether it is `retained`.
 
     A date is live in a payload if no later load has a valid bar for it. Payloads with a live date,
-    and all those loaded on or after `keep_from`, are retained. Copies are merged before parsing.
+    and all those loaded on or after `keep_from`, are retained. A `digest` stands for the text,
+    which is never shuffled.
     """
-    payloads = checkpoint(
-        raw.groupBy(*RAW_PAYLOADS.names)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("payload_id", F.monotonically_increasing_id())
-    )
+    payloads = _with_digest(raw)
     # Spark applies the rank limit before the shuffle too, so a task sends only its newest copies.
     newest_first = Window.partitionBy(*BAR_KEY).orderBy(F.desc("load_timestamp"))
     live = (
         valid_bars(payloads)
+        .select(*BAR_KEY, "load_timestamp", "digest")
         .withColumn("_rank", F.rank().over(newest_first))
         .where(F.col("_rank") == 1)
-        .groupBy("payload_id")
+        .groupBy(F.col("symbol").alias("ticker"), "load_timestamp", "digest")
         .agg(F.count_distinct("date").alias("live_dates"))
     )
     recent = day_of("load_timestamp") >= date_literal(keep_from)
     return (
-        join_lookup(payloads, live, ["payload_id"], "left")
+        payloads.groupBy(*_PAYLOAD_KEY, "request_period")
+        .agg(F.count("*").alias("copies"))
+        .join(live, _PAYLOAD_KEY, "left")
         .fillna({"live_dates": 0})
         .withColumn("retained", (F.col("live_dates") > 0) | recent)
-        .drop("payload_id")
     )
+
+
+def graded_payloads(raw: DataFrame, grades: DataFrame, retained: bool) -> DataFrame:
+    """The distinct raw rows with that verdict. A row that `grades` leaves out is a retained one."""
+    verdicts = grades.select(*_PAYLOAD_KEY, "copies", "retained")
+    judged = join_lookup(_with_digest(raw), verdicts, _PAYLOAD_KEY, "left")
+    wanted = judged.where(F.coalesce("retained", F.lit(True)) == retained)
+    repeated = F.coalesce("copies", F.lit(1)) > 1
+    once = wanted.where(repeated).dropDuplicates(_PAYLOAD_KEY)
+    return wanted.where(~repeated).unionByName(once).select(*RAW_PAYLOADS.names)
+
+
+def _with_digest(raw: DataFrame) -> DataFrame:
+    """The digest need only tell apart the few payloads of one ticker and load time."""
+    request = F.to_json(F.struct("request_period", "request_interval"))
+    return raw.withColumn("digest", F.xxhash64(request, F.col("data").isNull(), "data"))

@@ -214,6 +214,27 @@ def max_drawdown(warehouse: DataFrame) -> DataFrame:
     )
 
 
+def value_at_risk(warehouse: DataFrame, history: int = 250, worst: int = 3) -> DataFrame:
+    """Each day's `loss` against limits from the `history` losses before it.
+
+    `value_at_risk` is the least of the `worst` greatest of them, and `expected_shortfall` their
+    mean. `breaches` counts how often the limit was broken in the symbol's last `history` rows.
+    """
+    losses = returns(warehouse).withColumn("loss", 1 - F.col("ratio"))
+    earlier = F.collect_list("loss").over(by_date().rowsBetween(-history, -1))
+    tail = F.slice(F.sort_array("earlier", asc=False), 1, worst)
+    total = F.aggregate("tail", F.lit(0.0), lambda so_far, loss: so_far + loss)
+    return (
+        losses.withColumn("earlier", earlier)
+        .where(F.size("earlier") == history)
+        .select(*BAR_KEY, "loss", tail.alias("tail"))
+        .withColumns({"value_at_risk": F.array_min("tail"), "expected_shortfall": total / worst})
+        .withColumn("breach", F.col("loss") > F.col("value_at_risk"))
+        .withColumn("breaches", F.count_if("breach").over(last_bars(history)))
+        .drop("tail")
+    )
+
+
 def volume_spikes(warehouse: DataFrame, bars: int = 20, multiple: float = 3.0) -> DataFrame:
     """Days with more than `multiple` times the median volume of the `bars` days before."""
     before = F.sort_array(F.collect_list("volume").over(by_date().rowsBetween(-bars, -1)))

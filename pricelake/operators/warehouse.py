@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions.payloads import collect_bars
@@ -68,15 +68,14 @@ def merge_newer(stored: DataFrame, bars: DataFrame) -> DataFrame:
     return dedup_latest(both, BAR_KEY, ("load_timestamp", "_stored", "inserted_at")).drop("_stored")
 
 
-def with_merge_action(after: DataFrame, before: DataFrame) -> DataFrame:
-    """Add `action` to a merged table: inserted, updated or kept, compared with `before`."""
-    earlier = before.groupBy(*BAR_KEY).agg(F.max("load_timestamp").alias("_earlier"))
-    action = (
-        F.when(F.col("_earlier").isNull(), "inserted")
-        .when(F.col("load_timestamp") > F.col("_earlier"), "updated")
-        .otherwise("kept")
+def newer_bars(bars: DataFrame, stored: DataFrame) -> DataFrame:
+    """Those of `bars` that a merge would take, with their `action`: inserted or updated."""
+    earlier = stored.groupBy(*BAR_KEY).agg(F.max("load_timestamp").alias("_earlier"))
+    action = F.when(F.col("_earlier").isNull(), "inserted").when(
+        F.col("load_timestamp") > F.col("_earlier"), "updated"
     )
-    return after.join(earlier, list(BAR_KEY), "left").select(*after.columns, action.alias("action"))
+    compared = bars.join(earlier, list(BAR_KEY), "left")
+    return compared.select(*bars.columns, action.alias("action")).dropna(subset="action")
 
 
 def replace_range(stored: DataFrame, bars: DataFrame, days: DateRange) -> DataFrame:
@@ -87,6 +86,32 @@ def replace_range(stored: DataFrame, bars: DataFrame, days: DateRange) -> DataFr
     return stored.where(~inside).unionByName(other_symbols).unionByName(bars)
 
 
+def removal_effects(warehouse: DataFrame, removed: Column) -> DataFrame:
+    """For each bar that has `removed` rows: whether it is lost, reverted or unchanged.
+
+    Its current close and load time are given as they were before, and as they are after.
+    """
+    copy = F.struct(*STORED_ORDER, "close")
+    bars = warehouse.groupBy(*BAR_KEY).agg(
+        F.count_if(removed).alias("rows_removed"),
+        F.count_if(~removed).alias("rows_left"),
+        F.max(copy).alias("before"),
+        F.max(F.when(~removed, copy)).alias("after"),
+    )
+    before, after = F.col("before"), F.col("after")
+    effect = F.when(after.isNull(), "lost").when(after < before, "reverted").otherwise("unchanged")
+    return bars.where(F.col("rows_removed") > 0).select(
+        *BAR_KEY,
+        "rows_removed",
+        "rows_left",
+        effect.alias("effect"),
+        before["close"].alias("close_before"),
+        after["close"].alias("close_after"),
+        before["load_timestamp"].alias("load_before"),
+        after["load_timestamp"].alias("load_after"),
+    )
+
+
 def symbol_documents(warehouse: DataFrame) -> DataFrame:
     """Per symbol, its current `bars` in date order and in the payload's format."""
     current = current_bars(warehouse, *BAR_VALUES)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricelake.jobs import publish
 from pricelake.operators import corporate_actions, curation, load_audit, revisions, warehouse_audit
 from pricelake.operators.universe import watched_symbols
-from pricelake.plans.parameters import FRESH_AS_OF, REPLAYED_OPENS
+from pricelake.plans.parameters import FRESH_AS_OF, PREVIEW_ORDER, REPLAYED_OPENS
 from pricelake.schemas import BAR_VALUES
 from pricelake.sources import layouts
 from pricelake.sources.datasets import Dataset, Sandbox
@@ -16,6 +16,12 @@ def fetch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_audit.fetch_counts(Dataset(spark, data_dir).payloads)
 
 
+def preview_raw_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five raw rows in full, by ticker and load time, with the size of the table."""
+    raw = Dataset(spark, data_dir).read("raw_payloads")
+    return curation.numbered_preview(raw, 5, PREVIEW_ORDER)
+
+
 def classify_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each payload as ok, a source error, malformed or empty."""
     return curation.classify_payloads(Dataset(spark, data_dir).payloads).select(

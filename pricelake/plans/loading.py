@@ -2,13 +2,15 @@
 
 import os
 import uuid
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.jobs import load, maintenance, publish
+from pricelake.operators.mart import joined_star
 from pricelake.operators.warehouse import current_bars, document_bars
-from pricelake.plans.parameters import BACKFILL_DAYS, INSERTED_AT, KEEP_PAYLOADS_FROM
+from pricelake.plans.parameters import BACKFILL_DAYS, INSERTED_AT, KEEP_PAYLOADS_FROM, UNDONE_RUNS
 from pricelake.schemas import PRICE_WAREHOUSE, RAW_PAYLOADS
 from pricelake.session import checkpoint
 from pricelake.sources import layouts
@@ -112,6 +114,38 @@ def purge_unwatched_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.purge_unwatched(data.watchlist, data.raw_table(), data.warehouse_table())
 
 
+def undo_warehouse_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move one day's runs to an archive, and tell which bars fall back to a copy or vanish."""
+    data = Sandbox(spark, data_dir)
+    archive = data.new_table("archive", layouts.WAREHOUSE)
+    return maintenance.undo_runs(data.warehouse_table(), archive, UNDONE_RUNS)
+
+
+def expire_old_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact a copy of the warehouse, free the old files, and count each year's rows on disk."""
+    data = Sandbox(spark, data_dir)
+    table = data.new_table("bars", layouts.WAREHOUSE)
+
+    def rows_by_year(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(F.year("date").alias("year")).agg(F.count("*").alias(name))
+
+    before = checkpoint(rows_by_year(table.append(data.warehouse), "rows_before"))
+    table.update(current_bars)
+    maintenance.expire_versions(table, timedelta(0))
+    files = spark.read.schema(PRICE_WAREHOUSE).options(recursiveFileLookup=True)
+    on_disk = files.parquet(table.path, pathGlobFilter="*.parquet")
+    counts = before.join(rows_by_year(table.read(), "rows_live"), "year", "left")
+    return counts.join(rows_by_year(on_disk, "rows_on_disk"), "year", "left")
+
+
+def publish_reporting_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish symbol, date and fact tables for dashboards, and return them joined."""
+    data = Sandbox(spark, data_dir)
+    tables = {name: data.new_table(name, layout) for name, layout in layouts.MART.items()}
+    publish.publish_mart(data.warehouse_table(), data.watchlist, data.calendar, **tables)
+    return joined_star(**{name: table.read() for name, table in tables.items()})
+
+
 def export_symbol_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each symbol's current history as JSON, and return the bars as read from the files."""
     data = Sandbox(spark, data_dir)

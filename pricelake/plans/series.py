@@ -37,6 +37,11 @@ def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.max_drawdown(Dataset(spark, data_dir).warehouse)
 
 
+def value_at_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one-day 99% value at risk from the past year, and how often it was broken."""
+    return series.value_at_risk(Dataset(spark, data_dir).warehouse)
+
+
 def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a symbol traded more than three times its usual volume."""
     return series.volume_spikes(Dataset(spark, data_dir).warehouse)

@@ -59,7 +59,7 @@ PAYLOAD_BAR = struct_of(
 WATCHLIST = struct_of(ticker=STRING)
 PROVIDER_BARS = struct_of(ticker=STRING, bar_ts=TIMESTAMP, **BAR_VALUE_TYPES)
 PROVIDER_ERRORS = struct_of(ticker=STRING, message=STRING)
-PROVIDER_ANSWERS = extended(PROVIDER_BARS, error=STRING)
+PROVIDER_ANSWERS = extended(PROVIDER_BARS, error=STRING, error_type=STRING, trace=STRING)
 
 RAW_PAYLOADS = struct_of(
     data=STRING,

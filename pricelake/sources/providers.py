@@ -1,5 +1,7 @@
 """Providers of daily price history: one backed by tables, one that calls the user's client."""
 
+import logging
+import traceback
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import date
@@ -16,6 +18,8 @@ from pricelake.operators.universe import filter_universe
 from pricelake.schemas import BAR_VALUES, PAYLOAD_KEYS, PROVIDER_ANSWERS, PROVIDER_BARS
 from pricelake.session import checkpoint
 
+log = logging.getLogger(__name__)
+
 
 class Provider(Protocol):
     """A source of daily bars."""
@@ -23,8 +27,8 @@ class Provider(Protocol):
     def history(self, symbols: DataFrame, days: DateRange) -> DataFrame:
         """Answer for the distinct tickers in `symbols`, in the `PROVIDER_ANSWERS` schema.
 
-        A symbol gets its bars within `days`, or one row with an error, or no row at all. The
-        result may be read more than once and must not change in between.
+        A symbol gets its bars within `days`, or one row with an error, its type and its trace, or
+        no row at all. The result may be read more than once and must not change in between.
         """
 
 
@@ -55,9 +59,14 @@ class TableProvider:
         bars = filter_lookback(project_bar_fields(self.bars, self.columns), days)
         served = symbols.join(self.errors, "ticker", "left_anti")
         failed = self.errors.join(symbols, "ticker", "left_semi")
-        return filter_universe(bars, served).unionByName(
-            failed.select("ticker", F.col("message").alias("error")), allowMissingColumns=True
+        request = f"TableProvider.history(%s, {days.first}, {days.last}): listed as failing"
+        failures = failed.select(
+            "ticker",
+            F.col("message").alias("error"),
+            F.lit("ListedFailure").alias("error_type"),
+            F.format_string(request, "ticker").alias("trace"),
         )
+        return filter_universe(bars, served).unionByName(failures, allowMissingColumns=True)
 
 
 @dataclass(frozen=True)
@@ -65,8 +74,9 @@ class ClientProvider:
     """Calls `download(ticker, first_day, last_day)` on the executors, once per symbol.
 
     `download` returns a pandas frame whose columns carry the payload's keys. The date may be its
-    index, and the header may have further levels. An exception becomes that symbol's error row.
-    A lost task calls again, so `download` must only read. At most `concurrency` calls run at once.
+    index, and the header may have further levels. An exception is logged on the executor and
+    becomes that symbol's error row. A lost task calls again, so `download` must only read. At most
+    `concurrency` calls run at once.
     """
 
     download: Callable[[str, date, date], pd.DataFrame]
@@ -82,7 +92,13 @@ class ClientProvider:
                     try:
                         rows = _bar_batch(ticker, download(ticker, days.first, days.last), schema)
                     except Exception as error:
-                        failure = {"ticker": ticker, "error": str(error)}
+                        log.exception("the request for %s failed", ticker)
+                        failure = {
+                            "ticker": ticker,
+                            "error": str(error),
+                            "error_type": type(error).__qualname__,
+                            "trace": traceback.format_exc(),
+                        }
                         rows = pa.RecordBatch.from_pylist([failure], schema)
                     yield rows
 
@@ -100,7 +116,7 @@ def _bar_batch(ticker: str, frame: pd.DataFrame, schema: pa.Schema) -> pa.Record
         "ticker": [ticker] * len(frame),
         # The exchange's wall clock decides the trading day, so a zone is dropped, not converted.
         "bar_ts": moments.tz_localize(None),
-        "error": [None] * len(frame),
+        **dict.fromkeys(["error", "error_type", "trace"], [None] * len(frame)),
     }
     for name in BAR_VALUES:
         values, data_type = frame[PAYLOAD_KEYS[name]], schema.field(name).type

@@ -107,7 +107,7 @@ def _raw_payloads(chance):
 
 def _warehouse(chance, days):
     loads = [datetime(2025, 10, 1), datetime(2025, 11, 24), datetime(2025, 12, 1, 14, 30)]
-    runs = [datetime(2025, 12, day) for day in (2, 3, 4)]
+    runs = [datetime(2025, 12, day) for day in (2, 3, 6)]
     rows = []
     for number, symbol in enumerate(SYMBOLS[1:-1] + SYMBOLS[:1]):
         long = symbol in (BENCHMARK, "FLAT", "AB")

@@ -6,10 +6,11 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricelake.functions.times import DateRange
 from pricelake.jobs import load, maintenance, publish
-from pricelake.operators.curation import curate, decode_bars, valid_bars
+from pricelake.operators.curation import curate, decode_bars, numbered_preview, valid_bars
 from pricelake.operators.universe import EmptyInput
 from pricelake.plans import loading
 from pricelake.schemas import LOADED_BARS, WATCHLIST
@@ -24,7 +25,6 @@ from tests.helpers import (
     payload,
     raw_frame,
     rows_of,
-    stop,
     stopping,
     stored,
     warehouse_frame,
@@ -113,9 +113,10 @@ def test_upsert_takes_only_newer_loads_and_rewrites_only_their_years(raw, wareho
         (7, "inserted"),
     ]
     assert untouched in warehouse.folders()
-    once = rows_of(warehouse.read())
-    load.upsert_latest_bars(raw, warehouse, datetime(2026, 2, 2))
-    assert rows_of(warehouse.read()) == once
+    once, folders = rows_of(warehouse.read()), warehouse.folders()
+    again = load.upsert_latest_bars(raw, warehouse, datetime(2026, 2, 2))
+    assert (rows_of(warehouse.read()), warehouse.folders()) == (once, folders)
+    assert set(rows_of(again, "action")) == {("kept",)}
 
 
 def test_backfill_replaces_its_range_only_and_can_be_repeated(raw, warehouse):
@@ -173,11 +174,10 @@ def test_a_compaction_that_loses_a_key_is_not_published(warehouse, monkeypatch):
     assert rows_of(warehouse.read()) == STORED
 
 
-def test_pruning_keeps_the_newest_bars_and_archives_once(spark, awkward_market, monkeypatch):
+def test_pruning_keeps_the_newest_bars_and_archives_once(spark, awkward_market):
     data = Sandbox(spark, awkward_market)
     raw, archive = data.raw_table(), data.new_table("archive", layouts.RAW)
-    with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(raw, "replace", stop)
+    with stopping(raw), pytest.raises(Stopped):
         maintenance.prune_raw(raw, archive, date(2025, 12, 25))
 
     maintenance.prune_raw(raw, archive, date(2025, 12, 25))
@@ -187,6 +187,39 @@ def test_pruning_keeps_the_newest_bars_and_archives_once(spark, awkward_market,
     assert_same_rows(rows_of(curate(raw.read(), NOW)), rows_of(curate(data.payloads, NOW)))
 
 
+def test_pruning_rewrites_only_the_load_days_that_change(spark, new_table):
+    raw, archive = new_table("raw", layouts.RAW), new_table("archive", layouts.RAW)
+    loads = [payload("A", [bar("2025-01-02")], datetime(2025, 12, day)) for day in (1, 2)]
+    raw.append(raw_frame(spark, loads))
+    newest = raw.folders()[1]
+
+    for _ in range(2):
+        maintenance.prune_raw(raw, archive, date(2025, 12, 25))
+
+    assert (raw.folders(), raw.version(), rows_of(archive.read())) == ([newest], 2, loads[:1])
+
+
+def test_undoing_a_run_archives_its_rows_once_and_tells_their_effect(spark, new_table):
+    old, new, bad = (datetime(2025, 12, day) for day in (1, 2, 6))
+    kept = [stored("A", "2025-01-02", 1.0, old), stored("B", "2025-01-02", 2.0, new)]
+    undone = [stored(name, "2025-01-02", 9.0, old, bad) for name in "ABCC"]
+    warehouse, archive = (new_table(name, layouts.WAREHOUSE) for name in ("bars", "archive"))
+    warehouse.append(warehouse_frame(spark, kept + undone))
+    day = DateRange(bad.date(), bad.date())
+    with stopping(warehouse), pytest.raises(Stopped):
+        maintenance.undo_runs(warehouse, archive, day)
+
+    effects = maintenance.undo_runs(warehouse, archive, day)
+
+    assert [row[2:7] for row in rows_of(effects)] == [
+        (1, 1, "reverted", 9.0, 1.0),
+        (1, 1, "unchanged", 2.0, 2.0),
+        (2, 0, "lost", 9.0, None),
+    ]
+    assert maintenance.undo_runs(warehouse, archive, day).isEmpty()
+    assert (rows_of(warehouse.read()), rows_of(archive.read())) == (kept, undone)
+
+
 def test_purge_removes_unwatched_symbols_once(spark, raw, warehouse):
     with pytest.raises(EmptyInput):
         maintenance.purge_unwatched(frame(spark, [], WATCHLIST), raw, warehouse)
@@ -199,6 +232,35 @@ def test_purge_removes_unwatched_symbols_once(spark, raw, warehouse):
     assert (set(rows_of(raw.read())), rows_of(warehouse.read())) == (set(PAYLOADS[:2]), STORED[:2])
 
 
+def test_a_mart_keeps_the_keys_that_it_gave_out(spark, new_table, awkward_market):
+    bars = new_table("bars", layouts.WAREHOUSE)
+    tables = {name: new_table(name, layout) for name, layout in layouts.MART.items()}
+    inputs = bars, frame(spark, [("W",)], WATCHLIST), Sandbox(spark, awkward_market).calendar
+    bars.append(warehouse_frame(spark, [stored(name, "2025-01-02") for name in "MX"]))
+    publish.publish_mart(*inputs, **tables)
+    bars.replace(warehouse_frame(spark, [stored(name, "2025-01-04") for name in "AM"]))
+    with stopping(tables["facts"]), pytest.raises(Stopped):
+        publish.publish_mart(*inputs, **tables)
+
+    publish.publish_mart(*inputs, **tables)
+
+    keys = rows_of(tables["symbols"].read(), "symbol", "symbol_key", "watched")
+    assert keys == [("A", 4, False), ("M", 1, False), ("W", 2, True), ("X", 3, False)]
+    facts = rows_of(tables["facts"].read(), "symbol_key", "date_key")
+    assert facts == [(1, 20250104), (4, 20250104)]
+    tables["symbols"].append(tables["symbols"].read())
+    with pytest.raises(publish.BrokenMart):
+        publish.publish_mart(*inputs, **tables)
+
+
+def test_a_preview_shows_whole_rows_in_the_given_order(spark):
+    rows = [payload("B", "x" * 5000), payload("A", None), payload("C", "[]")]
+
+    shown = numbered_preview(raw_frame(spark, rows), 2, [F.desc("ticker")])
+
+    assert rows_of(shown) == [(1, *rows[2], 3), (2, *rows[0], 3)]
+
+
 def test_an_export_is_plain_json_and_replaces_the_last(spark, warehouse, new_table):
     documents = new_table("documents", layouts.SYMBOL_DOCUMENTS)
     publish.export_documents(warehouse, documents)

@@ -6,6 +6,7 @@ import pytest
 
 from pricelake.operators.curation import curate
 from pricelake.operators.load_audit import load_accounting, reject_report
+from pricelake.operators.revisions import grade_payloads
 from pricelake.plans import ingestion, market, series, trades
 from pricelake.session import session_setting
 from pricelake.sources.datasets import Dataset
@@ -66,6 +67,15 @@ def test_filters_reach_the_scan(spark, sample_market, plan_of):
     assert "GreaterThan(size,0)" in plan_of(trades.ticks_to_daily_bars(spark, sample_market))
 
 
+def test_grading_payloads_shuffles_no_text(spark, sample_market, capsys):
+    raw = Dataset(spark, sample_market).read("raw_payloads")
+
+    grade_payloads(raw, LOADED.date()).explain("formatted")
+
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+]: (.*)", capsys.readouterr().out)
+    assert shuffled and not any("data#" in columns for columns in shuffled)
+
+
 def test_top_movers_are_limited_before_the_shuffle(spark, sample_market, plan_of):
     plan = plan_of(market.top_movers(spark, sample_market))
 

@@ -26,6 +26,7 @@ COMPUTED = {
     "stream_sliding_vwap",
     "trade_feed_quality",
     "traded_value_rollup",
+    "value_at_risk_backtest",
 }
 
 
