@@ -12,6 +12,8 @@ BLOCK_TAGS = HEADINGS | frozenset(
     figcaption figure footer form header hgroup hr html legend li main menu nav ol p pre section
     summary table tbody td tfoot th thead tr ul""".split()
 )
+# Elements that hold text themselves, where others only arrange boxes.
+PROSE_TAGS = HEADINGS | frozenset("blockquote dd dt figcaption li p pre td th".split())
 # Elements that have no content and no end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose content is not shown as text of the page.
@@ -22,11 +24,11 @@ UNSEEN_TAGS = frozenset(
 # Elements, ARIA roles and words in class names and ids that mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_WORDS = frozenset(
-    """ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs
-    comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer
-    footer gdpr header login masthead menu modal nav navbar navigation newsletter notice pager
-    pagination popup promo recommended related replies reply search share sharing sidebar signup
-    social sponsor sponsored subscribe toolbar widget""".split()
+    """ad ads adsbygoogle adsense advert advertisement advertising adverts alert banner breadcrumb
+    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog
+    disclaimer foot footer gdpr header login masthead menu modal nav navbar navigation newsletter
+    notice pager pagination popup promo recommended related replies reply search share sharing side
+    sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
 
 # Every block ends an open paragraph. These also end the open elements that are listed for them.
@@ -105,6 +107,8 @@ class _BlockReader(HTMLParser):
         labels = " ".join(values.get(name, "") for name in ("class", "id", "role"))
         names = frozenset(word.lower() for word in _NAME_WORDS.findall(labels))
         hides = tag in UNSEEN_TAGS or (tag not in ("html", "body") and _is_hidden(values))
+        if tag in ("a", "ins", "small", "span") and self._element.tag not in PROSE_TAGS:
+            hides = hides or not names.isdisjoint(FURNITURE_WORDS)
         self._open.append((tag, hides))
         self._open_tags[tag] += 1
         self._hiding += hides

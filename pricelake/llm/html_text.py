@@ -19,6 +19,7 @@ from pricelake.llm.html_blocks import (
     FURNITURE_TAGS,
     FURNITURE_WORDS,
     HEADINGS,
+    PROSE_TAGS,
     Element,
     Page,
     read_page,
@@ -26,11 +27,11 @@ from pricelake.llm.html_blocks import (
 
 _BLOCKS = "blocks array<struct<text: string, tag: string, score: double, content: boolean>>"
 _PUNCTUATION = re.compile(r"[.,;:!?。、，；：！？।؟،]")
-_PROSE_TAGS = HEADINGS | {"p", "li", "blockquote", "pre", "dd", "dt", "td", "th", "figcaption"}
 _KERNEL = {-2: 0.14, -1: 0.61, 0: 1.0, 1: 0.61, 2: 0.14}
 _FAR = 6
 _HEADLINE_REACH = 3
-_ARTICLE_BONUS = 8
+_LANDMARK_BONUS = 4
+_SUBSTANTIAL_SHARE = 0.15
 _LINK_LIST_SHARE = 0.6
 
 
@@ -71,15 +72,16 @@ def judge_page(html: str, threshold: float) -> list[tuple[str, str, float, bool]
     if not page.blocks:
         return []
     eligible, articles = _landmarks(page)
-    bonus = [1 if article is None else _ARTICLE_BONUS for article in articles]
-    scores = _smoothed(page, _fused_path_scores(page, eligible) * bonus, eligible)
+    fused = _fused_path_scores(page, eligible)
+    landmarks = _under_headline(page, fused) + [article is not None for article in articles]
+    scores = _smoothed(page, fused * _LANDMARK_BONUS**landmarks, eligible)
     content = np.zeros(len(scores), bool)
     if scores.any():
         scores /= scores.max()
-        body = _article_body(page, scores, eligible, articles)
+        body = _article_body(page, scores, threshold, articles)
         for at in range(body.first, body.end):
             block = page.blocks[at]
-            prose = body.tag == "article" or body.depth > 2 or block.element.tag in _PROSE_TAGS
+            prose = body.tag not in ("", "html", "body") or block.element.tag in PROSE_TAGS
             link_list = block.link_share > _LINK_LIST_SHARE and block.element.tag not in HEADINGS
             content[at] = eligible[at] and (scores[at] >= threshold or (prose and not link_list))
     verdicts = zip(page.blocks, scores.tolist(), content.tolist())
@@ -113,17 +115,32 @@ def _landmarks(page: Page) -> tuple[np.ndarray, list[Element | None]]:
 
 
 def _fused_path_scores(page: Page, eligible: np.ndarray) -> np.ndarray:
-    """For each block: the geometric mean of its path's text and punctuation, in all and per block.
+    """For each block: the geometric mean of its path's text and punctuation, per box and per block.
 
-    Text in links does not count.
+    Text in links does not count. A box is a parent of the path's elements: paragraphs share one and
+    add up, while each entry of a list of remarks or teasers has its own.
     """
     path = np.array([block.element.path for block in page.blocks])
     plain = eligible * (1.001 - np.array([block.link_share for block in page.blocks]))
     lengths = np.bincount(path, plain * [len(block.text) for block in page.blocks])[path]
     marks = [len(_PUNCTUATION.findall(block.text)) for block in page.blocks]
     marks = np.bincount(path, plain * marks)[path] + 1
-    blocks = np.bincount(path)[path]
-    return (lengths * (lengths / blocks) * marks * (marks / blocks)) ** 0.25
+    parents = {(block.element.path, block.element.parent) for block in page.blocks}
+    boxes, blocks = np.bincount([own for own, _ in parents])[path], np.bincount(path)[path]
+    return np.sqrt(lengths * marks / (boxes * blocks))
+
+
+def _under_headline(page: Page, scores: np.ndarray) -> np.ndarray:
+    """1 for the blocks of the least element with both the headline and some substantial text."""
+    inside = np.zeros(len(scores), int)
+    headline = np.array([block.element.tag == "h1" for block in page.blocks]) & (scores > 0)
+    substantial = bounds_of(~headline & (scores >= _SUBSTANTIAL_SHARE * scores.max()))
+    if headline.any():
+        box = page.blocks[headline.argmax()].element
+        while box.parent and substantial[box.first] == substantial[box.end]:
+            box = box.parent
+        inside[box.first : box.end] = 1
+    return inside
 
 
 def _smoothed(page: Page, scores: np.ndarray, eligible: np.ndarray) -> np.ndarray:
@@ -150,23 +167,26 @@ def _path_distance(a: Element, b: Element) -> int:
 
 
 def _article_body(
-    page: Page, scores: np.ndarray, eligible: np.ndarray, articles: list[Element | None]
+    page: Page, scores: np.ndarray, threshold: float, articles: list[Element | None]
 ) -> Element:
-    """The element that holds the best path's blocks, and the headline if that is close by."""
-    best = np.flatnonzero(scores == 1).tolist()
+    """The article that has most of the best path, or else the least element with all that pass.
+
+    That element grows by a few levels if it thereby gains the headline or becomes the `main` one.
+    """
     held = defaultdict(int)
-    for at in best:
+    for at in np.flatnonzero(scores == 1):
         held[articles[at]] += len(page.blocks[at].text)
     if (article := max(held, key=held.get)) is not None:
         return article
-    body = page.blocks[best[0]].element
-    while body.parent and (body.end <= best[-1] or body.tag in _PROSE_TAGS):
+    passing = np.flatnonzero(scores >= min(threshold, 1))
+    body = page.blocks[passing[0]].element
+    while body.parent and (body.end <= passing[-1] or body.tag in PROSE_TAGS - {"td"}):
         body = body.parent
-    earlier = np.flatnonzero(eligible[: best[0]])
-    headlines = [at for at in earlier if page.blocks[at].element.tag == "h1"]
+    earlier = np.flatnonzero(scores[: passing[0] + 1])
+    headline = max((at for at in earlier if page.blocks[at].element.tag == "h1"), default=-1)
     wider = body
-    for _ in range(_HEADLINE_REACH if headlines else 0):
-        if wider.first <= headlines[-1]:
+    for _ in range(_HEADLINE_REACH):
+        if wider.first <= headline or wider.tag == "main":
             return wider
-        wider = wider.parent
+        wider = wider.parent or wider
     return body

@@ -59,6 +59,23 @@ def test_the_headline_joins_a_body_in_a_box_of_its_own():
     assert lines_of(nameless) == lines_of(named) == ["Title", FIRST, SECOND]
 
 
+def test_long_remarks_and_teasers_do_not_outweigh_the_text_under_the_headline():
+    remarks = f'<div class="e"><a href="/u">someone</a><p>{REMARK} {THIRD}</p></div>' * 5
+    teaser = f'<article><h3><a href="/t">Other</a></h3><p>{THIRD[:150]}</p></article>'
+
+    page = f'<body><div><div class="c">{STORY}</div><div>{remarks}</div>{teaser}</div>'
+
+    assert lines_of(page) == STORY_LINES
+
+
+def test_an_article_may_span_several_paths():
+    parts = f'<div class="lead"><p>{FIRST}</div><div class="rest"><p>{SECOND}<p>{THIRD}</div>'
+    advert = '<span class="advert">Buy, now!</span>'
+
+    assert lines_of(f"<body><div>{parts}{advert}</div><div>Bye.</div>") == [FIRST, SECOND, THIRD]
+    assert lines_of(f"<main><div><p>Short.</div><div class=a><p>{FIRST}") == ["Short.", FIRST]
+
+
 def test_references_white_space_and_inline_markup():
     page = "<p> a&amp;b &lt;i&gt; &#233;&eacute;\n\t x<b>y</b> <a href=z>link</a>, 1 < 2 <!-- c -->"
 
