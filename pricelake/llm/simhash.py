@@ -3,8 +3,8 @@
 Cut the 64 bits into more blocks than the radius, and two linked fingerprints agree on all but
 `radius` of them. Each choice of agreeing blocks therefore deals the distinct fingerprints into
 shards, and every link lies within some shard. A shard is one BK-tree. One that is too large is
-split into several trees, and each tree is sent to all tasks that hold fingerprints to probe it
-with. Trees travel by shuffle, since a broadcast would take every fingerprint through one machine.
+split into several trees, and each tree's fingerprints are sent to every task that probes it. They
+travel by shuffle, since a broadcast would take all fingerprints through one machine.
 """
 
 import math
