@@ -21,6 +21,8 @@ def batch_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.
         firsts = np.flatnonzero(np.diff(run, prepend=-1)).tolist()
         for first, end in pairwise([*firsts, len(batch)]):
             yield batch[first:end]
+        # Workers live on between tasks, and Arrow would keep their freed memory from the executor.
+        pa.default_memory_pool().release_unused()
 
 
 def map_slices(

@@ -8,13 +8,14 @@ match thus costs the same under both, and only a whole segment makes a differenc
 """
 
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
-from pricelake.llm.batches import byte_strings
+from pricelake.llm.batches import batch_slices, binary_rows, bounds_of, byte_strings, ragged_range
 from pricelake.llm.words import Words
 
 MIN_MATCH = 5
@@ -23,6 +24,7 @@ MAX_SEGMENTS = 1000
 _STEM_BYTES = range(MIN_MATCH, 11)
 _MIN_RATE_RATIO = 12
 _MIN_LOG_LIKELIHOOD = 5
+_CHANCE_FINDS = 100
 _SEGMENTS_PER_TEXT = 4
 _MIN_NEW_SHARE = 0.15
 _SEARCHED_BYTES = 2**21
@@ -56,21 +58,31 @@ class DictionaryTrainer:
     """Knows which segments each text holds, and trains on any choice of the texts."""
 
     def __init__(self, texts: pa.Array) -> None:
-        self._words = normalized_words(texts)
-        coded = self._words.array().cast(pa.binary()).dictionary_encode()
-        spaced = pc.binary_join_element_wise(b"", coded.dictionary, b" ")
-        stems = [pc.binary_slice(spaced, 0, size) for size in _STEM_BYTES]
-        segments = pa.concat_arrays([*stems, spaced]).dictionary_encode()
-        self._segments = segments.dictionary
-        count = max(len(texts), 1)
-        word, text = coded.indices.to_numpy().astype(np.int64), self._words.positions()[0]
-        word, text = np.divmod(np.unique(word * count + text), count)
-        kinds = segments.indices.to_numpy().reshape(len(stems) + 1, -1)
-        pairs = np.concatenate([kind[word].astype(np.int64) * count + text for kind in kinds])
-        pairs.sort()
-        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-        self._segment = (pairs // count).astype(np.int32)
-        self._text = (pairs % count).astype(np.int32)
+        self._texts = []
+        for batch in batch_slices([pa.record_batch({"text": texts})], "text"):
+            words = normalized_words(batch["text"])
+            self._texts += byte_strings(binary_rows(words.data, words.starts[words.bounds]))
+        held = [pa.array(sorted(set(text.split())), pa.binary()) for text in self._texts]
+        self._exposure = np.array([len(words) for words in held], np.int64)
+        coded = pa.concat_arrays([pa.array([], pa.binary()), *held]).dictionary_encode()
+        word, text = coded.indices.to_numpy(), ragged_range(self._exposure)[0]
+        spaced = pc.binary_join_element_wise(b"", coded.dictionary, b"", b" ")
+        sizes = pc.binary_length(spaced).to_numpy()
+
+        # Each segment that several texts have, and these texts, in order of the segments.
+        segments, counts, holders = [], [], []
+        for size in (*_STEM_BYTES, None):
+            kind = (pc.binary_slice(spaced, 0, size) if size else spaced).dictionary_encode()
+            long_enough = (sizes > size if size else sizes >= MIN_MATCH)[word]
+            pairs = kind.indices.to_numpy()[word[long_enough]].astype(np.int64) << 32
+            pairs = np.sort(pairs | text[long_enough])
+            pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+            count = np.bincount(pairs >> 32, minlength=len(kind.dictionary))
+            segments.append(kind.dictionary.filter(count > 1))
+            counts.append(count[count > 1])
+            holders.append(pairs[np.repeat(count > 1, count)].astype(np.int32))
+        self._segments, self._holders = pa.concat_arrays(segments), np.concatenate(holders)
+        self._bounds = bounds_of(np.concatenate(counts))
 
     def train(self, first: np.ndarray, second: np.ndarray) -> tuple[bytes, bytes]:
         """A dictionary for the texts where `first` is true, and one for those of `second`."""
@@ -84,26 +96,29 @@ class DictionaryTrainer:
 
     def _typical_segments(self, inside: np.ndarray, outside: np.ndarray) -> list[bytes]:
         """Segments much more common `inside`, best first, that add to what explains those texts."""
+        exposure = self._exposure[inside].sum(), self._exposure[outside].sum()
+        if not (all(exposure) and len(self._segments)):
+            return []
+        share = exposure[0] / sum(exposure)
         here, there = (
-            np.bincount(self._segment[texts[self._text]], minlength=len(self._segments))
+            np.add.reduceat(texts[self._holders], self._bounds[:-1], dtype=np.int32)
             for texts in (inside, outside)
         )
-        if not here.any() or not there.any():
-            return []
-        share = here.sum() / (here.sum() + there.sum())
         sizes = pc.binary_length(self._segments).to_numpy()
         lopsided = here * (1 - share) > _MIN_RATE_RATIO * there * share
-        found = np.flatnonzero((here > 1) & lopsided & (sizes >= MIN_MATCH))
+        found = np.flatnonzero((here > 1) & lopsided)
         seen = np.stack([here[found], there[found]])
         expected = np.outer([share, 1 - share], seen.sum(axis=0))
         gain = (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=0)
         order = np.lexsort((-sizes[found], -gain.round(6)))
-        ranked = found[order][gain[order] > _MIN_LOG_LIKELIHOOD].astype(np.int32)
-        firsts, ends = (np.searchsorted(self._segment, ranked, side) for side in ("left", "right"))
+        # The more segments there are, the more of them look lopsided by chance.
+        needed = max(_MIN_LOG_LIKELIHOOD, np.log(len(self._segments) / _CHANCE_FINDS))
+        ranked = found[order][gain[order] > needed]
 
         chosen, explained = [], np.zeros(len(inside), int)
-        for segment, first, end in zip(byte_strings(self._segments.take(ranked)), firsts, ends):
-            texts = self._text[first:end][inside[self._text[first:end]]]
+        for number, segment in zip(ranked, byte_strings(self._segments.take(ranked))):
+            texts = self._holders[self._bounds[number] : self._bounds[number + 1]]
+            texts = texts[inside[texts]]
             new = np.count_nonzero(explained[texts] < _SEGMENTS_PER_TEXT)
             if new >= max(2, _MIN_NEW_SHARE * len(texts)) and not any(
                 segment.startswith(other) or other.startswith(segment) for other in chosen
@@ -115,8 +130,7 @@ class DictionaryTrainer:
         return chosen
 
     def _joined(self, texts: np.ndarray) -> bytes:
-        sizes = np.diff(self._words.starts[self._words.bounds])
-        return b" " + self._words.data[np.repeat(texts, sizes)][:_SEARCHED_BYTES].tobytes()
+        return b" " + b"".join(compress(self._texts, texts))[:_SEARCHED_BYTES]
 
 
 def _fragments(segments: list[bytes], inside: bytes, outside: bytes) -> Iterator[bytes]:

@@ -6,12 +6,15 @@ measured on texts which the dictionaries had not seen.
 """
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import asdict, dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from pricelake.llm.batches import bounds_of, decoded, map_slices, ragged_range
 from pricelake.llm.dictionaries import DictionaryTrainer, compressor, normalized_words
@@ -23,6 +26,7 @@ THRESHOLD = 0.5
 
 _CLASSES = len(SAVING_THRESHOLDS) + 1
 _FOLDS = 4
+_MODEL = "ordinary binary, toxic binary, evidence array<double>, slope double, intercept double"
 # zstandard stores a block that it cannot shrink as it is, and finds no match in its last bytes.
 _TRAILER = b" " + bytes(32)
 
@@ -33,7 +37,7 @@ class ToxicityModel:
 
     ordinary: bytes
     toxic: bytes
-    evidence: tuple[float, ...]
+    evidence: list[float]
     slope: float
     intercept: float
 
@@ -50,9 +54,29 @@ def train_toxicity(
     """Fit a model to the `text` of those `docs` for which `labels` has `toxic` 0 or 1.
 
     Each class gives a repeatable random sample of whole, distinct texts: at most `max_texts`, with
-    at most `max_bytes` together. Rows with a null id, text or label are not learnt from, and an id
-    with both labels is toxic. If a class is missing, every text scores the labels' smoothed share.
+    at most `max_bytes` together. One task fits the model to that sample. Rows with a null id, text
+    or label are not learnt from, and an id with both labels is toxic. If a class is missing, every
+    text scores the labels' smoothed share.
     """
+    sample, share = draw_sample(docs, labels, max_texts, max_bytes)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            rows = pa.Table.from_batches(held).sort_by("draw")
+            texts = _valid(rows["text"].combine_chunks())
+            model = fit_model(texts, rows["toxic"].to_numpy(), share)
+            yield pa.RecordBatch.from_pylist([asdict(model)])
+
+    fitted = sample.repartition(1).mapInArrow(fit, _MODEL).toArrow().to_pylist()
+    if not fitted:
+        return fit_model(pa.array([], pa.string()), np.zeros(0, bool), share)
+    return ToxicityModel(**fitted[0])
+
+
+def draw_sample(
+    docs: DataFrame, labels: DataFrame, max_texts: int, max_bytes: int
+) -> tuple[DataFrame, float]:
+    """The `text` and `toxic` to learn from, with their order as `draw`; and the toxic share."""
     marks = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
     marks = marks.agg((F.max("toxic") == 1).alias("toxic"))
     texts = id_and_text(docs).withColumn("draw", F.xxhash64("text"))
@@ -61,17 +85,14 @@ def train_toxicity(
     distinct = stored(labelled.groupBy("draw", "size").agg(F.max("toxic").alias("toxic")))
     totals = dict(distinct.groupBy("toxic").count().collect())
 
-    drawn = {}
+    drawn = []
     for toxic in totals:
         rows = distinct.where(F.col("toxic") == toxic).orderBy("draw").limit(max_texts).collect()
-        fits = np.cumsum([row.size for row in rows]) <= max_bytes
-        drawn |= {row.draw: toxic for row, wanted in zip(rows, fits) if wanted}
-    wanted = docs.sparkSession.createDataFrame(pa.table({"draw": pa.array(drawn, pa.int64())}))
-    sample = texts.join(F.broadcast(wanted), "draw", "left_semi").select("draw", "text")
-    sample = sample.dropDuplicates(["draw"]).toArrow().sort_by("draw")
-    toxic = np.array([drawn[draw] for draw in sample["draw"].to_pylist()], bool)
-    share = (totals.get(True, 0) + 0.25) / (sum(totals.values()) + 1)
-    return fit_model(_valid(sample["text"].combine_chunks()), toxic, share)
+        drawn += compress(rows, np.cumsum([row.size for row in rows]) <= max_bytes)
+    wanted = pa.Table.from_pylist([row.asDict() for row in drawn], to_arrow_schema(distinct.schema))
+    wanted = F.broadcast(docs.sparkSession.createDataFrame(wanted))
+    sample = texts.join(wanted, "draw").select("draw", "text", "toxic").dropDuplicates(["draw"])
+    return sample, (totals.get(True, 0) + 0.25) / (sum(totals.values()) + 1)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -96,7 +117,7 @@ def fit_model(texts: pa.Array, toxic: np.ndarray, toxic_share: float) -> Toxicit
     dictionaries = trainer.train(~toxic, toxic)
     if toxic.all() or not toxic.any():
         log_odds = math.log(toxic_share / (1 - toxic_share))
-        return ToxicityModel(*dictionaries, (0.0,) * _CLASSES, 0.0, log_odds)
+        return ToxicityModel(*dictionaries, [0.0] * _CLASSES, 0.0, log_odds)
 
     fold = np.where(toxic, np.cumsum(toxic), np.cumsum(~toxic)) % _FOLDS
     unseen = [
@@ -108,7 +129,7 @@ def fit_model(texts: pa.Array, toxic: np.ndarray, toxic_share: float) -> Toxicit
     evidence = _class_evidence(classes, np.repeat(toxic, counts))
     weights = np.where(toxic, toxic_share / toxic.mean(), (1 - toxic_share) / (1 - toxic.mean()))
     line = _fit_logistic(_text_evidence(evidence[classes], counts), toxic, weights)
-    return ToxicityModel(*dictionaries, tuple(evidence.tolist()), *line)
+    return ToxicityModel(*dictionaries, evidence.tolist(), *line)
 
 
 def saving_classes(texts: pa.Array, ordinary: bytes, toxic: bytes) -> tuple[np.ndarray, np.ndarray]:

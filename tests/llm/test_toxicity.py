@@ -7,8 +7,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from pricelake.llm import queries, toxicity
-from pricelake.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
+from pricelake.llm import queries
+from pricelake.llm.toxicity import draw_sample, drop_toxic, score_toxicity, train_toxicity
 from tests.llm.corpus import documents, in_order, odd_rows, prose
 
 INSULTS = ["grubwort", "snivelling", "dunderhead", "wazzock"]
@@ -59,14 +59,13 @@ def test_a_toxic_passage_at_the_end_of_a_long_text_is_found(model):
     assert without < 0.5 <= with_passage
 
 
-def test_training_repeats_and_keeps_to_its_bounds(spark, labels, model, monkeypatch):
+def test_training_repeats_and_keeps_to_its_bounds(spark, labels, model):
     assert train_toxicity(documents(spark, ROWS[::-1] + ROWS[:9], 5), labels) == model
 
-    monkeypatch.setattr(toxicity, "fit_model", lambda *sample: sample)
-    texts, toxic, share = train_toxicity(documents(spark, ROWS), labels, max_texts=10)
-    assert (len(texts), toxic.sum(), round(share, 2)) == (20, 10, 0.25)
-    texts, toxic, _ = train_toxicity(documents(spark, ROWS), labels, max_bytes=5000)
-    assert 0 < sum(map(len, texts.filter(toxic).to_pylist())) <= 5000
+    sample, share = draw_sample(documents(spark, ROWS), labels, max_texts=10, max_bytes=10**6)
+    assert (sample.count(), sample.where("toxic").count(), round(share, 2)) == (20, 10, 0.25)
+    sample, _ = draw_sample(documents(spark, ROWS), labels, max_texts=1000, max_bytes=5000)
+    assert 0 < sum(len(row.text) for row in sample.where("toxic").collect()) <= 5000
 
 
 def test_odd_rows_each_get_a_score_that_the_filter_follows(spark, model):
