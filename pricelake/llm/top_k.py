@@ -10,7 +10,8 @@ of blocks.
    in one of the m lists, so the entries from that uniform threshold on are sufficient.
 3. The other partial scores of these candidates are looked up, which gives exact totals.
 
-A task returns at most k rows for a query, however many candidates tie.
+A task returns at most k rows for a query, however many candidates tie. Each block is shuffled once
+for every block of the other side, so blocks are as large as memory and the number of cores allow.
 """
 
 import math
@@ -26,7 +27,9 @@ from pricelake.llm.rows import stored
 
 _HITS = "query_id long, vec_id long, score long"
 _LOWEST = -(2**62)
-_QUERIES_AT_ONCE = 256
+_BLOCK_COMPONENTS = 2**22
+_LEAST_BLOCK_ROWS = 2048
+_SCORES_AT_ONCE = 2**20
 
 
 def quantize(embeddings: DataFrame, scale: int = 64) -> DataFrame:
@@ -45,19 +48,23 @@ def quantize(embeddings: DataFrame, scale: int = 64) -> DataFrame:
 
 
 def top_k_search(
-    vectors: DataFrame, is_query: Column, k: int, lists: int = 2, block_rows: int = 2048
+    vectors: DataFrame, is_query: Column, k: int, lists: int = 2, block_rows: int | None = None
 ) -> DataFrame:
     """The `k` best inner products of each query with all other `vectors`, as `quantize` gives them.
 
     The queries are the rows where `is_query` holds. Returns `query_id`, `rank` from 1, `vec_id` and
     `score`; ties go to the smaller id, and a query gets fewer rows if there are fewer candidates. A
-    shorter vector counts as filled up with zeros. `lists` and `block_rows` change only the cost.
+    shorter vector counts as filled up with zeros. `lists` and `block_rows` change only the cost;
+    by default a block holds up to 32 MB of vectors.
     """
-    if min(k, lists, block_rows) < 1:
+    if min(k, lists) < 1 or (block_rows is not None and block_rows < 1):
         raise ValueError("k, lists and block_rows must be positive")
     vectors = stored(vectors.select("vec_id", "vector", is_query.alias("is_query")))
-    n_vectors, n_queries = vectors.agg(F.count("*"), F.count_if("is_query")).first()
-    query_blocks, blocks = (max(1, math.ceil(n / block_rows)) for n in (n_queries, n_vectors))
+    sizes = vectors.agg(F.count_if("is_query"), F.count("*"), F.max(F.size("vector")))
+    n_queries, n_vectors, width = sizes.first()
+    block_rows = block_rows or math.ceil(_BLOCK_COMPONENTS / (width or 1))
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    query_blocks, blocks = block_counts(n_queries, n_vectors, block_rows, cores)
 
     def in_tiles(queries: DataFrame, select: Callable[["Tile"], np.ndarray]) -> DataFrame:
         def search(asked: pa.Table, held: pa.Table) -> pa.Table:
@@ -79,6 +86,13 @@ def top_k_search(
     return in_tiles(informed, Tile.above_threshold)
 
 
+def block_counts(n_queries: int, n_vectors: int, block_rows: int, cores: int) -> tuple[int, int]:
+    """The fewest blocks of queries and of candidates that fit `block_rows` and busy the cores."""
+    query_blocks, blocks = (max(1, math.ceil(n / block_rows)) for n in (n_queries, n_vectors))
+    for_cores = min(math.ceil(cores / query_blocks), n_vectors // _LEAST_BLOCK_ROWS)
+    return query_blocks, max(blocks, for_cores)
+
+
 class Tile:
     """The lists of partial scores of some queries against one block of candidates."""
 
@@ -134,8 +148,9 @@ def _tiles(queries: pa.Table, candidates: pa.Table, lists: int) -> Iterator[Tile
     slices = np.array_split(np.arange(width), lists)
     parts = [(asked[:, dims].astype(kind), held[:, dims].T.astype(kind)) for dims in slices]
     ids = candidates["vec_id"].to_numpy()
-    for first in range(0, len(queries), _QUERIES_AT_ONCE):
-        rows = slice(first, first + _QUERIES_AT_ONCE)
+    at_once = math.ceil(_SCORES_AT_ONCE / len(ids))
+    for first in range(0, len(queries), at_once):
+        rows = slice(first, first + at_once)
         yield Tile(queries[rows], ids, [(a[rows] @ b).astype(np.int64) for a, b in parts])
 
 

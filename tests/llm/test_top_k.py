@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricelake.llm import queries
-from pricelake.llm.top_k import Tile, quantize, top_k_search
+from pricelake.llm.top_k import Tile, block_counts, quantize, top_k_search
 from tests.llm.corpus import in_order, run_sql, with_clashes
 
 
@@ -48,6 +48,20 @@ def test_ties_copies_and_negative_scores_equal_a_full_scan(spark, lists, block_r
     assert in_order(found.collect()) == in_order(searched_plainly(vectors, 4, k))
 
 
+@pytest.mark.parametrize(
+    "n_queries, n_vectors, expected",
+    [
+        (0, 0, (1, 1)),
+        (250, 5_000, (1, 2)),
+        (5_000, 100_000, (1, 8)),
+        (20_000, 400_000, (1, 8)),
+        (500_000, 10_000_000, (10, 200)),
+    ],
+)
+def test_blocks_grow_to_their_bound_before_they_multiply(n_queries, n_vectors, expected):
+    assert block_counts(n_queries, n_vectors, block_rows=50_000, cores=8) == expected
+
+
 def test_odd_vectors(spark):
     unusable = [None, [1.0, None], [math.nan], [math.inf], [-math.inf], [1e30]]
     rows = [(100 + at, vector) for at, vector in enumerate(unusable)] + [(None, [1.0])]
