@@ -17,16 +17,23 @@ MAX_SALTS = 4096
 MAX_HOT_KEYS = 1000
 
 
-def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def join_lookup(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    counted: DataFrame | None = None,
+) -> DataFrame:
     """Join many `facts` per key to a flat `lookup` that has one row per key.
 
     The lookup is computed and measured first. If it is small it is broadcast and the facts are not
     shuffled at all; otherwise the join is salted. `how` is inner, left, left_semi or left_anti.
+    `counted` is as for `salted_join`.
     """
     lookup = checkpoint(lookup)
     if _size_in_bytes(lookup) <= BROADCAST_BYTES:
         return facts.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(facts, lookup, keys, how)
+    return salted_join(facts, lookup, keys, how, counted)
 
 
 def hot_keys(rows: DataFrame, *keys: str) -> DataFrame:
@@ -35,15 +42,25 @@ def hot_keys(rows: DataFrame, *keys: str) -> DataFrame:
     return counts.orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS)
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def salted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    counted: DataFrame | None = None,
+) -> DataFrame:
     """A shuffle join that spreads each hot key's facts and repeats its lookup row to match.
 
     The salt is the fact's input partition. That spreads even identical rows, and it does not
     depend on row order, so a recomputed task sends every row where it went before.
+
+    Finding the hot keys computes `facts` a second time. Where that is dear, `counted` stands in:
+    cheaper rows with about as many of each key. They decide only the spread, never the result.
     """
     keys = list(keys)
+    counted = facts if counted is None else counted
     wanted = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS))
-    hot = F.broadcast(hot_keys(facts, *keys).select(*keys, wanted.alias("_salts")))
+    hot = F.broadcast(hot_keys(counted, *keys).select(*keys, wanted.alias("_salts")))
     salts = F.coalesce("_salts", F.lit(1)).cast("int")
     source = F.spark_partition_id()
     matches_nothing = reduce(or_, [F.col(key).isNull() for key in keys])

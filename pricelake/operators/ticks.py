@@ -145,9 +145,10 @@ def reconcile_closes(ticks: DataFrame, calendar: DataFrame, warehouse: DataFrame
     )
     in_hours = in_session(ticks, calendar)
     trades = usable_trades(in_hours, "date").withColumnRenamed("ticker", "symbol")
+    delivered = usable_ticks(in_hours).withColumnRenamed("ticker", "symbol")
     outside = (F.col("price") < F.col("low")) | (F.col("price") > F.col("high"))
     compared = (
-        join_lookup(trades, bars, BAR_KEY, "inner")
+        join_lookup(trades, bars, BAR_KEY, "inner", counted=delivered)
         .groupBy(*BAR_KEY)
         .agg(
             F.max("close").alias("bar_close"),
@@ -167,7 +168,8 @@ def with_prior_close(ticks: DataFrame, warehouse: DataFrame) -> DataFrame:
     then need only an equi-join, which `join_lookup` keeps even.
     """
     day = day_of("ts").alias("date")
-    asked = usable_ticks(ticks).select(F.col("ticker").alias("symbol"), day).distinct()
+    delivered = usable_ticks(ticks).select("ticker", day)
+    asked = delivered.withColumnRenamed("ticker", "symbol").distinct()
     closes = (
         current_bars(warehouse, "close")
         .where(is_price("close"))
@@ -187,7 +189,7 @@ def with_prior_close(ticks: DataFrame, warehouse: DataFrame) -> DataFrame:
         )
     )
     trades = usable_trades(ticks).select("*", day)
-    return join_lookup(trades, priors, ["ticker", "date"], "left").select(
+    return join_lookup(trades, priors, ["ticker", "date"], "left", counted=delivered).select(
         *("trade_id", "ticker", "ts", "price", "prior_date", "prior_close"),
         (F.col("price") / F.col("prior_close")).alias("price_ratio"),
     )

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from datetime import datetime, timedelta
 
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from pricelake.operators import revisions, skew, universe
+from pricelake.plans import trades
 from pricelake.schemas import STRING, TIMESTAMP, struct_of
 from pricelake.session import session_setting
 from tests.helpers import LOADED, bar, frame, payload, raw_frame, rows_of
@@ -56,6 +58,32 @@ def test_a_salted_join_spreads_hot_and_null_keys(facts, lookup, too_large_to_bro
     assert max(per_task.values()) < 6000 / 8
 
 
+@pytest.mark.parametrize("key", [0, 2, None])
+def test_misleading_counts_do_not_change_a_salted_join(
+    spark, facts, lookup, too_large_to_broadcast, key
+):
+    counted = spark.range(1000).select(F.lit(key).cast("long").alias("key"))
+
+    joined = skew.join_lookup(facts, lookup, ["key"], "left", counted)
+
+    assert rows_of(joined) == rows_of(facts.join(lookup, "key", "left"))
+
+
+@pytest.mark.parametrize("query", [trades.trades_vs_prior_close, trades.tick_close_reconciliation])
+def test_salted_trades_are_deduplicated_once(spark, sample_market, monkeypatch, capsys, query):
+    broadcast = rows_of(query(spark, sample_market))
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 50)
+
+    salted = query(spark, sample_market)
+
+    salted.explain()
+    plan = capsys.readouterr().out
+    assert "_salt" in plan
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*trade_id", plan)) == 1
+    assert rows_of(salted) == broadcast
+
+
 @pytest.mark.parametrize("symbols", [0, 3, 2000])
 def test_short_and_long_watchlists_filter_alike(spark, symbols):
     rows = spark.range(6000).select("id", (F.col("id") % 3000).cast("string").alias("symbol"))
