@@ -22,6 +22,7 @@ from pricelake.operators.skew import join_lookup
 from pricelake.operators.tiles import (
     compare_in_tiles,
     compare_within_reach,
+    copies_per_visitor,
     matrix_of,
     sum_over_batches,
 )
@@ -33,6 +34,7 @@ FIRST_BANDS = 4
 ROUNDING_MARGIN = 1e-6
 
 _ROWS_AT_ONCE = 1024
+_DEPTHS_TRIED = 16
 _MATCHES = "symbol string, neighbor string, correlation double"
 
 
@@ -144,13 +146,27 @@ def _in_buckets(vectors: DataFrame, planes: int, first_band: int) -> DataFrame:
     return vectors.mapInPandas(locate, "symbol string, vector array<double>, cell long")
 
 
+def _cheapest_depth(askers: DataFrame, members: int, deepest: int) -> int:
+    """The number of bands that shuffles least, if askers with more `bands` meet everyone instead.
+
+    Each further band is sent all members, however few askers need it.
+    """
+    depths = np.unique(np.geomspace(FIRST_BANDS, deepest, _DEPTHS_TRIED).round().astype(int))
+    further = F.greatest(F.col("bands") - FIRST_BANDS, F.lit(0))
+    costs = [
+        F.sum(F.when(F.col("bands") <= depth, further).otherwise(copies_per_visitor(members)))
+        for depth in depths.tolist()
+    ]
+    return int(depths[np.argmin(members * (depths - FIRST_BANDS) + askers.agg(*costs).first())])
+
+
 def nearest_neighbors(series: DataFrame, count: int = 5, recall: float = 0.97) -> DataFrame:
     """Each symbol's `count` most correlated others; a true one is found with chance `recall`.
 
     Symbols meet in the buckets of random hyperplanes. Two at an angle a share a bucket of n planes
     with the chance (1 - a / pi)^n. A few bands show how wide the angle to a symbol's last neighbour
-    can be at most, and thus how many more bands that symbol needs. One that would need more bands
-    than a band has buckets is compared with everyone, which is then cheaper.
+    can be at most, and thus how many more bands that symbol needs. Those for which the further
+    bands would cost more than meeting everyone are compared with everyone.
 
     The correlations are exact. A miss is a good neighbour in the place of a slightly better one.
     """
@@ -159,7 +175,8 @@ def nearest_neighbors(series: DataFrame, count: int = 5, recall: float = 0.97) -
     copy = F.row_number().over(Window.partitionBy("vector").orderBy("symbol"))
     candidates = vectors.withColumn("copy", copy).where(F.col("copy") <= count + 1).drop("copy")
     candidates = checkpoint(candidates)
-    planes = math.ceil(math.log2(max(candidates.count() / BUCKET_SYMBOLS, 1)))
+    n_candidates = candidates.count()
+    planes = math.ceil(math.log2(max(n_candidates / BUCKET_SYMBOLS, 1)))
     kernel = partial(_best_matches, count=count)
 
     def search_bands(askers: DataFrame, first: int, end: int) -> DataFrame:
@@ -178,10 +195,11 @@ def nearest_neighbors(series: DataFrame, count: int = 5, recall: float = 0.97) -
     meeting = F.least((1 - F.acos("last") / math.pi) ** planes, F.lit(recall))
     bands = F.when(F.col("last") > 0, F.ceil(math.log(1 - recall) / F.log1p(-meeting)))
     known = vectors.join(found.groupBy("symbol").agg(last), "symbol", "left")
-    askers = checkpoint(known.withColumn("bands", F.when(bands < 2**planes, bands)))
-    banded = askers.where(F.col("bands") > FIRST_BANDS)
-    deeper = search_bands(banded, FIRST_BANDS, banded.agg(F.max("bands")).first()[0] or 0)
-    rest = search_all(askers.where(F.col("bands").isNull()))
+    askers = checkpoint(known.withColumn("bands", bands))
+    depth = _cheapest_depth(askers, n_candidates, 2**planes)
+    banded = askers.where(F.col("bands").between(FIRST_BANDS + 1, depth))
+    deeper = search_bands(banded, FIRST_BANDS, depth)
+    rest = search_all(askers.where(F.col("bands").isNull() | (F.col("bands") > depth)))
     return _top(found.unionByName(deeper).unionByName(rest), count)
 
 

@@ -73,6 +73,11 @@ def compare_within_reach(
     return met.groupBy("first", "second").applyInPandas(compare, schema)
 
 
+def copies_per_visitor(members: int) -> float:
+    """The vectors that `compare_in_tiles` shuffles for each visitor of a cell with many members."""
+    return members / TILE_MEMBERS + members / TILE_VISITORS
+
+
 def compare_in_tiles(
     members: DataFrame, visitors: DataFrame, kernel: Kernel, schema: str
 ) -> DataFrame:

@@ -119,3 +119,21 @@ def test_nothing_but_copies(spark, crowded):
 
     assert_exact_groups(similarity.correlated_groups(as_series(spark, copies)), copies)
     assert_good_neighbors(similarity.nearest_neighbors(as_series(spark, copies)), copies)
+
+
+@pytest.mark.parametrize("depth", [similarity.FIRST_BANDS, 64])
+def test_neighbors_are_found_at_any_depth(spark, crowded, monkeypatch, depth):
+    monkeypatch.setattr(similarity, "_cheapest_depth", lambda askers, members, deepest: depth)
+
+    assert_good_neighbors(similarity.nearest_neighbors(as_series(spark, crowded)), crowded)
+
+
+@pytest.mark.parametrize(
+    "needs, expected",
+    [([2] * 99 + [60], 4), ([7] * 99 + [60], 7), ([60] * 100, 4), ([None] * 100, 4)],
+)
+def test_bands_are_added_only_where_they_pay(spark, monkeypatch, needs, expected):
+    monkeypatch.setattr(similarity, "copies_per_visitor", lambda members: 48.0)
+    askers = spark.createDataFrame([(bands,) for bands in needs], "bands long")
+
+    assert similarity._cheapest_depth(askers, members=100, deepest=64) == expected
