@@ -6,7 +6,7 @@ from operator import add, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BinaryType, StringType
 
 from pricelake.session import checkpoint
 
@@ -24,7 +24,7 @@ def join_lookup(
     how: str,
     counted: DataFrame | None = None,
 ) -> DataFrame:
-    """Join many `facts` per key to a flat `lookup` that has one row per key.
+    """Join many `facts` per key to a flat `lookup` that has one row per key, or a few.
 
     The lookup is computed and measured first. If it is small it is broadcast and the facts are not
     shuffled at all; otherwise the join is salted. `how` is inner, left, left_semi or left_anti.
@@ -73,7 +73,7 @@ def salted_join(
 
 
 def _size_in_bytes(rows: DataFrame) -> int:
-    texts = [f.name for f in rows.schema if isinstance(f.dataType, StringType)]
+    texts = [f.name for f in rows.schema if isinstance(f.dataType, StringType | BinaryType)]
     lengths = [F.coalesce(F.octet_length(name), F.lit(0)) for name in texts]
     row_bytes = reduce(add, lengths, F.lit(16 + 8 * len(rows.columns)))
     return rows.agg(F.sum(row_bytes)).first()[0] or 0
