@@ -1,7 +1,7 @@
 """Running NumPy code over a column in pieces of a bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ SLICE_BYTES = 2 * 2**20
 def batch_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """The same rows in runs that hold about `SLICE_BYTES` of `column`. No value is ever cut."""
     for batch in batches:
-        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy().astype(np.int64) + 1
+        sizes = _sizes(batch[column]) + 1
         run = (np.cumsum(sizes) - sizes) // SLICE_BYTES
         firsts = np.flatnonzero(np.diff(run, prepend=-1)).tolist()
         for first, end in pairwise([*firsts, len(batch)]):
@@ -25,6 +25,21 @@ def batch_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.
         pa.default_memory_pool().release_unused()
 
 
+def _sizes(values: pa.Array) -> np.ndarray:
+    """The bytes of each text, binary value or list of numbers."""
+    if pa.types.is_list(values.type):
+        lengths, unit = values.value_lengths(), values.type.value_type.byte_width
+    else:
+        lengths, unit = pc.binary_length(values), 1
+    return lengths.fill_null(0).to_numpy().astype(np.int64) * unit
+
+
+def batches_of(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Any number of small `rows`, a few thousand at a time."""
+    while some := list(islice(rows, 4096)):
+        yield pa.record_batch([list(column) for column in zip(*some)], schema=schema)
+
+
 def map_slices(
     rows: DataFrame,
     column: str,
@@ -32,7 +47,7 @@ def map_slices(
     fields: str,
     keep: bool = False,
 ) -> DataFrame:
-    """Add the `fields`, given in DDL, that a function makes of a text or binary `column`.
+    """Add the `fields`, given in DDL, that a function makes of a text, binary or list `column`.
 
     `prepare` runs once in each task and returns that function, so that models and caches are set up
     once. The function sees one slice of the column at a time. `column` goes unless `keep` is set.
