@@ -1,6 +1,7 @@
 """Token ids from a `tokenizers` file. Ids travel as little-endian unsigned 32-bit integers."""
 
 import os
+from collections.abc import Callable
 from itertools import chain, product
 from pathlib import Path
 from string import ascii_letters
@@ -40,7 +41,7 @@ class DocumentEncoder:
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = True
         self._end_id = end_id
-        self._word_ids = Memo(self._encode_words) if self._goes_word_by_word() else None
+        self._word_ids = Memo(self._encode_words) if goes_word_by_word(self._ids) else None
         self.id_limit = max(end_id, *self._tokenizer.get_vocab().values()) + 1
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -49,7 +50,7 @@ class DocumentEncoder:
             parts = [np.array(self._ids(text), ID).tobytes() for text in decoded(texts)]
             data, bounds = flat_bytes(pa.array(parts, pa.large_binary()))
         else:
-            words = Words.of(_set_off_marks(texts))
+            words = Words.of(set_off_marks(texts))
             data, bounds = flat_bytes(self._word_ids(words.array()))
             bounds = bounds[words.bounds]
         bounds = bounds // ID.itemsize
@@ -58,14 +59,6 @@ class DocumentEncoder:
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _goes_word_by_word(self) -> bool:
-        spaced = product(_PROBE_WORDS, _PROBE_GAPS, _PROBE_WORDS)
-        marked = product(("word", "X"), [""], [mark + end for mark in _MARKS for end in ("", "a")])
-        return all(
-            self._ids(gap + first + gap + second + gap) == self._ids(first) + self._ids(second)
-            for first, gap, second in chain(spaced, marked)
-        )
-
     def _encode_words(self, spaced_words: pa.Array) -> pa.Array:
         words = flat_bytes(spaced_words)[0].tobytes().decode(errors="replace").split(" ")[:-1]
         ids, owners = [], [np.zeros(0, np.int64)]
@@ -78,7 +71,17 @@ class DocumentEncoder:
         return binary_rows(np.array(ids, ID), bounds_of(counts) * ID.itemsize)
 
 
-def _set_off_marks(texts: pa.Array) -> pa.Array:
+def goes_word_by_word(split: Callable[[str], list]) -> bool:
+    """Whether `split` drops white space, and cuts wherever `set_off_marks` would."""
+    spaced = product(_PROBE_WORDS, _PROBE_GAPS, _PROBE_WORDS)
+    marked = product(("word", "X"), [""], [mark + end for mark in _MARKS for end in ("", "a")])
+    return all(
+        split(gap + first + gap + second + gap) == split(first) + split(second)
+        for first, gap, second in chain(spaced, marked)
+    )
+
+
+def set_off_marks(texts: pa.Array) -> pa.Array:
     """Put a space between an ASCII letter and a punctuation mark right after it."""
     data, bounds = flat_bytes(texts)
     marks = np.flatnonzero(np.isin(data[1:], list(_MARKS.encode()))) + 1
