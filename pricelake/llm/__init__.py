@@ -6,10 +6,13 @@ quality      text statistics, and robust outliers per language and source
 simhash      near-duplicate groups, found with the trees of `bk_tree`
 substrings   removal of passages that occur twice, found from difference-cover anchors
 byte_bpe     byte-level BPE encoding and decoding
+word_bpe     BPE by a `tokenizers` file, in contiguous rank arrays
 packing      training sequences of several context sizes
 records      token files with checksums and an offset index
 tool_calls   chat logs with tool calls, linked, ordered, checked and written as canonical JSON
 top_k        exact inner-product search
+lexical      ranked search in an inverted index, with the bounds of `max_score`
+merkle       a manifest of a corpus, and proofs that a row belongs to it
 queries      each of them over a folder of tables
 
 `batches`, `words`, `tokens` and `rows` hold what they share.

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pricelake.llm import (
     byte_bpe,
     html_text,
+    lexical,
+    merkle,
     packing,
     quality,
     records,
@@ -19,6 +21,7 @@ from pricelake.llm import (
     substrings,
     top_k,
     toxicity,
+    word_bpe,
 )
 from pricelake.llm.tokens import ID, tokenizer_file
 from pricelake.session import scratch_folder
@@ -33,6 +36,8 @@ BIT_RADIUS = 4
 REPEAT_WORDS = 35
 NEIGHBOURS = 20
 QUERY_EVERY = 20
+MANIFEST_ARITY = 3
+SEARCH_HITS = 10
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -107,6 +112,33 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def manifest_audit(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Each document's place in the manifest of `docs`, and whether `copy` holds it unchanged."""
+    audited = merkle.audit_copy(merkle.build_manifest(docs, arity=MANIFEST_ARITY), copy)
+    siblings = F.array_join(F.transform("proof", lambda at: F.concat(at.left, at.right)), "")
+    proof = F.sha2(siblings, 256).alias("proof_sha256")
+    return audited.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
+def word_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's count of word tokens, with digests of its ids and of their decoding."""
+    tokenizer = tokenizer_file(WORD_TOKENIZER)
+    encoded = word_bpe.encode_texts(read_table(spark, data_dir, "documents"), tokenizer)
+    return word_bpe.decode_ids(encoded, tokenizer).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by their terms."""
+    items = read_table(spark, data_dir, "benchmark")
+    index = lexical.build_index(read_table(spark, data_dir, "documents"))
+    return lexical.search(lexical.with_pair_lists(index, items), items, SEARCH_HITS)
+
+
 def pack(docs: DataFrame) -> DataFrame:
     """The pieces of `docs`, with their ids and a checksum of these."""
     tokenizer = tokenizer_file(WORD_TOKENIZER)
