@@ -24,14 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pricelake.llm.batches import (
-    batch_slices,
-    binary_rows,
-    bounds_of,
-    byte_strings,
-    flat_bytes,
-    map_slices,
-)
+from pricelake.llm.batches import batch_slices, binary_rows, bounds_of, flat_bytes, map_slices
 from pricelake.llm.max_score import PairList, Postings, best_documents
 from pricelake.llm.rows import id_and_text, stored
 from pricelake.llm.words import Words

@@ -82,20 +82,34 @@ def best_documents(lists: Sequence[Postings], pairs: Sequence[PairList | None],
     seeds = _completed(seeds, lists[:unread], bounds, 1)
     threshold = int(np.sort(seeds.scores)[-k]) if len(seeds.docs) >= k else 1
 
-    light = min(int(np.searchsorted(bounds, threshold)) - 1, unread)
-    # If it takes both terms of the next pair to reach the threshold, their intersection will do.
-    bound, intersections = bounds[light], []
-    while light + 1 < unread and pairs[light] is not None:
-        bound += max(lists[light].maximum, lists[light + 1].maximum)
-        if bound >= threshold:
-            break
-        intersections.append(pairs[light].docs)
-        light += 2
+    longest = min(int(np.searchsorted(bounds, threshold)) - 1, unread)
+    light, intersections = min(
+        (_paired_on(lists[:unread], pairs, n, threshold - bounds[n]) for n in range(longest + 1)),
+        key=lambda plan: read[len(lists) - plan[0]] + sum(map(len, plan[1])),
+    )
     candidates = _merged(candidates, lists[light:unread], intersections)
     hits = _completed(candidates, lists[:light], bounds, threshold)
     return hits._replace(visited=hits.visited + seeds.visited)
 
 
+def _paired_on(
+    lists: Sequence[Postings], pairs: Sequence[PairList | None], light: int, slack: int
+) -> tuple[int, list[np.ndarray]]:
+    """Extend the first `light` non-essential lists by pairs, whose intersections are read instead.
+
+    Outside its intersection a document gets one term of a pair at most, so only the greater maximum
+    uses up `slack`. Returns the new number of non-essential lists, and those intersections.
+    """
+    intersections = []
+    while light + 1 < len(lists) and pairs[light] is not None:
+        slack -= max(lists[light].maximum, lists[light + 1].maximum)
+        if slack <= 0:
+            break
+        intersections.append(pairs[light].docs)
+        light += 2
+    return light, intersections
+
+
 def _merged(known: Hits, lists: Sequence[Postings], more_docs: Sequence[np.ndarray]) -> Hits:
     """Add the documents and impacts of `lists` to those `known`, and `more_docs` without any."""
     named = np.concatenate([known.docs, *(own.docs for own in lists), *more_docs])
