@@ -4,7 +4,9 @@ A payload is an array of bars, a lone bar, or `{"error": text}` for a failed req
 infinities count as JSON, bare or quoted.
 """
 
+import re
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,10 +24,19 @@ _STRING_MARK = "~"
 _END_MARK = uuid.uuid4().hex
 
 # Spark also reads these spellings as infinities. Payloads do not.
-_OTHER_INFINITY = r"(?:[+-]INF|\+Infinity)"
+_OTHER_INFINITIES = ("+INF", "-INF", "+Infinity")
+
+
+def _any_spelling(texts: Iterable[str]) -> str:
+    """A pattern for each of `texts` as a JSON string, in which any character may be escaped."""
+    spellings = ("".join(rf"(?:[{c}]|\\u(?i:{ord(c):04x}))" for c in text) for text in texts)
+    return f'"(?:{"|".join(spellings)})"'
+
+
+_OTHER_INFINITY = "|".join(map(re.escape, _OTHER_INFINITIES))
 _BARE_OTHER_INFINITY = rf'("(?:[^"\\]++|\\.)*+")|(?={_OTHER_INFINITY})(.)'
-_VALUE_KEYS = "|".join(PAYLOAD_KEYS[name] for name in BAR_VALUES)
-_QUOTED_OTHER_INFINITY = rf'("(?:{_VALUE_KEYS})"\s*:\s*)"{_OTHER_INFINITY}"'
+_VALUE_KEY = _any_spelling(PAYLOAD_KEYS[name] for name in BAR_VALUES)
+_QUOTED_OTHER_INFINITY = rf"({_VALUE_KEY}\s*:\s*){_any_spelling(_OTHER_INFINITIES)}"
 
 
 def is_lone_object(text: Column) -> Column:
@@ -40,7 +51,8 @@ def _without_other_infinities(text: Column, typed: bool) -> Column:
     strict = F.regexp_replace(text, _BARE_OTHER_INFINITY, "$1$2$2")
     if typed:
         strict = F.regexp_replace(strict, _QUOTED_OTHER_INFINITY, "$1null")
-    return F.when(text.contains("INF") | text.contains("+Infinity"), strict).otherwise(text)
+    suspect = text.contains("INF") | text.contains("+Infinity") | text.contains("\\u00")
+    return F.when(suspect, strict).otherwise(text)
 
 
 def parse_framed(text: Column, data_type: DataType) -> Column:

@@ -61,6 +61,11 @@ FIELDS = [
     ("open", "Open", '"+INF"', None, False),
     ("low", "Low", ' "-INF"', None, False),
     ("adj_close", "Adj Close", '"+Infinity"', None, True),
+    ("open", "Open", r'"\u002bINF"', None, False),
+    ("high", "High", r'"-I\u004eF"', None, False),
+    ("adj_close", "Adj Close", r'"\u002BInfinit\u0079"', None, True),
+    ("open", "Open", r'null, "\u004fpen": "+INF"', None, False),
+    ("high", "High", r'"\u0049nfinity"', math.inf, True),
     ("low", "Low", "-1.0", -1.0, True),
     ("adj_close", "Adj Close", "null", None, True),
     ("adj_close", "Adj Close", "NaN", math.nan, True),
