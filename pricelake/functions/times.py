@@ -77,6 +77,10 @@ class DateRange:
     def year(cls, year: int) -> "DateRange":
         return cls(date(year, 1, 1), date(year, 12, 31))
 
+    @classmethod
+    def day(cls, moment: datetime) -> "DateRange":
+        return cls(moment.date(), moment.date())
+
     def covers(self, name: str) -> Column:
         """Whether a date, or the day of a timestamp, lies in the range."""
         return day_of(name).between(date_literal(self.first), date_literal(self.last))

@@ -60,6 +60,7 @@ WATCHLIST = struct_of(ticker=STRING)
 PROVIDER_BARS = struct_of(ticker=STRING, bar_ts=TIMESTAMP, **BAR_VALUE_TYPES)
 PROVIDER_ERRORS = struct_of(ticker=STRING, message=STRING)
 PROVIDER_ANSWERS = extended(PROVIDER_BARS, error=STRING, error_type=STRING, trace=STRING)
+RANGE_ANSWERS = extended(PROVIDER_ANSWERS, first_day=DATE, last_day=DATE)
 
 RAW_PAYLOADS = struct_of(
     data=STRING,
@@ -73,6 +74,7 @@ LOADED_BARS = struct_of(
     symbol=STRING, date=DATE, **BAR_VALUE_TYPES, ticker=STRING, load_timestamp=TIMESTAMP
 )
 PRICE_WAREHOUSE = extended(LOADED_BARS, inserted_at=TIMESTAMP)
+FIRST_PRINTS = struct_of(symbol=STRING, date=DATE, **PRICE_TYPES, volume=LONG)
 
 TRADE_TICKS = struct_of(
     trade_id=LONG,

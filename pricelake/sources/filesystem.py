@@ -44,6 +44,10 @@ class Folder:
         status = self._fs.getFileStatus(self._hadoop_path(self._location, name))
         return status.getModificationTime() / 1000
 
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._fs.getContentSummary(self._location).getLength()
+
     def delete(self) -> tuple[int, int]:
         """Remove a folder that the caller made, and return how many files and bytes it held."""
         if not self._fs.exists(self._location):

@@ -7,6 +7,7 @@ touches. Sorting by symbol lets Parquet skip most of a file when one symbol is a
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, VariantType
 
 from pricelake.functions.payloads import WRITE_OPTIONS
+from pricelake.operators.curation import one_bar_per_day
 from pricelake.schemas import (
     BAR_KEY,
     BAR_VALUE_TYPES,
@@ -24,8 +25,8 @@ from pricelake.schemas import (
 )
 from pricelake.sources.tables import Layout, Partition
 
-BY_YEAR = Partition("year", "year(date)")
-BY_LOAD_DAY = Partition("load_date", "date(load_timestamp)")
+BY_YEAR = Partition("year", "year({})", follows="date")
+BY_LOAD_DAY = Partition("load_date", "date({})", follows="load_timestamp")
 
 
 def by_period_and_symbol(period: str, buckets: int = 8) -> Partition:
@@ -41,13 +42,17 @@ RAW = Layout(RAW_PAYLOADS, BY_LOAD_DAY)
 WAREHOUSE = Layout(PRICE_WAREHOUSE, BY_YEAR, BAR_KEY)
 COMPACTED_WAREHOUSE = Layout(extended(PRICE_WAREHOUSE, copies=LONG), BY_YEAR, BAR_KEY)
 CLEAN_BARS = Layout(LOADED_BARS, BY_YEAR, BAR_KEY)
-LIVE_BARS = Layout(LOADED_BARS, by_period_and_symbol("year(date)"), BAR_KEY)
+LIVE_BARS = Layout(LOADED_BARS, BY_YEAR, BAR_KEY, combine=one_bar_per_day)
 
-FETCH_FAILURES = Layout(
+FETCH_LOG = Layout(
     struct_of(
-        **dict.fromkeys(["ticker", "outcome", "level", "message", "error_type", "trace"], STRING),
+        **dict.fromkeys(["ticker", "outcome", "level", "message"], STRING),
+        logged_bars=LONG,
+        error_type=STRING,
+        trace=STRING,
         logged_at=TIMESTAMP,
-    )
+    ),
+    Partition("log_date", "date({})", follows="logged_at"),
 )
 
 QUARANTINE = Layout(

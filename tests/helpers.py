@@ -1,17 +1,29 @@
 """Building small tables, and comparing results."""
 
+import io
 import json
 import math
+import uuid
+from contextlib import redirect_stdout
 from datetime import date, datetime, time
+from pathlib import Path
 from unittest import mock
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from pricelake.schemas import PRICE_WAREHOUSE, PROVIDER_BARS, PROVIDER_ERRORS, RAW_PAYLOADS
+from pricelake.schemas import (
+    PAYLOAD_KEYS,
+    PRICE_WAREHOUSE,
+    PROVIDER_BARS,
+    PROVIDER_ERRORS,
+    RAW_PAYLOADS,
+)
+from pricelake.session import session_setting
 from pricelake.sources.datasets import TABLE_SCHEMAS
 from pricelake.sources.providers import TableProvider
 
@@ -31,6 +43,36 @@ def stopping(table):
     return mock.patch.object(table, "_commit", stop)
 
 
+def stopping_halfway(table):
+    """In this context, a change of two tables crashes after the other one has got its rows."""
+    return mock.patch.object(table, "_close_intent", stop)
+
+
+def plan_text(rows):
+    """The physical plan, with its filters written out in full."""
+    wide = session_setting(rows.sparkSession, "spark.sql.maxMetadataStringLength", "2000")
+    with wide, redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
+def noting_client(folder):
+    """A client with a bar for every weekday, and a function that lists the calls made to it.
+
+    Every call gives other prices. The ticker DOWN fails, and NONE has no bars.
+    """
+    Path(folder).mkdir()
+
+    def download(ticker, first, last):
+        Path(folder, uuid.uuid4().hex).write_text(f"{ticker} {first} {last}")
+        if ticker == "DOWN":
+            raise TimeoutError(f"made-up outage {uuid.uuid4()}")
+        days = pd.bdate_range(first, last)[: 0 if ticker == "NONE" else None]
+        return pd.DataFrame(uuid.uuid4().int % 10**9, days, list(PAYLOAD_KEYS.values())[1:])
+
+    return download, lambda: sorted(note.read_text() for note in Path(folder).iterdir())
+
+
 def arrow_table(rows, schema):
     """Rows are tuples in the schema's order, or dicts that may leave fields out."""
     records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
