@@ -28,7 +28,7 @@ def stream_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars whose adjusted close has changed since the provider first sent them."""
     data = Sandbox(spark, data_dir)
     sightings = data.new_table("sightings", payloads.SIGHTINGS)
-    restated = data.new_table("restated", payloads.SIGHTINGS)
+    restated = data.new_table("restated", payloads.RESTATED)
     payloads.track_restatements(data.replay("raw_payloads"), sightings, restated)
     return restated.read()
 

@@ -1,8 +1,9 @@
 """Jobs that follow a folder of arriving files and keep stored tables up to date.
 
 A correction may come at any later time, so a watermark would lose data and a state store would grow
-without end. The stored tables are the state instead. Each micro-batch is merged into just the
-partitions that it touches, by an aggregate that reduces hot keys before the shuffle.
+without end. The stored tables are the state instead. Payloads reach years back, so their batches
+are appended as deltas, which readers resolve and which are folded as they pile up. Trades are
+recent, so their batches are merged into the few partitions that they touch.
 
 After a stop, Spark runs the last micro-batch again. Every write is either idempotent or committed
 with a receipt for its batch, so nothing is lost or counted twice.

@@ -1,17 +1,13 @@
 """Streams over the raw table: curated bars, hourly load health, and restated prices."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions.prices import is_finite
 from pricelake.functions.times import floor_time
-from pricelake.operators.curation import (
-    LOAD_ORDER,
-    classify_payloads,
-    one_bar_per_day,
-    spread_payloads,
-    valid_bars,
-)
+from pricelake.operators.curation import classify_payloads, spread_payloads, valid_bars
 from pricelake.schemas import (
     BAR_KEY,
     DATE,
@@ -22,10 +18,10 @@ from pricelake.schemas import (
     TIMESTAMP,
     struct_of,
 )
-from pricelake.session import checkpoint
-from pricelake.sources.layouts import by_period_and_symbol
+from pricelake.sources.layouts import BY_YEAR
+from pricelake.sources.lookups import stored_near
 from pricelake.sources.tables import FolderTable, Layout, Partition, Receipt
-from pricelake.streaming.feeds import Feed, merge_into
+from pricelake.streaming.feeds import Feed
 
 STATUSES = ("ok", "source_error", "malformed", "empty")
 
@@ -34,6 +30,19 @@ _COUNTS = dict.fromkeys([*STATUSES, "bars"], LONG)
 TICKER_HOURS = Layout(struct_of(hour_start=TIMESTAMP, ticker=STRING, **_COUNTS), _BY_DAY)
 LOAD_HEALTH = Layout(struct_of(hour_start=TIMESTAMP, **_COUNTS, symbols=LONG), _BY_DAY)
 
+
+def _first_and_last(sightings: DataFrame) -> DataFrame:
+    """Merge a bar's sightings. Of several adjusted closes at one load time, the greatest counts."""
+    first = F.min(F.struct("first_load", (-F.col("first_adj_close")).alias("negated")))
+    last = F.max(F.struct("last_load", "last_adj_close"))
+    return sightings.groupBy(*BAR_KEY).agg(
+        first["first_load"].alias("first_load"),
+        last["last_load"].alias("last_load"),
+        (-first["negated"]).alias("first_adj_close"),
+        last["last_adj_close"].alias("last_adj_close"),
+    )
+
+
 SIGHTINGS = Layout(
     struct_of(
         symbol=STRING,
@@ -43,17 +52,22 @@ SIGHTINGS = Layout(
         first_adj_close=DOUBLE,
         last_adj_close=DOUBLE,
     ),
-    by_period_and_symbol("year(date)"),
+    BY_YEAR,
     BAR_KEY,
+    combine=_first_and_last,
 )
+RESTATED = replace(SIGHTINGS, shown="first_adj_close != last_adj_close")
 
 
 def curate_incremental(feed: Feed, curated: FolderTable) -> None:
-    """Keep `curated` (layout `LIVE_BARS`) at the newest valid bar of every symbol and date."""
+    """Keep `curated` (layout `LIVE_BARS`) at the newest valid bar of every symbol and date.
+
+    A batch appends its own winners as a delta, and reads nothing that is stored.
+    """
 
     def handle(batch: DataFrame, receipt: Receipt) -> None:
-        bars = checkpoint(valid_bars(spread_payloads(batch)).select(*BAR_KEY, *LOAD_ORDER))
-        merge_into(curated, bars, one_bar_per_day, receipt)
+        curated.append(valid_bars(spread_payloads(batch)), receipt)
+        curated.fold_deltas()
 
     feed.follow(RAW_PAYLOADS, handle)
 
@@ -83,23 +97,12 @@ def track_load_health(feed: Feed, ticker_hours: FolderTable, health: FolderTable
     feed.follow(RAW_PAYLOADS, handle)
 
 
-def _first_and_last(sightings: DataFrame) -> DataFrame:
-    """Merge a bar's sightings. Of several adjusted closes at one load time, the greatest counts."""
-    first = F.min(F.struct("first_load", (-F.col("first_adj_close")).alias("negated")))
-    last = F.max(F.struct("last_load", "last_adj_close"))
-    return sightings.groupBy(*BAR_KEY).agg(
-        first["first_load"].alias("first_load"),
-        last["last_load"].alias("last_load"),
-        (-first["negated"]).alias("first_adj_close"),
-        last["last_adj_close"].alias("last_adj_close"),
-    )
-
-
 def track_restatements(feed: Feed, sightings: FolderTable, restated: FolderTable) -> None:
     """Keep `restated` at the bars whose latest adjusted close differs from their first.
 
-    `sightings` remembers both values for every bar, since any of them may change later. The two
-    tables share the layout `SIGHTINGS`.
+    `sightings` remembers both values for every bar, since any of them may change later. The
+    tables have the layouts `SIGHTINGS` and `RESTATED`, and each gets one delta for a batch. A bar
+    that has changed back is written to `restated` once more, which takes it off the list.
     """
 
     def handle(batch: DataFrame, receipt: Receipt) -> None:
@@ -109,8 +112,12 @@ def track_restatements(feed: Feed, sightings: FolderTable, restated: FolderTable
             .select(*BAR_KEY, "load_timestamp", "load_timestamp", "adj_close", "adj_close")
             .toDF(*SIGHTINGS.schema.names)
         )
-        touched = merge_into(sightings, checkpoint(seen), _first_and_last, receipt)
-        changed = F.col("first_adj_close") != F.col("last_adj_close")
-        restated.replace(sightings.read(touched).where(changed), touched)
+        arrived = sightings.append(seen, receipt)
+        bars = _first_and_last(stored_near(sightings, arrived))
+        listed = stored_near(restated, arrived).select(*BAR_KEY, F.lit(True).alias("listed"))
+        marked = bars.join(listed.distinct(), list(BAR_KEY), "left")
+        restated.append(marked.where(F.expr(RESTATED.shown) | F.col("listed")), receipt)
+        sightings.fold_deltas()
+        restated.fold_deltas()
 
     feed.follow(RAW_PAYLOADS, handle)

@@ -1,7 +1,8 @@
 """A stream must end at the same tables however its files arrive and wherever it is stopped."""
 
 import random
-from datetime import timedelta
+from datetime import date, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -41,7 +42,7 @@ STREAMS = {
     "stream_restatements": (
         "raw_payloads",
         payloads.track_restatements,
-        [payloads.SIGHTINGS] * 2,
+        [payloads.SIGHTINGS, payloads.RESTATED],
         1,
     ),
     "stream_tick_landing": ("trade_ticks", trades.land_trades, [trades.LANDED_TRADES] * 2, 2),
@@ -173,18 +174,41 @@ def test_stopped_and_refused_appends_are_never_streamed(spark, tmp_path):
 
 
 @pytest.mark.parametrize("name", ["stream_curate_upsert", "stream_restatements"])
-def test_a_batch_of_one_symbol_leaves_most_files_alone(spark, tmp_path, name):
+def test_a_top_up_of_all_symbols_writes_in_proportion_to_what_it_brings(spark, tmp_path, name):
     _, job, layouts, _ = STREAMS[name]
+    raw, live = FolderTable(spark, str(tmp_path / "raw"), RAW), tmp_path / "live"
+    tables = [FolderTable(spark, f"{live}/{n}", layout) for n, layout in enumerate(layouts)]
+    days, price = [date(2024, 7, 1) + timedelta(n) for n in range(500)], random.Random(0).random
+    files, written = [], []
+
+    for load, loaded_days in enumerate([days, days[-10:]]):
+        histories = {str(n): [bar(day, price()) for day in loaded_days] for n in range(60)}
+        loaded = LOADED + timedelta(load)
+        raw.append(raw_frame(spark, [payload(*history, loaded) for history in histories.items()]))
+        job(TableFeed(spark, raw.path, str(tmp_path / "checkpoint")), *tables)
+        files.append(set(tables[0].read().inputFiles()))
+        written.append(sum(file.stat().st_size for file in live.rglob("*.parquet")))
+
+    assert files[0] < files[1]
+    assert written[1] - written[0] < len(tables) * 2 * (10 / 500) * written[0]
+    assert tables[-1].read().count() == 60 * (10 if name == "stream_restatements" else 500)
+
+
+def test_a_bar_that_changes_back_leaves_the_list_and_may_return_to_it(spark, tmp_path):
     raw = FolderTable(spark, str(tmp_path / "raw"), RAW)
+    layouts = payloads.SIGHTINGS, payloads.RESTATED
     tables = [FolderTable(spark, f"{tmp_path}/{n}", layout) for n, layout in enumerate(layouts)]
-    history, files = [bar("2024-01-02"), bar("2025-01-02")], []
+    listed = []
 
-    for tickers in (range(60), [0]):
-        raw.append(raw_frame(spark, [payload(str(ticker), history) for ticker in tickers]))
-        job(TableFeed(spark, raw.path, str(tmp_path / "checkpoint")), *tables)
-        files.append(set(tables[0].read().inputFiles()))
+    # The last load is older than the first.
+    for day, close in [(1, 5.0), (2, 6.0), (3, 5.0), (4, 5.0), (0, 7.0)]:
+        load = payload("A", [bar("2025-01-02", close)], LOADED + timedelta(day))
+        raw.append(raw_frame(spark, [load]))
+        payloads.track_restatements(TableFeed(spark, raw.path, f"{tmp_path}/checkpoint"), *tables)
+        listed.append(rows_of(tables[1].read(), "first_adj_close", "last_adj_close"))
 
-    assert (len(files[0]), len(files[0] - files[1])) == (16, 2)
+    assert listed == [[], [(5.0, 6.0)], [], [], [(7.0, 5.0)]]
+    assert all(Path(table.path, "rewritten").exists() for table in tables)
 
 
 def test_the_search_for_copies_reads_only_the_times_of_the_batch(spark, tmp_path, capsys):
