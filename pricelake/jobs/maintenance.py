@@ -2,8 +2,12 @@
 
 Each job publishes a new version. The space of the old one is freed by `expire_versions` if this run
 wrote it, and otherwise when the table's owner removes its `unused_folders`.
+
+Rows that leave for an archive get there before they go, and exactly once. If a job stops in
+between, its next run completes the recorded change, whatever was appended in the meantime.
 """
 
+import uuid
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -44,35 +48,38 @@ def compact_warehouse(warehouse: FolderTable) -> DataFrame:
         return table.read()
 
 
+def _new_move(source: FolderTable) -> Receipt:
+    return Receipt(f"move from {source.address}", uuid.uuid4().hex)
+
+
 def prune_raw(raw: FolderTable, archive: Table, keep_from: date) -> DataFrame:
     """Move payloads that later loads have fully superseded to `archive`; return all verdicts.
 
-    Only load days that lose a row are read again and rewritten. The archive is written first, so a
-    stop loses nothing, and the rerun does not write it again.
+    Only load days that lose a row are read again and rewritten.
     """
     with logged("prune"):
+        before = raw.read()
+        raw.settle(archive)
         version = raw.version()
-        grades = checkpoint(grade_payloads(raw.read(), keep_from))
+        grades = checkpoint(grade_payloads(before, keep_from))
         changed = grades.where(~F.col("retained") | (F.col("copies") > 1))
         if days := raw.partitions_of(changed):
-            superseded = graded_payloads(raw.read(days), changed, retained=False)
-            archive.append(superseded, Receipt(f"prune {raw.path}", str(version)))
-            raw.update(lambda rows: graded_payloads(rows, changed, True), days, based_on=version)
+            moved, kept = (graded_payloads(raw.read(days), changed, keep) for keep in (False, True))
+            raw.change_with(archive, moved, _new_move(raw), kept, days, version)
         log.info("rewrote %d load days of %s", len(days), raw)
         return grades
 
 
 def undo_runs(warehouse: FolderTable, archive: Table, days: DateRange) -> DataFrame:
-    """Move the rows of the runs inserted on `days` to `archive`; return what that does to each bar.
-
-    The archive is written first, so a stop loses nothing, and the rerun does not write it again.
-    """
+    """Move the rows of the runs inserted on `days` to `archive`; return the effect on each bar."""
     with logged(f"undo the runs of {days.first} to {days.last}"):
-        version, before, undone = warehouse.version(), warehouse.read(), days.covers("inserted_at")
-        if years := warehouse.partitions_of(before.where(undone)):
-            receipt = Receipt(f"undo {warehouse.path} {days.first} {days.last}", str(version))
-            archive.append(before.where(undone), receipt)
-            warehouse.update(lambda rows: rows.where(~undone), years, based_on=version)
+        before, undone = warehouse.read(), days.covers("inserted_at")
+        warehouse.settle(archive)
+        version = warehouse.version()
+        if years := warehouse.partitions_of(warehouse.read().where(undone)):
+            rows = warehouse.read(years)
+            moved, kept = rows.where(undone), rows.where(~undone)
+            warehouse.change_with(archive, moved, _new_move(warehouse), kept, years, version)
         return removal_effects(before, undone)
 
 

@@ -4,44 +4,71 @@ import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from pricelake.operators.curation import classify_payloads, preview, spread_payloads
+from pricelake.functions.times import DateRange
+from pricelake.operators.curation import preview, spread_payloads
+from pricelake.schemas import RAW_PAYLOADS
 from pricelake.sources.tables import Table
 
 log = logging.getLogger("pricelake.jobs")
 
 
+class Tally:
+    """Figures for the log, which Spark takes while the rows flow into a write."""
+
+    def __init__(self, counting: bool) -> None:
+        self._counting = counting and log.isEnabledFor(logging.INFO)
+        self._watched: list[tuple[str, Observation]] = []
+
+    def watch(self, rows: DataFrame, subject: str, **figures: Column) -> DataFrame:
+        """`rows`, whose first action also computes the aggregates `figures`. One has to follow."""
+        if not self._counting:
+            return rows
+        observation = Observation()
+        self._watched.append((subject, observation))
+        return rows.observe(observation, *(figure.alias(name) for name, figure in figures.items()))
+
+    def report(self) -> None:
+        for subject, observation in self._watched:
+            try:
+                figures = ", ".join(f"{n or 0} {name}" for name, n in observation.get.items())
+            except Py4JJavaError:
+                # Once Spark knows a result to be empty, it drops the steps before it from the plan.
+                figures = "not counted, as nothing came of it"
+            log.info("%s: %s", subject, figures)
+
+
 @contextmanager
-def logged(job: str) -> Iterator[None]:
-    """Log a job's start and end. A failure is logged and raised again."""
+def logged(job: str, counting: bool = True) -> Iterator[Tally]:
+    """Log a job's start, and then its tally and end. A failure is logged and raised again.
+
+    A job whose write will be skipped must not be `counting`, as its figures would never come.
+    """
     log.info("%s: started", job)
+    tally = Tally(counting)
     try:
-        yield
+        yield tally
     except Exception:
         log.exception("%s: failed", job)
         raise
+    tally.report()
     log.info("%s: done", job)
 
 
-def log_fetched(landed: DataFrame) -> None:
-    """Log how many of all landed symbols have each status, and their bars."""
-    if not log.isEnabledFor(logging.INFO):
-        return
-    totals = classify_payloads(landed).groupBy("status").agg(F.count("*"), F.sum("bar_count"))
-    for status, symbols, bars in sorted(totals.collect()):
-        log.info("%s: %d symbols with %d bars", status, symbols, bars)
-
-
-def scan_raw(raw: Table, show: int = 0) -> DataFrame:
-    """The whole raw table, ready to be parsed.
+def scan_raw(
+    raw: Table, tally: Tally | None = None, loaded: DateRange | None = None, show: int = 0
+) -> DataFrame:
+    """All payloads, or those `loaded` on some days, ready to be parsed and counted in `tally`.
 
-    Its size and `show` rows are logged. That takes extra reads, which a silent log is spared.
+    `show` rows are logged. That takes an extra read, which a silent log is spared.
     """
-    payloads = raw.read()
-    if log.isEnabledFor(logging.INFO):
-        log.info("%s holds %d payloads", raw, payloads.count())
-        for row in preview(payloads, show).collect() if show else ():
+    payloads = raw.scan("load_timestamp", loaded) if loaded else raw.read()
+    payloads = payloads.select(*RAW_PAYLOADS.names)
+    if show and log.isEnabledFor(logging.INFO):
+        for row in preview(payloads, show).collect():
             log.info("for example %s", row.asDict())
-    return spread_payloads(payloads)
+    payloads = spread_payloads(payloads)
+    return tally.watch(payloads, f"read from {raw}", payloads=F.count("*")) if tally else payloads

@@ -2,7 +2,7 @@
 
 import json
 import logging
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -16,7 +16,7 @@ from pricelake.plans import loading
 from pricelake.schemas import LOADED_BARS, WATCHLIST
 from pricelake.sources import layouts
 from pricelake.sources.datasets import Dataset, Sandbox
-from pricelake.sources.tables import FolderTable
+from pricelake.sources.tables import FolderTable, Receipt
 from tests.helpers import (
     Stopped,
     assert_same_rows,
@@ -26,6 +26,7 @@ from tests.helpers import (
     raw_frame,
     rows_of,
     stopping,
+    stopping_halfway,
     stored,
     warehouse_frame,
 )
@@ -82,11 +83,49 @@ def test_plain_appending_adds_every_bar_again_and_reports(raw, warehouse, caplog
             load.curate_and_append(raw, warehouse, NOW)
 
     assert closes(warehouse) == [1, 2, 3, 4, 6, 6, 7, 7, 8, 8, 9, 9]
-    assert "holds 4 payloads" in caplog.text
-    assert "appending 4 bars" in caplog.text
+    assert caplog.messages.count(f"read from {raw}: 4 payloads") == 2
+    assert caplog.messages.count(f"appended to {warehouse}: 4 bars") == 2
     assert caplog.text.count("for example") == 8
 
 
+@pytest.mark.parametrize(
+    "job, figures",
+    [
+        (load.append_new_bars, "1 bars"),
+        (load.upsert_latest_bars, "1 inserted, 1 updated"),
+        (load.rebuild_from_raw, "4 bars"),
+    ],
+)
+def test_the_figures_in_the_log_start_no_job(spark, raw, new_table, caplog, job, figures):
+    context, started = spark.sparkContext, []
+    for level in ("WARNING", "INFO"):
+        warehouse = new_table(level, layouts.WAREHOUSE)
+        warehouse.append(warehouse_frame(spark, STORED))
+        context.setLocalProperty("spark.jobGroup.id", warehouse.path)
+        with caplog.at_level(level, "pricelake"):
+            job(raw, warehouse, NOW)
+        context.setLocalProperty("spark.jobGroup.id", None)
+        started.append(len(context.statusTracker().getJobIdsForGroup(warehouse.path)))
+
+    assert started[0] == started[1] > 0
+    assert f"{raw}: 4 payloads" in caplog.text and f"{warehouse}: {figures}" in caplog.text
+
+
+@pytest.mark.parametrize("job", load.LOAD_MODES.values())
+def test_empty_and_repeated_loads_are_logged_too(raw, warehouse, caplog, job):
+    with caplog.at_level(logging.INFO, "pricelake"):
+        for _ in range(2):
+            job(raw, warehouse, NOW, Receipt("job", "1"), DateRange.day(NOW))
+
+    assert rows_of(warehouse.read()) == STORED and caplog.text.count(": done") == 2
+
+
+def test_a_load_can_be_limited_to_some_load_days(raw, warehouse):
+    appended = load.curate_and_append(raw, warehouse, NOW, loaded=DateRange.day(NOVEMBER))
+
+    assert rows_of(appended, "close") == [(5.0,)]
+
+
 def test_a_failed_load_is_logged_raised_and_safe_to_repeat(raw, warehouse, caplog):
     with stopping(warehouse), pytest.raises(Stopped):
         load.append_new_bars(raw, warehouse, NOW)
@@ -164,6 +203,16 @@ def test_compaction_files_by_year_and_is_stable(spark, warehouse):
     assert [Path(folder).name for folder in warehouse.folders()] == ["year=2024", "year=2025"]
 
 
+def test_expiry_frees_what_a_compaction_wrote_earlier_in_the_run(warehouse):
+    for _ in range(2):
+        maintenance.compact_warehouse(warehouse)
+
+    files, _ = maintenance.expire_versions(warehouse, timedelta(0))
+
+    assert files > 0 and warehouse.unused_folders() == []
+    assert rows_of(warehouse.read()) == STORED
+
+
 def test_a_compaction_that_loses_a_key_is_not_published(warehouse, monkeypatch):
     compacted = maintenance.compacted
     monkeypatch.setattr(maintenance, "compacted", lambda old: compacted(old).where("symbol <> 'B'"))
@@ -193,10 +242,43 @@ def test_pruning_rewrites_only_the_load_days_that_change(spark, new_table):
     raw.append(raw_frame(spark, loads))
     newest = raw.folders()[1]
 
+    versions = set()
     for _ in range(2):
         maintenance.prune_raw(raw, archive, date(2025, 12, 25))
+        versions.add(raw.version())
+
+    assert (raw.folders(), len(versions), rows_of(archive.read())) == ([newest], 1, loads[:1])
+
+
+@pytest.mark.parametrize("archived", [False, True])
+def test_a_stopped_prune_archives_once_despite_a_later_append(spark, raw, new_table, archived):
+    archive, later = new_table("archive", layouts.RAW), payload("D", [bar("2025-06-02")], NOVEMBER)
+    with stopping_halfway(raw) if archived else stopping(archive), pytest.raises(Stopped):
+        maintenance.prune_raw(raw, archive, date(2025, 12, 25))
+    raw.append(raw_frame(spark, [later]))
+
+    verdicts = maintenance.prune_raw(raw, archive, date(2025, 12, 25))
+
+    assert (rows_of(archive.read()), rows_of(raw.read())) == (
+        PAYLOADS[:1],
+        rows_of(raw_frame(spark, [*PAYLOADS[1:], later])),
+    )
+    assert rows_of(verdicts, "retained") == [(False,), *[(True,)] * 4]
+
+
+@pytest.mark.parametrize("archived", [False, True])
+def test_a_stopped_undo_archives_once_despite_a_later_append(spark, warehouse, new_table, archived):
+    archive, days = new_table("archive", layouts.WAREHOUSE), DateRange.day(NOVEMBER)
+    with stopping_halfway(warehouse) if archived else stopping(archive), pytest.raises(Stopped):
+        maintenance.undo_runs(warehouse, archive, days)
+    unrelated, straggler = (stored("D", "2025-06-02", loaded=run) for run in (NOW, NOVEMBER))
+    warehouse.append(warehouse_frame(spark, [unrelated, straggler]))
+
+    effects = maintenance.undo_runs(warehouse, archive, days)
 
-    assert (raw.folders(), raw.version(), rows_of(archive.read())) == ([newest], 2, loads[:1])
+    assert rows_of(archive.read()) == [*STORED[:2], straggler]
+    assert rows_of(warehouse.read()) == [*STORED[2:], unrelated]
+    assert rows_of(effects, "effect") == [("lost",), ("lost",), ("unchanged",)]
 
 
 def test_undoing_a_run_archives_its_rows_once_and_tells_their_effect(spark, new_table):
