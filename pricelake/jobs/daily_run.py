@@ -9,16 +9,17 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.functions.times import timestamp_literal, utc_now
-from pricelake.jobs.ingest import fetch_and_land
+from pricelake.functions.times import DateRange, timestamp_literal, utc_now
+from pricelake.jobs.ingest import fetch_and_land, land_and_log
 from pricelake.jobs.load import LOAD_MODES, loader
 from pricelake.jobs.reporting import log
 from pricelake.operators.curation import classify_payloads
 from pricelake.operators.landing import DEFAULT_PERIOD, source_available
 from pricelake.operators.universe import require_symbols
 from pricelake.schemas import LONG, STRING, struct_of
+from pricelake.sources.lookups import stamped
 from pricelake.sources.providers import Provider
-from pricelake.sources.tables import Receipt, Table
+from pricelake.sources.tables import FolderTable, Receipt, Table
 
 RUN_REPORT = struct_of(
     symbol=STRING, payloads=LONG, bars_fetched=LONG, bars_appended=LONG, warehouse_rows=LONG
@@ -50,12 +51,14 @@ class RunSettings:
     `canary` is a symbol that trades every day. A bar of it within `canary_period` shows that the
     provider is up to date; a run on a closed day needs a period longer than one day. The run waits
     up to `patience` for that bar, asking again every `poll`. `mode` says how to load, as for
-    `loader`. `notify` is told the outcome, for instance to send a mail.
+    `loader`. Unless it is to `curate_all` payloads, the run reads only those of its landing day.
+    `notify` is told the outcome, for instance to send a mail.
     """
 
     canary: str
     canary_period: str = "1d"
     mode: str | None = None
+    curate_all: bool = True
     period: str = DEFAULT_PERIOD
     patience: timedelta = timedelta(minutes=5)
     poll: timedelta = timedelta(seconds=30)
@@ -73,11 +76,13 @@ def run_elt(
     raw: Table,
     warehouse: Table,
     settings: RunSettings,
+    fetch_log: FolderTable | None = None,
 ) -> DataFrame:
     """Do the run of `run_date` and return a `RUN_REPORT` row per symbol of either table.
 
     Each of the two writes is committed together with a receipt for the run date. A retry finds the
     receipts and resumes at the stage that failed; a finished run only reports again.
+    `fetch_log` gets an entry for each landed payload, from the same answer of the provider.
     """
     writer = f"daily run {run_date}"
 
@@ -97,6 +102,8 @@ def run_elt(
     with stage("check tables"):
         raw.check()
         warehouse.check()
+        if fetch_log:
+            fetch_log.settle(raw)
         landed_at, loaded_at = raw.last_token(writer), warehouse.last_token(writer)
     if landed_at is None:
         with stage("check watchlist"):
@@ -104,18 +111,22 @@ def run_elt(
         with stage("check provider"):
             wait_for_provider(watchlist.sparkSession, provider, run_date, settings)
         with stage("fetch and land"):
-            now = utc_now()
+            now, period = utc_now(), settings.period
             landed_at = now.isoformat()
-            receipt = Receipt(writer, landed_at)
-            fetch_and_land(watchlist, provider, raw, run_date, now, settings.period, receipt)
+            if fetch_log:
+                land_and_log(watchlist, provider, raw, fetch_log, run_date, now, period, writer)
+            else:
+                receipt = Receipt(writer, landed_at)
+                fetch_and_land(watchlist, provider, raw, run_date, now, period, receipt)
+    landed = datetime.fromisoformat(landed_at)
     if loaded_at is None:
         with stage("curate and load"):
-            now = utc_now()
+            now, days = utc_now(), None if settings.curate_all else DateRange.day(landed)
             loaded_at = now.isoformat()
-            loader(warehouse, settings.mode)(raw, warehouse, now, Receipt(writer, loaded_at))
+            loader(warehouse, settings.mode)(raw, warehouse, now, Receipt(writer, loaded_at), days)
     tell(Outcome(run_date))
-    times = datetime.fromisoformat(landed_at), datetime.fromisoformat(loaded_at)
-    return run_report(raw.read(), warehouse.read(), *times)
+    fetched = _bars_fetched(raw, fetch_log, landed)
+    return run_report(raw.read(), fetched, warehouse.read(), datetime.fromisoformat(loaded_at))
 
 
 def wait_for_provider(
@@ -132,19 +143,23 @@ def wait_for_provider(
         time.sleep(pause)
 
 
+def _bars_fetched(raw: Table, fetch_log: Table | None, at: datetime) -> DataFrame:
+    """The bars that each symbol landed `at` that time. Without a log, its payload is parsed."""
+    if fetch_log:
+        counts = stamped(fetch_log, "logged_at", at).select("ticker", "logged_bars")
+    else:
+        counts = classify_payloads(stamped(raw, "load_timestamp", at)).select("ticker", "bar_count")
+    return counts.toDF("symbol", "bars_fetched")
+
+
 def run_report(
-    raw: DataFrame, warehouse: DataFrame, landed_at: datetime, loaded_at: datetime
+    raw: DataFrame, fetched: DataFrame, warehouse: DataFrame, loaded_at: datetime
 ) -> DataFrame:
-    """Per symbol, the rows of both tables and what the run added. Only its payloads are parsed."""
-    symbol = F.col("ticker").alias("symbol")
-    fetched = classify_payloads(raw.where(F.col("load_timestamp") == timestamp_literal(landed_at)))
+    """Per symbol, the rows of both tables and what the run added."""
     appended = F.col("inserted_at") == timestamp_literal(loaded_at)
     counts = (
-        raw.select(symbol, F.lit(1).alias("payloads"))
-        .unionByName(
-            fetched.select(symbol, F.col("bar_count").alias("bars_fetched")),
-            allowMissingColumns=True,
-        )
+        raw.select(F.col("ticker").alias("symbol"), F.lit(1).alias("payloads"))
+        .unionByName(fetched, allowMissingColumns=True)
         .unionByName(
             warehouse.select(
                 "symbol",

@@ -13,6 +13,7 @@ INSERTED_AT = datetime(2026, 1, 1, 1, 0)
 
 BACKFILL_DAYS = DateRange(date(2025, 1, 1), date(2025, 6, 30))
 UNDONE_RUNS = DateRange(date(2025, 12, 6), date(2025, 12, 6))
+LATER_RUNS_FROM = datetime(2025, 12, 1)
 KEEP_PAYLOADS_FROM = date(2025, 12, 25)
 REPLAYED_OPENS = DateRange(date(2025, 11, 24), date(2025, 12, 31))
 FRESH_AS_OF = date(2025, 12, 5)
@@ -20,6 +21,7 @@ FRESH_AS_OF = date(2025, 12, 5)
 REPORT_YEAR = 2025
 PERFORMANCE_AS_OF = date(2025, 11, 28)
 COMPARED_DAYS = DateRange(date(2025, 9, 1), date(2025, 11, 28))
+PORTFOLIO_DAYS = DateRange(date(2025, 1, 1), date(2025, 11, 28))
 TEST_FROM = date(2025, 9, 1)
 
 PREVIEW_ORDER = ("ticker", "load_timestamp", "request_period", "request_interval", "data")

@@ -13,13 +13,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from pricelake.functions.times import DateRange
+from pricelake.functions.times import DateRange, date_literal, day_of
+from pricelake.operators.skew import join_lookup
 from pricelake.operators.universe import filter_universe
-from pricelake.schemas import BAR_VALUES, PAYLOAD_KEYS, PROVIDER_ANSWERS, PROVIDER_BARS
+from pricelake.schemas import (
+    BAR_VALUES,
+    PAYLOAD_KEYS,
+    PROVIDER_ANSWERS,
+    PROVIDER_BARS,
+    RANGE_ANSWERS,
+)
 from pricelake.session import checkpoint
 
 log = logging.getLogger(__name__)
 
+# Takes a ticker with the first and the last day that are wanted.
+Download = Callable[[str, date, date], pd.DataFrame]
+
 
 class Provider(Protocol):
     """A source of daily bars."""
@@ -31,6 +41,13 @@ class Provider(Protocol):
         no row at all. The result may be read more than once and must not change in between.
         """
 
+    def ranges(self, requests: DataFrame) -> DataFrame:
+        """Like `history`, for rows with a `ticker` and their own `first_day` and `last_day`.
+
+        A ticker's ranges do not overlap. Each row of the result, in the `RANGE_ANSWERS` schema,
+        repeats the range that it answers.
+        """
+
 
 def project_bar_fields(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Keep and type the provider bar columns. `columns` has the source's names that differ."""
@@ -58,20 +75,32 @@ class TableProvider:
     def history(self, symbols: DataFrame, days: DateRange) -> DataFrame:
         bars = filter_lookback(project_bar_fields(self.bars, self.columns), days)
         served = symbols.join(self.errors, "ticker", "left_anti")
-        failed = self.errors.join(symbols, "ticker", "left_semi")
-        request = f"TableProvider.history(%s, {days.first}, {days.last}): listed as failing"
-        failures = failed.select(
-            "ticker",
+        failures = self._failures(_with_range(symbols, days)).drop("first_day", "last_day")
+        return filter_universe(bars, served).unionByName(failures, allowMissingColumns=True)
+
+    def ranges(self, requests: DataFrame) -> DataFrame:
+        served = requests.join(self.errors, "ticker", "left_anti")
+        wanted = served.withColumn("day", F.explode(F.sequence("first_day", "last_day")))
+        bars = project_bar_fields(self.bars, self.columns).withColumn("day", day_of("bar_ts"))
+        found = join_lookup(bars, wanted, ["ticker", "day"], "inner")
+        answers = found.unionByName(self._failures(requests), allowMissingColumns=True)
+        return answers.select(*RANGE_ANSWERS.names)
+
+    def _failures(self, requests: DataFrame) -> DataFrame:
+        request = ["ticker", "first_day", "last_day"]
+        spelt = F.concat_ws(", ", *request)
+        trace = F.format_string("TableProvider.history(%s): listed as failing", spelt)
+        return self.errors.join(requests, "ticker").select(
+            *request,
             F.col("message").alias("error"),
             F.lit("ListedFailure").alias("error_type"),
-            F.format_string(request, "ticker").alias("trace"),
+            trace.alias("trace"),
         )
-        return filter_universe(bars, served).unionByName(failures, allowMissingColumns=True)
 
 
 @dataclass(frozen=True)
 class ClientProvider:
-    """Calls `download(ticker, first_day, last_day)` on the executors, once per symbol.
+    """Calls `download(ticker, first_day, last_day)` on the executors, once per request.
 
     `download` returns a pandas frame whose columns carry the payload's keys. The date may be its
     index, and the header may have further levels. An exception is logged on the executor and
@@ -79,32 +108,48 @@ class ClientProvider:
     `concurrency` calls run at once.
     """
 
-    download: Callable[[str, date, date], pd.DataFrame]
+    download: Download
     concurrency: int = 16
 
     def history(self, symbols: DataFrame, days: DateRange) -> DataFrame:
+        return self.ranges(_with_range(symbols, days)).select(*PROVIDER_ANSWERS.names)
+
+    def ranges(self, requests: DataFrame) -> DataFrame:
         download = self.download
-        schema = to_arrow_schema(PROVIDER_ANSWERS)
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for ticker in batch["ticker"].to_pylist():
-                    try:
-                        rows = _bar_batch(ticker, download(ticker, days.first, days.last), schema)
-                    except Exception as error:
-                        log.exception("the request for %s failed", ticker)
-                        failure = {
-                            "ticker": ticker,
-                            "error": str(error),
-                            "error_type": type(error).__qualname__,
-                            "trace": traceback.format_exc(),
-                        }
-                        rows = pa.RecordBatch.from_pylist([failure], schema)
-                    yield rows
-
-        requests = symbols.select("ticker").repartition(self.concurrency, "ticker")
-        answers = requests.mapInArrow(answer, PROVIDER_ANSWERS)
-        return checkpoint(answers.where(days.covers("bar_ts") | F.col("error").isNotNull()))
+            for request in (row for batch in batches for row in batch.to_pylist()):
+                rows = call_client(download, **request)
+                for name in ("first_day", "last_day"):
+                    rows = rows.append_column(name, pa.repeat(request[name], len(rows)))
+                yield rows
+
+        asked = requests.select("ticker", "first_day", "last_day")
+        spread = asked.repartition(self.concurrency, "ticker", "first_day")
+        in_range = day_of("bar_ts").between(F.col("first_day"), F.col("last_day"))
+        answers = spread.mapInArrow(answer, RANGE_ANSWERS)
+        return checkpoint(answers.where(in_range | F.col("error").isNotNull()))
+
+
+def call_client(download: Download, ticker: str, first_day: date, last_day: date) -> pa.RecordBatch:
+    """One call's bars as `PROVIDER_ANSWERS`, or one row that describes its exception."""
+    schema = to_arrow_schema(PROVIDER_ANSWERS)
+    try:
+        return _bar_batch(ticker, download(ticker, first_day, last_day), schema)
+    except Exception as error:
+        log.exception("the request for %s failed", ticker)
+        failure = {
+            "ticker": ticker,
+            "error": str(error),
+            "error_type": type(error).__qualname__,
+            "trace": traceback.format_exc(),
+        }
+        return pa.RecordBatch.from_pylist([failure], schema)
+
+
+def _with_range(symbols: DataFrame, days: DateRange) -> DataFrame:
+    ends = {"first_day": date_literal(days.first), "last_day": date_literal(days.last)}
+    return symbols.select("ticker").withColumns(ends)
 
 
 def _bar_batch(ticker: str, frame: pd.DataFrame, schema: pa.Schema) -> pa.RecordBatch:
