@@ -7,8 +7,10 @@ from pricelake.operators import mart
 from pricelake.operators.load_audit import as_variants
 from pricelake.operators.market import traded_value_rollup
 from pricelake.operators.revisions import bar_versions
-from pricelake.operators.warehouse import symbol_documents
+from pricelake.operators.warehouse import STORED_ORDER, symbol_documents
+from pricelake.schemas import BAR_KEY
 from pricelake.session import session_setting
+from pricelake.sources.catalog import CatalogTable, quoted
 from pricelake.sources.tables import FolderTable, Table
 
 
@@ -23,6 +25,28 @@ def export_documents(warehouse: Table, documents: FolderTable) -> None:
         log.info("the documents are in %s", ", ".join(documents.folders()))
 
 
+def serve_current_bars(warehouse: CatalogTable, view: str) -> str:
+    """Define `view` beside the table, and return its full name.
+
+    It shows the current copy of each bar with its number of `copies`, also after later appends.
+    Being plain SQL in the catalog, it needs none of this package to be read.
+    """
+    columns, key = warehouse.layout.schema.names, ", ".join(BAR_KEY)
+    others = [name for name in columns if name not in (*BAR_KEY, *STORED_ORDER)]
+    shown = ", ".join(name if name in BAR_KEY else f"bar.{name}" for name in columns)
+    name = quoted(f"{warehouse.name.rpartition('.')[0]}.{view}")
+    with logged("serve current bars"):
+        warehouse.create()
+        warehouse.spark.sql(f"""
+            CREATE OR REPLACE VIEW {name} AS
+            SELECT {shown}, copies FROM (
+                SELECT {key}, max(struct({", ".join([*STORED_ORDER, *others])})) AS bar,
+                    count(*) AS copies
+                FROM {quoted(warehouse.name)} GROUP BY {key}
+            )""")
+    return name
+
+
 def store_variants(raw: Table, variants: FolderTable) -> None:
     """Write the raw table with its payloads as variants, which can be queried by any path."""
     # JSON allows a key to repeat. Without this setting, such a payload would count as unparsed.

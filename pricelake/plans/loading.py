@@ -7,13 +7,21 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelake.functions.times import timestamp_literal
 from pricelake.jobs import load, maintenance, publish
 from pricelake.operators.mart import joined_star
 from pricelake.operators.warehouse import current_bars, document_bars
-from pricelake.plans.parameters import BACKFILL_DAYS, INSERTED_AT, KEEP_PAYLOADS_FROM, UNDONE_RUNS
-from pricelake.schemas import PRICE_WAREHOUSE, RAW_PAYLOADS
+from pricelake.plans.parameters import (
+    BACKFILL_DAYS,
+    INSERTED_AT,
+    KEEP_PAYLOADS_FROM,
+    LATER_RUNS_FROM,
+    UNDONE_RUNS,
+)
+from pricelake.schemas import BAR_KEY, PRICE_WAREHOUSE, RAW_PAYLOADS
 from pricelake.session import checkpoint
 from pricelake.sources import layouts
+from pricelake.sources.catalog import CatalogTable
 from pricelake.sources.datasets import Dataset, Sandbox
 from pricelake.sources.jdbc import Database, JdbcTable, embedded_database
 
@@ -69,6 +77,23 @@ def _load_between(payloads: DataFrame, lake: Database, dwh: Database) -> DataFra
     return warehouse.read()
 
 
+def serve_catalog_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the warehouse as a named table, and read its current bars through a view by name.
+
+    The view is defined between two appends, and shows the second without being touched.
+    """
+    data, schema = Sandbox(spark, data_dir), f"pricelake_{uuid.uuid4().hex[:12]}"
+    # Buckets by the whole key spread the many copies of a busy symbol's bars.
+    table = CatalogTable(
+        spark, f"{schema}.stock_prices_dwh", layouts.WAREHOUSE, data.scratch, bucket_by=BAR_KEY
+    )
+    later = F.col("inserted_at") >= timestamp_literal(LATER_RUNS_FROM)
+    table.append(data.warehouse.where(~later))
+    view = publish.serve_current_bars(table, "current_prices")
+    table.append(data.warehouse.where(later))
+    return spark.table(view)
+
+
 def backfill_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild half a year of the warehouse from the raw loads, and return the whole table."""
     data = Sandbox(spark, data_dir)
