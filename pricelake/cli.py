@@ -2,7 +2,7 @@
 
 A table is given as a folder path. Where a job only reads or appends, it may also be
 sql:NAME/SCHEMA.TABLE, with the connection in the environment variables NAME_URL, NAME_USER and
-NAME_PASSWORD.
+NAME_PASSWORD, or catalog:SCHEMA.TABLE, a named table in the session's catalog.
 """
 
 import argparse
@@ -16,21 +16,24 @@ from pyspark.sql.types import StructType
 
 from pricelake import schemas
 from pricelake.functions.times import DateRange, utc_now
-from pricelake.jobs import daily_run, ingest, load, maintenance, publish
+from pricelake.jobs import daily_run, ingest, load, maintenance, publish, repair, transfer
 from pricelake.operators.curation import numbered_preview
-from pricelake.operators.landing import DEFAULT_PERIOD
+from pricelake.operators.landing import DEFAULT_PERIOD, failed_requests
 from pricelake.plans import named_queries
 from pricelake.plans.parameters import PREVIEW_ORDER
 from pricelake.session import build_session
 from pricelake.sources import layouts
+from pricelake.sources.catalog import CatalogTable
 from pricelake.sources.datasets import Dataset
 from pricelake.sources.jdbc import Database, JdbcTable
+from pricelake.sources.provider_source import provider_table
 from pricelake.sources.providers import ClientProvider, Provider
 from pricelake.sources.tables import FolderTable, Layout, Table
 from pricelake.streaming import payloads, trades
 from pricelake.streaming.feeds import Feed, TableFeed
 
 SQL_PREFIX = "sql:"
+CATALOG_PREFIX = "catalog:"
 CLIENT_PREFIX = "call:"
 TABLE_PREFIX = "table:"
 TABLE_KINDS = {"raw": layouts.RAW, "warehouse": layouts.WAREHOUSE}
@@ -44,7 +47,7 @@ STREAMS = {
     ),
     "restatements": (
         payloads.track_restatements,
-        {"sightings": payloads.SIGHTINGS, "restated": payloads.SIGHTINGS},
+        {"sightings": payloads.SIGHTINGS, "restated": payloads.RESTATED},
     ),
     "trade-landing": (
         trades.land_trades,
@@ -67,6 +70,12 @@ OPTIONS = {
     "--warehouse": {"help": "the table of daily bars"},
     "--target": {"help": "the folder of the table to write or inspect"},
     "--quarantine": {"help": "the folder of the table for rejected rows"},
+    "--log": {"help": "the folder of the table that logs each request", "default": None},
+    "--source": {"help": "a warehouse table made elsewhere, as sql:NAME/SCHEMA.TABLE"},
+    "--split-by": {"help": "the columns along which to cut it", "nargs": "+", "default": ()},
+    "--connections": {"help": "how many parts to read at once", "type": int, "default": 8},
+    "--view": {"help": "the name of the view", "default": "current_prices"},
+    "--where": {"help": "a SQL condition that names tickers, and may limit the date"},
     "--watchlist": {"help": "Parquet with a ticker column"},
     "--ticks": {"help": "Parquet of single trades"},
     "--actions": {"help": "Parquet of corporate actions"},
@@ -85,6 +94,16 @@ OPTIONS = {
         "choices": load.LOAD_MODES,
         "default": None,
     },
+    "--only-new": {
+        "help": "curate only the payloads of the landing day",
+        "action": "store_true",
+        "default": False,
+    },
+    "--loaded-since": {
+        "help": "curate only the payloads loaded from this day on",
+        "type": date.fromisoformat,
+        "default": None,
+    },
     "--first": {"help": "the first day of the range", "type": date.fromisoformat},
     "--last": {"help": "the last day of the range", "type": date.fromisoformat},
     "--keep-from": {"help": "keep all payloads loaded since this day", "type": date.fromisoformat},
@@ -112,14 +131,21 @@ def command(name: str, *options: str) -> Callable[[Command], Command]:
 
 
 def _table(spark: SparkSession, location: str, layout: Layout) -> Table:
-    if not location.startswith(SQL_PREFIX):
-        return FolderTable(spark, location, layout)
+    if location.startswith(CATALOG_PREFIX):
+        spread = layout.sort_by[:1] or ["ticker"]
+        return CatalogTable(spark, location.removeprefix(CATALOG_PREFIX), layout, bucket_by=spread)
+    if location.startswith(SQL_PREFIX):
+        return _sql_table(spark, location, layout)
+    return FolderTable(spark, location, layout)
+
+
+def _sql_table(spark: SparkSession, location: str, layout: Layout, **reading) -> JdbcTable:
     database, _, name = location.removeprefix(SQL_PREFIX).partition("/")
-    return JdbcTable(spark, Database.from_environment(database), name, layout.schema)
+    return JdbcTable(spark, Database.from_environment(database), name, layout.schema, **reading)
 
 
 def _folder_table(spark: SparkSession, location: str, layout: Layout) -> FolderTable:
-    if location.startswith(SQL_PREFIX):
+    if location.startswith((SQL_PREFIX, CATALOG_PREFIX)):
         raise ValueError(f"this job rewrites {location}, which takes a folder table")
     return FolderTable(spark, location, layout)
 
@@ -145,29 +171,36 @@ def _fetch_inputs(
 
 
 _FETCH = ("--watchlist", "--provider", "--raw", "--run-date")
+_LOAD = ("--warehouse", "--mode", "--only-new")
 _WAIT = ("--canary", "--canary-period", "--patience")
 
 
-@command("daily-run", *_FETCH, *_WAIT, "--period", "--warehouse", "--mode", "--notify")
+@command("daily-run", *_FETCH, *_WAIT, "--period", *_LOAD, "--log", "--notify")
 def _daily_run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Check the provider, fetch, land, curate and load; a retry resumes where it failed."""
     settings = daily_run.RunSettings(
         canary=args.canary,
         canary_period=args.canary_period,
         mode=args.mode,
+        curate_all=not args.only_new,
         period=args.period,
         patience=timedelta(seconds=args.patience),
         notify=pkgutil.resolve_name(args.notify) if args.notify else None,
     )
-    warehouse = _table(spark, args.warehouse, layouts.WAREHOUSE)
-    return daily_run.run_elt(args.run_date, *_fetch_inputs(spark, args), warehouse, settings)
+    inputs = *_fetch_inputs(spark, args), _table(spark, args.warehouse, layouts.WAREHOUSE)
+    fetch_log = _folder_table(spark, args.log, layouts.FETCH_LOG) if args.log else None
+    return daily_run.run_elt(args.run_date, *inputs, settings, fetch_log)
 
 
-@command("land", *_FETCH, "--period")
+@command("land", *_FETCH, "--period", "--log")
 def _land(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Fetch every watched symbol and land its history or its error."""
-    inputs = _fetch_inputs(spark, args)
-    return ingest.fetch_and_land(*inputs, args.run_date, utc_now(), args.period).drop("data")
+    """Fetch every watched symbol and land its history or its error; with --log, once a day."""
+    *requests, raw = _fetch_inputs(spark, args)
+    timing = args.run_date, utc_now(), args.period
+    if not args.log:
+        return ingest.fetch_and_land(*requests, raw, *timing).drop("data")
+    tables = raw, _folder_table(spark, args.log, layouts.FETCH_LOG)
+    return ingest.logged_fetch(*tables, ingest.land_and_log(*requests, *tables, *timing))
 
 
 @command("refetch", *_FETCH, "--period")
@@ -176,12 +209,42 @@ def _refetch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return ingest.refetch_failed(*_fetch_inputs(spark, args), args.run_date, utc_now(), args.period)
 
 
-@command("log-failures", "--watchlist", "--provider", "--run-date", "--period", "--target")
-def _log_failures(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Request every watched symbol, and append those that fail or are empty to a log table."""
-    inputs = _requests(spark, args)
-    failures = _folder_table(spark, args.target, layouts.FETCH_FAILURES)
-    return ingest.log_failures(*inputs, failures, args.run_date, utc_now(), args.period)
+@command("failures", "--target", "--first", "--last")
+def _failures(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show the failed and empty requests of a range of days, from the log table at --target."""
+    fetch_log = _folder_table(spark, args.target, layouts.FETCH_LOG)
+    return failed_requests(fetch_log.scan("logged_at", DateRange(args.first, args.last)))
+
+
+@command("ask", "--provider", "--run-date", "--period", "--where")
+def _ask(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Ask a call:MODULE:FUNCTION provider for only the tickers and dates of a condition."""
+    download = pkgutil.resolve_name(args.provider.removeprefix(CLIENT_PREFIX))
+    days = DateRange.trailing(args.period, args.run_date)
+    return provider_table(spark, download, days).where(args.where)
+
+
+@command("repair", "--watchlist", "--provider", "--calendar", "--warehouse")
+def _repair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Fetch and append the trading days that are missing inside stored histories."""
+    calendar = _parquet(spark, args.calendar, schemas.TRADING_DAYS)
+    warehouse = _table(spark, args.warehouse, layouts.WAREHOUSE)
+    return repair.repair_gaps(*_requests(spark, args), calendar, warehouse, utc_now())
+
+
+@command("import", "--source", "--warehouse", "--split-by", "--connections")
+def _import(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Copy and verify the runs of a SQL warehouse table that were not imported yet."""
+    reading = {"connections": args.connections, "split_by": args.split_by}
+    source = _sql_table(spark, args.source, layouts.WAREHOUSE, **reading)
+    return transfer.import_runs(source, _table(spark, args.warehouse, layouts.WAREHOUSE))
+
+
+@command("serve", "--warehouse", "--view")
+def _serve(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Define a view of the current bars beside a catalog:SCHEMA.TABLE warehouse."""
+    warehouse = CatalogTable(spark, args.warehouse.removeprefix(CATALOG_PREFIX), layouts.WAREHOUSE)
+    return spark.table(publish.serve_current_bars(warehouse, args.view))
 
 
 @command("preview", "--raw", "--rows", "--order-by")
@@ -199,11 +262,13 @@ def _top_up(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return ingest.top_up(*_fetch_inputs(spark, args), warehouse, actions, args.run_date, utc_now())
 
 
-@command("curate", "--raw", "--warehouse", "--mode")
+@command("curate", "--raw", "--warehouse", "--mode", "--loaded-since")
 def _curate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn the landed payloads into bars and load the warehouse."""
     warehouse = _table(spark, args.warehouse, layouts.WAREHOUSE)
-    load.loader(warehouse, args.mode)(_table(spark, args.raw, layouts.RAW), warehouse, utc_now())
+    raw = _table(spark, args.raw, layouts.RAW)
+    loaded = DateRange(args.loaded_since, date.max) if args.loaded_since else None
+    load.loader(warehouse, args.mode)(raw, warehouse, utc_now(), loaded=loaded)
 
 
 @command("backfill", "--raw", "--warehouse", "--first", "--last")

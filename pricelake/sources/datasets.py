@@ -22,6 +22,7 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "trade_ticks": schemas.TRADE_TICKS,
     "corporate_actions": schemas.CORPORATE_ACTIONS,
     "trading_days": schemas.TRADING_DAYS,
+    "first_prints": schemas.FIRST_PRINTS,
 }
 
 

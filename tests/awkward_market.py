@@ -38,6 +38,8 @@ def write_awkward_market(folder, seed=0):
         "trade_ticks": _ticks(chance),
         "corporate_actions": _actions(chance, days),
     }
+    prints = {row[:2]: (*row[:6], row[7]) for row in tables["price_warehouse"]}
+    tables["first_prints"] = [*prints.values(), *list(prints.values())[::13]]
     for name, rows in tables.items():
         chance.shuffle(rows)
         write_rows(folder / f"{name}.parquet", rows, TABLE_SCHEMAS[name])
