@@ -1,17 +1,16 @@
-"""Which symbols move together: nearest neighbours, correlated groups and the common factor.
+"""Which symbols move together: correlated groups and the common factor.
 
 A symbol's returns over a range of days become a centred vector. At unit length, the dot product of
-two such vectors is their correlation. The searches run in `tiles`, each of which emits a few rows
+two such vectors is their correlation. The search runs in `tiles`, each of which emits a few rows
 per symbol, and exact copies of a series are set aside beforehand.
 """
 
 import math
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions.prices import clip
@@ -19,23 +18,13 @@ from pricelake.functions.times import DateRange
 from pricelake.operators.graphs import connected_components
 from pricelake.operators.series import clipped_return, returns_during
 from pricelake.operators.skew import join_lookup
-from pricelake.operators.tiles import (
-    compare_in_tiles,
-    compare_within_reach,
-    copies_per_visitor,
-    matrix_of,
-    sum_over_batches,
-)
+from pricelake.operators.tiles import compare_within_reach, dot, matrix_of, sum_over_batches, total
 from pricelake.operators.trading_calendar import list_days, on_trading_days
 from pricelake.session import checkpoint
 
-BUCKET_SYMBOLS = 1024
-FIRST_BANDS = 4
 ROUNDING_MARGIN = 1e-6
 
 _ROWS_AT_ONCE = 1024
-_DEPTHS_TRIED = 16
-_MATCHES = "symbol string, neighbor string, correlation double"
 
 
 def return_series(
@@ -57,22 +46,14 @@ def return_series(
         .where(F.size("by_day") >= min_returns)
         .select("symbol", series.alias("series"))
         .where(F.array_min("series") < F.array_max("series"))
-        .withColumn("mean", _total(F.col("series")) / F.size("series"))
+        .withColumn("mean", total(F.col("series")) / F.size("series"))
         .withColumn("centred", F.transform("series", lambda x: x - F.col("mean")))
-        .withColumn("length", F.sqrt(_dot(F.col("centred"), F.col("centred"))))
+        .withColumn("length", F.sqrt(dot(F.col("centred"), F.col("centred"))))
         .withColumn("vector", F.transform("centred", lambda x: x / F.col("length")))
         .select("symbol", "vector", "length")
     )
 
 
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
-
-
-def _dot(left: Column, right: Column) -> Column:
-    return _total(F.zip_with(left, right, lambda x, y: x * y))
-
-
 def first_factor(series: DataFrame) -> DataFrame:
     """Each symbol's `loading` on the first principal component, and the share that it `explained`.
 
@@ -102,107 +83,10 @@ def _aligned(series: DataFrame) -> DataFrame:
         sums = entries.reshape(-1, math.isqrt(entries.size))
         leading = np.linalg.eigh(sums[:-1]).eigenvectors[:, -1]
         factor = (leading if leading @ sums[-1] >= 0 else -leading).tolist()
-    alignment = _dot(F.col("vector"), F.lit(factor).cast("array<double>"))
+    alignment = dot(F.col("vector"), F.lit(factor).cast("array<double>"))
     return series.withColumn("alignment", alignment)
 
 
-def _best_matches(members: pd.DataFrame, visitors: pd.DataFrame, count: int) -> pd.DataFrame:
-    """Each visitor's `count` most correlated members other than itself."""
-    scores = matrix_of(visitors) @ matrix_of(members).T
-    kept = min(count + 1, len(members))
-    best = np.argpartition(scores, -kept, axis=1)[:, -kept:]
-    matches = pd.DataFrame(
-        {
-            "symbol": visitors["symbol"].to_numpy().repeat(kept),
-            "neighbor": members["symbol"].to_numpy()[best.ravel()],
-            "correlation": np.take_along_axis(scores, best, axis=1).ravel().clip(-1, 1),
-        }
-    )
-    return matches[matches["symbol"] != matches["neighbor"]]
-
-
-def _top(matches: DataFrame, count: int) -> DataFrame:
-    distinct = matches.groupBy("symbol", "neighbor").agg(F.max("correlation").alias("correlation"))
-    best_first = Window.partitionBy("symbol").orderBy(F.desc("correlation"), "neighbor")
-    numbered = distinct.withColumn("_place", F.row_number().over(best_first))
-    return numbered.where(F.col("_place") <= count).drop("_place")
-
-
-def _in_buckets(vectors: DataFrame, planes: int, first_band: int) -> DataFrame:
-    """A row with the bucket as `cell` for each band from `first_band` up to the vector's `bands`.
-
-    A bucket says on which side of each of the band's random hyperplanes a vector lies.
-    """
-
-    def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for band in range(first_band, batch["bands"].max()):
-                rows = batch[batch["bands"] > band]
-                matrix = matrix_of(rows)
-                normals = np.random.default_rng(band).normal(size=(matrix.shape[1], planes))
-                cell = (band << planes) + (matrix @ normals > 0) @ (1 << np.arange(planes))
-                yield rows[["symbol", "vector"]].assign(cell=cell)
-
-    return vectors.mapInPandas(locate, "symbol string, vector array<double>, cell long")
-
-
-def _cheapest_depth(askers: DataFrame, members: int, deepest: int) -> int:
-    """The number of bands that shuffles least, if askers with more `bands` meet everyone instead.
-
-    Each further band is sent all members, however few askers need it.
-    """
-    depths = np.unique(np.geomspace(FIRST_BANDS, deepest, _DEPTHS_TRIED).round().astype(int))
-    further = F.greatest(F.col("bands") - FIRST_BANDS, F.lit(0))
-    costs = [
-        F.sum(F.when(F.col("bands") <= depth, further).otherwise(copies_per_visitor(members)))
-        for depth in depths.tolist()
-    ]
-    return int(depths[np.argmin(members * (depths - FIRST_BANDS) + askers.agg(*costs).first())])
-
-
-def nearest_neighbors(series: DataFrame, count: int = 5, recall: float = 0.97) -> DataFrame:
-    """Each symbol's `count` most correlated others; a true one is found with chance `recall`.
-
-    Symbols meet in the buckets of random hyperplanes. Two at an angle a share a bucket of n planes
-    with the chance (1 - a / pi)^n. A few bands show how wide the angle to a symbol's last neighbour
-    can be at most, and thus how many more bands that symbol needs. Those for which the further
-    bands would cost more than meeting everyone are compared with everyone.
-
-    The correlations are exact. A miss is a good neighbour in the place of a slightly better one.
-    """
-    vectors = checkpoint(series.select("symbol", "vector"))
-    # Of many copies of a series, one list's worth is enough for everyone to choose from.
-    copy = F.row_number().over(Window.partitionBy("vector").orderBy("symbol"))
-    candidates = vectors.withColumn("copy", copy).where(F.col("copy") <= count + 1).drop("copy")
-    candidates = checkpoint(candidates)
-    n_candidates = candidates.count()
-    planes = math.ceil(math.log2(max(n_candidates / BUCKET_SYMBOLS, 1)))
-    kernel = partial(_best_matches, count=count)
-
-    def search_bands(askers: DataFrame, first: int, end: int) -> DataFrame:
-        members = _in_buckets(candidates.withColumn("bands", F.lit(end)), planes, first)
-        return compare_in_tiles(members, _in_buckets(askers, planes, first), kernel, _MATCHES)
-
-    def search_all(askers: DataFrame) -> DataFrame:
-        sides = (rows.withColumn("cell", F.lit(0)) for rows in (candidates, askers))
-        return compare_in_tiles(*sides, kernel, _MATCHES)
-
-    if 2**planes <= FIRST_BANDS:
-        return _top(search_all(vectors), count)
-    starters = vectors.withColumn("bands", F.lit(FIRST_BANDS))
-    found = checkpoint(_top(search_bands(starters, 0, FIRST_BANDS), count))
-    last = F.when(F.count("*") == count, F.min("correlation")).alias("last")
-    meeting = F.least((1 - F.acos("last") / math.pi) ** planes, F.lit(recall))
-    bands = F.when(F.col("last") > 0, F.ceil(math.log(1 - recall) / F.log1p(-meeting)))
-    known = vectors.join(found.groupBy("symbol").agg(last), "symbol", "left")
-    askers = checkpoint(known.withColumn("bands", bands))
-    depth = _cheapest_depth(askers, n_candidates, 2**planes)
-    banded = askers.where(F.col("bands").between(FIRST_BANDS + 1, depth))
-    deeper = search_bands(banded, FIRST_BANDS, depth)
-    rest = search_all(askers.where(F.col("bands").isNull() | (F.col("bands") > depth)))
-    return _top(found.unionByName(deeper).unionByName(rest), count)
-
-
 def _spanning_links(
     symbols: np.ndarray,
     matrix: np.ndarray,

@@ -6,7 +6,7 @@ from operator import add, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, StringType
 
 from pricelake.session import checkpoint
 
@@ -24,11 +24,11 @@ def join_lookup(
     how: str,
     counted: DataFrame | None = None,
 ) -> DataFrame:
-    """Join many `facts` per key to a flat `lookup` that has one row per key, or a few.
+    """Join many `facts` per key to a `lookup` of texts, numbers and lists of numbers.
 
-    The lookup is computed and measured first. If it is small it is broadcast and the facts are not
-    shuffled at all; otherwise the join is salted. `how` is inner, left, left_semi or left_anti.
-    `counted` is as for `salted_join`.
+    The lookup has one row per key, or a few. It is computed and measured first. If it is small it
+    is broadcast and the facts are not shuffled at all; otherwise the join is salted. `how` is
+    inner, left, left_semi or left_anti. `counted` is as for `salted_join`.
     """
     lookup = checkpoint(lookup)
     if _size_in_bytes(lookup) <= BROADCAST_BYTES:
@@ -75,6 +75,8 @@ def salted_join(
 def _size_in_bytes(rows: DataFrame) -> int:
     texts = [f.name for f in rows.schema if isinstance(f.dataType, StringType | BinaryType)]
     lengths = [F.coalesce(F.octet_length(name), F.lit(0)) for name in texts]
+    lists = [f.name for f in rows.schema if isinstance(f.dataType, ArrayType)]
+    lengths += [8 * F.coalesce(F.array_size(name), F.lit(0)) for name in lists]
     row_bytes = reduce(add, lengths, F.lit(16 + 8 * len(rows.columns)))
     return rows.agg(F.sum(row_bytes)).first()[0] or 0
 
@@ -87,23 +89,26 @@ def in_slices(rows: DataFrame, *order: str) -> DataFrame:
     return checkpoint(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
 
 
-def with_next_time(events: DataFrame, key: str, time: str, name: str, wanted: Column) -> DataFrame:
-    """Add `name`: the key's first later `time` at which `wanted` holds, else null.
+def with_next_time(
+    events: DataFrame, key: str, time: str, name: str, wanted: Column, backwards: bool = False
+) -> DataFrame:
+    """Add `name`: the key's next `time` at which `wanted` holds, or its previous one; else null.
 
     Times must be unique per key. A plain window would sort all of a busy key's events in one task,
     so each slice is scanned by itself, and only one row per key and slice is compared further.
     """
+    closest, towards_row = (F.max, F.asc) if backwards else (F.min, F.desc)
     candidate = F.when(wanted, F.col(time))
     sliced = in_slices(events, key, time)
     before = (Window.unboundedPreceding, -1)
-    later_rows = Window.partitionBy(key, "slice").orderBy(F.desc(time)).rowsBetween(*before)
-    later_slices = Window.partitionBy(key).orderBy(F.desc("slice")).rowsBetween(*before)
+    other_rows = Window.partitionBy(key, "slice").orderBy(towards_row(time)).rowsBetween(*before)
+    other_slices = Window.partitionBy(key).orderBy(towards_row("slice")).rowsBetween(*before)
     carried = (
         sliced.groupBy(key, "slice")
-        .agg(F.min(candidate).alias("_first"))
-        .select(key, "slice", F.min("_first").over(later_slices).alias(name))
+        .agg(closest(candidate).alias("_first"))
+        .select(key, "slice", closest("_first").over(other_slices).alias(name))
     )
-    nearest = F.coalesce(F.min(candidate).over(later_rows), name)
+    nearest = F.coalesce(closest(candidate).over(other_rows), name)
     return sliced.join(carried, [key, "slice"]).withColumn(name, nearest).drop("slice")
 
 

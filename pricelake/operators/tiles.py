@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.operators.skew import join_lookup, rank_in_large_groups
@@ -24,6 +24,14 @@ Kernel = Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]
 BlockKernel = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], pd.DataFrame]
 
 
+def total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+
+def dot(left: Column, right: Column) -> Column:
+    return total(F.zip_with(left, right, lambda x, y: x * y))
+
+
 def matrix_of(rows: pd.DataFrame) -> np.ndarray:
     return np.stack(rows["vector"].to_numpy())
 
@@ -37,7 +45,7 @@ def sum_over_batches(rows: DataFrame, part: Callable[[pd.DataFrame], np.ndarray]
             yield pd.DataFrame({"entry": np.arange(total.size), "value": total})
 
     sums = rows.mapInPandas(add_up, "entry long, value double").groupBy("entry").sum("value")
-    return np.array([value for _, value in sorted(sums.collect())])
+    return sums.toArrow().sort_by("entry")["sum(value)"].to_numpy()
 
 
 def compare_within_reach(
@@ -73,11 +81,6 @@ def compare_within_reach(
     return met.groupBy("first", "second").applyInPandas(compare, schema)
 
 
-def copies_per_visitor(members: int) -> float:
-    """The vectors that `compare_in_tiles` shuffles for each visitor of a cell with many members."""
-    return members / TILE_MEMBERS + members / TILE_VISITORS
-
-
 def compare_in_tiles(
     members: DataFrame, visitors: DataFrame, kernel: Kernel, schema: str
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelake.jobs import publish
-from pricelake.operators import market, similarity
+from pricelake.operators import market, neighbors, similarity
 from pricelake.plans.parameters import BENCHMARK, COMPARED_DAYS, REPORT_YEAR
 from pricelake.sources.datasets import Dataset, Sandbox
 from pricelake.sources.layouts import TRADED_VALUE
@@ -65,4 +65,4 @@ def market_factor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_similar_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each symbol, the five whose returns resemble its own most, with a few misses."""
-    return similarity.nearest_neighbors(_compared_series(spark, data_dir))
+    return neighbors.nearest_neighbors(_compared_series(spark, data_dir))

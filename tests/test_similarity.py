@@ -1,23 +1,24 @@
 """The similarity operators against a full correlation matrix."""
 
+import logging
 from collections import Counter
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from pricelake.operators import similarity, tiles
+from pricelake.operators import neighbors, similarity, tiles
 from pricelake.plans import market
 from tests.helpers import assert_same_rows, least_connected, priced_histories, rows_of, run_sql
 
 
-def centred_series(folder):
-    days = """
-        SELECT trade_date FROM trading_days WHERE trade_date BETWEEN '2025-09-01' AND '2025-11-28'
+def centred_series(folder, first="2025-09-01", min_returns=40):
+    days = f"""
+        SELECT trade_date FROM trading_days WHERE trade_date BETWEEN '{first}' AND '2025-11-28'
     """
     moves = priced_histories(folder).pivot(index="symbol", columns="date", values="log_return")
     moves = moves.reindex(columns=[day for (day,) in rows_of(run_sql(folder, days))])
-    series = moves[moves.count(axis=1) >= 40].fillna(0).clip(-0.2, 0.2)
+    series = moves[moves.count(axis=1) >= min_returns].fillna(0).clip(-0.2, 0.2)
     series = series[series.nunique(axis=1) > 1]
     return series.sub(series.mean(axis=1), axis=0)
 
@@ -57,7 +58,7 @@ def crowded(monkeypatch):
     monkeypatch.setattr(tiles, "TILE_MEMBERS", 64)
     monkeypatch.setattr(tiles, "TILE_VISITORS", 128)
     monkeypatch.setattr(tiles, "BLOCK_SYMBOLS", 50)
-    monkeypatch.setattr(similarity, "BUCKET_SYMBOLS", 8)
+    monkeypatch.setattr(neighbors, "BUCKET_SYMBOLS", 32)
     noise = np.random.default_rng(3).normal(size=(600, 30))
     for row in range(1, 150):
         noise[row] = 0.88 * noise[row - 1] + np.sqrt(1 - 0.88**2) * noise[row]
@@ -80,7 +81,7 @@ def test_most_neighbors_are_the_true_ones(spark, folder):
 
 
 def test_neighbors_are_found_across_many_tiles(spark, crowded):
-    assert_good_neighbors(similarity.nearest_neighbors(as_series(spark, crowded)), crowded)
+    assert_good_neighbors(neighbors.nearest_neighbors(as_series(spark, crowded)), crowded)
 
 
 def test_only_blocks_within_reach_meet(spark, monkeypatch):
@@ -109,7 +110,7 @@ def test_the_factor_is_the_first_principal_component(spark, folder):
 def test_very_few_symbols(spark, crowded, symbols):
     series = as_series(spark, crowded[200 : 200 + symbols])
 
-    assert similarity.nearest_neighbors(series).count() == symbols * (symbols - 1)
+    assert neighbors.nearest_neighbors(series).count() == symbols * (symbols - 1)
     assert similarity.correlated_groups(series).count() == symbols
     assert similarity.first_factor(series).count() == symbols
 
@@ -118,22 +119,31 @@ def test_nothing_but_copies(spark, crowded):
     copies = crowded[400:]
 
     assert_exact_groups(similarity.correlated_groups(as_series(spark, copies)), copies)
-    assert_good_neighbors(similarity.nearest_neighbors(as_series(spark, copies)), copies)
+    assert_good_neighbors(neighbors.nearest_neighbors(as_series(spark, copies)), copies)
 
 
-@pytest.mark.parametrize("depth", [similarity.FIRST_BANDS, 64])
-def test_neighbors_are_found_at_any_depth(spark, crowded, monkeypatch, depth):
-    monkeypatch.setattr(similarity, "_cheapest_depth", lambda askers, members, deepest: depth)
+def test_the_search_deepens_until_the_audit_is_met(spark, crowded, monkeypatch, caplog):
+    monkeypatch.setattr(neighbors, "FIRST_BANDS", 2)
 
-    assert_good_neighbors(similarity.nearest_neighbors(as_series(spark, crowded)), crowded)
+    with caplog.at_level(logging.INFO, "pricelake"):
+        found = neighbors.nearest_neighbors(as_series(spark, crowded), audited=150)
 
+    assert_good_neighbors(found, crowded)
+    assert int(caplog.messages[-1].split()[0]) > 2
 
-@pytest.mark.parametrize(
-    "needs, expected",
-    [([2] * 99 + [60], 4), ([7] * 99 + [60], 7), ([60] * 100, 4), ([None] * 100, 4)],
-)
-def test_bands_are_added_only_where_they_pay(spark, monkeypatch, needs, expected):
-    monkeypatch.setattr(similarity, "copies_per_visitor", lambda members: 48.0)
-    askers = spark.createDataFrame([(bands,) for bands in needs], "bands long")
 
-    assert similarity._cheapest_depth(askers, members=100, deepest=64) == expected
+def test_few_symbols_are_searched_in_bands_too(spark, crowded, monkeypatch):
+    monkeypatch.setattr(neighbors, "FIRST_BANDS", 1)
+    noise = crowded[200:230]
+
+    hasty = neighbors.nearest_neighbors(as_series(spark, noise), recall=0)
+
+    fifth = {name: own.drop(name).nlargest(5).min() for name, own in noise.T.corr().items()}
+    hits = [value >= fifth[name] - 1e-9 for name, _, value in rows_of(hasty)]
+    assert len(hits) == 150 and np.mean(hits) < 0.8
+
+
+def test_neighbors_of_neighbors_are_tried_in_both_directions(spark):
+    found = spark.createDataFrame([("a", "b"), ("b", "c")], "symbol string, neighbor string")
+
+    assert rows_of(neighbors._neighbors_of_neighbors(found)) == [("a", "c"), ("b", "a"), ("c", "b")]
