@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelake.models import forecasts, misprints, segments
-from pricelake.plans.parameters import REPORT_YEAR, TEST_FROM
+from pricelake.models import first_prints, forecasts, misprints, portfolio, segments, trend_rules
+from pricelake.operators.similarity import return_series
+from pricelake.plans.parameters import PORTFOLIO_DAYS, REPORT_YEAR, TEST_FROM
 from pricelake.sources.datasets import Dataset
 
 
@@ -26,3 +27,22 @@ def bad_bar_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored bars that pass the fixed rules, ranked by how much they look like misprints."""
     data = Dataset(spark, data_dir)
     return misprints.rank_misprints(data.warehouse, data.actions)
+
+
+def first_print_misprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-published bars, ranked by how likely they are wrong, beside later corrections."""
+    data = Dataset(spark, data_dir)
+    scored = first_prints.score_first_prints(data.read("first_prints"), data.actions)
+    return first_prints.rank_against_corrections(scored, data.read("provider_bars"))
+
+
+def crossover_rule_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A grid of trend-following rules per symbol, chosen on earlier dates and tested on later."""
+    return trend_rules.select_crossover_rules(Dataset(spark, data_dir).warehouse, TEST_FROM)
+
+
+def minimum_variance_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mix of all symbols, without short sales, whose daily returns vary least."""
+    data = Dataset(spark, data_dir)
+    series = return_series(data.warehouse, data.calendar, PORTFOLIO_DAYS, min_returns=200)
+    return portfolio.minimum_variance(series)

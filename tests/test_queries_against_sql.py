@@ -13,6 +13,7 @@ STATEMENTS = sql_statements()
 
 # These do arithmetic on floats. All others pass their values on and must match to the last bit.
 COMPUTED = {
+    "crossover_rule_selection",
     "daily_returns",
     "intraday_bars",
     "liquid_correlations",
