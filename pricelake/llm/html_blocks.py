@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -21,8 +22,7 @@ UNSEEN_TAGS = frozenset(
     """audio button canvas iframe noscript object script select style svg template textarea title
     video""".split()
 )
-# Elements, ARIA roles and words in class names and ids that mark what surrounds an article.
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+# ARIA roles, and words in class names and ids, that suggest what surrounds an article.
 FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle adsense advert advertisement advertising adverts alert banner breadcrumb
     breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog
@@ -31,6 +31,16 @@ FURNITURE_WORDS = frozenset(
     sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
 
+# Words that say where or in what form something stands, and nothing about what it is.
+LAYOUT_WORDS = frozenset(
+    """area articles bar block bottom box buttons container item left links list main media page
+    posts primary reader right section site slot stories top unit user wrap wrapper""".split()
+)
+# The weights of a name that is only about furniture, such as ad-slot, and of one that just has such
+# a word in it, such as side-effects.
+PLAIN_NAME_WEIGHT = 0.004
+PASSING_MENTION_WEIGHT = 0.8
+
 # Every block ends an open paragraph. These also end the open elements that are listed for them.
 _IMPLIED_ENDS = {
     **dict.fromkeys(["p", *HEADINGS], HEADINGS),
@@ -47,20 +57,25 @@ _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False)
 class Element:
-    """A block element. `path` numbers its tag path; it holds the blocks `first` to `end`."""
+    """A block element. `path` numbers its tag path; it holds the blocks `first` to `end`.
+
+    `names` has the words of each of its classes and roles, and of its id.
+    """
 
     tag: str
     parent: "Element | None"
     path: int
-    depth: int
-    names: frozenset[str]
+    names: frozenset[tuple[str, ...]]
     first: int
     end: int = 0
 
 
 @dataclass(frozen=True)
 class Block:
-    """The text between two block boundaries, with its white space collapsed."""
+    """The text between two block boundaries, with its white space collapsed.
+
+    `link_share` is the part of it in links, or in inline elements that are named as furniture.
+    """
 
     text: str
     link_share: float
@@ -81,15 +96,23 @@ def read_page(html: str) -> Page:
     return reader.page
 
 
+def name_weight(names: Iterable[tuple[str, ...]]) -> float:
+    """How much of its score an element keeps for its names."""
+    telling = [set(words) for words in names if not FURNITURE_WORDS.isdisjoint(words)]
+    if any(words - FURNITURE_WORDS <= LAYOUT_WORDS for words in telling):
+        return PLAIN_NAME_WEIGHT
+    return PASSING_MENTION_WEIGHT if telling else 1.0
+
+
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self._element = Element("", None, 0, 0, frozenset(), 0)
+        self._element = Element("", None, 0, frozenset(), 0)
         self.page = Page(elements=[self._element])
-        self._open: list[tuple[str, bool]] = []
+        self._open: list[tuple[str, bool, bool]] = []
         self._open_tags: Counter[str] = Counter()
         self._paths: dict[tuple, int] = {}
-        self._hiding = 0
+        self._hiding = self._linking = 0
         self._text: list[str] = []
         self._link_length = 0
 
@@ -104,19 +127,21 @@ class _BlockReader(HTMLParser):
         if tag == "a":
             self.handle_endtag("a")
         values = {name: value or "" for name, value in attrs}
-        labels = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-        names = frozenset(word.lower() for word in _NAME_WORDS.findall(labels))
+        # The id of a heading or paragraph is an anchor made from its text.
+        naming = ("class", "role") if tag in PROSE_TAGS else ("class", "id", "role")
+        labels = [label for name in naming for label in values.get(name, "").split()]
+        names = frozenset(tuple(map(str.lower, _NAME_WORDS.findall(label))) for label in labels)
         hides = tag in UNSEEN_TAGS or (tag not in ("html", "body") and _is_hidden(values))
-        if tag in ("a", "ins", "small", "span") and self._element.tag not in PROSE_TAGS:
-            hides = hides or not names.isdisjoint(FURNITURE_WORDS)
-        self._open.append((tag, hides))
+        links = tag == "a" or (tag not in BLOCK_TAGS and name_weight(names) == PLAIN_NAME_WEIGHT)
+        self._open.append((tag, hides, links))
         self._open_tags[tag] += 1
         self._hiding += hides
+        self._linking += links
         if tag in BLOCK_TAGS:
             parent = self._element
             path = self._paths.setdefault((parent.path, tag, names), len(self._paths) + 1)
             first = len(self.page.blocks)
-            self._element = Element(tag, parent, path, parent.depth + 1, names, first)
+            self._element = Element(tag, parent, path, names, first)
             self.page.elements.append(self._element)
 
     def handle_endtag(self, tag: str) -> None:
@@ -130,7 +155,7 @@ class _BlockReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._hiding:
             self._text.append(data)
-            self._link_length += len(data.strip()) if self._open_tags["a"] else 0
+            self._link_length += len(data.strip()) if self._linking else 0
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Browsers read `<![...>` as a comment, where the base class would raise an error."""
@@ -148,11 +173,11 @@ class _BlockReader(HTMLParser):
     def _forget_inline(self, tag: str) -> None:
         """End an inline element that was left open around a block, without ending that block."""
         at = next(at for at in reversed(range(len(self._open))) if self._open[at][0] == tag)
-        del self._open[at]
+        self._linking -= self._open.pop(at)[2]
         self._open_tags[tag] -= 1
 
     def _close_innermost(self) -> None:
-        tag, hides = self._open.pop()
+        tag, hides, links = self._open.pop()
         self._open_tags[tag] -= 1
         if tag in BLOCK_TAGS:
             if not self._hiding:
@@ -160,6 +185,7 @@ class _BlockReader(HTMLParser):
             self._element.end = len(self.page.blocks)
             self._element = self._element.parent
         self._hiding -= hides
+        self._linking -= links
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._text).split()):

@@ -1,45 +1,49 @@
 """The main text of a web page, found by tag-path ratios.
 
 The blocks of an article share a few root-to-leaf tag paths, and those paths carry long text with
-much punctuation. So length and punctuation are summed per path, fused into one score, smoothed
-along the page, and held against a threshold. The paths that pass locate the article. Its short
-blocks, such as headings and list items, are then kept for standing inside it.
+much punctuation. So length and punctuation are summed per path and fused into one ratio. That is
+smoothed towards the paths around it, since a heading or list belongs to the text it stands in, and
+weighed by what the markup suggests. A block is content exactly if its path passes the threshold.
 """
 
+import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from collections.abc import Sequence
+from statistics import fmean
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.llm.batches import bounds_of, decoded, map_slices
-from pricelake.llm.html_blocks import (
-    FURNITURE_TAGS,
-    FURNITURE_WORDS,
-    HEADINGS,
-    PROSE_TAGS,
-    Element,
-    Page,
-    read_page,
-)
+from pricelake.llm.batches import decoded, map_slices
+from pricelake.llm.html_blocks import HEADINGS, PROSE_TAGS, Block, Element, read_page
+from pricelake.llm.html_outline import Place, outline
+
+THRESHOLD = 1 / 3
 
 _BLOCKS = "blocks array<struct<text: string, tag: string, score: double, content: boolean>>"
 _PUNCTUATION = re.compile(r"[.,;:!?。、，；：！？।؟،]")
-_KERNEL = {-2: 0.14, -1: 0.61, 0: 1.0, 1: 0.61, 2: 0.14}
-_FAR = 6
-_HEADLINE_REACH = 3
-_LANDMARK_BONUS = 4
 _SUBSTANTIAL_SHARE = 0.15
-_LINK_LIST_SHARE = 0.6
-
-
-def score_blocks(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
+_HEADLINE_WEIGHT = 4
+_OUTSIDE_WEIGHT = 0.4
+_HEADING_REACH = 3
+# How far smoothing takes a ratio towards a better one, on a logarithmic scale.
+_TIES = {
+    "same box": 0.9,
+    "heading": 0.9,
+    "amid the body": 0.8,
+    "lead": 0.65,
+    "closing section": 0.55,
+    "boxed paragraph": 0.2,
+}
+
+
+def score_blocks(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """For each page: `page_id`, `url` and its visible text `blocks` in page order.
 
     A block has its `text`, its `tag`, the `score` of its tag path as a share of the page's best,
-    and whether it is `content`. Paths pass from a score of `threshold` on.
+    and whether it is `content`, which it is from a score of `threshold` on.
     """
 
     def prepare():
@@ -53,140 +57,166 @@ def score_blocks(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
     return map_slices(pages.select("page_id", "url", "html"), "html", prepare, _BLOCKS)
 
 
-def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
+def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """For each page: `page_id`, `url` and the `text` of its article, one block to a line.
 
     Character references are decoded and white space is collapsed. Null or empty `html`, or a page
     with nothing but menus and the like, gives an empty text. Pages may have any length and depth,
-    and broken markup is read as far as it goes. Every row gives one row, whatever its id and URL;
-    other columns are ignored.
+    and broken markup is read as far as it goes. Paths with equal scores get the same verdict. Every
+    row gives one row, whatever its id and URL, so an empty table gives an empty one. Other columns
+    are ignored.
     """
     content = F.filter("blocks", lambda block: block["content"])
     text = F.array_join(content["text"], "\n").alias("text")
     return score_blocks(pages, threshold).select("page_id", "url", text)
 
 
-def judge_page(html: str, threshold: float) -> list[tuple[str, str, float, bool]]:
+def judge_page(html: str, threshold: float = THRESHOLD) -> list[tuple[str, str, float, bool]]:
     """The text, tag, path score and verdict of each block."""
     page = read_page(html)
-    if not page.blocks:
-        return []
-    eligible, articles = _landmarks(page)
-    fused = _fused_path_scores(page, eligible)
-    landmarks = _under_headline(page, fused) + [article is not None for article in articles]
-    scores = _smoothed(page, fused * _LANDMARK_BONUS**landmarks, eligible)
-    content = np.zeros(len(scores), bool)
-    if scores.any():
-        scores /= scores.max()
-        body = _article_body(page, scores, threshold, articles)
-        for at in range(body.first, body.end):
-            block = page.blocks[at]
-            prose = body.tag not in ("", "html", "body") or block.element.tag in PROSE_TAGS
-            link_list = block.link_share > _LINK_LIST_SHARE and block.element.tag not in HEADINGS
-            content[at] = eligible[at] and (scores[at] >= threshold or (prose and not link_list))
-    verdicts = zip(page.blocks, scores.tolist(), content.tolist())
-    return [(block.text, block.element.tag, score, kept) for block, score, kept in verdicts]
-
-
-def _landmarks(page: Page) -> tuple[np.ndarray, list[Element | None]]:
-    """For each block: whether it is outside all furniture, and the outermost article around it.
-
-    An element that holds the headline and a good part of the text wraps the page, whatever it is
-    called. The headings in an article's own header belong to the article.
-    """
-    lengths = bounds_of([len(block.text) for block in page.blocks])
-    headlines = bounds_of([block.element.tag == "h1" for block in page.blocks])
-    furniture, own_header, article = {None: False}, {None: False}, {None: None}
-    for element in page.elements:
-        parent, first, end = element.parent, element.first, element.end
-        marked = element.tag in FURNITURE_TAGS or not element.names.isdisjoint(FURNITURE_WORDS)
-        wraps = element.tag in ("html", "body", "main") or (
-            element.tag not in FURNITURE_TAGS - {"form"}
-            and 0 < headlines[end] - headlines[first] < end - first
-            and 3 * (lengths[end] - lengths[first]) > lengths[-1]
-        )
-        heads = "header" in {element.tag, *element.names} and article[parent] is not None
-        furniture[element] = furniture[parent] or (marked and not wraps and not heads)
-        own_header[element] = own_header[parent] or heads
-        article[element] = article[parent] or (element if element.tag == "article" else None)
-    leaves = [block.element for block in page.blocks]
-    eligible = [not furniture[e] and (not own_header[e] or e.tag in HEADINGS) for e in leaves]
-    return np.array(eligible), [article[element] for element in leaves]
-
-
-def _fused_path_scores(page: Page, eligible: np.ndarray) -> np.ndarray:
-    """For each block: the geometric mean of its path's text and punctuation, per box and per block.
-
-    Text in links does not count. A box is a parent of the path's elements: paragraphs share one and
-    add up, while each entry of a list of remarks or teasers has its own.
+    scores = path_scores(page.blocks, outline(page)) if page.blocks else []
+    judged = zip(page.blocks, scores)
+    return [(block.text, block.element.tag, score, score >= threshold) for block, score in judged]
+
+
+def path_scores(blocks: Sequence[Block], places: Sequence[Place]) -> list[float]:
+    """For each block, the score of its path. The best has 1, unless all are very poor."""
+    ratios = fused_ratios(blocks, places)
+    hints = [place.weight * own for place, own in zip(places, _text_weights(blocks, places))]
+    ratios = _with_landmarks(blocks, places, ratios, hints)
+    weighed = [ratio * hint for ratio, hint in zip(ratios, hints)]
+    # What the markup says against the best path, it says against the whole page.
+    shared_hint = hints[weighed.index(max(weighed))]
+    smoothed = _smoothed(blocks, places, ratios, [score / shared_hint for score in weighed])
+    scores = _mean_by_path(blocks, [ratio * hint for ratio, hint in zip(smoothed, hints)])
+    best = max(*scores, 1.0)
+    return [score / best for score in scores]
+
+
+def fused_ratios(blocks: Sequence[Block], places: Sequence[Place]) -> list[float]:
+    """For each block: the geometric mean of its path's text and punctuation, per block and per box.
+
+    Paragraphs share a box and add up, while each of a list of remarks or teasers has its own.
     """
-    path = np.array([block.element.path for block in page.blocks])
-    plain = eligible * (1.001 - np.array([block.link_share for block in page.blocks]))
-    lengths = np.bincount(path, plain * [len(block.text) for block in page.blocks])[path]
-    marks = [len(_PUNCTUATION.findall(block.text)) for block in page.blocks]
-    marks = np.bincount(path, plain * marks)[path] + 1
-    parents = {(block.element.path, block.element.parent) for block in page.blocks}
-    boxes, blocks = np.bincount([own for own, _ in parents])[path], np.bincount(path)[path]
-    return np.sqrt(lengths * marks / (boxes * blocks))
-
-
-def _under_headline(page: Page, scores: np.ndarray) -> np.ndarray:
-    """1 for the blocks of the least element with both the headline and some substantial text."""
-    inside = np.zeros(len(scores), int)
-    headline = np.array([block.element.tag == "h1" for block in page.blocks]) & (scores > 0)
-    substantial = bounds_of(~headline & (scores >= _SUBSTANTIAL_SHARE * scores.max()))
-    if headline.any():
-        box = page.blocks[headline.argmax()].element
-        while box.parent and substantial[box.first] == substantial[box.end]:
-            box = box.parent
-        inside[box.first : box.end] = 1
-    return inside
-
-
-def _smoothed(page: Page, scores: np.ndarray, eligible: np.ndarray) -> np.ndarray:
-    """Average each block with its neighbours, the more the nearer in the tree; then per path."""
-    elements = [block.element for block in page.blocks]
-    places = np.flatnonzero(eligible).tolist()
+    lengths = _mean_by_path(blocks, [len(block.text) for block in blocks])
+    marks = _mean_by_path(blocks, [len(_PUNCTUATION.findall(block.text)) for block in blocks])
+    paths = [block.element.path for block in blocks]
+    n_blocks = Counter(paths)
+    n_boxes = Counter(path for path, _ in {(path, at.box) for path, at in zip(paths, places)})
+    return [
+        math.sqrt(length * (punctuation + 0.25)) * (n_blocks[path] / n_boxes[path]) ** 0.25
+        for path, length, punctuation in zip(paths, lengths, marks)
+    ]
+
+
+def _mean_by_path(blocks: Sequence[Block], values: Sequence[float]) -> list[float]:
     by_path = defaultdict(list)
-    for rank, at in enumerate(places):
-        near = [(places[rank + d], w) for d, w in _KERNEL.items() if 0 <= rank + d < len(places)]
-        weights = [w / (1 + _path_distance(elements[at], elements[to])) ** 2 for to, w in near]
-        total = sum(weight * scores[to] for weight, (to, _) in zip(weights, near))
-        by_path[elements[at].path].append(total / sum(weights))
-    means = {path: sum(values) / len(values) for path, values in by_path.items()}
-    return eligible * np.array([means.get(element.path, 0.0) for element in elements])
-
-
-def _path_distance(a: Element, b: Element) -> int:
-    """The tags by which two paths differ after their common start, counted up to `_FAR`."""
-    steps = 0
-    while a.path != b.path and steps < _FAR:
-        a, b = (a.parent, b) if a.depth >= b.depth else (a, b.parent)
-        steps += 1
-    return steps
-
-
-def _article_body(
-    page: Page, scores: np.ndarray, threshold: float, articles: list[Element | None]
-) -> Element:
-    """The article that has most of the best path, or else the least element with all that pass.
-
-    That element grows by a few levels if it thereby gains the headline or becomes the `main` one.
+    for block, value in zip(blocks, values):
+        by_path[block.element.path].append(value)
+    means = {path: fmean(own) for path, own in by_path.items()}
+    return [means[block.element.path] for block in blocks]
+
+
+def _text_weights(blocks: Sequence[Block], places: Sequence[Place]) -> list[float]:
+    """Less for paths of links, and for repeated boxes that each have a label, such as a byline."""
+    lengths = _mean_by_path(blocks, [len(block.text) for block in blocks])
+    linked = _mean_by_path(blocks, [len(block.text) * block.link_share for block in blocks])
+    boxes, labelled = defaultdict(set), defaultdict(set)
+    for block, place in zip(blocks, places):
+        boxes[place.box.path].add(place.box)
+        is_label = block.link_share > 0.5 or not _PUNCTUATION.search(block.text)
+        if is_label and block.element.tag in ("div", "footer", "header", "li", "article"):
+            labelled[place.box.path].add(place.box)
+    weights = []
+    for block, place, length, in_links in zip(blocks, places, lengths, linked):
+        alike = boxes[place.box.path]
+        records = len(alike) if alike == labelled[place.box.path] and not place.in_section else 1
+        plain = 1.0 if block.element.tag in HEADINGS else 1.01 - in_links / length
+        weights.append(min(2 * plain**2, 1) / records)
+    return weights
+
+
+def _with_landmarks(
+    blocks: Sequence[Block], places: Sequence[Place], ratios: list[float], hints: list[float]
+) -> list[float]:
+    """More inside an article, and in the least element with the headline and substantial text."""
+    ratios = [ratio * (1 + (place.landmark is not None)) for ratio, place in zip(ratios, places)]
+    headlines = [at for at, block in enumerate(blocks) if block.element.tag == "h1"]
+    if not headlines:
+        return ratios
+    weighed = [ratio * hint for ratio, hint in zip(ratios, hints)]
+    headline, enough = max(headlines, key=hints.__getitem__), _SUBSTANTIAL_SHARE * max(weighed)
+    following = (at for at in range(headline + 1, len(blocks)) if weighed[at] >= enough)
+    box = _common_element(blocks, headline, next(following, headline))
+    for at in range(box.first, box.end):
+        ratios[at] *= _HEADLINE_WEIGHT
+    return ratios
+
+
+def _smoothed(
+    blocks: Sequence[Block], places: Sequence[Place], ratios: list[float], weighed: list[float]
+) -> list[float]:
+    """Raise each ratio towards the best of its box, and towards the page's as far as they are tied.
+
+    The `body` is the blocks of the best path and of those like it. What is neither among them nor
+    in their boxes loses weight, and a heading rises to the text that it leads.
     """
-    held = defaultdict(int)
-    for at in np.flatnonzero(scores == 1):
-        held[articles[at]] += len(page.blocks[at].text)
-    if (article := max(held, key=held.get)) is not None:
-        return article
-    passing = np.flatnonzero(scores >= min(threshold, 1))
-    body = page.blocks[passing[0]].element
-    while body.parent and (body.end <= passing[-1] or body.tag in PROSE_TAGS - {"td"}):
-        body = body.parent
-    earlier = np.flatnonzero(scores[: passing[0] + 1])
-    headline = max((at for at in earlier if page.blocks[at].element.tag == "h1"), default=-1)
-    wider = body
-    for _ in range(_HEADLINE_REACH):
-        if wider.first <= headline or wider.tag == "main":
-            return wider
-        wider = wider.parent or wider
-    return body
+    top = max(weighed)
+    best = weighed.index(top)
+    body = [
+        at
+        for at, place in enumerate(places)
+        if weighed[at] >= top / 2 and place.tags == places[best].tags
+    ]
+    start = _start_of_article(blocks, places, body[0])
+    families, box_best = {places[at].family for at in body}, defaultdict(float)
+    for place, score in zip(places, weighed):
+        box_best[place.box] = max(box_best[place.box], score)
+
+    smoothed = []
+    for at, (block, place, ratio) in enumerate(zip(blocks, places, ratios)):
+        tag, inside = block.element.tag, start <= at <= body[-1]
+        related = place.family in families
+        ratio = _towards(ratio, box_best[place.box], _TIES["same box"])
+        if tag in PROSE_TAGS and (inside or related):
+            if tag == "p" and at < body[0]:
+                tie = "lead"
+            elif inside:
+                tie = "amid the body" if related or tag != "p" else "boxed paragraph"
+            else:
+                tie = "closing section"
+            ratio = _towards(ratio, top, _TIES[tie])
+        alike = tag in PROSE_TAGS and (inside or place.tags == places[best].tags)
+        smoothed.append(ratio if related or alike else ratio * _OUTSIDE_WEIGHT)
+
+    for at in reversed(range(start, len(blocks))):
+        if blocks[at].element.tag in HEADINGS:
+            led = [smoothed[to] * weighed[to] / ratios[to] for to in _next_few(at, len(blocks))]
+            smoothed[at] = _towards(smoothed[at], max(led, default=0.0), _TIES["heading"])
+    return smoothed
+
+
+def _start_of_article(blocks: Sequence[Block], places: Sequence[Place], body: int) -> int:
+    """The last headline before the `body`, the start of its landmark, or the headings above it."""
+    start = body
+    while start and blocks[start - 1].element.tag in HEADINGS:
+        start -= 1
+    earlier = reversed(range(body))
+    headlines = (at for at in earlier if blocks[at].element.tag == "h1")
+    headline = next((at for at in headlines if places[at].weight >= places[body].weight / 4), body)
+    return min(start, headline, (places[body].landmark or blocks[body].element).first)
+
+
+def _next_few(at: int, end: int) -> range:
+    return range(at + 1, min(at + 1 + _HEADING_REACH, end))
+
+
+def _towards(ratio: float, context: float, tie: float) -> float:
+    return ratio * max(context / ratio, 1) ** tie
+
+
+def _common_element(blocks: Sequence[Block], first: int, last: int) -> Element:
+    element = blocks[first].element
+    while element.end <= last:
+        element = element.parent
+    return element

@@ -3,15 +3,19 @@
 import html
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pricelake.llm import queries
+from pricelake.llm import html_text, queries
+from pricelake.llm.html_blocks import read_page
+from pricelake.llm.html_outline import outline
 from pricelake.llm.html_text import extract_main_text, judge_page
 from tests.llm.corpus import in_order, prose, with_clashes
 
 FIRST, SECOND, THIRD, REMARK = (" ".join(prose(n, 60).split()) for n in range(4))
+LEAD = " ".join(prose(4, 20).split())
 LINKS = "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8))
 STORY = f"<h1>Title</h1><p>{FIRST}<h2>Part</h2><p>{SECOND}</p><ul><li>Eggs<li>Tea</ul><p>No.</p>"
 STORY_LINES = ["Title", FIRST, "Part", SECOND, "Eggs", "Tea", "No."]
@@ -21,7 +25,7 @@ SOUP = """<p> </p> <div> </div> <a> </a> <h1> </h1> <li> <td> <tr> <br> <b> </b>
 
 
 def lines_of(page):
-    return [text for text, _, _, content in judge_page(page, 0.5) if content]
+    return [text for text, _, _, content in judge_page(page) if content]
 
 
 def test_a_page_that_names_its_parts():
@@ -76,6 +80,78 @@ def test_an_article_may_span_several_paths():
     assert lines_of(f"<main><div><p>Short.</div><div class=a><p>{FIRST}") == ["Short.", FIRST]
 
 
+@pytest.mark.parametrize("frame", ["article", "div"])
+@pytest.mark.parametrize(
+    "part, lines",
+    [
+        (f'<section id="side-effects"><h2>Effects</h2><p>{LEAD}</section>', ["Effects", LEAD]),
+        (f'<h2 id="related-work">Related work</h2><p>{LEAD}', ["Related work", LEAD]),
+        (f'<h2 id="comments">Comments</h2><p>{LEAD}', ["Comments", LEAD]),
+        ("<div><div><pre>x = 1</pre></div></div>", ["x = 1"]),
+        ("<div><table><tr><th>Year<td>1999</table></div>", ["Year", "1999"]),
+        ("<figure><img><figcaption>A cat</figcaption></figure>", ["A cat"]),
+        ("<div>Buy now</div>", []),
+        ("<div><p>Buy now!</p></div>", []),
+        ("<div>Buy now! Only today, and only while stocks last.</div>", []),
+        (f'<p class="advert">{THIRD}</p><span class="ad">Buy, now!</span>', []),
+        (f"<ul>{LINKS}</ul>", []),
+        (f"<div>{f'<div><b>someone</b><p>{REMARK}</p></div>' * 3}</div>", []),
+        (f"<section><h3>2 comments</h3><p>{REMARK}<p>{THIRD}</section>", []),
+    ],
+    ids=range(13),
+)
+def test_what_stands_in_an_article_is_kept_or_not_by_its_score(frame, part, lines):
+    opening = f"<body><{frame}><h1>Title</h1><p>{FIRST}</p>"
+
+    amid = lines_of(f"{opening}{part}<p>{SECOND}</p></{frame}>")
+    at_the_end = lines_of(f"{opening}<p>{SECOND}</p>{part}</{frame}>")
+
+    assert amid == ["Title", FIRST, *lines, SECOND]
+    assert at_the_end == ["Title", FIRST, SECOND, *lines]
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<article><header><h1>Title</h1><p>{lead}</p></header>{body}</article>",
+        '<h1>Title</h1><article class="post tag-social-media"><p>{lead}</p>{body}</article>',
+        '<div class="layout has-sidebar"><article><h2>Title</h2><p>{lead}</p>{body}</article>'
+        '<div class="sidebar"><p>{lead}</p></div></div>',
+        "<div><header><h1>Title</h1></header><div><p>{lead}</div><div class=b>{body}</div></div>",
+        "<article><h1>Title</h1><p>{lead}</p>{body}<div><p>Great post!<p>I disagree, sorry.</div>",
+        '<div class="sidebar"><h2>Title</h2><p>{lead}</p>{body}</div>',
+    ],
+    ids=range(6),
+)
+def test_a_misleading_name_or_an_odd_frame_loses_no_text(page):
+    framed = f"<body><nav><ul>{LINKS}</ul></nav>{page}<footer>Legal, and so on.</footer>"
+
+    found = lines_of(framed.format(lead=LEAD, body=f"<p>{FIRST}</p><p>{SECOND}</p>" * 8))
+
+    assert found == ["Title", LEAD, *[FIRST, SECOND] * 8]
+
+
+def test_nothing_but_the_threshold_on_the_path_score_decides():
+    page = f"<nav><ul>{LINKS}</ul></nav><article>{STORY}</article><footer>Legal.</footer>"
+
+    kept = [sum(row[3] for row in judge_page(page, threshold)) for threshold in (0, 1 / 3, 1, 1.01)]
+
+    assert kept == [8 + 7 + 1, 7, 3, 0]
+
+
+def test_the_ratios_equal_a_plain_count_per_path():
+    paths = [[[FIRST, "No."], [SECOND]], [["Eggs", "Tea, hot"]]]
+    boxes = [(tag, texts) for tag, own in zip(("p", "li"), paths) for texts in own]
+    page = read_page("".join(f"<div><{tag}>{f'<{tag}>'.join(texts)}</div>" for tag, texts in boxes))
+
+    expected = []
+    for own in paths:
+        text, blocks = "".join(sum(own, [])), sum(map(len, own))
+        product = len(text) / blocks * ((text.count(".") + text.count(",")) / blocks + 0.25)
+        expected += [product**0.5 * (blocks / len(own)) ** 0.25] * blocks
+    assert html_text.fused_ratios(page.blocks, outline(page)) == pytest.approx(expected)
+
+
 def test_references_white_space_and_inline_markup():
     page = "<p> a&amp;b &lt;i&gt; &#233;&eacute;\n\t x<b>y</b> <a href=z>link</a>, 1 < 2 <!-- c -->"
 
@@ -119,13 +195,31 @@ def test_odd_rows_each_give_a_row(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
-def test_the_query_returns_the_article_of_every_generated_page(spark, sample_corpus):
-    expected = []
-    for page in queries.read_table(spark, sample_corpus, "pages").collect():
-        article = re.search("<article>(.*)</article>", page.html, re.DOTALL)[1]
-        blocks = re.split("</?(?:p|h1|br)>", article)
-        lines = [" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks]
-        text = "\n".join(filter(None, lines))
-        expected.append((page.page_id, page.url, text, len(text)))
-
-    assert in_order(queries.page_texts(spark, sample_corpus).collect()) == in_order(expected)
+def article_of(page):
+    """Generated pages share a template, from which a pattern can cut the article."""
+    blocks = re.split("</?(?:p|h1|br)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
+    lines = [" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks]
+    return "\n".join(filter(None, lines))
+
+
+def test_the_query_returns_every_article_but_not_with_constant_scores(spark, sample_corpus):
+    pages = queries.read_table(spark, sample_corpus, "pages").collect()
+    texts = [(page.page_id, page.url, article_of(page.html)) for page in pages]
+    expected = in_order((*row, len(row[2])) for row in texts)
+
+    assert in_order(queries.page_texts(spark, sample_corpus).collect()) == expected
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(html_text, "path_scores", lambda blocks, places: [1.0] * len(blocks))
+        assert set(expected).isdisjoint(queries.page_texts(spark, sample_corpus).collect())
+
+
+@pytest.mark.parametrize(
+    "unnamed, share", [("article", 1), ('article|nav|footer|div class="ad"', 0.97)]
+)
+def test_articles_are_found_without_the_names_around_them(large_corpus, unnamed, share):
+    pages = pq.read_table(f"{large_corpus}/pages.parquet")["html"].to_pylist()
+
+    found = [lines_of(re.sub(f"<(/?)(?:{unnamed})>", r"<\1div>", page)) for page in pages]
+
+    right = ["\n".join(lines) == article_of(page) for lines, page in zip(found, pages)]
+    assert sum(right) >= share * len(pages)
