@@ -1,17 +1,16 @@
 """Exact top-k inner-product search by the three-phase uniform threshold algorithm.
 
-An inner product is a sum over slices of the dimensions, so each slice has a list of partial scores
-for a query. Queries and candidates are dealt into blocks, and a task holds the lists of one pair
-of blocks.
-
-1. Every list gives its best k entries. The k-th best total among them is a safe cutoff, because k
-   candidates are known to reach it.
-2. The cutoff goes out to all tasks. A candidate that reaches it must have at least its m-th part
-   in one of the m lists, so the entries from that uniform threshold on are sufficient.
+Candidates are dealt into blocks by a hash, so a block holds only a few of a query's k best.
+
+1. Each block gives a query a short list of its best candidates. The k-th best score of all these
+   is a safe cutoff, because k candidates are known to reach it.
+2. The cutoff goes out to the blocks whose list did not get down to it; most have no more to give.
+   An inner product is a sum over m slices of the dimensions, and a candidate that reaches the
+   cutoff has its m-th part in some slice. The entries from that uniform threshold on suffice.
 3. The other partial scores of these candidates are looked up, which gives exact totals.
 
 A task returns at most k rows for a query, however many candidates tie. Each block is shuffled once
-for every block of the other side, so blocks are as large as memory and the number of cores allow.
+for every block of queries, so blocks are as large as memory and the number of cores allow.
 """
 
 import math
@@ -26,23 +25,27 @@ from pricelake.llm.batches import ragged_range
 from pricelake.llm.rows import stored
 
 _HITS = "query_id long, vec_id long, score long"
-_LOWEST = -(2**62)
+_LOWEST = -(2**63)
 _BLOCK_COMPONENTS = 2**22
-_LEAST_BLOCK_ROWS = 2048
+_LEAST_BLOCK_ROWS = 64
 _SCORES_AT_ONCE = 2**20
 
 
 def quantize(embeddings: DataFrame, scale: int = 64) -> DataFrame:
     """`vec_id`, and as `vector` each component x of `embedding` turned into floor(scale * x).
 
-    A vector is left out if it or its id is null, if a component is null or not finite, or if it is
-    so long that its scores might not fit into 63 bits. Of rows that share an id, the least vector
+    A vector is left out only if it or its id is null, or if a component is null or not finite. A
+    component that does not fit into 64 bits is an error. Of rows that share an id, the least vector
     stands for it. Other columns are ignored.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = embeddings.where(F.col("vec_id").isNotNull() & (squared_length < 2.0**60))
-    vector = F.transform(scaled, lambda x: F.floor(x))
+
+    def whole(x: Column) -> Column:
+        too_large = F.raise_error("a scaled component does not fit into 64 bits")
+        return F.when((x >= -(2.0**63)) & (x < 2.0**63), F.floor(x)).otherwise(too_large)
+
+    finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < math.inf)
+    usable = embeddings.where(F.col("vec_id").isNotNull() & finite)
+    vector = F.transform("embedding", lambda x: whole(x.cast("double") * scale))
     rows = usable.select(F.col("vec_id").cast("long"), vector.alias("vector"))
     return rows.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
@@ -53,9 +56,10 @@ def top_k_search(
     """The `k` best inner products of each query with all other `vectors`, as `quantize` gives them.
 
     The queries are the rows where `is_query` holds. Returns `query_id`, `rank` from 1, `vec_id` and
-    `score`; ties go to the smaller id, and a query gets fewer rows if there are fewer candidates. A
-    shorter vector counts as filled up with zeros. `lists` and `block_rows` change only the cost;
-    by default a block holds up to 32 MB of vectors.
+    `score`; ties go to the smaller id, and a query gets fewer rows if there are fewer candidates.
+    An empty table gives no rows. A shorter vector counts as filled up with zeros, and a score that
+    does not fit into 64 bits is an error. `lists` is the number of slices. It and `block_rows`
+    change only the cost; by default a block holds up to 32 MB of vectors.
     """
     if min(k, lists) < 1 or (block_rows is not None and block_rows < 1):
         raise ValueError("k, lists and block_rows must be positive")
@@ -65,25 +69,32 @@ def top_k_search(
     block_rows = block_rows or math.ceil(_BLOCK_COMPONENTS / (width or 1))
     cores = vectors.sparkSession.sparkContext.defaultParallelism
     query_blocks, blocks = block_counts(n_queries, n_vectors, block_rows, cores)
+    block, length = _dealt("vec_id", blocks), list_length(k, blocks)
 
-    def in_tiles(queries: DataFrame, select: Callable[["Tile"], np.ndarray]) -> DataFrame:
+    def in_tiles(visits: DataFrame, query_blocks: int, answer: Callable, slices: int) -> DataFrame:
         def search(asked: pa.Table, held: pa.Table) -> pa.Table:
-            hits = [tile.best(select(tile), k) for tile in _tiles(asked, held, lists)]
+            hits = map(answer, _tiles(asked, held, slices))
             columns = np.concatenate([np.empty((3, 0), np.int64), *hits], axis=1)
             return pa.table(list(columns), names=["query_id", "vec_id", "score"])
 
-        asked = _deal(queries, "query_block", query_blocks, "block", blocks)
-        held = _deal(vectors.drop("is_query"), "block", blocks, "query_block", query_blocks)
+        asked = visits.withColumn("query_block", _dealt("query_id", query_blocks))
+        held = vectors.withColumns({"block": block, "query_block": _each(query_blocks)})
         keys = ["query_block", "block"]
-        return _best(asked.groupBy(keys).cogroup(held.groupBy(keys)).applyInArrow(search, _HITS), k)
+        asked, held = (side.repartition(query_blocks * blocks, *keys) for side in (asked, held))
+        return asked.groupBy(keys).cogroup(held.groupBy(keys)).applyInArrow(search, _HITS)
 
     queries = vectors.where("is_query").select("vec_id", "vector").toDF("query_id", "query")
-    lowest = F.lit(_LOWEST)
-    first_hits = in_tiles(queries.withColumn("cutoff", lowest), lambda tile: tile.heads_of_lists(k))
-    cutoffs = first_hits.where(F.col("rank") == k).selectExpr("query_id", "score AS cutoff")
-    queries = queries.join(stored(cutoffs), "query_id", "left")
-    informed = queries.withColumn("cutoff", F.coalesce("cutoff", lowest))
-    return in_tiles(informed, Tile.above_threshold)
+    everywhere = queries.withColumns({"block": _each(blocks), "cutoff": F.lit(_LOWEST)})
+    heads = in_tiles(everywhere, query_blocks, lambda tile: tile.heads(length), slices=1)
+    leaders = stored(_best(heads, k))
+
+    again = stored(unfinished_lists(leaders.withColumn("block", block), k, length))
+    most = again.groupBy("block").count().agg(F.max("count")).first()[0]
+    if most is None:
+        return leaders
+    visits, query_blocks = again.join(queries, "query_id"), math.ceil(most / block_rows)
+    rest = in_tiles(visits, query_blocks, lambda tile: tile.best(tile.above_threshold(), k), lists)
+    return _best(leaders.drop("rank").unionByName(rest).distinct(), k)
 
 
 def block_counts(n_queries: int, n_vectors: int, block_rows: int, cores: int) -> tuple[int, int]:
@@ -93,6 +104,19 @@ def block_counts(n_queries: int, n_vectors: int, block_rows: int, cores: int) ->
     return query_blocks, max(blocks, for_cores)
 
 
+def list_length(k: int, blocks: int) -> int:
+    """One more than a block's share of the k best, and two standard deviations on top."""
+    return min(k, math.ceil(k / blocks + 2 * math.sqrt(k / blocks)) + 1)
+
+
+def unfinished_lists(leaders: DataFrame, k: int, length: int) -> DataFrame:
+    """Each `query_id` and `block` whose whole list ranks above the query's `cutoff`."""
+    kth = F.max(F.when(F.col("rank") == k, F.col("score"))).over(Window.partitionBy("query_id"))
+    above = leaders.withColumn("cutoff", F.coalesce(kth, F.lit(_LOWEST))).where(F.col("rank") < k)
+    listed = above.groupBy("query_id", "block", "cutoff").count()
+    return listed.where(F.col("count") == length).drop("count")
+
+
 class Tile:
     """The lists of partial scores of some queries against one block of candidates."""
 
@@ -102,18 +126,15 @@ class Tile:
         self._cutoffs = queries["cutoff"].to_numpy()
         self._other = self._query_ids[:, None] != ids
 
-    def heads_of_lists(self, k: int) -> np.ndarray:
-        """Which candidates head one of a query's lists. One more makes up for the query itself."""
-        chosen = np.zeros_like(self._other)
-        skipped = max(len(self._ids) - k - 1, 0)
-        for scores in self._partial:
-            np.put_along_axis(chosen, np.argpartition(scores, skipped)[:, skipped:], True, axis=1)
-        return chosen
+    def heads(self, length: int) -> np.ndarray:
+        """Each query's `best` few of all candidates. One more makes up for the query itself."""
+        totals, skipped = sum(self._partial), max(len(self._ids) - length - 1, 0)
+        return self.best(totals >= np.partition(totals, skipped)[:, [skipped]], length)
 
     def above_threshold(self) -> np.ndarray:
         """Which candidates have their even share of a query's cutoff in at least one list."""
-        threshold = -(-self._cutoffs // len(self._partial))
-        return np.logical_or.reduce([scores >= threshold[:, None] for scores in self._partial])
+        share, rest = np.divmod(self._cutoffs[:, None], len(self._partial))
+        return np.logical_or.reduce([scores >= share + (rest > 0) for scores in self._partial])
 
     def best(self, chosen: np.ndarray, k: int) -> np.ndarray:
         """Resolve the totals of the `chosen`: query ids, ids and scores of each query's best k."""
@@ -121,15 +142,21 @@ class Tile:
         total = sum(scores[query, candidate] for scores in self._partial)
         enough = total >= self._cutoffs[query]
         query, ids, total = query[enough], self._ids[candidate[enough]], total[enough]
-        order = np.lexsort((ids, -total, query))[ragged_range(np.bincount(query))[1] < k]
+        order = np.lexsort((ids, ~total, query))[ragged_range(np.bincount(query))[1] < k]
         return np.stack([self._query_ids[query[order]], ids[order], total[order]])
 
+    def require_near(self, estimates: np.ndarray) -> None:
+        """Raise if a total has wrapped around, which takes it far from its rounded estimate."""
+        if (np.abs(sum(self._partial) - estimates)[self._other] > 2.0**62).any():
+            raise OverflowError("an inner product does not fit into 64 bits")
+
+
+def _dealt(id_column: str, count: int) -> Column:
+    return F.pmod(F.xxhash64(id_column), F.lit(count)).cast("int")
 
-def _deal(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-    """Put each row into a block by its id, which comes first; repeat it for each other block."""
-    block = F.pmod(F.xxhash64(rows.columns[0]), F.lit(own_count)).cast("int")
-    others = F.explode(F.sequence(F.lit(0), F.lit(other_count - 1)))
-    return rows.withColumn(own, block).withColumn(other, others)
+
+def _each(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
 
 def _best(hits: DataFrame, k: int) -> DataFrame:
@@ -142,16 +169,25 @@ def _tiles(queries: pa.Table, candidates: pa.Table, lists: int) -> Iterator[Tile
         return
     asked, held = _matrix(queries["query"]), _matrix(candidates["vector"])
     width = min(asked.shape[1], held.shape[1])
-    # Floating-point products are much faster, and exact as long as no sum passes 53 bits.
-    bound = width * int(np.abs(asked).max(initial=0)) * int(np.abs(held).max(initial=0))
-    kind = np.float64 if bound < 2**53 else np.int64
-    slices = np.array_split(np.arange(width), lists)
+    asked, held = asked[:, :width], held[:, :width]
+    bound = width * _magnitude(asked) * _magnitude(held)
+    # Floating-point products are much faster, and exact as long as no sum passes 53 bits. Whole
+    # numbers may wrap around on the way and still end right, but a slice would not.
+    kind, may_wrap = np.float64 if bound < 2**53 else np.int64, bound >= 2**63
+    slices = np.array_split(np.arange(width), 1 if may_wrap else lists)
     parts = [(asked[:, dims].astype(kind), held[:, dims].T.astype(kind)) for dims in slices]
     ids = candidates["vec_id"].to_numpy()
     at_once = math.ceil(_SCORES_AT_ONCE / len(ids))
     for first in range(0, len(queries), at_once):
         rows = slice(first, first + at_once)
-        yield Tile(queries[rows], ids, [(a[rows] @ b).astype(np.int64) for a, b in parts])
+        tile = Tile(queries[rows], ids, [(a[rows] @ b).astype(np.int64) for a, b in parts])
+        if may_wrap:
+            tile.require_near(asked[rows].astype(float) @ held.T.astype(float))
+        yield tile
+
+
+def _magnitude(matrix: np.ndarray) -> int:
+    return max(int(matrix.max(initial=0)), -int(matrix.min(initial=0)))
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:

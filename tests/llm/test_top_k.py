@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from pricelake.llm import queries
+from pricelake.llm import queries, top_k
 from pricelake.llm.top_k import Tile, block_counts, quantize, top_k_search
 from tests.llm.corpus import in_order, run_sql, with_clashes
 
@@ -28,9 +28,7 @@ def test_a_winner_that_heads_no_list_is_found_by_the_threshold():
     def tile(cutoff):
         return Tile(pa.table({"query_id": [99], "cutoff": [cutoff]}), np.arange(7), lists)
 
-    heads = tile(-100).heads_of_lists(1)
-    assert np.flatnonzero(heads).tolist() == [0, 1, 3, 4]
-    assert tile(-100).best(heads, 1).T.tolist() == [[99, 0, 9]]
+    assert tile(-100).heads(2).T.tolist() == [[99, 2, 12], [99, 0, 9]]
     sufficient = tile(9).above_threshold()
     assert np.flatnonzero(sufficient).tolist() == [0, 1, 2, 3, 4]
     assert tile(9).best(sufficient, 1).T.tolist() == [[99, 2, 12]]
@@ -52,7 +50,7 @@ def test_ties_copies_and_negative_scores_equal_a_full_scan(spark, lists, block_r
     "n_queries, n_vectors, expected",
     [
         (0, 0, (1, 1)),
-        (250, 5_000, (1, 2)),
+        (7, 140, (1, 2)),
         (5_000, 100_000, (1, 8)),
         (20_000, 400_000, (1, 8)),
         (500_000, 10_000_000, (10, 200)),
@@ -62,8 +60,47 @@ def test_blocks_grow_to_their_bound_before_they_multiply(n_queries, n_vectors, e
     assert block_counts(n_queries, n_vectors, block_rows=50_000, cores=8) == expected
 
 
+def test_the_cutoff_sends_few_queries_back_to_few_blocks(spark, monkeypatch):
+    vectors = dict(enumerate(np.random.default_rng(0).integers(-99, 99, (2000, 8)).tolist()))
+    table = spark.createDataFrame(vectors.items(), "vec_id long, vector array<long>")
+    visits, tiles = spark.sparkContext.accumulator(0), top_k._tiles
+
+    def counted_tiles(asked, held, lists):
+        visits.add(len(asked))
+        return tiles(asked, held, lists)
+
+    monkeypatch.setattr(top_k, "_tiles", counted_tiles)
+    found = top_k_search(table, F.col("vec_id") % 20 == 0, 20, block_rows=125).collect()
+
+    assert in_order(found) == in_order(searched_plainly(vectors, 20, 20))
+    assert 100 * 16 < visits.value < 1.05 * 100 * 16
+
+
+def test_lists_that_are_too_short_cost_only_second_visits(spark, monkeypatch):
+    vectors = dict(enumerate(np.random.default_rng(1).integers(-2, 3, (90, 4)).tolist()))
+    table = spark.createDataFrame(vectors.items(), "vec_id long, vector array<long>")
+    monkeypatch.setattr(top_k, "list_length", lambda k, blocks: 2)
+
+    for k in (5, 9):
+        found = top_k_search(table, F.col("vec_id") % 3 == 0, k, block_rows=30).collect()
+        assert in_order(found) == in_order(searched_plainly(vectors, 3, k))
+
+
+def test_huge_vectors_take_part_unless_a_score_overflows(spark):
+    def search(*rows):
+        return top_k_search(quantize(embeddings(spark, enumerate(rows))), F.lit(True), 1).collect()
+
+    assert (0, 1, 1, 8192 * 10**7) in search([1.0, 1.0], [2e7, 0.0], [3.0, 0.0])
+    # The second vector's product with itself would overflow, but that is no score.
+    best = in_order(search([1.0, 1.0], [2e12, 0.0], [3.0, 0.0]))
+    assert best == [(0, 1, 1, 8192 * 10**12), (1, 1, 2, 24576 * 10**12), (2, 1, 1, 24576 * 10**12)]
+    for rows in ([[1e9], [1e9]], [[1e30], [0.0]]):
+        with pytest.raises(Exception, match="does not fit into 64 bits"):
+            search(*rows)
+
+
 def test_odd_vectors(spark):
-    unusable = [None, [1.0, None], [math.nan], [math.inf], [-math.inf], [1e30]]
+    unusable = [None, [1.0, None], [math.nan], [math.inf], [-math.inf]]
     rows = [(100 + at, vector) for at, vector in enumerate(unusable)] + [(None, [1.0])]
     rows += [(0, [0.5, -0.001]), (0, [0.5, -0.001]), (1, [2.0]), (1, [1.0, 1.0, 1.0]), (2, [])]
     # The product of these two needs more bits than a double has.
