@@ -3,11 +3,10 @@
 import json
 import math
 import operator
+import re
 from collections.abc import Iterator, Mapping
 from typing import Any
 
-MAX_DEPTH = 100
-
 _TYPES = {
     "null": (type(None),),
     "boolean": (bool,),
@@ -28,37 +27,97 @@ _LIMITS = {
 }
 _KEYWORDS = {"type", "enum", "required", "properties", "additionalProperties", "items", *_LIMITS}
 _ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "format"}
+_BLANKS = re.compile(r"[ \t\n\r]*")
+_CLOSING = {"[": "]", "{": "}"}
 
 
 def parse_strictly(text: str) -> Any:
-    """The value of JSON `text`, with whole numbers as integers.
+    """The value of JSON `text`, however deeply nested, with whole numbers as integers.
 
-    Raises ValueError also for repeated keys, numbers that are not finite, halves of surrogate pairs
-    and nesting deeper than `MAX_DEPTH`.
+    Raises ValueError also for repeated keys, numbers that are not finite and halves of surrogate
+    pairs.
     """
+    decoder = json.JSONDecoder(
+        object_pairs_hook=_unique_keys, parse_float=_number, parse_constant=_number
+    )
     try:
-        value = json.loads(
-            text, object_pairs_hook=_unique_keys, parse_float=_number, parse_constant=_number
-        )
-    except RecursionError as error:
-        raise ValueError("nested too deeply") from error
-    level = [value]
-    for _ in range(MAX_DEPTH):
-        if not (level := [child for item in level for child in children(item)]):
-            canonical(value).encode()
-            return value
-    raise ValueError("nested too deeply")
+        value = decoder.decode(text)
+    except RecursionError:
+        value = parse_without_recursion(text, decoder)
+    canonical(value).encode()
+    return value
 
 
 def canonical(value: Any) -> str:
     """One spelling for equal values: sorted keys, no blanks, and only the necessary escapes."""
-    return json.dumps(value, ensure_ascii=False, sort_keys=True, separators=(",", ":"))
-
-
-def children(value: Any) -> list:
-    if isinstance(value, dict):
-        return list(value.values())
-    return value if isinstance(value, list) else []
+    try:
+        return json.dumps(value, ensure_ascii=False, sort_keys=True, separators=(",", ":"))
+    except RecursionError:
+        return spell_without_recursion(value)
+
+
+def parse_without_recursion(text: str, decoder: json.JSONDecoder) -> Any:
+    """Like `decoder.decode`, which is left only the values without members."""
+    members, closing, outer, at = [], "", [], 0
+    while True:
+        at = _BLANKS.match(text, at).end()
+        sign, after_key = text[at : at + 1], closing == "}" and len(members) % 2 == 1
+        if not outer and members:
+            if sign:
+                raise ValueError(f"extra data at {at}")
+            return members[0]
+        if outer and sign == closing and not after_key:
+            value = members if sign == "]" else _unique_keys([*zip(members[::2], members[1::2])])
+            (members, closing), at = outer.pop(), at + 1
+            members.append(value)
+            continue
+        if members:
+            if sign != (":" if after_key else ","):
+                raise ValueError(f"expected a separator at {at}")
+            at = _BLANKS.match(text, at + 1).end()
+            sign = text[at : at + 1]
+        if closing == "}" and not after_key and sign != '"':
+            raise ValueError(f"expected a key at {at}")
+        if sign in _CLOSING:
+            outer.append((members, closing))
+            members, closing, at = [], _CLOSING[sign], at + 1
+        else:
+            value, at = decoder.raw_decode(text, at)
+            members.append(value)
+
+
+def spell_without_recursion(value: Any) -> str:
+    """Like `canonical`. On the stack, finished text is a tuple, which no JSON value is."""
+    parts, stack = [], [value]
+    while stack:
+        match item := stack.pop():
+            case tuple():
+                parts += item
+            case dict() if item:
+                stack.append(("}",))
+                for key in sorted(item, reverse=True):
+                    stack += [item[key], (canonical(key), ":"), (",",)]
+                stack[-1] = ("{",)
+            case list() if item:
+                stack.append(("]",))
+                for member in reversed(item):
+                    stack += [member, (",",)]
+                stack[-1] = ("[",)
+            case _:
+                parts.append(canonical(item))
+    return "".join(parts)
+
+
+def references(value: Any) -> set[str]:
+    """The ids of all calls whose results `value` refers to, at any depth."""
+    found, stack = set(), [value]
+    while stack:
+        item = stack.pop()
+        if is_reference(item):
+            found.add(item["$ref"])
+        elif isinstance(item, dict | list):
+            stack += item.values() if isinstance(item, dict) else item
+    return found
 
 
 def is_reference(value: Any) -> bool:

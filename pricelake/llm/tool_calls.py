@@ -2,7 +2,8 @@
 
 An assistant's text may hold calls, `<tool_call>{"id", "name", "arguments"}</tool_call>`. An
 argument `{"$ref": id}` stands for the result of another call. A row with the role `tool` holds a
-result, `{"tool_call_id", "content"}`, and may stand anywhere after its call.
+result, `{"tool_call_id", ...}`, and may stand anywhere after its call. If a conversation uses an id
+again, a result belongs to the latest call before it.
 
 A call may depend only on its own message or on earlier ones. Sorting the calls within each message
 therefore sorts the whole conversation, and no conversation is ever gathered in one task.
@@ -12,7 +13,6 @@ import heapq
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
-from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,59 +24,55 @@ from pricelake.llm import json_values
 from pricelake.llm.batches import batch_slices, decoded
 from pricelake.llm.json_values import canonical, parse_strictly
 from pricelake.llm.rows import stored
-from pricelake.operators.skew import salted_join
+from pricelake.operators.skew import salted_join, with_next_time
 
 _CALL = re.compile(r"<tool_call>(.*?)(?:</tool_call>|\Z)", re.DOTALL)
 _EVENTS = """array<struct<
     kind: string, step: int, call_id: string, json: string, needs: array<string>,
     problems: array<string>>>"""
-_LINK = ["conversation", "call_id"]
+_ROLE_ORDER = ["system", "user", "assistant", "tool"]
 
 
 def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     """A row for each message, call and result of `messages` (`conv_id`, `turn`, `role`, `text`).
 
     `tools` maps a tool's name to the JSON Schema of its arguments. Returns `conv_id`, `turn`,
-    `step`, `kind`, `call_id`, canonical `json` and sorted `problems`. In the order of `turn` and
-    `step`, a message comes first, then each of its calls after all that it depends on, with its
-    result right behind it. Nothing is dropped; what is wrong is named in `problems`:
+    `tie`, `step`, `source_turn`, `kind`, `call_id`, canonical `json` and sorted `problems`. In the
+    order of the first five and `json`, a message comes first, then each of its calls after all that
+    it depends on, with its results right behind it. `tie` orders different rows of one turn, by
+    role and then by a digest. `source_turn` is where a line stood before it was moved.
+
+    Calls and results keep all their keys. No row is dropped; what is wrong is named in `problems`:
 
         malformed             a call or result that is not such JSON, kept as text
         unknown_tool          or `$.path:keyword` for each rule that the arguments break
         cycle                 the call depends on itself, or on calls that do
         unresolved_reference  it depends on no call of this or an earlier message
-        repeated_id           the conversation has several such calls, or several such results
+        repeated_id           the conversation has several such calls, or the call several results
         no_result, no_call    the other half is missing; such a result stays at its own turn
-        before_call           the result's turn is before that of its call
+        before_call           the result stands before all calls with its id, and goes to the first
 
     Exactly repeated rows count once. A null text is empty, a null role is JSON null, a null
-    `conv_id` is one conversation and a null turn comes first. Texts may have any length. Other
-    columns are ignored.
+    `conv_id` is one conversation and a null turn comes first. Texts may have any length and JSON
+    any depth. Other columns are ignored, and an empty table gives an empty one.
     """
     for schema in tools.values():
         json_values.require_supported(schema)
     events = stored(_events(messages, tools))
-    is_call, is_result = F.col("kind") == "call", F.col("kind") == "result"
-    named = events.where(F.col("call_id").isNotNull())
-
-    answers = is_result & F.col("call").isNotNull()
-    found = _named(
-        no_result=is_call & F.col("results").isNull(),
-        no_call=is_result & F.col("call").isNull(),
-        repeated_id=F.when(is_call, F.col("calls")).otherwise(F.col("results")) > 1,
-        unresolved_reference=is_call & F.col("unresolved"),
-        before_call=answers & (F.struct("turn") < F.struct(F.col("call.turn"))),
-    )
-    linked = salted_join(named, _links(named), _LINK, "left").withColumns(
-        {
-            "problems": F.concat("problems", found),
-            "turn": F.when(answers, F.col("call.turn")).otherwise(F.col("turn")),
-            "step": F.when(answers, F.col("call.step") + 1).otherwise(F.col("step")),
-        }
+    named = events.where(F.col("link").isNotNull())
+    verdicts = _verdicts(named.select("link", "place", "kind", "conversation", "needs"))
+    linked = named.join(verdicts, ["link", "place"])
+    lines = linked.unionByName(events.where(F.col("link").isNull()), allowMissingColumns=True)
+    behind_call = F.col("call").withField("step", F.col("call.step") + 1)
+    return lines.withColumn("moved", F.coalesce(behind_call, "place")).select(
+        "conv_id",
+        "moved.*",
+        F.col("place.turn").alias("source_turn"),
+        "kind",
+        "call_id",
+        "json",
+        F.array_sort(F.concat("problems", F.coalesce("found", F.array()))).alias("problems"),
     )
-    columns = ["conv_id", "turn", "step", "kind", "call_id", "json", "problems"]
-    lines = linked.select(columns).unionAll(events.where(F.col("call_id").isNull()).select(columns))
-    return lines.withColumn("problems", F.array_sort("problems"))
 
 
 def message_events(role: str | None, text: str, tools: Mapping[str, Mapping]) -> list[dict]:
@@ -85,9 +81,10 @@ def message_events(role: str | None, text: str, tools: Mapping[str, Mapping]) ->
         result = _parse(text, "tool_call_id")
         if result is None:
             return [_event("result", {"role": role, "content": text}, problems=["malformed"])]
-        call_id, content = result["tool_call_id"], result.get("content")
-        line = {"role": role, "tool_call_id": call_id, "content": content}
-        return [_event("result", line, call_id)]
+        call_id = result["tool_call_id"]
+        if result.get("role", role) != role:
+            result = {"tool_call_id": call_id, "content": result}
+        return [_event("result", result | {"role": role}, call_id)]
     parts = _CALL.split(text) if role == "assistant" else [text]
     calls = [_call_event(source, tools) for source in parts[1::2]]
     content = "".join(parts[0::2])
@@ -103,7 +100,7 @@ def _events(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
         for batch in batch_slices(batches, "text"):
             rows = zip(batch["role"].to_pylist(), decoded(batch["text"]))
             events = pa.array([message_events(role, text, tools) for role, text in rows], kind)
-            yield batch.select(["conv_id", "turn"]).append_column("events", events)
+            yield batch.select(["conv_id", "turn", "tie"]).append_column("events", events)
 
     rows = messages.select(
         F.col("conv_id").cast("long"),
@@ -111,28 +108,57 @@ def _events(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
         F.col("role").cast("string"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    parsed = rows.distinct().mapInArrow(read, f"conv_id long, turn long, events {_EVENTS}")
+    role_rank = F.coalesce(F.array_position(F.lit(_ROLE_ORDER), F.col("role")), F.lit(0))
+    digest = F.sha2(F.to_json(F.array("role", "text")), 256).substr(1, 24)
+    tied = rows.distinct().withColumn("tie", F.concat(role_rank.cast("string"), digest))
+    parsed = tied.mapInArrow(read, f"conv_id long, turn long, tie string, events {_EVENTS}")
     conversation = F.coalesce(F.col("conv_id").cast("string"), F.lit("")).alias("conversation")
-    return parsed.select("conv_id", conversation, "turn", F.inline("events"))
+    events = parsed.select("conv_id", conversation, "turn", "tie", F.inline("events"))
+    keys = {"link": _link("call_id"), "place": F.struct("turn", "tie", "step")}
+    return events.withColumns(keys).drop("turn", "tie", "step")
+
+
+def _link(call_id: str) -> Column:
+    """The key on which calls and results meet; null without an id."""
+    return F.concat("conversation", F.lit(":"), call_id)
 
 
-def _links(events: DataFrame) -> DataFrame:
-    """For each call id: where its first `call` is, how many `calls` and `results` have it, and
-    whether a reference of its calls is `unresolved`.
+def _verdicts(events: DataFrame) -> DataFrame:
+    """By `link` and `place`: the problems `found` between messages, and each result's `call`.
 
-    Both sides are reduced to a row per id first, so the hash join has no hot key.
+    Calls are reduced to a row per id before the hash join, and a hot id is salted.
     """
-    calls, results = (events.where(F.col("kind") == k).groupBy(_LINK) for k in ("call", "result"))
-    calls = calls.agg(F.min(F.struct("turn", "step")).alias("call"), F.count("*").alias("calls"))
-    results = results.agg(F.count("*").alias("results"))
-    links = stored(calls.join(results.hint("shuffle_hash"), _LINK, "full"))
+    is_call = F.col("kind") == "call"
+    calls = events.where(is_call).groupBy("link")
+    calls = stored(calls.agg(F.min("place").alias("first_call"), F.count("*").alias("calls")))
+    places = events.select("link", "place", "kind")
+    met = stored(salted_join(places, calls.hint("shuffle_hash"), ["link"], "left"))
+    reused = F.coalesce("calls", F.lit(0)) > 1
+    latest = with_next_time(met.where(reused), "link", "place", "latest", is_call, backwards=True)
+    met = met.where(~reused).unionByName(latest, allowMissingColumns=True)
+    own_call = F.when(is_call, F.col("place")).otherwise(F.coalesce("latest", "first_call"))
+    met = stored(met.withColumn("call", own_call))
+    answers = met.where(~is_call).groupBy("link", "call").agg(F.count("*").alias("results"))
+
+    needs = events.withColumn("needed", F.explode("needs"))
+    needs = needs.select(_link("needed").alias("link"), F.col("link").alias("caller"), "place")
+    supplied = F.coalesce(F.col("first_call") < F.col("place"), F.lit(False))
+    dangling = salted_join(needs, calls, ["link"], "left").where(~supplied)
+    dangling = dangling.selectExpr("caller AS link", "place", "true AS unresolved").distinct()
 
-    caller, needed = F.col("call_id").alias("caller"), F.explode("needs").alias("call_id")
-    needs = events.select("conversation", "turn", caller, needed)
-    earlier = F.col("call").isNotNull() & (F.struct(F.col("call.turn")) < F.struct("turn"))
-    dangling = salted_join(needs, links, _LINK, "left").where(~earlier)
-    callers = dangling.select("conversation", F.col("caller").alias("call_id")).distinct()
-    return stored(links.join(callers.withColumn("unresolved", F.lit(True)), _LINK, "left"))
+    found = _named(
+        no_result=is_call & F.col("results").isNull(),
+        no_call=F.col("call").isNull(),
+        repeated_id=F.when(is_call, F.col("calls")).otherwise(F.col("results")) > 1,
+        unresolved_reference=F.col("unresolved"),
+        before_call=F.col("place") < F.col("call"),
+    )
+    return (
+        salted_join(met, answers, ["link", "call"], "left")
+        .join(dangling, ["link", "place"], "left")
+        .withColumns({"found": found, "call": F.when(~is_call, F.col("call"))})
+        .select("link", "place", "call", "found")
+    )
 
 
 def _named(**problems: Column) -> Column:
@@ -162,18 +188,11 @@ def _call_event(source: str, tools: Mapping[str, Mapping]) -> dict:
         return _event("call", {"role": "assistant", "content": source}, problems=["malformed"])
     schema = tools.get(call["name"])
     broken = ["unknown_tool"] if schema is None else list(json_values.violations(arguments, schema))
-    call = {"id": call["id"], "name": call["name"], "arguments": arguments}
-    line, needs = {"role": "assistant", "tool_call": call}, sorted(set(_references(arguments)))
+    line = {"role": "assistant", "tool_call": call | {"arguments": arguments}}
+    needs = sorted(json_values.references(arguments))
     return _event("call", line, call["id"], needs=needs, problems=broken)
 
 
-def _references(value: Any) -> Iterator[str]:
-    if json_values.is_reference(value):
-        yield value["$ref"]
-    for child in json_values.children(value):
-        yield from _references(child)
-
-
 def _in_dependency_order(calls: list[dict]) -> list[dict]:
     """Kahn's algorithm; of the calls that are ready, the one written first goes first.
 

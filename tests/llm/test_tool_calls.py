@@ -1,10 +1,21 @@
 """All chat turns here are made up for the tests."""
 
+import hashlib
 import json
+import random
+from collections import defaultdict
 
 import pytest
-
-from pricelake.llm.json_values import canonical, parse_strictly, violations
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from pricelake.llm.json_values import (
+    canonical,
+    parse_strictly,
+    parse_without_recursion,
+    spell_without_recursion,
+    violations,
+)
 from pricelake.llm.tool_calls import link_tool_calls, message_events
 from tests.llm.corpus import with_clashes
 
@@ -34,7 +45,7 @@ def result(call_id, content="done"):
 def linked(spark, rows):
     messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     lines = link_tool_calls(with_clashes(messages), TOOLS)
-    return lines.orderBy("conv_id", "turn", "step", "json").collect()
+    return lines.orderBy("conv_id", "turn", "tie", "step", "source_turn", "json").collect()
 
 
 def test_equal_values_get_one_spelling():
@@ -45,7 +56,7 @@ def test_equal_values_get_one_spelling():
 
 @pytest.mark.parametrize(
     "text",
-    ["", "NaN", "1e999", '{"a":1,"a":2}', '"\\ud800"', "[" * 200 + "]" * 200, "[" * 10**6],
+    ["", "NaN", "1e999", '{"a":1,"a":2}', '"\\ud800"', "[" * 10**5 + "]" * 10**6, "[" * 10**6],
     ids=range(7),
 )
 def test_doubtful_json_is_refused(text):
@@ -53,6 +64,19 @@ def test_doubtful_json_is_refused(text):
         parse_strictly(text)
 
 
+@settings(max_examples=1000)
+@given(st.lists(st.sampled_from([*"[]{},: 1", '"k"', '{"b":', ',"a":', "[]", "null"])).map("".join))
+def test_the_walks_without_recursion_agree_with_the_library(text):
+    try:
+        expected = canonical(parse_strictly(text))
+    except ValueError:
+        with pytest.raises(ValueError):
+            parse_without_recursion(text, json.JSONDecoder())
+    else:
+        value = parse_without_recursion(text, json.JSONDecoder())
+        assert spell_without_recursion(value) == expected
+
+
 @pytest.mark.parametrize(
     "arguments, broken",
     [
@@ -125,11 +149,11 @@ def test_every_fault_is_named_and_no_row_is_lost(spark):
         (1, "result", "early", "before_call"),
         (1, "call", "ahead", "no_result", "unresolved_reference"),
         (1, "call", "odd", "no_result", "unknown_tool"),
-        (2, "call", "twice", "repeated_id"),
-        (2, "result", "twice", "repeated_id"),
-        (2, "result", "twice", "repeated_id"),
+        (2, "call", "twice", "no_result", "repeated_id"),
         (2, "call", None, "malformed"),
         (3, "call", "twice", "repeated_id"),
+        (3, "result", "twice", "repeated_id"),
+        (3, "result", "twice", "repeated_id"),
         (6, "result", None, "malformed"),
         (7, "result", "ahead", "no_call"),
     ]
@@ -150,3 +174,71 @@ def test_nulls_repeated_rows_long_texts_and_no_rows(spark):
     assert json.loads(lines[2].json)["content"] == long_text
     assert lines[3].json == '{"content":"","role":null}'
     assert linked(spark, []) == []
+
+
+def test_all_keys_are_kept_and_any_depth_stays_linked(spark):
+    nested = ['{"b":1,"a":[' * depth + "{}" + "]}" * depth for depth in (60, 50_000)]
+    rows = [
+        (1, 0, "assistant", '<tool_call>{"id":"a","name":"echo","type":"function"}</tool_call>'),
+        (1, 1, "tool", '{"tool_call_id":"a","output":"the answer","is_error":true}'),
+        (1, 2, "tool", '{"tool_call_id":"a","role":"admin"}'),
+        *[(1, 3 + n, "tool", f'{{"tool_call_id":"a","z":{z}}}') for n, z in enumerate(nested)],
+    ]
+
+    _, asked, *answers = linked(spark, rows)
+
+    assert json.loads(asked.json)["tool_call"]["type"] == "function"
+    assert [(line.turn, line.step) for line in answers] == [(0, 2)] * 4
+    spelt = ['{"a":[' * depth + "{}" + '],"b":1}' * depth for depth in (60, 50_000)]
+    assert [line.json for line in answers] == [
+        '{"is_error":true,"output":"the answer","role":"tool","tool_call_id":"a"}',
+        '{"content":{"role":"admin","tool_call_id":"a"},"role":"tool","tool_call_id":"a"}',
+        *[f'{{"role":"tool","tool_call_id":"a","z":{text}}}' for text in spelt],
+    ]
+
+
+def linked_plainly(rows):
+    """One conversation's lines and problems, by a single walk from its first turn to its last."""
+
+    def order(row):
+        digest = hashlib.sha256(json.dumps(row[2:], separators=",:").encode()).hexdigest()
+        return row[1], ["user", "assistant", "tool"].index(row[2]), digest
+
+    in_turn = sorted(set(rows), key=order)
+    events = [event for row in in_turn for event in message_events(*row[2:], TOOLS)]
+    calls, latest, answers, lines = defaultdict(list), {}, defaultdict(list), []
+    for event in events:
+        calls[event["call_id"]] += [event] * (event["kind"] == "call")
+    for event in events:
+        call_id, problems = event["call_id"], event["problems"]
+        if event["kind"] == "call":
+            problems += ["repeated_id"] * (len(calls[call_id]) > 1)
+            problems += ["unresolved_reference"] * (not set(event["needs"]) <= latest.keys())
+            latest[call_id] = event
+        if event["kind"] == "result" and calls[call_id]:
+            problems += ["before_call"] * (call_id not in latest)
+            answers[id(latest.get(call_id, calls[call_id][0]))].append(event)
+        else:
+            problems += ["no_call"] * (event["kind"] == "result")
+            lines.append(event)
+    for event in lines:
+        own = answers[id(event)]
+        unanswered = event["kind"] == "call" and not own
+        yield event["json"], sorted(event["problems"] + ["no_result"] * unanswered)
+        for answer in own:
+            yield answer["json"], answer["problems"] + ["repeated_id"] * (len(own) > 1)
+
+
+def test_random_conversations_with_reused_ids_and_tied_turns_equal_a_plain_walk(spark):
+    draw, conversations = random.Random(0), defaultdict(list)
+    for number in range(900):
+        conv_id, role = max(0, draw.randrange(-20, 40)), draw.choice(["user", "assistant", "tool"])
+        calls = [call(*draw.choices("abcd", k=draw.randint(1, 2)), n=number) for _ in range(2)]
+        texts = {"user": f"Question {number}", "assistant": "".join(calls[: draw.randint(1, 2)])}
+        answer = json.dumps({"tool_call_id": draw.choice("abcde"), "is_error": False})
+        conversations[conv_id].append((conv_id, draw.randrange(12), role, texts.get(role, answer)))
+
+    lines = linked(spark, sum(conversations.values(), []))
+
+    expected = [line for _, rows in sorted(conversations.items()) for line in linked_plainly(rows)]
+    assert [(line.json, line.problems) for line in lines] == expected
