@@ -5,10 +5,13 @@ drowns a few telling words. So each class is trained against the other. Its dict
 word beginnings that are typical of it, chosen greedily to cover its texts. Both then end in the
 same fragments: those parts of the chosen segments that the other class uses as well. A partial
 match thus costs the same under both, and only a whole segment makes a difference.
+
+Little is typical of ordinary text, so its dictionary is mostly those shared fragments.
 """
 
-from collections.abc import Iterator
-from itertools import compress
+import re
+from collections import Counter
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +22,6 @@ from pricelake.llm.batches import batch_slices, binary_rows, bounds_of, byte_str
 from pricelake.llm.words import Words
 
 MIN_MATCH = 5
-MAX_SEGMENTS = 1000
 
 _STEM_BYTES = range(MIN_MATCH, 11)
 _MIN_RATE_RATIO = 12
@@ -27,7 +29,6 @@ _MIN_LOG_LIKELIHOOD = 5
 _CHANCE_FINDS = 100
 _SEGMENTS_PER_TEXT = 4
 _MIN_NEW_SHARE = 0.15
-_SEARCHED_BYTES = 2**21
 _GAP = b"\x01"
 
 
@@ -58,16 +59,21 @@ class DictionaryTrainer:
     """Knows which segments each text holds, and trains on any choice of the texts."""
 
     def __init__(self, texts: pa.Array) -> None:
-        self._texts = []
+        held, repeats = [], [np.zeros(0, np.int32)]
         for batch in batch_slices([pa.record_batch({"text": texts})], "text"):
             words = normalized_words(batch["text"])
-            self._texts += byte_strings(binary_rows(words.data, words.starts[words.bounds]))
-        held = [pa.array(sorted(set(text.split())), pa.binary()) for text in self._texts]
+            for text in byte_strings(binary_rows(words.data, words.starts[words.bounds])):
+                counted = Counter(sorted(text.split()))
+                held.append(pa.array(list(counted), pa.binary()))
+                repeats.append(np.fromiter(counted.values(), np.int32))
         self._exposure = np.array([len(words) for words in held], np.int64)
         coded = pa.concat_arrays([pa.array([], pa.binary()), *held]).dictionary_encode()
         word, text = coded.indices.to_numpy(), ragged_range(self._exposure)[0]
         spaced = pc.binary_join_element_wise(b"", coded.dictionary, b"", b" ")
         sizes = pc.binary_length(spaced).to_numpy()
+        self._occurrences = word, text, np.concatenate(repeats)
+        self._vocabulary, self._word_bounds = b"\0".join(byte_strings(spaced)), bounds_of(sizes + 1)
+        self._words_with: dict[bytes, np.ndarray] = {}
 
         # Each segment that several texts have, and these texts, in order of the segments.
         segments, counts, holders = [], [], []
@@ -90,7 +96,7 @@ class DictionaryTrainer:
         for inside, outside in ((first, second), (second, first)):
             segments = self._typical_segments(inside, outside)
             own.append(_GAP.join(segments))
-            shared.update(_fragments(segments, self._joined(inside), self._joined(outside)))
+            shared.update(_fragments(segments, self._rate_in(inside), self._rate_in(outside)))
         ending = _GAP.join(sorted(shared)) + _GAP * 16
         return own[0] + _GAP + ending, own[1] + _GAP + ending
 
@@ -125,23 +131,34 @@ class DictionaryTrainer:
             ):
                 chosen.append(segment)
                 explained[texts] += 1
-                if len(chosen) == MAX_SEGMENTS:
-                    break
         return chosen
 
-    def _joined(self, texts: np.ndarray) -> bytes:
-        return b" " + b"".join(compress(self._texts, texts))[:_SEARCHED_BYTES]
+    def _rate_in(self, texts: np.ndarray) -> Callable[[bytes], float]:
+        """How often a part of a word occurs per byte of all these texts, counted by their words."""
+        word, text, repeats = self._occurrences
+        frequency = np.bincount(word, repeats * texts[text], len(self._word_bounds) - 1)
+        size = 1 + frequency @ (np.diff(self._word_bounds) - 2)
+
+        def rate(part: bytes) -> float:
+            if part not in self._words_with:
+                starts = [found.start() for found in re.finditer(re.escape(part), self._vocabulary)]
+                self._words_with[part] = np.searchsorted(self._word_bounds, starts, "right") - 1
+            return frequency[self._words_with[part]].sum() / size
+
+        return rate
 
 
-def _fragments(segments: list[bytes], inside: bytes, outside: bytes) -> Iterator[bytes]:
+def _fragments(
+    segments: list[bytes], inside: Callable[[bytes], float], outside: Callable[[bytes], float]
+) -> Iterator[bytes]:
     """The longest proper parts of each segment that are not rare `outside`, compared with it."""
     for segment in segments:
-        rare = inside.count(segment) / len(inside) * len(outside) / _MIN_RATE_RATIO
+        rare = inside(segment) / _MIN_RATE_RATIO
         end = 0
         for start in range(len(segment) - MIN_MATCH + 2):
             known = end = max(end, start + MIN_MATCH - 2)
             last = len(segment) if start else len(segment) - 1
-            while end < last and outside.count(segment[start : end + 1]) > rare:
+            while end < last and outside(segment[start : end + 1]) > rare:
                 end += 1
             if end > known:
                 yield segment[start:end]

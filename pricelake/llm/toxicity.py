@@ -99,7 +99,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """For each row: `doc_id`, its `score` from 0 to 1, and `predicted`, which is 1 from 0.5 on.
 
     Only `text` is read, and all of it: a toxic stretch counts wherever it stands. A null or
-    wordless text scores 0. Every row gives one row, whatever its id; other columns are ignored.
+    wordless text scores 0, and equal texts score alike. Every row gives one row, whatever its id,
+    so an empty table gives an empty one. Other columns are ignored.
     """
     scored = _with_score(id_and_text(docs), model)
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))

@@ -1,13 +1,17 @@
 """The insults in these texts are made up for the tests."""
 
+import math
 import random
+import re
 import zlib
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from pricelake.llm import queries
+from pricelake.llm.dictionaries import DictionaryTrainer, compressor
 from pricelake.llm.toxicity import draw_sample, drop_toxic, score_toxicity, train_toxicity
 from tests.llm.corpus import documents, in_order, odd_rows, prose
 
@@ -59,6 +63,38 @@ def test_a_toxic_passage_at_the_end_of_a_long_text_is_found(model):
     assert without < 0.5 <= with_passage
 
 
+def scored_plainly(text, model):
+    words = re.findall(r"[^\W_]+", text.lower())
+    evidence = []
+    for at in range(0, len(words), 6):
+        window = f" {' '.join(words[at : at + 6])} ".encode() + bytes(32)
+        plain, toxic = (len(compressor(d).compress(window)) for d in (model.ordinary, model.toxic))
+        evidence.append(model.evidence[sum(plain - toxic >= least for least in (0, 1, 2, 3, 5))])
+    ends = range(len(evidence) + 1)
+    worst = max(sum(evidence[first:end]) for first in ends for end in ends)
+    total = max(sum(evidence), worst - 2 * math.log(len(ends)))
+    return 1 / (1 + math.exp(-model.slope * math.asinh(total) - model.intercept))
+
+
+def test_scores_equal_a_recomputation_window_by_window(model):
+    texts = ["Ka", prose(1, 100), insulting(2, 61), f"{prose(3, 500)} {insulting(4, 20).upper()}"]
+
+    assert model.scores(pa.array(texts)) == pytest.approx([scored_plainly(t, model) for t in texts])
+
+
+def test_the_last_bytes_of_a_large_sample_count_in_training():
+    texts = [insulting(n, 60) for n in range(30)] + [prose(n, 10_000) for n in range(50)]
+    toxic = np.arange(len(texts) + 1) < 30
+    assert sum(map(len, texts)) > 3_000_000
+
+    without, with_part = (
+        DictionaryTrainer(pa.array([*texts, f"{last} " * 5000])).train(~toxic, toxic)[0]
+        for last in ("kalo", "grubwx")
+    )
+
+    assert b" grubw" in with_part and b" grubw" not in without
+
+
 def test_training_repeats_and_keeps_to_its_bounds(spark, labels, model):
     assert train_toxicity(documents(spark, ROWS[::-1] + ROWS[:9], 5), labels) == model
 
