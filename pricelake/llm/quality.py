@@ -2,7 +2,8 @@
 
 Four statistics are transformed to be roughly symmetric. Every document that passes the fixed rules
 is counted into a fixed grid of them, so the estimate covers all documents while a task sees only
-cell counts: at most 91 x 26 x 11 x 8 for a group, however large it is.
+cell counts. Three axes are shares and one is a logarithm, so a group has at most 430 x 26 x 11 x 8
+cells, however large it is.
 """
 
 from functools import reduce
@@ -40,7 +41,8 @@ def judge_quality(docs: DataFrame, support: float = 0.75, level: float = 0.9999)
 
     A null or empty text has all statistics 0 and fails. Texts may have any length. A null `lang` or
     `source` is a value like any other, and a group of up to five texts has no outliers. Every row
-    gives one row, whatever its id. Other columns are ignored.
+    gives one row, whatever its id, so an empty table gives an empty one. Equal statistics get equal
+    verdicts within a group. Other columns are ignored.
     """
     return _judged(docs, support, level).drop(*KEY)
 
@@ -102,7 +104,7 @@ def _coordinates() -> list[Column]:
     symbol_share = F.col("n_symbols") / F.greatest("word_chars", F.lit(1))
     line_share = F.col("n_dup_lines") / (F.col("n_lines") + 2)
     return [
-        F.least(word_length, F.lit(4.5)) / 0.05,
+        word_length / 0.05,
         F.sqrt(symbol_share) / 0.04,
         line_share / 0.1,
         F.col("n_repeat_words") / words / 0.07,

@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -62,6 +63,33 @@ def test_the_estimate_ignores_a_cluster_that_masks_itself_from_plain_moments():
     assert np.diag(fit.scatter) == pytest.approx(np.diag(scatter), rel=0.15)
 
 
+@pytest.mark.parametrize("seed", range(8))
+def test_the_estimate_equals_that_of_an_exhaustive_search_for_the_tightest_subset(seed):
+    draw = np.random.default_rng(seed)
+    points = np.concatenate([draw.normal(0, 3, (13, 4)), draw.normal(12, 3, (3, 4))])
+
+    def moments(subset, share):
+        scatter = np.cov(subset.T, bias=True) * mcd._widening(share) + np.eye(4)
+        return mcd.Ellipsoid(subset.mean(axis=0), scatter)
+
+    fits = [moments(np.array(subset), 0.75) for subset in combinations(points, 12)]
+    tightest = min(fits, key=lambda fit: np.linalg.det(fit.scatter))
+    inside = tightest.squared_distances(points) <= mcd.chi_square_quantile(0.975)
+
+    found = mcd.minimum_covariance_determinant(points, np.ones(16), 0.75)
+
+    assert found.scatter == pytest.approx(moments(points[inside], 0.975).scatter)
+
+
+def test_ever_longer_words_are_ever_further_out(spark):
+    rows = [(n, prose(n, 200)) for n in range(30)]
+    rows += [(size, " ".join(f"{n:0{size}}" for n in range(60))) for size in (100, 1000)]
+
+    distances = dict(judge_quality(documents(spark, rows)).select("doc_id", "distance").collect())
+
+    assert distances[1000] > 1.5 * distances[100] > 10 * distances[0]
+
+
 def test_a_weight_counts_like_that_many_points():
     points = np.random.default_rng(1).normal(0, 3, (40, 4)).round()
     weights = np.arange(1, 41)
