@@ -46,7 +46,8 @@ def encode_texts(
 
     Each match of `pattern` is encoded by itself, and there are no special tokens. A null or empty
     text has no ids, and bytes that are not UTF-8 count as U+FFFD. Texts and matches may have any
-    length. Every row gives one row, whatever its id; other columns are ignored.
+    length, and of two pairs with the least rank the left one merges first. Every row gives one row,
+    whatever its id, so an empty table gives an empty one. Other columns are ignored.
     """
     vocabulary = Vocabulary.load(ranks_path)
 

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.llm.batches import bounds_of, map_slices, ragged_range
@@ -42,7 +42,8 @@ def near_duplicate_groups(
 
     A null or wordless text has fingerprint 0, which links like any other. Texts may have any
     length. Every row gives one row, and rows are grouped by their texts alone: a repeated id links
-    nothing, and `component_id` is null only if all ids of the group are. Other columns are ignored.
+    nothing, and `component_id` is null only if all ids of the group are. A bit that exactly half of
+    the shingles have is 0. Other columns are ignored, and an empty table gives an empty one.
     """
     groups = _grouped(docs, shingle_words, radius, tree_size)
     return groups.select("doc_id", "fingerprint", "component_id")
@@ -51,11 +52,18 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, radius: int = 4, tree_size: int = TREE_SIZE
 ) -> DataFrame:
-    """One row of `docs` from each of the `near_duplicate_groups`: one with the least `doc_id`."""
+    """One row of `docs` from each of the `near_duplicate_groups`: one with the least `doc_id`.
+
+    A null id comes last. Among rows with that id, a hash of the text decides, and among those with
+    that text, a hash of the whole row. So the choice never depends on the order of the rows.
+    """
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), *KEY)).alias("first")
     groups = _grouped(docs, shingle_words, radius, tree_size).groupBy("group")
     keepers = groups.agg(first).select([f"first.{name}" for name in KEY])
-    distinct = docs.select(whole_row(), *row_key("text")).dropDuplicates(KEY)
+    rows = docs.select(whole_row(), *row_key("text"))
+    others = F.xxhash64(F.to_json(F.col("row").withField("text", F.lit(""))))
+    copy = F.row_number().over(Window.partitionBy(KEY).orderBy(others))
+    distinct = rows.withColumn("copy", copy).where(F.col("copy") == 1)
     return distinct.join(keepers, KEY, "left_semi").select("row.*")
 
 

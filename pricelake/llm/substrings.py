@@ -42,7 +42,8 @@ def remove_repeats(docs: DataFrame, window: int = 35, period: int = 21) -> DataF
     changes only the cost: a longer one hashes fewer anchors, but shorter ones that repeat more.
 
     A null text stays null and has no words. Texts may have any length. Repeated rows are copies of
-    each other, whatever their ids, and each gives a row. Other columns are ignored.
+    each other, whatever their ids, and each gives a row. Other columns are ignored, and an empty
+    table gives an empty one.
     """
     doc_id = F.struct(F.col("doc_id").cast("long").alias("doc_id")).alias("row")
     cut = _cut_texts(docs, docs.select(doc_id, "text", *row_key("text")), window, period)

@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from pricelake.llm.rows import stored
-from tests.llm.corpus import documents, odd_rows, prose, words_of
+from tests.llm.corpus import documents, in_order, odd_rows, prose, words_of
 from tests.llm.test_toxicity import insulting
 
 PASSAGE = prose(900, 60)
@@ -51,9 +51,27 @@ def test_each_stage_removes_its_own_cases_and_leaves_clean_documents(spark, fold
     assert packed == {doc_id: len(plain_ids(text)) + 1 for doc_id, text in texts.items()}
 
 
-@pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
-def test_every_stage_takes_odd_rows_and_an_empty_table(spark, folder, stage):
-    assert stage(spark, documents(spark, odd_rows()), folder).count() > 0
+ODD = odd_rows()
+# Labels match none of these rows. The wordless texts are near duplicates of each other, and the two
+# copies of the repeated row are one long passage.
+KEPT_OF_ODD = {
+    "toxicity": ODD,
+    "quality_rules": [row for row in ODD if len(words_of(row[1])) >= 50],
+    "simhash_near_dedup": {row for row in ODD if words_of(row[1]) or row[0] == -2},
+    "substring_dedup": [row for row in ODD if ODD.count(row) == 1],
+}
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_every_stage_takes_odd_rows_and_an_empty_table(spark, folder, plain_ids, name, stage):
+    found = stage(spark, documents(spark, ODD), folder).collect()
+
+    if name in KEPT_OF_ODD:
+        assert in_order(row[:4] for row in found) == in_order(KEPT_OF_ODD[name])
+    else:
+        sizes = [(row[0], len(plain_ids(row[1])) + 1) for row in ODD]
+        assert in_order((p.doc_id, p.doc_tokens) for p in found if p.start == 0) == in_order(sizes)
+        assert sum(piece.length for piece in found) == sum(size for _, size in sizes)
     assert stage(spark, documents(spark, []), folder).count() == 0
 
 

@@ -132,3 +132,11 @@ def test_the_query_equals_all_pairs_on_a_corpus(spark, sample_corpus):
 
     expected = [(d.doc_id, f"{p:016x}", docs[at].doc_id) for d, p, at in zip(docs, prints, labels)]
     assert in_order(found) == in_order(expected)
+
+
+def test_the_survivor_among_rows_equal_in_id_and_text_does_not_depend_on_their_order(spark):
+    rows = [(1, "the same text", lang, "web") for lang in ("de", "en", "fr", None)]
+
+    kept = [drop_near_duplicates(documents(spark, own, 1)).collect() for own in (rows, rows[::-1])]
+
+    assert kept[0] == kept[1] and len(kept[0]) == 1
