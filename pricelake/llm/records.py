@@ -10,6 +10,7 @@ little-endian. A checksum is a CRC-32 that is masked, that is rotated and offset
 CRC of data that itself holds CRCs detects errors badly.
 """
 
+import re
 import struct
 import uuid
 import zlib
@@ -212,7 +213,7 @@ def _as_batches(rows: Iterable[tuple], number: str) -> Iterator[pa.RecordBatch]:
 
 
 def _file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """Hadoop spells local paths `file:/path`, without the escapes that a URI would need."""
+    """Hadoop spells local paths `file:/path`, without the escapes of a URI, and S3 `s3a://`."""
     if uri.startswith("file:"):
         return pyarrow.fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
-    return pyarrow.fs.FileSystem.from_uri(uri)
+    return pyarrow.fs.FileSystem.from_uri(re.sub(r"\As3[an]://", "s3://", uri))

@@ -9,6 +9,8 @@ from pricelake.session import scratch_table, session_setting
 
 KEY = ["key_id", "key_hash"]
 
+# A task with less than this part of a full share spends most of its time starting up.
+_FINEST_SPLIT = 16
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -39,6 +41,8 @@ def stored(rows: DataFrame) -> DataFrame:
 
 
 def tasks_for(docs: DataFrame, bytes_per_task: int) -> int:
-    """The number of tasks that gives each about `bytes_per_task` of `text`."""
+    """Tasks of at most about `bytes_per_task` of `text`; smaller ones if cores would be idle."""
     row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 32
-    return max(1, math.ceil((docs.agg(F.sum(row_bytes)).first()[0] or 0) / bytes_per_task))
+    shares = (docs.agg(F.sum(row_bytes)).first()[0] or 1) / bytes_per_task
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(shares), min(cores, math.ceil(shares * _FINEST_SPLIT)))

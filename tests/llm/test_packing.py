@@ -40,6 +40,30 @@ def test_every_token_is_placed_once_and_only_the_last_window_has_room(lengths):
     assert all(sum(span.length for span in w.spans) == w.context for w in windows[:-1])
 
 
+def packed_plainly(lengths, tiers):
+    """The same rules on lists of single tokens, searching all that wait for every choice."""
+    runs = [[(document, at) for at in range(length)] for document, length in enumerate(lengths)]
+    waiting = [run[at : at + tiers[-1]] for run in runs for at in range(0, len(run), tiers[-1])]
+    while waiting:
+        context, tokens = min(tier for tier in tiers if tier >= max(map(len, waiting))), []
+        while waiting and (gap := context - len(tokens)):
+            waiting.sort(key=lambda run: (len(run), run[0]))
+            run = ([run for run in waiting if len(run) <= gap] or waiting[:1])[-1]
+            tokens += run[:gap]
+            waiting = [other for other in [*waiting, run[gap:]] if other and other is not run]
+        yield context, tokens
+
+
+@given(st.lists(st.integers(1, 70), max_size=40))
+def test_windows_equal_those_of_a_plain_packer(lengths):
+    found = [
+        (window.context, [(d, start + at) for n, d, start in window.spans for at in range(n)])
+        for window in fill_windows(lengths, [4, 8, 16])
+    ]
+
+    assert found == list(packed_plainly(lengths, [4, 8, 16]))
+
+
 def test_a_step_has_one_tier_and_neighbours_in_attention_cost():
     windows = fill_windows([16, 9, 7, 16, 10, 6, 8, 8, 8, 8, 8], [8, 16])
 

@@ -1,12 +1,13 @@
 import io
 import zlib
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.errors import PythonException
 
-from pricelake.llm import queries, records
+from pricelake.llm import queries, records, records
 from tests.llm.corpus import documents, in_order, odd_rows, prose
 
 ROWS = odd_rows() + [(500 - n, prose(n, 200)) for n in range(80)]
@@ -102,3 +103,9 @@ def test_the_query_reports_every_document(spark, sample_corpus, plain_ids):
         start += len(ids)
 
     assert in_order(queries.token_records(spark, sample_corpus).collect()) == in_order(expected)
+
+
+def test_hadoop_spellings_of_s3_reach_pyarrow_as_its_own(monkeypatch):
+    monkeypatch.setattr("pyarrow.fs.FileSystem", SimpleNamespace(from_uri=lambda uri: uri))
+
+    assert records._file_system("s3a://made-up-bucket/tokens") == "s3://made-up-bucket/tokens"
