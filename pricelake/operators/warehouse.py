@@ -60,12 +60,9 @@ def unseen_bars(bars: DataFrame, stored: DataFrame) -> DataFrame:
     return bars.join(stored.select(*BAR_KEY).distinct(), list(BAR_KEY), "left_anti")
 
 
-def merge_newer(stored: DataFrame, bars: DataFrame) -> DataFrame:
-    """One row per key of either side; a stored bar gives way only to a strictly newer load."""
-    both = stored.withColumn("_stored", F.lit(True)).unionByName(
-        bars.withColumn("_stored", F.lit(False))
-    )
-    return dedup_latest(both, BAR_KEY, ("load_timestamp", "_stored", "inserted_at")).drop("_stored")
+def without_keys(stored: DataFrame, bars: DataFrame) -> DataFrame:
+    """The stored rows with another symbol and date than all `bars`; unshuffled if those are few."""
+    return join_lookup(stored, bars.select(*BAR_KEY), BAR_KEY, "left_anti")
 
 
 def newer_bars(bars: DataFrame, stored: DataFrame) -> DataFrame:
