@@ -219,15 +219,24 @@ def value_at_risk(warehouse: DataFrame, history: int = 250, worst: int = 3) -> D
 
     `value_at_risk` is the least of the `worst` greatest of them, and `expected_shortfall` their
     mean. `breaches` counts how often the limit was broken in the symbol's last `history` rows.
+
+    The greatest losses of short blocks are found once, and only these are merged for each row.
     """
+    divisors = [size for size in range(1, history + 1) if history % size == 0]
+    block = min(divisors, key=lambda size: size + worst * history // size)
+
+    def greatest(values: Column) -> Column:
+        return F.slice(F.sort_array(values, asc=False), 1, worst)
+
     losses = returns(warehouse).withColumn("loss", 1 - F.col("ratio"))
-    earlier = F.collect_list("loss").over(by_date().rowsBetween(-history, -1))
-    tail = F.slice(F.sort_array("earlier", asc=False), 1, worst)
+    earlier = F.collect_list("loss").over(by_date().rowsBetween(-block, -1))
+    blocks = losses.withColumns({"block": greatest(earlier), "row": F.row_number().over(by_date())})
+    tail = greatest(F.concat(*_earlier_blocks("block", block, history)))
     total = F.aggregate("tail", F.lit(0.0), lambda so_far, loss: so_far + loss)
     return (
-        losses.withColumn("earlier", earlier)
-        .where(F.size("earlier") == history)
-        .select(*BAR_KEY, "loss", tail.alias("tail"))
+        blocks.withColumn("tail", tail)
+        .where(F.col("row") > history)
+        .select(*BAR_KEY, "loss", "tail")
         .withColumns({"value_at_risk": F.array_min("tail"), "expected_shortfall": total / worst})
         .withColumn("breach", F.col("loss") > F.col("value_at_risk"))
         .withColumn("breaches", F.count_if("breach").over(last_bars(history)))
