@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -21,6 +22,7 @@ class Feed:
     """The files at `path`, with a `checkpoint` folder that remembers which have been read.
 
     A job reads what has arrived and stops. With `every`, such as "1 minute", it keeps running.
+    With a `retention`, it deletes the deltas that it wrote and folded at least that long ago.
     """
 
     spark: SparkSession
@@ -28,11 +30,18 @@ class Feed:
     checkpoint: str
     files_per_batch: int | None = None
     every: str | None = None
+    retention: timedelta | None = None
 
     def follow(self, schema: StructType, handle: Callable[[DataFrame, Receipt], None]) -> None:
         """Call `handle` for each micro-batch, with a receipt that is the same if it is replayed."""
         self._run(self.spark.readStream.format("parquet").schema(schema), self.path, handle)
 
+    def tidy(self, *tables: FolderTable) -> None:
+        """Fold the deltas of `tables` where that is due, and free what has been folded for long."""
+        for table in tables:
+            if table.fold_deltas() and self.retention is not None:
+                log.info("freed %d files with %d bytes of %s", *table.expire(self.retention), table)
+
     def _run(
         self, reader: DataStreamReader, path: str, handle: Callable[[DataFrame, Receipt], None]
     ) -> None:

@@ -67,7 +67,7 @@ def curate_incremental(feed: Feed, curated: FolderTable) -> None:
 
     def handle(batch: DataFrame, receipt: Receipt) -> None:
         curated.append(valid_bars(spread_payloads(batch)), receipt)
-        curated.fold_deltas()
+        feed.tidy(curated)
 
     feed.follow(RAW_PAYLOADS, handle)
 
@@ -117,7 +117,6 @@ def track_restatements(feed: Feed, sightings: FolderTable, restated: FolderTable
         listed = stored_near(restated, arrived).select(*BAR_KEY, F.lit(True).alias("listed"))
         marked = bars.join(listed.distinct(), list(BAR_KEY), "left")
         restated.append(marked.where(F.expr(RESTATED.shown) | F.col("listed")), receipt)
-        sightings.fold_deltas()
-        restated.fold_deltas()
+        feed.tidy(sightings, restated)
 
     feed.follow(RAW_PAYLOADS, handle)

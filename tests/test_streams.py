@@ -2,7 +2,6 @@
 
 import random
 from datetime import date, timedelta
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -198,17 +197,18 @@ def test_a_bar_that_changes_back_leaves_the_list_and_may_return_to_it(spark, tmp
     raw = FolderTable(spark, str(tmp_path / "raw"), RAW)
     layouts = payloads.SIGHTINGS, payloads.RESTATED
     tables = [FolderTable(spark, f"{tmp_path}/{n}", layout) for n, layout in enumerate(layouts)]
-    listed = []
+    feed, listed = TableFeed(spark, raw.path, f"{tmp_path}/checkpoint", retention=timedelta(0)), []
 
     # The last load is older than the first.
     for day, close in [(1, 5.0), (2, 6.0), (3, 5.0), (4, 5.0), (0, 7.0)]:
         load = payload("A", [bar("2025-01-02", close)], LOADED + timedelta(day))
         raw.append(raw_frame(spark, [load]))
-        payloads.track_restatements(TableFeed(spark, raw.path, f"{tmp_path}/checkpoint"), *tables)
+        payloads.track_restatements(feed, *tables)
         listed.append(rows_of(tables[1].read(), "first_adj_close", "last_adj_close"))
 
     assert listed == [[], [(5.0, 6.0)], [], [], [(7.0, 5.0)]]
-    assert all(Path(table.path, "rewritten").exists() for table in tables)
+    # Of five deltas, four were folded. The last of those stayed, as its batch could be replayed.
+    assert len(tables[0].folders()) == 2 and len(tables[0].unused_folders()) == 1
 
 
 def test_the_search_for_copies_reads_only_the_times_of_the_batch(spark, tmp_path, capsys):
