@@ -26,7 +26,7 @@ from pricelake.sources import layouts
 from pricelake.sources.catalog import CatalogTable
 from pricelake.sources.datasets import Dataset
 from pricelake.sources.jdbc import Database, JdbcTable
-from pricelake.sources.provider_source import provider_table
+from pricelake.sources.provider_source import ProviderSource
 from pricelake.sources.providers import ClientProvider, Provider
 from pricelake.sources.tables import FolderTable, Layout, Table
 from pricelake.streaming import payloads, trades
@@ -112,6 +112,11 @@ OPTIONS = {
     "--job": {"help": "the stream to run", "choices": STREAMS},
     "--every": {"help": "keep running, with a batch every '1 minute' or so", "default": None},
     "--files-per-batch": {"help": "the most files in one batch", "type": int, "default": None},
+    "--retention": {
+        "help": "hours after which a stream deletes its own folded deltas",
+        "type": lambda hours: timedelta(hours=float(hours)),
+        "default": None,
+    },
     "--rows": {"help": "how many rows to show", "type": int, "default": 5},
     "--order-by": {"help": "the columns to sort by", "nargs": "+", "default": PREVIEW_ORDER},
     "--name": {"help": "a query that the list command shows"},
@@ -172,6 +177,7 @@ def _fetch_inputs(
 
 _FETCH = ("--watchlist", "--provider", "--raw", "--run-date")
 _LOAD = ("--warehouse", "--mode", "--only-new")
+_PACE = ("--every", "--files-per-batch", "--retention")
 _WAIT = ("--canary", "--canary-period", "--patience")
 
 
@@ -221,7 +227,7 @@ def _ask(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Ask a call:MODULE:FUNCTION provider for only the tickers and dates of a condition."""
     download = pkgutil.resolve_name(args.provider.removeprefix(CLIENT_PREFIX))
     days = DateRange.trailing(args.period, args.run_date)
-    return provider_table(spark, download, days).where(args.where)
+    return ProviderSource(spark, download, days).where(args.where)
 
 
 @command("repair", "--watchlist", "--provider", "--calendar", "--warehouse")
@@ -383,14 +389,15 @@ def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
         print(folder)
 
 
-@command("stream", "--job", "--files", "--target", "--calendar", "--every", "--files-per-batch")
+@command("stream", "--job", "--files", "--target", "--calendar", *_PACE)
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Follow arriving files, keeping the job's tables and checkpoint under --target."""
     job, kept = STREAMS[args.job]
     tables = {name: FolderTable(spark, f"{args.target}/{name}", kept[name]) for name in kept}
     kind = TableFeed if args.files.startswith(TABLE_PREFIX) else Feed
     source = args.files.removeprefix(TABLE_PREFIX)
-    feed = kind(spark, source, f"{args.target}/checkpoint", args.files_per_batch, args.every)
+    pace = args.files_per_batch, args.every, args.retention
+    feed = kind(spark, source, f"{args.target}/checkpoint", *pace)
     if job is trades.track_session_bars:
         job(feed, _parquet(spark, args.calendar, schemas.TRADING_DAYS), **tables)
     else:

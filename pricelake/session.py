@@ -21,7 +21,6 @@ SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # A table is a list of folders. Listing a few hundred takes less time than starting a job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
-    "spark.sql.python.filterPushdown.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

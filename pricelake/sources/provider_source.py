@@ -1,10 +1,10 @@
-"""A market data client as a table, to which Spark pushes the filters on `ticker` and `date`.
+"""A market data client as a data source, to which Spark pushes the filters on `ticker` and `date`.
 
-    prices = provider_table(spark, download, DateRange.trailing("10y", today))
+    prices = ProviderSource(spark, download, DateRange.trailing("10y", today))
     prices.where("ticker = 'SPY' AND date BETWEEN '2025-12-01' AND '2025-12-05'").show()
 
-That makes one call, for that week. Nothing is stored, so every action asks again. Jobs that land
-what they fetch use `providers.ClientProvider`, which also takes any number of tickers.
+That makes one call, for that week. The tickers are planned on the driver, so jobs that fetch a
+watchlist of any size use `providers.ClientProvider` instead.
 """
 
 import uuid
@@ -13,8 +13,7 @@ from datetime import timedelta
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
@@ -29,47 +28,55 @@ from pyspark.sql.datasource import (
 )
 from pyspark.sql.types import StructType
 
-from pricelake.functions.times import DateRange, date_literal
+from pricelake.functions.times import DateRange
 from pricelake.schemas import DATE, PROVIDER_ANSWERS, extended
+from pricelake.session import checkpoint, session_setting
 from pricelake.sources.providers import Download, call_client
 
 PROVIDER_TABLE = extended(PROVIDER_ANSWERS, date=DATE)
 
 
-def provider_table(
-    spark: SparkSession,
-    download: Download,
-    days: DateRange,
-    tickers: Collection[str] | None = None,
-    concurrency: int = 16,
-) -> DataFrame:
-    """The bars of `tickers` within `days`, fetched as far as a query's filters need them.
+class ProviderSource:
+    """The bars of `tickers` within `days`, of which only what a condition needs is fetched.
 
-    Without `tickers`, any can be asked for, and a query has to name some. `download` and
-    `concurrency` are as for `ClientProvider`. A call that raises gives one row with its `error`.
-    That row has the last `date` that was asked for, so that the query's own range does not hide it.
-
-    Spark keeps one set of pushed filters for a loaded source. A query that reads the provider in
-    two places, such as a self-join, must therefore call this function for each of them.
+    Without `tickers`, any can be asked for, and a condition has to name some. `download` and
+    `concurrency` are as for `ClientProvider`.
     """
-    name = f"provider_{uuid.uuid4().hex}"
 
-    class Source(DataSource):
-        @classmethod
-        def name(cls) -> str:
-            return name
+    def __init__(
+        self,
+        spark: SparkSession,
+        download: Download,
+        days: DateRange,
+        tickers: Collection[str] | None = None,
+        concurrency: int = 16,
+    ) -> None:
+        self._spark = spark
+        self._format = name = f"provider_{uuid.uuid4().hex}"
+
+        class Source(DataSource):
+            @classmethod
+            def name(cls) -> str:
+                return name
+
+            def schema(self) -> StructType:
+                return PROVIDER_TABLE
+
+            def reader(self, schema: StructType) -> DataSourceReader:
+                return RequestPlanner(download, days, tickers, concurrency)
 
-        def schema(self) -> StructType:
-            return PROVIDER_TABLE
+        spark.dataSource.register(Source)
 
-        def reader(self, schema: StructType) -> DataSourceReader:
-            return RequestPlanner(download, days, tickers, concurrency)
+    def where(self, condition: Column | str) -> DataFrame:
+        """Fetch the rows that meet `condition` into the shared folder, so that they are asked once.
 
-    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-    spark.dataSource.register(Source)
-    # Without any filter, a query would be served by the requests that the one before it planned.
-    within_days = F.col("date").between(date_literal(days.first), date_literal(days.last))
-    return spark.read.format(name).load().where(within_days)
+        A call that raises gives one row with its `error`. That row has the last `date` that was
+        asked for, so that the condition's own range does not hide it.
+        """
+        # Spark keeps one set of pushed filters for a loaded source, so that two differently
+        # filtered uses of it would lose rows. Each condition therefore gets a load of its own.
+        with session_setting(self._spark, "spark.sql.python.filterPushdown.enabled", "true"):
+            return checkpoint(self._spark.read.format(self._format).load().where(condition))
 
 
 class RequestPlanner(DataSourceReader):
@@ -106,7 +113,7 @@ class RequestPlanner(DataSourceReader):
 
     def partitions(self) -> Sequence[InputPartition]:
         if self.tickers is None:
-            raise ValueError("name the tickers, in a filter with = or IN, or in provider_table")
+            raise ValueError("name the tickers, in a filter with = or IN, or for the whole source")
         tickers = sorted(self.tickers) if self.first <= self.last else []
         lanes = max(1, min(self.concurrency, len(tickers)))
         return [InputPartition(tickers[lane::lanes]) for lane in range(lanes)]
@@ -115,7 +122,8 @@ class RequestPlanner(DataSourceReader):
         for ticker in partition.value:
             rows = call_client(self.download, ticker, self.first, self.last)
             day = pc.if_else(rows["error"].is_valid(), self.last, rows["bar_ts"].cast(pa.date32()))
-            yield rows.append_column("date", day)
+            asked = pc.and_(pc.greater_equal(day, self.first), pc.less_equal(day, self.last))
+            yield rows.append_column("date", day).filter(asked)
 
     def _only(self, tickers: Collection[str | None]) -> None:
         named = set(tickers) - {None}
