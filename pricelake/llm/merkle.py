@@ -81,7 +81,7 @@ def leaf_hash(fields: Sequence[str] = FIELDS) -> Column:
 
 
 def build_manifest(
-    docs: DataFrame, fields: Sequence[str] = FIELDS, arity: int = 3, subtree_nodes: int = 20_000
+    docs: DataFrame, fields: Sequence[str] = FIELDS, arity: int = 3, subtree_nodes: int = 1000
 ) -> Manifest:
     """The manifest of the `fields` of all `docs`. A task hashes up to `subtree_nodes` at a time.
 
