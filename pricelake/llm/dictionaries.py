@@ -1,35 +1,24 @@
-"""Training a pair of zstandard dictionaries whose difference tells two kinds of text apart.
+"""Training a zstandard dictionary on one kind of text, and compressing short windows with it.
 
-Two dictionaries that are trained for compression alone differ mostly by chance, and that noise
-drowns a few telling words. So each class is trained against the other. Its dictionary gets the
-word beginnings that are typical of it, chosen greedily to cover its texts. Both then end in the
-same fragments: those parts of the chosen segments that the other class uses as well. A partial
-match thus costs the same under both, and only a whole segment makes a difference.
-
-Little is typical of ordinary text, so its dictionary is mostly those shared fragments.
+zstandard's own trainer picks stretches of some hundred bytes, which suits whole files. A window is
+a few bytes, so this one picks the words and word beginnings that many of the texts have. The most
+common come last, where a match is cheapest to refer to.
 """
 
-import re
-from collections import Counter
-from collections.abc import Callable, Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
-from pricelake.llm.batches import batch_slices, binary_rows, bounds_of, byte_strings, ragged_range
+from pricelake.llm.batches import batch_slices, byte_strings
 from pricelake.llm.words import Words
 
 MIN_MATCH = 5
+STEM_BYTES = 6
 
-_STEM_BYTES = range(MIN_MATCH, 11)
-_MIN_RATE_RATIO = 12
-_MIN_LOG_LIKELIHOOD = 5
-_CHANCE_FINDS = 100
-_SEGMENTS_PER_TEXT = 4
-_MIN_NEW_SHARE = 0.15
 _GAP = b"\x01"
+# zstandard stores a block that it cannot shrink as it is, and finds no match in its last bytes.
+_TRAILER = bytes(32)
 
 
 def normalized_words(texts: pa.Array) -> Words:
@@ -38,14 +27,15 @@ def normalized_words(texts: pa.Array) -> Words:
 
 
 def compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
-    """A compressor for short windows that spends no bytes on a header."""
+    """A compressor that reaches all of `dictionary`, and spends no bytes on a header."""
+    size_log = max(len(dictionary).bit_length(), 10)
     settings = zstandard.ZstdCompressionParameters(
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
         strategy=zstandard.STRATEGY_GREEDY,
-        window_log=17,
-        hash_log=15,
-        chain_log=15,
-        search_log=4,
+        window_log=size_log + 1,
+        hash_log=size_log,
+        chain_log=size_log,
+        search_log=6,
         min_match=MIN_MATCH,
         write_content_size=False,
         write_dict_id=False,
@@ -55,110 +45,36 @@ def compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=content, compression_params=settings)
 
 
+def compressed_lengths(windows: pa.Array, *compressors: zstandard.ZstdCompressor) -> np.ndarray:
+    """A row for each compressor, with the bytes that it needs for each window of spaced words."""
+    framed = [b" " + window + _TRAILER for window in byte_strings(windows)]
+    return np.array([list(map(len, map(one.compress, framed))) for one in compressors], np.int64)
+
+
 class DictionaryTrainer:
-    """Knows which segments each text holds, and trains on any choice of the texts."""
+    """Knows which segments each text of one kind holds, and trains on any choice of these texts."""
 
     def __init__(self, texts: pa.Array) -> None:
-        held, repeats = [], [np.zeros(0, np.int32)]
+        words, owners, self.size = [pa.array([], pa.binary())], [np.zeros(0, np.int64)], 0
         for batch in batch_slices([pa.record_batch({"text": texts})], "text"):
-            words = normalized_words(batch["text"])
-            for text in byte_strings(binary_rows(words.data, words.starts[words.bounds])):
-                counted = Counter(sorted(text.split()))
-                held.append(pa.array(list(counted), pa.binary()))
-                repeats.append(np.fromiter(counted.values(), np.int32))
-        self._exposure = np.array([len(words) for words in held], np.int64)
-        coded = pa.concat_arrays([pa.array([], pa.binary()), *held]).dictionary_encode()
-        word, text = coded.indices.to_numpy(), ragged_range(self._exposure)[0]
-        spaced = pc.binary_join_element_wise(b"", coded.dictionary, b"", b" ")
-        sizes = pc.binary_length(spaced).to_numpy()
-        self._occurrences = word, text, np.concatenate(repeats)
-        self._vocabulary, self._word_bounds = b"\0".join(byte_strings(spaced)), bounds_of(sizes + 1)
-        self._words_with: dict[bytes, np.ndarray] = {}
-
-        # Each segment that several texts have, and these texts, in order of the segments.
-        segments, counts, holders = [], [], []
-        for size in (*_STEM_BYTES, None):
-            kind = (pc.binary_slice(spaced, 0, size) if size else spaced).dictionary_encode()
-            long_enough = (sizes > size if size else sizes >= MIN_MATCH)[word]
-            pairs = kind.indices.to_numpy()[word[long_enough]].astype(np.int64) << 32
-            pairs = np.sort(pairs | text[long_enough])
-            pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-            count = np.bincount(pairs >> 32, minlength=len(kind.dictionary))
-            segments.append(kind.dictionary.filter(count > 1))
-            counts.append(count[count > 1])
-            holders.append(pairs[np.repeat(count > 1, count)].astype(np.int32))
-        self._segments, self._holders = pa.concat_arrays(segments), np.concatenate(holders)
-        self._bounds = bounds_of(np.concatenate(counts))
-
-    def train(self, first: np.ndarray, second: np.ndarray) -> tuple[bytes, bytes]:
-        """A dictionary for the texts where `first` is true, and one for those of `second`."""
-        own, shared = [], set()
-        for inside, outside in ((first, second), (second, first)):
-            segments = self._typical_segments(inside, outside)
-            own.append(_GAP.join(segments))
-            shared.update(_fragments(segments, self._rate_in(inside), self._rate_in(outside)))
-        ending = _GAP.join(sorted(shared)) + _GAP * 16
-        return own[0] + _GAP + ending, own[1] + _GAP + ending
-
-    def _typical_segments(self, inside: np.ndarray, outside: np.ndarray) -> list[bytes]:
-        """Segments much more common `inside`, best first, that add to what explains those texts."""
-        exposure = self._exposure[inside].sum(), self._exposure[outside].sum()
-        if not (all(exposure) and len(self._segments)):
-            return []
-        share = exposure[0] / sum(exposure)
-        here, there = (
-            np.add.reduceat(texts[self._holders], self._bounds[:-1], dtype=np.int32)
-            for texts in (inside, outside)
-        )
-        sizes = pc.binary_length(self._segments).to_numpy()
-        lopsided = here * (1 - share) > _MIN_RATE_RATIO * there * share
-        found = np.flatnonzero((here > 1) & lopsided)
-        seen = np.stack([here[found], there[found]])
-        expected = np.outer([share, 1 - share], seen.sum(axis=0))
-        gain = (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=0)
-        order = np.lexsort((-sizes[found], -gain.round(6)))
-        # The more segments there are, the more of them look lopsided by chance.
-        needed = max(_MIN_LOG_LIKELIHOOD, np.log(len(self._segments) / _CHANCE_FINDS))
-        ranked = found[order][gain[order] > needed]
-
-        chosen, explained = [], np.zeros(len(inside), int)
-        for number, segment in zip(ranked, byte_strings(self._segments.take(ranked))):
-            texts = self._holders[self._bounds[number] : self._bounds[number + 1]]
-            texts = texts[inside[texts]]
-            new = np.count_nonzero(explained[texts] < _SEGMENTS_PER_TEXT)
-            if new >= max(2, _MIN_NEW_SHARE * len(texts)) and not any(
-                segment.startswith(other) or other.startswith(segment) for other in chosen
-            ):
-                chosen.append(segment)
-                explained[texts] += 1
-        return chosen
-
-    def _rate_in(self, texts: np.ndarray) -> Callable[[bytes], float]:
-        """How often a part of a word occurs per byte of all these texts, counted by their words."""
-        word, text, repeats = self._occurrences
-        frequency = np.bincount(word, repeats * texts[text], len(self._word_bounds) - 1)
-        size = 1 + frequency @ (np.diff(self._word_bounds) - 2)
-
-        def rate(part: bytes) -> float:
-            if part not in self._words_with:
-                starts = [found.start() for found in re.finditer(re.escape(part), self._vocabulary)]
-                self._words_with[part] = np.searchsorted(self._word_bounds, starts, "right") - 1
-            return frequency[self._words_with[part]].sum() / size
-
-        return rate
-
-
-def _fragments(
-    segments: list[bytes], inside: Callable[[bytes], float], outside: Callable[[bytes], float]
-) -> Iterator[bytes]:
-    """The longest proper parts of each segment that are not rare `outside`, compared with it."""
-    for segment in segments:
-        rare = inside(segment) / _MIN_RATE_RATIO
-        end = 0
-        for start in range(len(segment) - MIN_MATCH + 2):
-            known = end = max(end, start + MIN_MATCH - 2)
-            last = len(segment) if start else len(segment) - 1
-            while end < last and outside(segment[start : end + 1]) > rare:
-                end += 1
-            if end > known:
-                yield segment[start:end]
+            own = normalized_words(batch["text"])
+            words.append(own.array().cast(pa.binary()))
+            owners.append(own.positions()[0] + self.size)
+            self.size += len(batch)
+        coded, text = pa.concat_arrays(words).dictionary_encode(), np.concatenate(owners)
+        spaced = pc.binary_join_element_wise(b"", coded.dictionary, b" ")
+        segments = pa.concat_arrays([spaced, pc.binary_slice(spaced, 0, STEM_BYTES)])
+        segments = segments.dictionary_encode()
+        of_word = segments.indices.to_numpy().astype(np.int64).reshape(2, -1)
+        held = np.unique(of_word[:, coded.indices.to_numpy()] << 32 | text)
+        self._segments, self._held, self._holder = segments.dictionary, held >> 32, held % 2**32
+        self._can_match = pc.binary_length(self._segments).to_numpy() >= MIN_MATCH
+
+    def train(self, least_texts: float, chosen: np.ndarray | None = None) -> bytes:
+        """A dictionary of the segments that at least `least_texts` of the `chosen` texts have."""
+        chosen = np.ones(self.size, bool) if chosen is None else chosen
+        holders = np.bincount(self._held[chosen[self._holder]], minlength=len(self._segments))
+        common = self._can_match & (holders >= least_texts)
+        table = pa.table({"holders": holders, "segment": self._segments}).filter(common)
+        ranked = table.sort_by([("holders", "ascending"), ("segment", "ascending")])
+        return _GAP.join(ranked["segment"].to_pylist()) + _GAP * 16

@@ -1,12 +1,15 @@
 """Toxicity by compression distance: does a text compress better as toxic or as ordinary text?
 
-Every window of a few words is compressed with both dictionaries. The bytes that the toxic one
-saves are sorted into classes by thresholds, and each class has a weight of evidence that was
-measured on texts which the dictionaries had not seen.
+Each dictionary is trained on its own class alone. Every window of a text is compressed with both.
+The bytes that the toxic one saves are sorted into classes by thresholds, and each class has a
+weight of evidence that was measured on texts which the dictionaries had not seen.
+
+The ordinary dictionary takes much rarer words than the toxic one. Otherwise a harmless word would
+often be in the toxic one alone, by the chance of the sample.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
 from itertools import compress
 
@@ -16,19 +19,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from pricelake.llm.batches import bounds_of, decoded, map_slices, ragged_range
-from pricelake.llm.dictionaries import DictionaryTrainer, compressor, normalized_words
+from pricelake.llm.batches import (
+    Memo,
+    binary_rows,
+    bounds_of,
+    decoded,
+    flat_bytes,
+    map_slices,
+    ragged_range,
+)
+from pricelake.llm.dictionaries import (
+    DictionaryTrainer,
+    compressed_lengths,
+    compressor,
+    normalized_words,
+)
 from pricelake.llm.rows import id_and_text, stored, whole_row
 
-WINDOW_WORDS = 6
-SAVING_THRESHOLDS = (0, 1, 2, 3, 5)
+# A dictionary takes a segment that this many texts of its class have, and this share of them.
+ORDINARY_SUPPORT = (2, 0.0015)
+TOXIC_SUPPORT = (3, 0.01)
+SAVING_THRESHOLDS = (0, 1, 2, 3, 4, 5)
 THRESHOLD = 0.5
 
 _CLASSES = len(SAVING_THRESHOLDS) + 1
 _FOLDS = 4
-_MODEL = "ordinary binary, toxic binary, evidence array<double>, slope double, intercept double"
-# zstandard stores a block that it cannot shrink as it is, and finds no match in its last bytes.
-_TRAILER = b" " + bytes(32)
+_MODEL = """ordinary binary, toxic binary, window_words long, evidence array<double>, slope double,
+    intercept double"""
+
+
+class WindowJudge:
+    """Compresses the windows of texts with both dictionaries, each distinct window once."""
+
+    def __init__(self, ordinary: bytes, toxic: bytes, window_words: int) -> None:
+        self._compressors = compressor(ordinary), compressor(toxic)
+        self._window_words = window_words
+        self._classes = Memo(self._classify)
+
+    def saving_classes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """For every window, how many `SAVING_THRESHOLDS` it reaches; and each text's windows."""
+        words = normalized_words(texts)
+        counts = -(-words.counts // self._window_words)
+        text, place = ragged_range(counts)
+        firsts = words.bounds[text] + place * self._window_words
+        windows = binary_rows(words.data, np.append(words.starts[firsts], len(words.data)))
+        return flat_bytes(self._classes(windows))[0], counts
+
+    def _classify(self, windows: pa.Array) -> pa.Array:
+        plain, as_toxic = compressed_lengths(windows, *self._compressors)
+        classes = np.searchsorted(SAVING_THRESHOLDS, plain - as_toxic, "right")
+        return binary_rows(classes.astype(np.uint8), np.arange(len(windows) + 1))
 
 
 @dataclass(frozen=True)
@@ -37,19 +77,29 @@ class ToxicityModel:
 
     ordinary: bytes
     toxic: bytes
+    window_words: int
     evidence: list[float]
     slope: float
     intercept: float
 
-    def scores(self, texts: pa.Array) -> np.ndarray:
-        """How likely each text is to be toxic; 0 for one without letters or digits."""
-        classes, counts = saving_classes(texts, self.ordinary, self.toxic)
-        summed = _text_evidence(np.array(self.evidence)[classes], counts)
-        return np.where(counts > 0, _logistic(self.slope * summed + self.intercept), 0.0)
+    def scorer(self) -> Callable[[pa.Array], np.ndarray]:
+        """Tells how likely each text is to be toxic; 0 for one without letters or digits."""
+        judge = WindowJudge(self.ordinary, self.toxic, self.window_words)
+
+        def scores(texts: pa.Array) -> np.ndarray:
+            classes, counts = judge.saving_classes(texts)
+            summed = _text_evidence(np.array(self.evidence)[classes], counts)
+            return np.where(counts > 0, _logistic(self.slope * summed + self.intercept), 0.0)
+
+        return scores
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_texts: int = 5000, max_bytes: int = 2**23
+    docs: DataFrame,
+    labels: DataFrame,
+    max_texts: int = 5000,
+    max_bytes: int = 2**23,
+    window_words: int = 1,
 ) -> ToxicityModel:
     """Fit a model to the `text` of those `docs` for which `labels` has `toxic` 0 or 1.
 
@@ -57,6 +107,9 @@ def train_toxicity(
     at most `max_bytes` together. One task fits the model to that sample. Rows with a null id, text
     or label are not learnt from, and an id with both labels is toxic. If a class is missing, every
     text scores the labels' smoothed share.
+
+    In a window of more than one word, what the larger dictionary saves on the others hides much of
+    what a toxic word saves.
     """
     sample, share = draw_sample(docs, labels, max_texts, max_bytes)
 
@@ -64,12 +117,12 @@ def train_toxicity(
         if held := list(batches):
             rows = pa.Table.from_batches(held).sort_by("draw")
             texts = _valid(rows["text"].combine_chunks())
-            model = fit_model(texts, rows["toxic"].to_numpy(), share)
+            model = fit_model(texts, rows["toxic"].to_numpy(), share, window_words)
             yield pa.RecordBatch.from_pylist([asdict(model)])
 
     fitted = sample.repartition(1).mapInArrow(fit, _MODEL).toArrow().to_pylist()
     if not fitted:
-        return fit_model(pa.array([], pa.string()), np.zeros(0, bool), share)
+        return fit_model(pa.array([], pa.string()), np.zeros(0, bool), share, window_words)
     return ToxicityModel(**fitted[0])
 
 
@@ -112,17 +165,27 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return scored.where(F.col("score") < THRESHOLD).select("row.*")
 
 
-def fit_model(texts: pa.Array, toxic: np.ndarray, toxic_share: float) -> ToxicityModel:
+def fit_model(
+    texts: pa.Array, toxic: np.ndarray, toxic_share: float, window_words: int
+) -> ToxicityModel:
     """Train on labelled texts, and calibrate for a corpus with `toxic_share` of toxic ones."""
-    trainer = DictionaryTrainer(texts)
-    dictionaries = trainer.train(~toxic, toxic)
+    sides = (~toxic, *ORDINARY_SUPPORT), (toxic, *TOXIC_SUPPORT)
+    trainers = [DictionaryTrainer(texts.filter(side)) for side, _, _ in sides]
+
+    def train(seen: np.ndarray) -> list[bytes]:
+        return [
+            trainer.train(max(count, share * seen[side].sum()), seen[side])
+            for trainer, (side, count, share) in zip(trainers, sides)
+        ]
+
+    dictionaries = train(np.ones(len(toxic), bool))
     if toxic.all() or not toxic.any():
         log_odds = math.log(toxic_share / (1 - toxic_share))
-        return ToxicityModel(*dictionaries, [0.0] * _CLASSES, 0.0, log_odds)
+        return ToxicityModel(*dictionaries, window_words, [0.0] * _CLASSES, 0.0, log_odds)
 
     fold = np.where(toxic, np.cumsum(toxic), np.cumsum(~toxic)) % _FOLDS
     unseen = [
-        saving_classes(texts.filter(~seen), *trainer.train(~toxic & seen, toxic & seen))
+        WindowJudge(*train(seen), window_words).saving_classes(texts.filter(~seen))
         for seen in (fold != left_out for left_out in range(_FOLDS))
     ]
     classes, counts = map(np.concatenate, zip(*unseen))
@@ -130,27 +193,13 @@ def fit_model(texts: pa.Array, toxic: np.ndarray, toxic_share: float) -> Toxicit
     evidence = _class_evidence(classes, np.repeat(toxic, counts))
     weights = np.where(toxic, toxic_share / toxic.mean(), (1 - toxic_share) / (1 - toxic.mean()))
     line = _fit_logistic(_text_evidence(evidence[classes], counts), toxic, weights)
-    return ToxicityModel(*dictionaries, evidence.tolist(), *line)
-
-
-def saving_classes(texts: pa.Array, ordinary: bytes, toxic: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """For every window, how many `SAVING_THRESHOLDS` it reaches; and each text's window count."""
-    words = normalized_words(texts)
-    counts = -(-words.counts // WINDOW_WORDS)
-    text, place = ragged_range(counts)
-    lengths = np.minimum(WINDOW_WORDS, words.counts[text] - place * WINDOW_WORDS)
-    spans = words.spans(words.bounds[text] + place * WINDOW_WORDS, lengths)
-    windows = [b" " + span + _TRAILER for span in spans]
-    plain, as_toxic = (
-        np.fromiter(map(len, map(compressor(dictionary).compress, windows)), np.int64, len(windows))
-        for dictionary in (ordinary, toxic)
-    )
-    return np.searchsorted(SAVING_THRESHOLDS, plain - as_toxic, "right"), counts
+    return ToxicityModel(*dictionaries, window_words, evidence.tolist(), *line)
 
 
 def _with_score(rows: DataFrame, model: ToxicityModel) -> DataFrame:
     def prepare():
-        return lambda texts: [model.scores(_valid(texts))]
+        scores = model.scorer()
+        return lambda texts: [scores(_valid(texts))]
 
     return map_slices(rows, "text", prepare, "score double")
 

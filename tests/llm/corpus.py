@@ -12,7 +12,7 @@ DOCUMENTS = "doc_id long, text string, lang string, source string"
 # Names that the operators use for their own columns.
 CLASHING = """row key_id key_hash hash place score group fingerprint component_id ids deal tie draw
     size toxic n_words kept distance x0 count shard tree spans blocks vector cutoff rank step kind
-    json _salt leaf tree position width partition term block weight decoded""".split()
+    json _salt leaf position width partition term block weight decoded""".split()
 
 _SYLLABLES = "ka lo mi ne ru sa te vo ba de fi go hu ja pe ri so tu".split()
 

@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from pricelake.llm import queries
 from pricelake.llm.dictionaries import DictionaryTrainer, compressor
-from pricelake.llm.toxicity import draw_sample, drop_toxic, score_toxicity, train_toxicity
+from pricelake.llm.toxicity import (
+    draw_sample,
+    drop_toxic,
+    fit_model,
+    score_toxicity,
+    train_toxicity,
+)
 from tests.llm.corpus import documents, in_order, odd_rows, prose
 
 INSULTS = ["grubwort", "snivelling", "dunderhead", "wazzock"]
@@ -49,8 +55,8 @@ def test_only_the_toxic_dictionary_learns_the_insults(model):
 
 
 def test_unseen_texts_are_told_apart(model):
-    ordinary = model.scores(pa.array([prose(1000 + n, 10 + 20 * n) for n in range(40)]))
-    toxic = model.scores(pa.array([insulting(2000 + n, 10 + 20 * n).upper() for n in range(40)]))
+    ordinary = model.scorer()(pa.array([prose(1000 + n, 10 + 20 * n) for n in range(40)]))
+    toxic = model.scorer()(pa.array([insulting(2000 + n, 10 + 20 * n).upper() for n in range(40)]))
 
     assert ordinary.max() < 0.5 <= toxic.min()
 
@@ -58,18 +64,18 @@ def test_unseen_texts_are_told_apart(model):
 def test_a_toxic_passage_at_the_end_of_a_long_text_is_found(model):
     clean = prose(7, 20_000)
 
-    without, with_passage = model.scores(pa.array([clean, f"{clean} {insulting(8, 200)}"]))
+    without, with_passage = model.scorer()(pa.array([clean, f"{clean} {insulting(8, 200)}"]))
 
     assert without < 0.5 <= with_passage
 
 
 def scored_plainly(text, model):
     words = re.findall(r"[^\W_]+", text.lower())
-    evidence = []
-    for at in range(0, len(words), 6):
-        window = f" {' '.join(words[at : at + 6])} ".encode() + bytes(32)
-        plain, toxic = (len(compressor(d).compress(window)) for d in (model.ordinary, model.toxic))
-        evidence.append(model.evidence[sum(plain - toxic >= least for least in (0, 1, 2, 3, 5))])
+    compressors, evidence = (compressor(model.ordinary), compressor(model.toxic)), []
+    for word in words:
+        window = f" {word} ".encode() + bytes(32)
+        plain, toxic = (len(one.compress(window)) for one in compressors)
+        evidence.append(model.evidence[sum(plain - toxic >= least for least in range(6))])
     ends = range(len(evidence) + 1)
     worst = max(sum(evidence[first:end]) for first in ends for end in ends)
     total = max(sum(evidence), worst - 2 * math.log(len(ends)))
@@ -77,22 +83,33 @@ def scored_plainly(text, model):
 
 
 def test_scores_equal_a_recomputation_window_by_window(model):
-    texts = ["Ka", prose(1, 100), insulting(2, 61), f"{prose(3, 500)} {insulting(4, 20).upper()}"]
+    texts = ["Ka", prose(1, 100), insulting(2, 61), f"{prose(3, 200)} {insulting(4, 20).upper()}"]
 
-    assert model.scores(pa.array(texts)) == pytest.approx([scored_plainly(t, model) for t in texts])
+    scores = model.scorer()(pa.array(texts))
+
+    assert scores == pytest.approx([scored_plainly(text, model) for text in texts])
 
 
 def test_the_last_bytes_of_a_large_sample_count_in_training():
-    texts = [insulting(n, 60) for n in range(30)] + [prose(n, 10_000) for n in range(50)]
-    toxic = np.arange(len(texts) + 1) < 30
+    texts = [prose(n, 10_000) for n in range(50)]
     assert sum(map(len, texts)) > 3_000_000
 
-    without, with_part = (
-        DictionaryTrainer(pa.array([*texts, f"{last} " * 5000])).train(~toxic, toxic)[0]
-        for last in ("kalo", "grubwx")
-    )
+    dictionary = DictionaryTrainer(pa.array([*texts, "Farewell!", "farewell"])).train(2)
+
+    assert b" farewell " in dictionary
+
+
+def test_each_dictionary_depends_on_its_own_class_alone():
+    def fitted(ordinary_seed, toxic_seed):
+        ordinary = [prose(ordinary_seed + n, 99) for n in range(20)]
+        toxic = [insulting(toxic_seed + n, 99) for n in range(20)]
+        return fit_model(pa.array(ordinary + toxic), np.arange(40) >= 20, 0.5, 1)
+
+    first, other_toxic, other_ordinary = fitted(0, 100), fitted(0, 200), fitted(300, 100)
 
-    assert b" grubw" in with_part and b" grubw" not in without
+    assert other_toxic.ordinary == first.ordinary != other_ordinary.ordinary
+    assert other_ordinary.toxic == first.toxic != other_toxic.toxic
+    assert min(len(first.ordinary), len(first.toxic)) > 1000
 
 
 def test_training_repeats_and_keeps_to_its_bounds(spark, labels, model):
