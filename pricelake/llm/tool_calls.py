@@ -59,9 +59,7 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     for schema in tools.values():
         json_values.require_supported(schema)
     events = stored(_events(messages, tools))
-    named = events.where(F.col("link").isNotNull())
-    verdicts = _verdicts(named.select("link", "place", "kind", "conversation", "needs"))
-    linked = named.join(verdicts, ["link", "place"])
+    linked = _linked(events.where(F.col("link").isNotNull()))
     lines = linked.unionByName(events.where(F.col("link").isNull()), allowMissingColumns=True)
     behind_call = F.col("call").withField("step", F.col("call.step") + 1)
     return lines.withColumn("moved", F.coalesce(behind_call, "place")).select(
@@ -109,7 +107,7 @@ def _events(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
         F.coalesce("text", F.lit("")).alias("text"),
     )
     role_rank = F.coalesce(F.array_position(F.lit(_ROLE_ORDER), F.col("role")), F.lit(0))
-    digest = F.sha2(F.to_json(F.array("role", "text")), 256).substr(1, 24)
+    digest = F.sha2(F.to_json(F.array("role", "text")), 256).substr(1, 16)
     tied = rows.distinct().withColumn("tie", F.concat(role_rank.cast("string"), digest))
     parsed = tied.mapInArrow(read, f"conv_id long, turn long, tie string, events {_EVENTS}")
     conversation = F.coalesce(F.col("conv_id").cast("string"), F.lit("")).alias("conversation")
@@ -123,42 +121,49 @@ def _link(call_id: str) -> Column:
     return F.concat("conversation", F.lit(":"), call_id)
 
 
-def _verdicts(events: DataFrame) -> DataFrame:
-    """By `link` and `place`: the problems `found` between messages, and each result's `call`.
+def _linked(events: DataFrame) -> DataFrame:
+    """Add the problems `found` between messages, and to each result the place of its `call`.
 
-    Calls are reduced to a row per id before the hash join, and a hot id is salted.
+    Both sides are reduced to a row per id before their hash join, so that has no hot key.
     """
-    is_call = F.col("kind") == "call"
-    calls = events.where(is_call).groupBy("link")
-    calls = stored(calls.agg(F.min("place").alias("first_call"), F.count("*").alias("calls")))
-    places = events.select("link", "place", "kind")
-    met = stored(salted_join(places, calls.hint("shuffle_hash"), ["link"], "left"))
-    reused = F.coalesce("calls", F.lit(0)) > 1
-    latest = with_next_time(met.where(reused), "link", "place", "latest", is_call, backwards=True)
-    met = met.where(~reused).unionByName(latest, allowMissingColumns=True)
+    is_call, place = F.col("kind") == "call", F.col("place")
+    calls, results = (events.where(side).groupBy("link") for side in (is_call, ~is_call))
+    calls = calls.agg(F.min(place).alias("first_call"), F.count("*").alias("calls"))
+    results = results.agg(F.count("*").alias("results"))
+    links = stored(calls.join(results.hint("shuffle_hash"), "link", "left"))
+    met = salted_join(events, links, ["link"], "left")
+    for exceptions in (_reused(events, links), _unresolved(events, links)):
+        met = met.join(stored(exceptions), ["link", "place"], "left")
+
+    call, answers = F.coalesce("own_call", "first_call"), F.coalesce("own_results", "results")
+    found = _named(
+        no_result=is_call & (F.coalesce(answers, F.lit(0)) == 0),
+        no_call=call.isNull(),
+        repeated_id=F.when(is_call, F.col("calls")).otherwise(answers) > 1,
+        unresolved_reference=F.col("unresolved"),
+        before_call=place < call,
+    )
+    return met.withColumns({"found": found, "call": F.when(~is_call, call)})
+
+
+def _reused(events: DataFrame, links: DataFrame) -> DataFrame:
+    """For the events of ids with several calls: their `own_call`, and its `own_results`."""
+    is_call, reused = F.col("kind") == "call", stored(links.where(F.col("calls") > 1))
+    rows = stored(salted_join(events.select("link", "place", "kind"), reused, ["link"], "inner"))
+    latest = with_next_time(rows, "link", "place", "latest", is_call, backwards=True)
     own_call = F.when(is_call, F.col("place")).otherwise(F.coalesce("latest", "first_call"))
-    met = stored(met.withColumn("call", own_call))
-    answers = met.where(~is_call).groupBy("link", "call").agg(F.count("*").alias("results"))
+    owned = latest.select("link", "place", "kind", own_call.alias("own_call"))
+    answers = owned.groupBy("link", "own_call").agg(F.count_if(~is_call).alias("own_results"))
+    return salted_join(owned, answers, ["link", "own_call"], "inner").drop("kind")
+
 
+def _unresolved(events: DataFrame, links: DataFrame) -> DataFrame:
+    """The `link` and `place` of each call that needs one which no earlier message has."""
     needs = events.withColumn("needed", F.explode("needs"))
     needs = needs.select(_link("needed").alias("link"), F.col("link").alias("caller"), "place")
     supplied = F.coalesce(F.col("first_call") < F.col("place"), F.lit(False))
-    dangling = salted_join(needs, calls, ["link"], "left").where(~supplied)
-    dangling = dangling.selectExpr("caller AS link", "place", "true AS unresolved").distinct()
-
-    found = _named(
-        no_result=is_call & F.col("results").isNull(),
-        no_call=F.col("call").isNull(),
-        repeated_id=F.when(is_call, F.col("calls")).otherwise(F.col("results")) > 1,
-        unresolved_reference=F.col("unresolved"),
-        before_call=F.col("place") < F.col("call"),
-    )
-    return (
-        salted_join(met, answers, ["link", "call"], "left")
-        .join(dangling, ["link", "place"], "left")
-        .withColumns({"found": found, "call": F.when(~is_call, F.col("call"))})
-        .select("link", "place", "call", "found")
-    )
+    dangling = salted_join(needs, links, ["link"], "left").where(~supplied)
+    return dangling.selectExpr("caller AS link", "place", "true AS unresolved").distinct()
 
 
 def _named(**problems: Column) -> Column:
