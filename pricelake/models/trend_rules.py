@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.functions.times import date_literal
@@ -30,25 +30,23 @@ def select_crossover_rules(
     known = {f"sma_{n}": F.lag(f"sma_{n}").over(by_date()) for n in lengths}
     bars = with_returns(moving_averages(warehouse, lengths)).withColumns(known)
     training = F.col("date") < date_literal(test_from)
-
-    def outcome(short: int, long: int) -> Column:
-        held = F.col(f"sma_{short}") > (1 + MARGIN) * F.col(f"sma_{long}")
-        parts = {"train": held & training, "test": held & ~training}
-        earned = {name: F.when(parts[name], F.col("log_return")).otherwise(0.0) for name in parts}
-        return F.struct(
-            F.lit(short).alias("fast"),
-            F.lit(long).alias("slow"),
+    signals = ", ".join(
+        f"struct({short} AS fast, {long} AS slow, sma_{short} > {1 + MARGIN} * sma_{long} AS held)"
+        for short, long in product(fast, slow)
+    )
+    parts = {"train": F.col("held") & training, "test": F.col("held") & ~training}
+    earned = {name: F.when(parts[name], F.col("log_return")).otherwise(0.0) for name in parts}
+    outcomes = (
+        bars.where(F.col(f"sma_{lengths[-1]}").isNotNull())
+        .selectExpr("symbol", "date", "log_return", f"inline(array({signals}))")
+        .groupBy("symbol", "fast", "slow")
+        .agg(
             *[F.count_if(part).alias(f"{name}_held") for name, part in parts.items()],
             *[F.exp(F.sum(part)).alias(f"{name}_growth") for name, part in earned.items()],
+            F.bool_or(training).alias("trained"),
         )
-
-    grid = F.array(*[outcome(*rule) for rule in product(fast, slow)])
-    outcomes = (
-        bars.where(F.col(f"sma_{lengths[-1]}").isNotNull())
-        .groupBy("symbol")
-        .agg(F.bool_or(training).alias("trained"), grid.alias("grid"))
         .where("trained")
-        .select("symbol", F.inline("grid"))
+        .drop("trained")
     )
     symbol, rule = Window.partitionBy("symbol"), F.struct("fast", "slow")
     leads = F.col("train_growth") >= (1 - MARGIN) * F.max("train_growth").over(symbol)
