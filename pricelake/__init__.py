@@ -3,7 +3,7 @@
 functions   column expressions
 operators   DataFrame-to-DataFrame steps
 models      steps that learn from the data
-sources     stored tables, databases and price providers
+sources     folder, SQL and catalog tables, and price providers
 jobs        batch jobs that change stored tables
 streaming   jobs that follow a folder of arriving files
 plans       named queries over a folder of input tables
