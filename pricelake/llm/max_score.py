@@ -16,6 +16,7 @@ import numpy as np
 
 _SEEDS_PER_HIT = 3
 _SEED_SHARE = 1 / 25
+_PROBES_PER_PAIR = 2
 
 
 class Postings(NamedTuple):
@@ -83,10 +84,16 @@ def best_documents(lists: Sequence[Postings], pairs: Sequence[PairList | None],
     threshold = int(np.sort(seeds.scores)[-k]) if len(seeds.docs) >= k else 1
 
     longest = min(int(np.searchsorted(bounds, threshold)) - 1, unread)
-    light, intersections = min(
-        (_paired_on(lists[:unread], pairs, n, threshold - bounds[n]) for n in range(longest + 1)),
-        key=lambda plan: read[len(lists) - plan[0]] + sum(map(len, plan[1])),
-    )
+
+    def cost(plan: tuple[int, list[np.ndarray]]) -> int:
+        """The postings to read, each of which is probed in the lists that pairs have spared."""
+        light, intersections = plan
+        postings = read[len(lists) - light] + _PROBES_PER_PAIR * sum(map(len, intersections))
+        return postings * (1 + max(light - longest, 0))
+
+    starts = range(longest + 1)
+    plans = (_paired_on(lists[:unread], pairs, n, threshold - bounds[n]) for n in starts)
+    light, intersections = min([(longest, []), *plans], key=cost)
     candidates = _merged(candidates, lists[light:unread], intersections)
     hits = _completed(candidates, lists[:light], bounds, threshold)
     return hits._replace(visited=hits.visited + seeds.visited)

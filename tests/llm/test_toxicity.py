@@ -101,8 +101,8 @@ def test_the_last_bytes_of_a_large_sample_count_in_training():
 
 def test_each_dictionary_depends_on_its_own_class_alone():
     def fitted(ordinary_seed, toxic_seed):
-        ordinary = [prose(ordinary_seed + n, 99) for n in range(20)]
-        toxic = [insulting(toxic_seed + n, 99) for n in range(20)]
+        ordinary = [prose(ordinary_seed + n, 300) for n in range(20)]
+        toxic = [insulting(toxic_seed + n, 300) for n in range(20)]
         return fit_model(pa.array(ordinary + toxic), np.arange(40) >= 20, 0.5, 1)
 
     first, other_toxic, other_ordinary = fitted(0, 100), fitted(0, 200), fitted(300, 100)
