@@ -41,6 +41,8 @@ def nearest_neighbors(
     vectors are sent to all tasks. The correlations are exact: a miss is a good neighbour in the
     place of a slightly better one.
     """
+    if not 0 <= recall < 1:
+        raise ValueError("recall must be at least 0 and below 1")
     vectors = scratch_table(series.select("symbol", "vector"))
     # Of many copies of a series, one list's worth is enough for everyone to choose from.
     copy = F.row_number().over(Window.partitionBy("vector").orderBy("symbol"))
@@ -71,7 +73,10 @@ def nearest_neighbors(
             log.warning("recall stays at %.3f, though even unrelated symbols have met", reached)
             break
         else:
-            more, bands = _top(in_bands(range(bands, 2 * bands)), count + 1), 2 * bands
+            # Each band finds about the same share of the neighbours that are still missing.
+            shortfall = math.log(1 - recall) / math.log(1 - max(reached, 0.5))
+            added = range(bands, math.ceil(1.1 * max(shortfall, 1) * bands))
+            more, bands = _top(in_bands(added), count + 1), added.stop
         found, refine = rescored(found.unionByName(more, allowMissingColumns=True)), not refine
     log.info("%d bands of %d planes gave a recall of %.3f", bands, planes, reached)
     return found
