@@ -11,6 +11,8 @@ from pricelake.llm.html_blocks import HEADINGS, PROSE_TAGS, Element, Page, name_
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 FURNITURE_WEIGHT = 0.002
 
+# Keeps the weights of deeply nested furniture from multiplying down to zero.
+_LEAST_WEIGHT = 1e-30
 # Elements that arrange the text of a box, and do not make a box of their own.
 _FLOW_TAGS = PROSE_TAGS | frozenset(
     """address caption center details dl figure hgroup ol summary table tbody tfoot thead tr
@@ -58,7 +60,7 @@ def outline(page: Page) -> list[Place]:
             outer.family if flows or tag in ("header", "section") else element,
             outer.landmark or (element if tag in ("article", "main") else None),
             tag_paths.setdefault((outer.tags, tag), len(tag_paths) + 1),
-            outer.weight * weight,
+            max(outer.weight * weight, _LEAST_WEIGHT),
         )
     return [places[block.element] for block in blocks]
 

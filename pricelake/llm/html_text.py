@@ -148,6 +148,10 @@ def _with_landmarks(
     headline, enough = max(headlines, key=hints.__getitem__), _SUBSTANTIAL_SHARE * max(weighed)
     following = (at for at in range(headline + 1, len(blocks)) if weighed[at] >= enough)
     box = _common_element(blocks, headline, next(following, headline))
+    # A headline with a single paragraph is the head of an article, which goes on beside it.
+    is_head = next(following, box.end) >= box.end and box.tag != "article"
+    if is_head and box.parent and box.parent.tag not in ("", "html", "body"):
+        box = box.parent
     for at in range(box.first, box.end):
         ratios[at] *= _HEADLINE_WEIGHT
     return ratios
@@ -176,17 +180,17 @@ def _smoothed(
     smoothed = []
     for at, (block, place, ratio) in enumerate(zip(blocks, places, ratios)):
         tag, inside = block.element.tag, start <= at <= body[-1]
-        related = place.family in families
+        related, same_tags = place.family in families, place.tags == places[best].tags
         ratio = _towards(ratio, box_best[place.box], _TIES["same box"])
         if tag in PROSE_TAGS and (inside or related):
             if tag == "p" and at < body[0]:
                 tie = "lead"
-            elif inside:
+            elif inside or same_tags:
                 tie = "amid the body" if related or tag != "p" else "boxed paragraph"
             else:
                 tie = "closing section"
             ratio = _towards(ratio, top, _TIES[tie])
-        alike = tag in PROSE_TAGS and (inside or place.tags == places[best].tags)
+        alike = tag in PROSE_TAGS and (inside or same_tags)
         smoothed.append(ratio if related or alike else ratio * _OUTSIDE_WEIGHT)
 
     for at in reversed(range(start, len(blocks))):

@@ -131,6 +131,16 @@ def test_a_misleading_name_or_an_odd_frame_loses_no_text(page):
     assert found == ["Title", LEAD, *[FIRST, SECOND] * 8]
 
 
+@pytest.mark.parametrize("head", ["header", "div"])
+def test_a_long_lead_does_not_push_out_a_short_body_or_its_last_section(head):
+    first = f"<section id=a><h2>One</h2><p>{SECOND}<p>{THIRD}</section>"
+    last = '<section id="side-effects"><h2>Two</h2><p>Mild nausea.</section>'
+
+    found = lines_of(f"<article><{head}><h1>Title</h1><p>{FIRST}</{head}>{first}{last}</article>")
+
+    assert found == ["Title", FIRST, "One", SECOND, THIRD, "Two", "Mild nausea."]
+
+
 def test_nothing_but_the_threshold_on_the_path_score_decides():
     page = f"<nav><ul>{LINKS}</ul></nav><article>{STORY}</article><footer>Legal.</footer>"
 
@@ -168,8 +178,9 @@ def test_references_white_space_and_inline_markup():
         ("<p>Before. <![weird]> After.<p class='cut", ["Before. After."]),
         ("<p>Seen.</p><!-- never closed <p>Unseen.", ["Seen."]),
         ("<div>" * 20_000 + "Deep." + "</span>" * 20_000, ["Deep."]),
+        ("<nav>" * 500 + "Deep.", []),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_bare_and_broken_pages(page, lines):
     assert lines_of(page) == lines
