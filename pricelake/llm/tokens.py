@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Callable
-from itertools import chain, product
+from itertools import chain, compress, product
 from pathlib import Path
 from string import ascii_letters
 
@@ -17,6 +17,7 @@ ID = np.dtype("<u4")
 
 _WORDS_PER_CALL = 256
 _MARKS = '.,;:!?)"'
+_LATIN_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _PROBE_WORDS = ("word", "Word.", "'s", "42", "?!", "é")
 _PROBE_GAPS = (" ", "  ", "\t", "\n", "\v", "\f", "\r\n")
 
@@ -42,6 +43,8 @@ class DocumentEncoder:
         self._tokenizer.encode_special_tokens = True
         self._end_id = end_id
         self._word_ids = Memo(self._encode_words) if goes_word_by_word(self._ids) else None
+        self._bare_model = Tokenizer(self._tokenizer.model)
+        self._spellings = self._latin_spellings()
         self.id_limit = max(end_id, *self._tokenizer.get_vocab().values()) + 1
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -59,16 +62,41 @@ class DocumentEncoder:
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _latin_spellings(self) -> dict[int, str] | None:
+        """What the model sees of each Latin letter, if it sees a word of them as just their row."""
+        normalizer, pre_tokenizer = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if normalizer is None or pre_tokenizer is None or not all(one.special for one in added):
+            return None
+
+        def pieces(word: str) -> list[str]:
+            return [p for p, _ in pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(word))]
+
+        spellings = {ord(letter): "".join(pieces(letter)) for letter in _LATIN_LETTERS}
+        probes = _LATIN_LETTERS, _LATIN_LETTERS[::-1]
+        return spellings if all(pieces(w) == [w.translate(spellings)] for w in probes) else None
+
     def _encode_words(self, spaced_words: pa.Array) -> pa.Array:
+        """Words of Latin letters skip the normalizer and pre-tokenizer, which take most time."""
         words = flat_bytes(spaced_words)[0].tobytes().decode(errors="replace").split(" ")[:-1]
-        ids, owners = [], [np.zeros(0, np.int64)]
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            part = words[first : first + _WORDS_PER_CALL]
-            found = self._tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            ids += found.ids
-            owners.append(np.array(found.word_ids, np.int64) + first)
-        counts = np.bincount(np.concatenate(owners), minlength=len(words))
-        return binary_rows(np.array(ids, ID), bounds_of(counts) * ID.itemsize)
+        if self._spellings is None:
+            return _word_ids(self._tokenizer, words)
+        latin = np.fromiter((not word.strip(_LATIN_LETTERS) for word in words), bool, len(words))
+        spelt = " ".join([*compress(words, latin), ""]).translate(self._spellings).split(" ")[:-1]
+        others = list(compress(words, ~latin))
+        ids = [_word_ids(self._tokenizer, others), _word_ids(self._bare_model, spelt)]
+        return pa.concat_arrays(ids).take(np.argsort(np.argsort(latin, kind="stable")))
+
+
+def _word_ids(tokenizer: Tokenizer, words: list[str]) -> pa.Array:
+    ids, owners = [], [np.zeros(0, np.int64)]
+    for first in range(0, len(words), _WORDS_PER_CALL):
+        part = words[first : first + _WORDS_PER_CALL]
+        found = tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
+        ids += found.ids
+        owners.append(np.array(found.word_ids, np.int64) + first)
+    counts = np.bincount(np.concatenate(owners), minlength=len(words))
+    return binary_rows(np.array(ids, ID), bounds_of(counts) * ID.itemsize)
 
 
 def goes_word_by_word(split: Callable[[str], list]) -> bool:

@@ -62,3 +62,5 @@ def test_the_encoder_equals_the_library(name):
 
     check()
     check.hypothesis.inner_test([row[1] for row in odd_rows()])
+    latin = [chr(point) for point in range(0x41, 0x100)]
+    check.hypothesis.inner_test([" ".join(first + second for second in latin) for first in latin])
