@@ -29,13 +29,9 @@ BY_YEAR = Partition("year", "year({})", follows="date")
 BY_LOAD_DAY = Partition("load_date", "date({})", follows="load_timestamp")
 
 
-def by_period_and_symbol(period: str, buckets: int = 8) -> Partition:
-    """For tables that streams rewrite: a batch of a few symbols or one period leaves the rest.
-
-    A large table wants enough `buckets` to keep a folder near the size of a few files.
-    """
-    bucket = f"pmod(xxhash64(symbol), {buckets})"
-    return Partition("part", f"concat({period}, '-', {bucket})", gathered=True)
+def by_day(column: str) -> Partition:
+    """Folders by the day of a date or time `column`, for the tables that streams write."""
+    return Partition("day", "date({})", follows=column)
 
 
 RAW = Layout(RAW_PAYLOADS, BY_LOAD_DAY)

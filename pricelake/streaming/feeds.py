@@ -1,4 +1,4 @@
-"""Following Parquet files or a folder table, and folding each micro-batch into a stored table."""
+"""Following Parquet files or a folder table, and tidying the tables that its batches go to."""
 
 import logging
 from collections.abc import Callable
@@ -75,24 +75,3 @@ class TableFeed(Feed):
 
         reader = self.spark.readStream.format("json").schema("number long")
         self._run(reader, table.versions_path, read_changes)
-
-
-def merge_into(
-    table: FolderTable,
-    rows: DataFrame,
-    combine: Callable[[DataFrame], DataFrame],
-    receipt: Receipt,
-) -> set[str]:
-    """Rewrite the partitions that `rows` touch as `combine` of the old and new rows; return them.
-
-    `rows` is read twice, so it should come from files or a checkpoint.
-    """
-    columns = [name for name in table.layout.schema.names if name in rows.columns]
-
-    def merge(stored: DataFrame) -> DataFrame:
-        return combine(stored.select(*columns).unionByName(rows.select(*columns)))
-
-    touched = table.partitions_of(rows)
-    if touched:
-        table.update(merge, touched, receipt)
-    return touched

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions.prices import is_finite
-from pricelake.functions.times import floor_time
+from pricelake.functions.times import DateRange, day_of, floor_time
 from pricelake.operators.curation import classify_payloads, spread_payloads, valid_bars
 from pricelake.schemas import (
     BAR_KEY,
@@ -18,17 +18,29 @@ from pricelake.schemas import (
     TIMESTAMP,
     struct_of,
 )
-from pricelake.sources.layouts import BY_YEAR
-from pricelake.sources.lookups import stored_near
-from pricelake.sources.tables import FolderTable, Layout, Partition, Receipt
+from pricelake.session import checkpoint
+from pricelake.sources.layouts import BY_YEAR, by_day
+from pricelake.sources.lookups import possibly_among, stored_near
+from pricelake.sources.tables import FolderTable, Layout, Receipt
 from pricelake.streaming.feeds import Feed
 
 STATUSES = ("ok", "source_error", "malformed", "empty")
 
-_BY_DAY = Partition("day", "date(hour_start)")
-_COUNTS = dict.fromkeys([*STATUSES, "bars"], LONG)
-TICKER_HOURS = Layout(struct_of(hour_start=TIMESTAMP, ticker=STRING, **_COUNTS), _BY_DAY)
-LOAD_HEALTH = Layout(struct_of(hour_start=TIMESTAMP, **_COUNTS, symbols=LONG), _BY_DAY)
+_TICKER_HOUR = ["hour_start", "ticker"]
+_COUNTS = dict.fromkeys([*STATUSES, "bars", "symbols"], LONG)
+
+
+def _hourly_totals(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("hour_start").agg(*[F.sum(name).alias(name) for name in _COUNTS])
+
+
+# `symbols` is 1 in the first row of a ticker and hour, and 0 in those of later batches.
+TICKER_HOURS = Layout(
+    struct_of(hour_start=TIMESTAMP, ticker=STRING, **_COUNTS), by_day("hour_start")
+)
+LOAD_HEALTH = Layout(
+    struct_of(hour_start=TIMESTAMP, **_COUNTS), by_day("hour_start"), combine=_hourly_totals
+)
 
 
 def _first_and_last(sightings: DataFrame) -> DataFrame:
@@ -72,11 +84,23 @@ def curate_incremental(feed: Feed, curated: FolderTable) -> None:
     feed.follow(RAW_PAYLOADS, handle)
 
 
+def _with_new_symbols(counts: DataFrame, ticker_hours: FolderTable) -> DataFrame:
+    """`counts` with `symbols`: 1 if their ticker and hour is not yet stored, and otherwise 0."""
+    day = day_of("hour_start")
+    first, last, keys = counts.agg(F.min(day), F.max(day), F.count("*")).first()
+    if keys == 0:
+        return counts.withColumn("symbols", F.lit(0))
+    stored = ticker_hours.scan("hour_start", DateRange(first, last)).select(_TICKER_HOUR)
+    known = possibly_among(stored, counts, _TICKER_HOUR, keys).distinct()
+    marked = counts.join(known.withColumn("symbols", F.lit(0)), _TICKER_HOUR, "left")
+    return marked.withColumn("symbols", F.coalesce("symbols", F.isnotnull("ticker").cast("int")))
+
+
 def track_load_health(feed: Feed, ticker_hours: FolderTable, health: FolderTable) -> None:
     """Keep `health` at the payloads by status, the bars and the distinct symbols of each hour.
 
-    Distinct counts do not add up across batches. Each batch therefore appends its counts per
-    ticker to `ticker_hours`, from which the days that it touched are totalled again.
+    Distinct counts do not add up across batches, but first sightings do. `ticker_hours` remembers
+    which tickers each hour has had, so a batch adds one delta to `health` and totals nothing again.
     """
 
     def handle(batch: DataFrame, receipt: Receipt) -> None:
@@ -89,10 +113,9 @@ def track_load_health(feed: Feed, ticker_hours: FolderTable, health: FolderTable
             )
         )
         ticker_hours.merge_small_appends()
-        days = ticker_hours.partitions_of(ticker_hours.append(counts, receipt))
-        totals = [F.sum(name).alias(name) for name in _COUNTS]
-        symbols = F.count_distinct("ticker").alias("symbols")
-        health.replace(ticker_hours.read(days).groupBy("hour_start").agg(*totals, symbols), days)
+        arrived = ticker_hours.append(_with_new_symbols(checkpoint(counts), ticker_hours), receipt)
+        health.append(arrived, receipt)
+        feed.tidy(health)
 
     feed.follow(RAW_PAYLOADS, handle)
 

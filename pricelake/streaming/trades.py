@@ -3,6 +3,9 @@
 A redelivered trade is an exact copy, so it has the arrival time of the original. Stored trades are
 filed and sorted by that time, and only the stretches of it that a batch holds are searched. That
 finds a copy however late it comes, without rereading the day.
+
+Bars, periods and quotes are stored as deltas. A batch appends the summary of its own new trades, so
+what it writes does not depend on how much of the day has gone by.
 """
 
 from datetime import timedelta
@@ -36,18 +39,49 @@ from pricelake.schemas import (
     extended,
     struct_of,
 )
-from pricelake.sources.layouts import by_period_and_symbol
-from pricelake.sources.tables import FolderTable, Layout, Partition, Receipt
-from pricelake.streaming.feeds import Feed, merge_into
+from pricelake.sources.layouts import by_day
+from pricelake.sources.tables import FolderTable, Layout, Receipt
+from pricelake.streaming.feeds import Feed
 
 _TIME_FILTERS = 32
 _POINT = struct_of(ts=TIMESTAMP, trade_id=LONG, price=DOUBLE)
-_BY_ARRIVAL_DAY = Partition("day", "date(received_at)")
+_BY_ARRIVAL_DAY = by_day("received_at")
 
 LANDED_TRADES = Layout(extended(TRADE_TICKS, status=STRING), _BY_ARRIVAL_DAY, ("received_at",))
 COUNTED_TRADES = Layout(TRADE_TICKS, _BY_ARRIVAL_DAY, ("received_at",))
 
-# The last columns of these three are what a later batch needs to correct a row.
+
+def _merge_periods(parts: DataFrame) -> DataFrame:
+    """Add up a period's totals over disjoint sets of trades."""
+    totals = [F.sum(name).alias(name) for name in ("trades", "volume", "value")]
+    merged = parts.groupBy("ticker", "period_start").agg(*totals)
+    return merged.withColumn("vwap", F.col("value") / F.col("volume"))
+
+
+def _merge_quotes(quotes: DataFrame) -> DataFrame:
+    """Of the trades in a ticker's quotes: the last, and the last one of the trading day before."""
+    points = quotes.select("ticker", F.explode(F.array(trade_point(), "previous")).alias("point"))
+    day_ends = (
+        points.where(F.col("point").isNotNull())
+        .groupBy("ticker", day_of("point.ts").alias("day"))
+        .agg(F.max("point").alias("last"))
+    )
+    newest_first = Window.partitionBy("ticker").orderBy(F.desc("day"))
+    return (
+        day_ends.withColumn("previous", F.lead("last").over(newest_first))
+        .withColumn("_place", F.row_number().over(newest_first))
+        .where(F.col("_place") == 1)
+        .select(
+            "ticker",
+            "last.*",
+            day_of("previous.ts").alias("previous_date"),
+            F.col("previous.price").alias("previous_price"),
+            "previous",
+        )
+    )
+
+
+# The last columns of these three are what is needed to combine two rows of one key.
 SESSION_BARS = Layout(
     struct_of(
         symbol=STRING,
@@ -58,13 +92,17 @@ SESSION_BARS = Layout(
         first_trade=_POINT,
         last_trade=_POINT,
     ),
-    by_period_and_symbol("date"),
+    by_day("date"),
+    ("symbol",),
+    combine=merge_bar_parts,
 )
 VWAP_PERIODS = Layout(
     struct_of(
         ticker=STRING, period_start=TIMESTAMP, trades=LONG, volume=LONG, vwap=DOUBLE, value=DOUBLE
     ),
-    Partition("hour", "concat(date(period_start), '-', hour(period_start))", gathered=True),
+    by_day("period_start"),
+    ("ticker", "period_start"),
+    combine=_merge_periods,
 )
 QUOTE_BOARD = Layout(
     struct_of(
@@ -75,7 +113,8 @@ QUOTE_BOARD = Layout(
         previous_date=DATE,
         previous_price=DOUBLE,
         previous=_POINT,
-    )
+    ),
+    combine=_merge_quotes,
 )
 
 
@@ -131,8 +170,8 @@ def track_session_bars(
 
     def handle(batch: DataFrame, receipt: Receipt) -> None:
         trades = _append_unseen(counted, in_session(usable_ticks(batch), calendar), receipt)
-        parts = as_bar_parts(trades.withColumn("date", day_of("ts")))
-        merge_into(bars, parts, merge_bar_parts, receipt)
+        bars.append(as_bar_parts(trades.withColumn("date", day_of("ts"))), receipt)
+        feed.tidy(bars)
 
     feed.follow(TRADE_TICKS, handle)
 
@@ -150,11 +189,6 @@ def track_sliding_vwap(
     A trade's own delay decides whether it counts, never the batch that happens to bring it.
     """
 
-    def combine(parts: DataFrame) -> DataFrame:
-        totals = [F.sum(name).alias(name) for name in ("trades", "volume", "value")]
-        merged = parts.groupBy("ticker", "period_start").agg(*totals)
-        return merged.withColumn("vwap", F.col("value") / F.col("volume"))
-
     def handle(batch: DataFrame, receipt: Receipt) -> None:
         timely = usable_ticks(batch).where(~arrived_after(max_delay))
         parts = _append_unseen(counted, timely, receipt).select(
@@ -164,45 +198,21 @@ def track_sliding_vwap(
             F.col("size").alias("volume"),
             (F.col("price") * F.col("size")).alias("value"),
         )
-        merge_into(periods, parts, combine, receipt)
+        periods.append(parts, receipt)
+        feed.tidy(periods)
 
     feed.follow(TRADE_TICKS, handle)
 
 
-def _quote_board(points: DataFrame) -> DataFrame:
-    """Per ticker, its last trade and the last one of the trading day before."""
-    day_ends = points.groupBy("ticker", day_of("ts").alias("day")).agg(
-        F.max(trade_point()).alias("last")
-    )
-    newest_first = Window.partitionBy("ticker").orderBy(F.desc("day"))
-    return (
-        day_ends.withColumn("previous", F.lead("last").over(newest_first))
-        .withColumn("_place", F.row_number().over(newest_first))
-        .where(F.col("_place") == 1)
-        .select(
-            "ticker",
-            "last.*",
-            day_of("previous.ts").alias("previous_date"),
-            F.col("previous.price").alias("previous_price"),
-            "previous",
-        )
-    )
-
-
 def track_latest_prices(feed: Feed, board: FolderTable) -> None:
     """Keep `board` at each ticker's latest trade and its last price of the day before.
 
-    The board's two trades per ticker compete with the batch's. Taking a maximum twice changes
-    nothing, so redeliveries need no ledger.
+    A batch appends two trades per ticker, which compete with the stored ones when the board is
+    read. Taking a maximum twice changes nothing, so redeliveries need no ledger.
     """
-    columns = ("ticker", *_POINT.names)
 
     def handle(batch: DataFrame, receipt: Receipt) -> None:
-        def refresh(stored: DataFrame) -> DataFrame:
-            earlier = stored.where(F.col("previous").isNotNull()).select("ticker", "previous.*")
-            arrived = usable_ticks(batch).select(*columns)
-            return _quote_board(arrived.unionByName(stored.select(*columns)).unionByName(earlier))
-
-        board.update(refresh, receipt=receipt)
+        board.append(usable_ticks(batch).withColumn("previous", F.lit(None).cast(_POINT)), receipt)
+        feed.tidy(board)
 
     feed.follow(TRADE_TICKS, handle)

@@ -2,11 +2,13 @@
 
 import random
 from datetime import date, timedelta
+from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pricelake.functions.times import DateRange
 from pricelake.plans.statements import sql_statements
 from pricelake.session import session_setting
 from pricelake.sources.datasets import Dataset, Sandbox
@@ -60,6 +62,8 @@ STREAMS = {
     ),
 }
 
+ROLLUPS = ["stream_load_health", "stream_daily_bars", "stream_latest_price", "stream_sliding_vwap"]
+
 
 class CrashingFeed(Feed):
     """Fails after a batch has been written, so that Spark replays it on the next start."""
@@ -193,6 +197,50 @@ def test_a_top_up_of_all_symbols_writes_in_proportion_to_what_it_brings(spark, t
     assert tables[-1].read().count() == 60 * (10 if name == "stream_restatements" else 500)
 
 
+@pytest.mark.parametrize("name", ROLLUPS)
+def test_a_batch_adds_one_delta_and_folding_doubles_nothing(spark, awkward_market, tmp_path, name):
+    source, job, layouts, _ = STREAMS[name]
+    tables = [FolderTable(spark, f"{tmp_path}/{n}", layout) for n, layout in enumerate(layouts)]
+    calendar = [Dataset(spark, awkward_market).calendar] if job is trades.track_session_bars else []
+    rows = pq.read_table(f"{awkward_market}/{source}.parquet")
+    inbox, result, folders = tmp_path / "inbox", tables[-1], []
+    feed = Feed(spark, str(inbox), str(tmp_path / "checkpoint"), retention=timedelta(0))
+    inbox.mkdir()
+
+    quarters = [rows.take(list(range(n, rows.num_rows, 4))) for n in range(4)]
+    for number, batch in enumerate([*quarters, rows.slice(0, 0)]):
+        pq.write_table(batch, inbox / f"{number}.parquet")
+        job(feed, *calendar, *tables)
+        folders.append(set(result.folders()))
+
+    assert folders[0] < folders[1] < folders[2]
+    assert any("/rewritten/" in folder for folder in folders[-1])
+    expected = run_sql(awkward_market, sql_statements()[name])
+    assert_same_rows(rows_of(result.read(), *expected.column_names), rows_of(expected), 1e-12)
+
+
+def test_late_trades_of_all_symbols_write_only_their_own_periods(spark, tmp_path, capsys):
+    layouts = trades.COUNTED_TRADES, trades.COUNTED_TRADES, trades.VWAP_PERIODS
+    ticks, *tables = [FolderTable(spark, f"{tmp_path}/{n}", each) for n, each in enumerate(layouts)]
+    periods, ids, stored = tables[-1], count(), []
+
+    for hours in (range(48), [3]):
+        times = [LOADED + timedelta(hours=hour) for hour in hours]
+        arrivals = [
+            dict(trade_id=next(ids), ticker=str(n), ts=at, price=2.0, size=1, received_at=at)
+            for at in times
+            for n in range(20)
+        ]
+        ticks.append(frame(spark, arrivals, ticks.layout.schema))
+        trades.track_sliding_vwap(TableFeed(spark, ticks.path, f"{tmp_path}/checkpoint"), *tables)
+        stored.append(periods.scan().count())
+
+    assert stored == [20 * 3 * 48, 20 * 3 * 49]
+    assert periods.read().where("trades = 2").count() == 20 * 3
+    periods.scan("period_start", DateRange.day(LOADED)).explain("formatted")
+    assert "PartitionFilters: [isnotnull(day" in capsys.readouterr().out
+
+
 def test_a_bar_that_changes_back_leaves_the_list_and_may_return_to_it(spark, tmp_path):
     raw = FolderTable(spark, str(tmp_path / "raw"), RAW)
     layouts = payloads.SIGHTINGS, payloads.RESTATED
