@@ -165,7 +165,8 @@ def audit_copy(manifest: Manifest, copy: DataFrame, partition_leaves: int = 2000
     Returns `doc_id`, `leaf`, `subroot`, `root` and `proof` from the manifest, the `folded_root`
     that the copy's row with that id gives, and whether it is `verified`. A row that the copy lacks
     has a null `folded_root`. Of several rows with one id, null included, an unchanged one is taken,
-    or else that with the least digest. Rows with other ids and other columns are ignored.
+    or else that with the least digest. Other columns are ignored, and so are rows with other ids:
+    `copy_differences` finds those.
     """
     id_text = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id_text")
     offered = stored(copy.select(id_text, leaf_hash(manifest.fields).alias("leaf")))
@@ -184,6 +185,23 @@ def audit_copy(manifest: Manifest, copy: DataFrame, partition_leaves: int = 2000
     )
 
 
+def copy_differences(manifest: Manifest, copy: DataFrame) -> DataFrame:
+    """The rows that a `copy` of the corpus holds more or less often than the manifest.
+
+    A proof shows that a row belongs to the corpus, but not that nothing was slipped in or doubled.
+    Returns `doc_id`, `leaf`, and the counts `expected` and `found`, so a changed row appears with
+    its old and its new leaf. No rows mean that the copy is exact, in whatever order it lies.
+
+    Null ids and fields are values like any other, texts may have any length, and either table may
+    be empty. Other columns are ignored. Only counts of digests are shuffled.
+    """
+    listed = manifest.leaves.select("doc_id", "leaf", F.lit(True).alias("listed"))
+    offered = copy.select("doc_id", leaf_hash(manifest.fields), F.lit(False))
+    counts = F.count_if("listed").alias("expected"), F.count_if(~F.col("listed")).alias("found")
+    counted = listed.unionAll(offered).groupBy("doc_id", "leaf").agg(*counts)
+    return counted.where(F.col("expected") != F.col("found"))
+
+
 def missing_nodes(positions: Collection[int], width: int, arity: int) -> list[tuple[int, int]]:
     """The fewest `(level, position)` that give the root, with the leaves at `positions`."""
     return [
