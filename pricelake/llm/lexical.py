@@ -19,7 +19,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -51,6 +51,24 @@ class LexicalIndex:
     n_terms: int
     pairs: DataFrame | None = None
 
+    def save(self, folder: str) -> None:
+        """Write the index as Parquet into a new `folder`. The summary comes last."""
+        self.lists.write.parquet(f"{folder}/lists")
+        if self.pairs is not None:
+            self.pairs.write.parquet(f"{folder}/pairs")
+        self.lists.sparkSession.range(1, numPartitions=1).select(
+            F.lit(self.n_docs).alias("n_docs"),
+            F.lit(self.n_terms).alias("n_terms"),
+            F.lit(self.pairs is not None).alias("has_pairs"),
+        ).write.parquet(f"{folder}/summary")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LexicalIndex":
+        """A saved index, which a later job can search without the texts."""
+        n_docs, n_terms, has_pairs = spark.read.parquet(f"{folder}/summary").first()
+        pairs = spark.read.schema(_PAIRS).parquet(f"{folder}/pairs") if has_pairs else None
+        return cls(spark.read.schema(_LISTS).parquet(f"{folder}/lists"), n_docs, n_terms, pairs)
+
 
 def build_index(docs: DataFrame, shard_postings: int = 2**21) -> LexicalIndex:
     """Index every term of every `text`, in shards of about `shard_postings` entries.

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pricelake.llm import queries
-from pricelake.llm.lexical import build_index, search, with_pair_lists
+from pricelake.llm.lexical import LexicalIndex, build_index, search, with_pair_lists
 from pricelake.llm.max_score import PairList, Postings, best_documents, prefix_bounds
 from pricelake.session import session_setting
 from tests.llm.corpus import documents, in_order, odd_rows, prose, run_sql, with_clashes
@@ -126,6 +126,23 @@ def test_odd_rows_and_unlogged_queries_equal_a_full_scan(spark, k, shard_posting
     assert index.pairs.where("joint_maximum > 0").count() > 0
 
 
+def test_a_saved_index_answers_later_queries_from_its_own_files(spark, tmp_path):
+    rows = [(n, prose(n % 25, 40)) for n in range(60)] + [(None, prose(3, 9)), (70, None)]
+    items = [(f"q{n}", prose(n, 15)) for n in range(6)]
+    plain = build_index(documents(spark, rows))
+    paired = with_pair_lists(plain, item_table(spark, items[:3]))
+    plain.save(f"{tmp_path}/plain")
+    paired.save(f"{tmp_path}/paired")
+
+    index = LexicalIndex.load(spark, f"{tmp_path}/paired")
+    found = search(index, item_table(spark, items), 5)
+
+    assert in_order(found.collect()) == in_order(ranked_plainly(rows, items, 5))
+    assert in_order(index.pairs.collect()) == in_order(paired.pairs.collect()) != []
+    assert all("/paired/" in file for file in index.lists.inputFiles() + index.pairs.inputFiles())
+    assert LexicalIndex.load(spark, f"{tmp_path}/plain").pairs is None
+
+
 @pytest.mark.parametrize(
     "rows, items",
     [([], [("q", "a")]), ([(1, "a")], []), ([(n, "a") for n in range(600)], [("q", "a")])],
