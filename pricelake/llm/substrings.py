@@ -7,7 +7,8 @@ anchor, although only a small share of all positions is hashed. Each repeated an
 extended to the windows around it, and these are compared by a 96-bit hash.
 
 Both steps ask which hashes occur *once*. That is a plain aggregate whose groups shrink before the
-shuffle, so a passage that a third of the corpus shares is no hot key, and no pairs are formed.
+shuffle, so a passage that a third of the corpus shares is no hot key, and no pairs are formed. Of
+equal texts only one is extended, and counts for all. The texts themselves are shuffled once.
 """
 
 import re
@@ -118,37 +119,49 @@ def _cut_texts(docs: DataFrame, rows: DataFrame, window: int, period: int) -> Da
                 result = result.append_column(field, pa.array(values, field.type))
             yield result
 
-    lone = stored(_lone_positions(texts, hash_anchors, "hash long", "lone_anchors"))
-    extended = texts.join(lone, KEY, "left")
-    windows = _lone_positions(extended, hash_windows, "hash long, more_hash int", "lone_windows")
-    marks = stored(lone.join(windows, KEY, "full"))
+    each = texts.withColumn("copies", F.lit(1).cast("long"))
+    lone = _lone_positions(each, hash_anchors, "hash long", "lone_anchors")
+    marks = stored(_first_copies(texts).join(lone, KEY, "left"))
+    # Both joins take the same columns of `rows`, so that they share one shuffle of the texts.
+    distinct = rows.join(marks, KEY)
+    windows = _lone_positions(distinct, hash_windows, "hash long, more_hash int", "lone_windows")
+    marked = rows.join(marks, KEY, "left").join(windows, KEY, "left").drop(*KEY, "copies")
     cuts = StructType.fromDDL(_CUTS)
     cut_fields = to_arrow_schema(cuts)
-    marked = rows.join(marks, KEY, "left").drop(*KEY)
     result = marked.mapInArrow(cut, StructType([rows.schema["row"], *cuts]))
     return result.withColumn("text", F.col("text").cast("string"))
 
 
+def _first_copies(texts: DataFrame) -> DataFrame:
+    """For each distinct text: the least row key that it has, and its number of `copies`."""
+    equal = texts.groupBy(F.unhex(F.sha2("text", 256)))
+    counted = equal.agg(F.min(F.struct(*KEY)).alias("first"), F.count("*").alias("copies"))
+    return counted.select("first.*", "copies")
+
+
 def _lone_positions(
     texts: DataFrame,
     hash_positions: Callable[[Words, pa.RecordBatch], tuple[np.ndarray, dict]],
     hash_fields: str,
     name: str,
 ) -> DataFrame:
-    """For each row key: as `name`, a bit map of the positions whose hash no other position has."""
+    """For each row key: as `name`, a bit map of the positions whose hash no other position has.
+
+    A row of `texts` stands for as many texts as its `copies` says.
+    """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batch_slices(batches, "text"):
             words = Words.of(batch["text"])
             firsts, hashes = hash_positions(words, batch)
             text, place = (values[firsts] for values in words.positions())
-            where = {key: batch[key].take(text) for key in KEY} | {"place": place}
+            where = {key: batch[key].take(text) for key in ["copies", *KEY]} | {"place": place}
             yield pa.RecordBatch.from_pydict(hashes | where)
 
-    hashed = texts.mapInArrow(emit, f"{hash_fields}, key_id long, key_hash long, place long")
     where = [*KEY, "place"]
-    groups = hashed.groupBy([name for name in hashed.columns if name not in where])
-    counted = groups.agg(F.count("*").alias("copies"), *(F.min(c).alias(c) for c in where))
+    fields = f"{hash_fields}, copies long, key_id long, key_hash long, place long"
+    groups = texts.mapInArrow(emit, fields).groupBy(StructType.fromDDL(hash_fields).names)
+    counted = groups.agg(F.sum("copies").alias("copies"), *(F.min(c).alias(c) for c in where))
     lone = counted.where(F.col("copies") == 1).select(where).repartition(*KEY)
     bits = F.bit_or(F.expr(f"shiftleft(1L, int(place % {_BLOCK}))")).alias("bits")
     blocks = lone.groupBy(*KEY, F.expr(f"place div {_BLOCK}").alias("block")).agg(bits)

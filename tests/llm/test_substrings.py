@@ -7,6 +7,7 @@ import pytest
 from pricelake.llm import queries
 from pricelake.llm.substrings import Anchors, difference_cover, remove_repeats, without_repeats
 from pricelake.llm.words import Words
+from pricelake.session import session_setting
 from tests.llm.corpus import documents, in_order, odd_rows, prose, run_sql, words_of
 
 
@@ -65,6 +66,29 @@ def test_odd_rows_and_a_text_that_repeats_itself(spark):
     assert_cut_like_a_plain_scan(spark, odd_rows() + [(40, "la " * 36), (41, "lo " * 35)], 35, 21)
 
 
+def test_one_of_many_copies_counts_for_all_of_them(spark):
+    copied, own = ([f"{stem}{n}" for n in range(90)] for stem in ("copied", "own"))
+    rows = [(n, " ".join(copied)) for n in (5, 3, 3, None, 8)]
+    rows += [(10, " ".join(own[:40] + copied[7:42] + own[40:])), (11, "\n".join(copied))]
+    rows += [(n, " ".join(own[:34])) for n in (12, 13)]
+    rows += [(n, " ".join(reversed(own))) for n in (14, 15)]
+
+    assert_cut_like_a_plain_scan(spark, rows, 35, 21)
+
+
+def test_extending_and_cutting_share_one_shuffle_of_the_texts(spark, tmp_path, capsys):
+    docs = documents(spark, [(n, prose(n % 5, 60 + n)) for n in range(8)])
+    docs.write.parquet(f"{tmp_path}/docs")
+
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        cut = without_repeats(spark.read.parquet(f"{tmp_path}/docs"))
+        cut.collect()
+
+    cut.explain()
+    reused = [line for line in capsys.readouterr().out.splitlines() if "ReusedExchange" in line]
+    assert any("text#" in line for line in reused)
+
+
 def test_the_rest_of_a_text_keeps_its_layout_and_the_other_columns(spark):
     rows = [(1, " one\ttwo  a b\nc\n\nthree\n"), (2, "x a  b c"), (3, "a b c"), (4, None), (5, " ")]
     docs = documents(spark, rows)
