@@ -117,6 +117,11 @@ OPTIONS = {
         "type": lambda hours: timedelta(hours=float(hours)),
         "default": None,
     },
+    "--quiet-after": {
+        "help": "hours without a change after which a stream folds a day's or year's deltas whole",
+        "type": lambda hours: timedelta(hours=float(hours)),
+        "default": None,
+    },
     "--rows": {"help": "how many rows to show", "type": int, "default": 5},
     "--order-by": {"help": "the columns to sort by", "nargs": "+", "default": PREVIEW_ORDER},
     "--name": {"help": "a query that the list command shows"},
@@ -177,7 +182,7 @@ def _fetch_inputs(
 
 _FETCH = ("--watchlist", "--provider", "--raw", "--run-date")
 _LOAD = ("--warehouse", "--mode", "--only-new")
-_PACE = ("--every", "--files-per-batch", "--retention")
+_PACE = ("--every", "--files-per-batch", "--retention", "--quiet-after")
 _WAIT = ("--canary", "--canary-period", "--patience")
 
 
@@ -396,7 +401,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     tables = {name: FolderTable(spark, f"{args.target}/{name}", kept[name]) for name in kept}
     kind = TableFeed if args.files.startswith(TABLE_PREFIX) else Feed
     source = args.files.removeprefix(TABLE_PREFIX)
-    pace = args.files_per_batch, args.every, args.retention
+    pace = args.files_per_batch, args.every, args.retention, args.quiet_after
     feed = kind(spark, source, f"{args.target}/checkpoint", *pace)
     if job is trades.track_session_bars:
         job(feed, _parquet(spark, args.calendar, schemas.TRADING_DAYS), **tables)

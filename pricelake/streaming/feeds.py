@@ -23,6 +23,7 @@ class Feed:
 
     A job reads what has arrived and stops. With `every`, such as "1 minute", it keeps running.
     With a `retention`, it deletes the deltas that it wrote and folded at least that long ago.
+    With `quiet_after`, it folds all deltas of a day or year that no batch has touched for so long.
     """
 
     spark: SparkSession
@@ -31,6 +32,7 @@ class Feed:
     files_per_batch: int | None = None
     every: str | None = None
     retention: timedelta | None = None
+    quiet_after: timedelta | None = None
 
     def follow(self, schema: StructType, handle: Callable[[DataFrame, Receipt], None]) -> None:
         """Call `handle` for each micro-batch, with a receipt that is the same if it is replayed."""
@@ -39,7 +41,7 @@ class Feed:
     def tidy(self, *tables: FolderTable) -> None:
         """Fold the deltas of `tables` where that is due, and free what has been folded for long."""
         for table in tables:
-            if table.fold_deltas() and self.retention is not None:
+            if table.fold_deltas(quiet_after=self.quiet_after) and self.retention is not None:
                 log.info("freed %d files with %d bytes of %s", *table.expire(self.retention), table)
 
     def _run(
