@@ -4,7 +4,8 @@ Symbols meet in the buckets of random hyperplanes, where only a short signature
 The best pairs are then rescored with the true vectors. Passes that add bands alternate with passes
 that try the neighbours of neighbours, until enough true neighbours are found. How many are is
 measured on a bounded sample of symbols, which alone is compared with all. The search runs in this
-one way at every size.
+one way at every size. Vectors and found pairs are joined by shuffle, since a broadcast would take
+them all through the driver again in every pass.
 """
 
 import logging
@@ -17,9 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.functions.prices import clip
-from pricelake.operators.skew import join_lookup
-from pricelake.operators.tiles import compare_in_tiles, dot, matrix_of
+from pricelake.operators.skew import salted_join
+from pricelake.operators.tiles import compare_in_tiles, matrix_of
 from pricelake.session import checkpoint, scratch_table
 
 log = logging.getLogger(__name__)
@@ -27,6 +27,7 @@ log = logging.getLogger(__name__)
 BUCKET_SYMBOLS = 1024
 LEAST_PLANES = 2
 FIRST_BANDS = 8
+BLOCK_PAIRS = 100_000
 
 _HIT_MARGIN = 1e-9
 _MATCHES = "symbol string, neighbor string, correlation double"
@@ -56,6 +57,9 @@ def nearest_neighbors(
     def rescored(pairs: DataFrame) -> DataFrame:
         return scratch_table(_top(_with_correlation(pairs, vectors), count))
 
+    def shortlist(estimates: DataFrame) -> DataFrame:
+        return _top(estimates, count + 1).withColumn("correlation", F.lit(None).cast("double"))
+
     def in_bands(bands: range) -> DataFrame:
         sides = (_in_buckets(rows, planes, bands) for rows in (candidates, vectors))
         kernel = partial(_best_by_signature, count=count + 1)
@@ -65,7 +69,7 @@ def nearest_neighbors(
     spares = F.explode(F.lit(sample["symbol"][: count + 1].to_pylist()).cast("array<string>"))
     fallback = vectors.select("symbol", spares.alias("neighbor"), F.lit(-2.0).alias("correlation"))
     bands, refine = FIRST_BANDS, True
-    found = rescored(_top(in_bands(range(bands)).unionByName(fallback), count + 1))
+    found = rescored(shortlist(in_bands(range(bands)).unionByName(fallback)))
     while (reached := _share_of_hits(found, truth)) < recall:
         if refine:
             more = _neighbors_of_neighbors(found)
@@ -76,8 +80,8 @@ def nearest_neighbors(
             # Each band finds about the same share of the neighbours that are still missing.
             shortfall = math.log(1 - recall) / math.log(1 - max(reached, 0.5))
             added = range(bands, math.ceil(1.1 * max(shortfall, 1) * bands))
-            more, bands = _top(in_bands(added), count + 1), added.stop
-        found, refine = rescored(found.unionByName(more, allowMissingColumns=True)), not refine
+            more, bands = shortlist(in_bands(added)), added.stop
+        found, refine = rescored(found.unionByName(more)), not refine
     log.info("%d bands of %d planes gave a recall of %.3f", bands, planes, reached)
     return found
 
@@ -142,23 +146,51 @@ def _best_matches(
 
 
 def _neighbors_of_neighbors(found: DataFrame) -> DataFrame:
-    """The pairs that two steps connect, and the found ones the other way round."""
+    """The pairs that two steps connect, and the found ones the other way round.
+
+    The latter keep their correlation. So a symbol has few pairs left to score, however many others
+    have chosen it.
+    """
     onward = found.select(F.col("symbol").alias("via"), "neighbor")
     start = found.select("symbol", F.col("neighbor").alias("via"))
-    two_steps = join_lookup(start, onward, ["via"], "inner").select("symbol", "neighbor")
-    return two_steps.union(found.select("neighbor", "symbol"))
+    two_steps = salted_join(start, onward, ["via"], "inner", always_shuffle=True)
+    turned = found.withColumns({"symbol": F.col("neighbor"), "neighbor": F.col("symbol")})
+    return two_steps.select("symbol", "neighbor").unionByName(turned, allowMissingColumns=True)
 
 
 def _with_correlation(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    pairs = checkpoint(pairs.select("symbol", "neighbor").where("symbol != neighbor").distinct())
-    theirs = join_lookup(pairs, vectors.toDF("neighbor", "theirs"), ["neighbor"], "inner")
-    both = join_lookup(theirs, vectors, ["symbol"], "inner", counted=pairs)
-    scored = both.select("symbol", "neighbor", dot(F.col("vector"), F.col("theirs")).alias("dot"))
-    return scored.select("symbol", "neighbor", clip(F.col("dot"), 1.0).alias("correlation"))
+    """`pairs` with the exact `correlation` wherever they have none yet.
+
+    Those are dealt by symbol into blocks of about `BLOCK_PAIRS`. A vector travels once to each
+    block that names it, and not with each of its pairs.
+    """
+    pairs = scratch_table(_distinct(pairs.where("symbol != neighbor")))
+    known = F.col("correlation").isNotNull()
+    unscored = pairs.where(~known)
+    blocks = max(1, math.ceil(unscored.count() / BLOCK_PAIRS))
+    block = F.pmod(F.xxhash64("symbol"), F.lit(blocks))
+    asked = unscored.select(block.alias("block"), "symbol", "neighbor")
+    either = F.explode(F.array("symbol", "neighbor"))
+    named = unscored.select(block.alias("block"), either.alias("symbol")).distinct()
+    needed = named.join(vectors.hint("merge"), "symbol")
+    together = asked.groupBy("block").cogroup(needed.groupBy("block"))
+    return pairs.where(known).unionByName(together.applyInPandas(_score_block, _MATCHES))
+
+
+def _score_block(pairs: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
+    places = pd.DataFrame({"symbol": vectors["symbol"], "own": np.arange(len(vectors))})
+    placed = pairs.merge(places).merge(places.set_axis(["neighbor", "theirs"], axis=1))
+    own, theirs = placed["own"].to_numpy(), placed["theirs"].to_numpy()
+    # Adding up day by day needs no copy of the vectors for each pair.
+    products = sum(day[own] * day[theirs] for day in matrix_of(vectors).T)
+    return placed[["symbol", "neighbor"]].assign(correlation=np.clip(products, -1.0, 1.0))
+
+
+def _distinct(matches: DataFrame) -> DataFrame:
+    return matches.groupBy("symbol", "neighbor").agg(F.max("correlation").alias("correlation"))
 
 
 def _top(matches: DataFrame, count: int) -> DataFrame:
-    distinct = matches.groupBy("symbol", "neighbor").agg(F.max("correlation").alias("correlation"))
     best_first = Window.partitionBy("symbol").orderBy(F.desc("correlation"), "neighbor")
-    numbered = distinct.withColumn("_place", F.row_number().over(best_first))
+    numbered = _distinct(matches).withColumn("_place", F.row_number().over(best_first))
     return numbered.where(F.col("_place") <= count).drop("_place")

@@ -1,14 +1,17 @@
 """The similarity operators against a full correlation matrix."""
 
 import logging
+import re
 from collections import Counter
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from pricelake.operators import neighbors, similarity, tiles
+from pricelake.operators import neighbors, similarity, skew, tiles
 from pricelake.plans import market
+from pricelake.session import scratch_table
 from tests.helpers import assert_same_rows, least_connected, priced_histories, rows_of, run_sql
 
 
@@ -132,6 +135,51 @@ def test_the_search_deepens_until_the_audit_is_met(spark, crowded, monkeypatch,
     assert int(caplog.messages[-1].split()[0]) > 2
 
 
+def test_no_pass_broadcasts_the_vectors_or_the_found_pairs(spark, crowded, monkeypatch, capsys):
+    broadcast, sizes = F.broadcast, []
+
+    def counted(rows):
+        sizes.append(rows.count())
+        return broadcast(rows)
+
+    def explained(rows):
+        rows.explain()
+        return scratch_table(rows)
+
+    monkeypatch.setattr(F, "broadcast", counted)
+    monkeypatch.setattr(neighbors, "scratch_table", explained)
+    monkeypatch.setattr(neighbors, "FIRST_BANDS", 2)
+
+    found = neighbors.nearest_neighbors(as_series(spark, crowded), audited=150)
+
+    assert max(sizes) < len(crowded) / 2
+    joins = re.findall(r"(\w+Join) \[(symbol|neighbor|via)#.*Inner", capsys.readouterr().out)
+    assert set(joins) == {("SortMergeJoin", "symbol"), ("SortMergeJoin", "via")}
+    assert_good_neighbors(found, crowded)
+
+
+def test_a_symbol_that_all_others_choose_fills_no_block(spark, monkeypatch):
+    moves = np.random.default_rng(5).normal(size=(400, 200))
+    moves[1:] += moves[0]
+    star = pd.DataFrame(moves - moves.mean(axis=1, keepdims=True), [f"S{n}" for n in range(400)])
+    score_block = neighbors._score_block
+
+    def bounded(pairs, vectors):
+        if len(vectors) > 300:
+            raise MemoryError(f"{len(vectors)} vectors in one block")
+        return score_block(pairs, vectors)
+
+    monkeypatch.setattr(neighbors, "_score_block", bounded)
+    monkeypatch.setattr(neighbors, "BLOCK_PAIRS", 100)
+    monkeypatch.setattr(neighbors, "FIRST_BANDS", 3)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 50)
+
+    found = neighbors.nearest_neighbors(as_series(spark, star))
+
+    assert found.where("neighbor = 'S0'").count() == 399
+    assert_good_neighbors(found, star)
+
+
 def test_few_symbols_are_searched_in_bands_too(spark, crowded, monkeypatch):
     monkeypatch.setattr(neighbors, "FIRST_BANDS", 1)
     noise = crowded[200:230]
