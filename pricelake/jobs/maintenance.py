@@ -20,7 +20,7 @@ from pricelake.operators.universe import filter_universe, require_symbols
 from pricelake.operators.warehouse import compacted, removal_effects
 from pricelake.schemas import BAR_KEY
 from pricelake.session import checkpoint
-from pricelake.sources.layouts import COMPACTED_WAREHOUSE
+from pricelake.sources.layouts import COMPACTED_WAREHOUSE, COMPACTED_WITH_YEAR
 from pricelake.sources.tables import FolderTable, Receipt, Table
 
 
@@ -42,10 +42,10 @@ def compact_warehouse(warehouse: FolderTable) -> DataFrame:
     """
     with logged("compact"):
         version, old = warehouse.version(), warehouse.read()
-        rows = compacted(old).repartitionByRange(F.year("date"), "symbol")
-        table = FolderTable(warehouse.spark, warehouse.path, COMPACTED_WAREHOUSE)
+        rows = compacted(old)
+        table = FolderTable(warehouse.spark, warehouse.path, COMPACTED_WITH_YEAR)
         table.replace(rows, based_on=version, verify=lambda new: _require_all_keys(old, new))
-        return table.read()
+        return FolderTable(warehouse.spark, warehouse.path, COMPACTED_WAREHOUSE).read()
 
 
 def _new_move(source: FolderTable) -> Receipt:

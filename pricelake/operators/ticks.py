@@ -42,13 +42,24 @@ def usable_ticks(ticks: DataFrame) -> DataFrame:
     return ticks.where(identified & is_price("price") & (F.col("size") > 0))
 
 
-def usable_trades(ticks: DataFrame, *more_columns: str) -> DataFrame:
+def usable_trades(
+    ticks: DataFrame, *more_columns: str, grouped_by: Sequence[str] = ()
+) -> DataFrame:
     """Each usable trade once.
 
     A redelivery is an exact copy, so `distinct` removes it. The trade's id is part of the shuffle
     key, which spreads even the busiest ticker evenly.
+
+    With `grouped_by`, the trades are shuffled and sorted by those columns instead, and an aggregate
+    by them needs neither again. Each group goes to one task, so it should span only a short time.
     """
-    return usable_ticks(ticks).select(*TRADE_COLUMNS, *more_columns).distinct()
+    trades = usable_ticks(ticks).select(*TRADE_COLUMNS, *more_columns)
+    if not grouped_by:
+        return trades.distinct()
+    in_order = Window.partitionBy(*grouped_by).orderBy(*trades.drop(*grouped_by).columns)
+    # Copies share a rank, and only the first of them has it as its row number.
+    is_first = F.row_number().over(in_order) == F.rank().over(in_order)
+    return trades.withColumn("_first", is_first).where("_first").drop("_first")
 
 
 def _during(warehouse: DataFrame, ticks: DataFrame) -> DataFrame:
@@ -124,10 +135,16 @@ def missing_session_bars(
 
 
 def intraday_bars(ticks: DataFrame, minutes: int = 5) -> DataFrame:
-    """Bars of `minutes` with their volume-weighted average price, and that of the day so far."""
+    """Bars of `minutes` with their volume-weighted average price, and that of the day so far.
+
+    The trades are shuffled once, by ticker and interval, which spreads a busy ticker over its day.
+    Only the finished bars of a day meet in one task.
+    """
+    timed = ticks.withColumn("bar_start", floor_time("ts", minutes))
+    trades = usable_trades(timed, "bar_start", grouped_by=["ticker", "bar_start"])
     bars = merge_bar_parts(
-        as_bar_parts(usable_trades(ticks)),
-        ["symbol", floor_time("ts", minutes).alias("bar_start")],
+        as_bar_parts(trades),
+        ["symbol", "bar_start"],
         F.sum(F.col("price") * F.col("size")).alias("value"),
     )
     so_far = Window.partitionBy("symbol", day_of("bar_start")).orderBy("bar_start")

@@ -46,12 +46,19 @@ def priced_bars(warehouse: DataFrame, *columns: str) -> DataFrame:
 
 
 def compacted(warehouse: DataFrame) -> DataFrame:
-    """The current copy of each bar, with the number of `copies` that it replaces."""
+    """The current copy of each bar, with its `year` and the number of `copies` that it replaces.
+
+    One shuffle into ranges of year, symbol and date both gathers a bar's copies and lays the bars
+    out for their files. The date lets a range end inside a symbol that was appended very often.
+    """
     others = [name for name in warehouse.columns if name not in (*BAR_KEY, *STORED_ORDER)]
+    file_order = ("year", *BAR_KEY)
     return (
-        warehouse.groupBy(*BAR_KEY)
+        warehouse.withColumn("year", F.year("date"))
+        .repartitionByRange(*file_order)
+        .groupBy(*file_order)
         .agg(F.max(F.struct(*STORED_ORDER, *others)).alias("_row"), F.count("*").alias("copies"))
-        .select(*BAR_KEY, "_row.*", "copies")
+        .select(*file_order, "_row.*", "copies")
     )
 
 
