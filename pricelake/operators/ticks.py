Shuffle thinly traded days once in intraday_bars

Symptom: intraday_bars shuffled 112 MB for 36 MB of trades.
Evidence: 2.2M trades were shuffled by interval (59 MB), then their 1.3M bars again by day (53 MB), because most intervals hold only a trade or two.
Fix: Shuffle thin days once, by ticker and day. The busiest days, at most 1,000 and broadcast as a list, are still spread by interval.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 536 -> 397 s, shuffle 2.36 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.75 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 570 -> 201 MB; at 6 GB of input CPU 1740 -> 1479 s, shuffle 14.62 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 4.48 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 638 -> 268 MB; with hot keys, at 1 GB of input CPU 468 -> 408 s, shuffle 2.10 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.74 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 570 -> 168 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pricelake.functions.prices import is_price
 from pricelake.functions.times import DateRange, day_of, floor_time
-from pricelake.operators.skew import join_lookup
+from pricelake.operators.skew import MAX_HOT_KEYS, join_lookup
 from pricelake.operators.trading_calendar import in_session
 from pricelake.operators.warehouse import current_bars, unseen_bars
 from pricelake.schemas import BAR_KEY, BAR_VALUES, LOADED_BARS, PRICES
@@ -17,6 +17,8 @@ from pricelake.schemas import BAR_KEY, BAR_VALUES, LOADED_BARS, PRICES
 TRADE_COLUMNS = ("trade_id", "ticker", "ts", "price", "size")
 ACCEPTED_STATUSES = ("on_time", "late")
 LATE_AFTER = timedelta(seconds=60)
+# From here on, shuffling a day's bars moves at most a tenth as many rows as shuffling its trades.
+BUSY_TRADES_PER_BAR = 10
 
 
 def arrived_after(delay: timedelta) -> Column:
@@ -137,17 +139,36 @@ def missing_session_bars(
 def intraday_bars(ticks: DataFrame, minutes: int = 5) -> DataFrame:
     """Bars of `minutes` with their volume-weighted average price, and that of the day so far.
 
-    The trades are shuffled once, by ticker and interval, which spreads a busy ticker over its day.
-    Only the finished bars of a day meet in one task.
+    A thinly traded day has nearly as many bars as trades. Its trades are shuffled by ticker and
+    day, so that the bars need not move again. A busy day is spread over tasks by interval instead,
+    and only its finished bars, which are few beside its trades, meet in one task.
     """
-    timed = ticks.withColumn("bar_start", floor_time("ts", minutes))
-    trades = usable_trades(timed, "bar_start", grouped_by=["ticker", "bar_start"])
+    day, key = day_of("ts"), ["ticker", "date"]
+    dated = usable_ticks(ticks).withColumn("date", day)
+    busiest = F.broadcast(_busiest_days(dated, minutes))
+    thin = dated.join(busiest, key, "left_anti").select(*TRADE_COLUMNS).repartition("ticker", day)
+    busy = dated.join(busiest, key, "left_semi")
+    return _interval_bars(thin, minutes).unionByName(_interval_bars(busy, minutes))
+
+
+def _busiest_days(dated: DataFrame, minutes: int) -> DataFrame:
+    """The `ticker` and `date` of the days with many trades per bar: at most `MAX_HOT_KEYS`."""
+    intervals = timedelta(days=1) / timedelta(minutes=minutes)
+    counts = dated.groupBy("ticker", "date").count()
+    busy = counts.where(F.col("count") > BUSY_TRADES_PER_BAR * intervals)
+    return busy.orderBy(F.desc("count"), "ticker", "date").limit(MAX_HOT_KEYS).drop("count")
+
+
+def _interval_bars(ticks: DataFrame, minutes: int) -> DataFrame:
+    # With the date in every key, ticks that come partitioned by ticker and day stay where they are.
+    timed = ticks.withColumns({"date": day_of("ts"), "bar_start": floor_time("ts", minutes)})
+    trades = usable_trades(timed, "date", "bar_start", grouped_by=["ticker", "date", "bar_start"])
     bars = merge_bar_parts(
         as_bar_parts(trades),
-        ["symbol", "bar_start"],
+        [*BAR_KEY, "bar_start"],
         F.sum(F.col("price") * F.col("size")).alias("value"),
     )
-    so_far = Window.partitionBy("symbol", day_of("bar_start")).orderBy("bar_start")
+    so_far = Window.partitionBy(*BAR_KEY).orderBy("bar_start")
     return bars.select(
         *("symbol", "bar_start", *PRICES, "volume", "trades"),
         (F.col("value") / F.col("volume")).alias("vwap"),

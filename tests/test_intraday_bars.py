@@ -4,6 +4,9 @@ import math
 import re
 from datetime import datetime, timedelta
 
+import pytest
+
+from pricelake.operators.skew import MAX_HOT_KEYS
 from pricelake.operators.ticks import intraday_bars, usable_trades
 from pricelake.plans import trades
 from pricelake.schemas import TRADE_TICKS
@@ -21,12 +24,36 @@ def tick(trade_id, minute, price=10.0, size=100, ticker="A", venue="X"):
     return (trade_id, ticker, None if minute is None else at(minute), price, size, venue, at(60))
 
 
-def test_trades_are_shuffled_and_sorted_once_and_then_only_their_bars(spark, sample_market):
+def test_trades_are_shuffled_and_sorted_once_and_then_only_busy_days_bars(spark, sample_market):
     plan = re.sub(r"#\d+L?", "", plan_text(trades.intraday_bars(spark, sample_market)))
 
-    bars_by, trades_by = re.findall(r"Exchange \w+\((.*), \d+\)", plan)
-    assert trades_by == "ticker, bar_start" and bars_by.startswith("symbol")
-    assert plan.count("Sort [") == 2 and plan.count("FileScan") == 1
+    # Each branch lists the count of the days after its own steps.
+    thin, busy, _ = re.split(r"BroadcastExchange.*?FileScan", plan, flags=re.DOTALL)
+    shuffles = re.compile(r"Exchange \w+\((.*), \d+\)")
+    assert shuffles.findall(thin) == ["ticker, cast(ts as date)"]
+    assert thin.count("Sort [") == 1 and thin.count("FileScan") == 1
+    assert shuffles.findall(busy) == ["symbol, date", "ticker, date, bar_start"]
+    assert busy.count("Sort [") == 2 and busy.count("FileScan") == 1
+    assert plan.count(f"TakeOrderedAndProject(limit={MAX_HOT_KEYS},") == 2
+
+
+@pytest.mark.parametrize("listed_days", [1, MAX_HOT_KEYS])
+def test_busy_and_thin_days_give_the_same_bars(spark, monkeypatch, listed_days):
+    monkeypatch.setattr("pricelake.operators.ticks.MAX_HOT_KEYS", listed_days)
+    # Made up for the test: redeliveries make a day of A and a day of B busy.
+    times = {"A": 1500, "B": 1600, "C": 1}
+    day = [(1, 0, 10.0), (None, 5, 30.0), (2, None, 1.0), (3, 0, None)]
+    rows = [tick(*trade, ticker=name) for name, n in times.items() for trade in day * n]
+    rows += [tick(4, -1, 4.0), *[tick(5, 0, ticker=None)] * 3000]
+
+    bars = [
+        (at(0), 10.0, 10.0, 10.0, 10.0, 100, 1, 10.0, 10.0),
+        (at(5), 30.0, 30.0, 30.0, 30.0, 100, 1, 30.0, 20.0),
+    ]
+    assert rows_of(intraday_bars(frame(spark, rows, TRADE_TICKS))) == [
+        ("A", at(-5), 4.0, 4.0, 4.0, 4.0, 100, 1, 4.0, 4.0),
+        *[(name, *bar) for name in times for bar in bars],
+    ]
 
 
 def test_copies_count_once_and_broken_rows_not_at_all(spark):
