Compare keys by symbol and year in compact_warehouse

Symptom: compact_warehouse shuffled 82.5 MB to rewrite 1.9M stored rows.
Evidence: The rewrite needs 62 MB. The lost-key check shuffled every old and new key for another 20.5 MB, and its join was the largest task at 75.5 MB.
Fix: Compare one set of dates per symbol and year, at most 366 each. The check is still exact and counts null keys as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 454 -> 391 s, shuffle 1.69 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.87 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 302 -> 336 MB; at 6 GB of input CPU 1650 -> 1242 s, shuffle 10.93 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 5.09 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 638 -> 369 MB; with hot keys, at 1 GB of input CPU 456 -> 381 s, shuffle 1.70 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.90 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -18,7 +18,6 @@ from pricelake.jobs.reporting import log, logged
 from pricelake.operators.revisions import grade_payloads, graded_payloads
 from pricelake.operators.universe import filter_universe, require_symbols
 from pricelake.operators.warehouse import compacted, removal_effects
-from pricelake.schemas import BAR_KEY
 from pricelake.session import checkpoint
 from pricelake.sources.layouts import COMPACTED_WAREHOUSE, COMPACTED_WITH_YEAR
 from pricelake.sources.tables import FolderTable, Receipt, Table
@@ -28,8 +27,17 @@ class LostRows(RuntimeError):
     """A rewritten table lacks rows that it should have kept, so it was not published."""
 
 
+def _dates_by_year(bars: DataFrame, name: str) -> DataFrame:
+    by_year = bars.groupBy("symbol", F.year("date").alias("year"))
+    return by_year.agg(F.collect_set("date").alias(name))
+
+
 def _require_all_keys(old: DataFrame, new: DataFrame) -> None:
-    lost = old.select(*BAR_KEY).distinct().join(new, list(BAR_KEY), "left_anti").count()
+    """Compare the keys as one row per symbol and year, which holds at most 366 dates."""
+    both = _dates_by_year(old, "old").join(_dates_by_year(new, "new"), ["symbol", "year"], "left")
+    missing = F.size(F.array_except("old", F.coalesce("new", F.array())))
+    # A set leaves out null, but a symbol's undated rows are a key that matches nothing.
+    lost = both.agg(F.sum(F.when(F.col("year").isNull(), 1).otherwise(missing))).first()[0]
     if lost:
         raise LostRows(f"the compacted table lacks {lost} of the old table's keys")
 
